@@ -1,0 +1,100 @@
+"""Build, evaluate or query a recommender whose files lie under one storage root."""
+
+import argparse
+import json
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from corate.errors import CorateError
+from corate.jobs import evaluation, factors, ingest, neighborhood
+from corate.jobs.options import JobOptions
+from corate.operators.catalog import page_metadata, with_metadata
+from corate.plans.joins import lookup
+from corate.plans.scratch import materialize, scratch_scope
+from corate.session import start_session
+from corate.sources import filesystem
+from corate.sources.storage import Storage
+from corate.sources.tables import read_table
+
+RATINGS_INPUT = "input/ratings"
+_ROWS_SHOWN = 100
+
+log = logging.getLogger(__name__)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    names = " ".join(field.name for field in fields(JobOptions))
+    parser = argparse.ArgumentParser(prog="corate", description=__doc__)
+    parser.add_argument("--config", type=Path, help="a JSON file with the same options by name")
+    parser.add_argument("args", nargs=argparse.REMAINDER, help=f"in order, all optional: {names}")
+    given = parser.parse_args(argv)
+    if given.config and given.args:
+        parser.error("give either --config or positional arguments")
+    try:
+        options = JobOptions.from_config(json.loads(given.config.read_text())) if given.config else JobOptions.from_args(given.args)
+    except (CorateError, OSError, json.JSONDecodeError) as error:
+        parser.error(str(error))
+
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("corate").setLevel(logging.INFO)
+    try:
+        run(start_session("local[*]" if options.local else None), options)
+    except CorateError as error:
+        parser.exit(1, f"corate: {error}\n")
+
+
+def run(spark: SparkSession, options: JobOptions) -> None:
+    """Run the job that the options choose, and print its report."""
+    storage = Storage(spark, options.storage_root or ".")
+    log.info("Running %s under %s", options.mode, storage.root)
+    with scratch_scope(spark):
+        report = JOBS[options.mode](storage, options)
+        if isinstance(report, DataFrame):
+            report.show(_ROWS_SHOWN, truncate=False)
+        else:
+            print(report)
+
+
+def _ratings(storage: Storage) -> DataFrame:
+    """The stored ratings table; CSV files under ``input/ratings`` are ingested if there is none."""
+    if not storage.ratings.exists() and filesystem.find(storage.spark, storage.root, RATINGS_INPUT):
+        ingest.ingest_files(storage, storage.path(RATINGS_INPUT))
+    return ingest.read_ratings(storage)
+
+
+def _with_titles(storage: Storage, listed: DataFrame) -> DataFrame:
+    """Attach metadata to a written list, if pages are stored under ``input/``. Only its items' pages are parsed."""
+    if filesystem.find(storage.spark, storage.path("input"), "item_pages.parquet"):
+        pages = read_table(storage.spark, storage.path("input"), "item_pages")
+        wanted = lookup(pages, listed.select("item_id"), "item_id", "semi")
+        listed = with_metadata(listed, materialize(page_metadata(wanted)))
+    return listed.orderBy(listed.predicted_score.desc_nulls_first(), "item_id")
+
+
+def _measure(held_out: evaluation.Evaluation, options: JobOptions) -> object:
+    return held_out.user_error(options.user_id) if options.has_user else held_out.summary()
+
+
+def _evaluate_anew(storage: Storage, options: JobOptions) -> object:
+    centered = neighborhood.load(storage).centered_ratings
+    return _measure(evaluation.prepare(storage, centered, options.user_id if options.has_user else None), options)
+
+
+def _recommend_by_neighbors(storage: Storage, options: JobOptions) -> DataFrame:
+    return _with_titles(storage, neighborhood.recommend_to_user(storage, options.user_id, options.result_limit, options.threshold))
+
+
+JOBS: dict[str, Callable[[Storage, JobOptions], object]] = {
+    "build_cf": lambda storage, _: neighborhood.describe(neighborhood.build(storage, _ratings(storage))),
+    "describe_model": lambda storage, _: neighborhood.describe(neighborhood.load(storage)),
+    "recommend_cf": _recommend_by_neighbors,
+    "evaluate_cf": _evaluate_anew,
+    "evaluate_cf_stored": lambda storage, options: _measure(evaluation.load(storage), options),
+    "build_mf": lambda storage, _: factors.build(storage, _ratings(storage)),
+    "evaluate_mf": lambda storage, _: factors.evaluate(storage, _ratings(storage)),
+    "recommend_mf": lambda storage, options: _with_titles(storage, factors.recommend_to_user(storage, options.user_id)),
+}

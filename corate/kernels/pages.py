@@ -1,0 +1,80 @@
+"""Reading the fields of one catalogue page."""
+
+import re
+from html.parser import HTMLParser
+from xml.etree.ElementTree import Element, TreeBuilder
+
+from corate.functions.numbers import DECIMAL
+
+# The markup by which a catalogue page labels its fields.
+TITLE_BLOCK_CLASS = "h1-title"
+TITLE_CLASSES = "title-name h1_bold_none"
+ENGLISH_TITLE_CLASSES = "title-english title-inherit"
+SCORE_CLASS = "score-label"
+GENRE_LABELS = ("Genres:", "Genre:")
+
+_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+
+
+class _Tree(HTMLParser):
+    """Builds an element tree from untidy HTML: an end tag closes all that is open inside it, a stray one nothing."""
+
+    def __init__(self, html: str):
+        super().__init__()
+        self._builder, self._open = TreeBuilder(), []
+        self._builder.start("page", {})
+        self.feed(html)
+        self.close()
+        for tag in [*reversed(self._open), "page"]:
+            self._builder.end(tag)
+        self.root = self._builder.close()
+
+    def handle_starttag(self, tag, attrs):
+        self._builder.start(tag, {name: value or "" for name, value in attrs})
+        if tag in _VOID_TAGS:
+            self._builder.end(tag)
+        else:
+            self._open.append(tag)
+
+    def handle_endtag(self, tag):
+        if tag in self._open:
+            while self._builder.end(self._open.pop()).tag != tag:
+                pass
+
+    def handle_data(self, data):
+        if self.cdata_elem not in ("script", "style"):
+            self._builder.data(data)
+
+
+def read_page(html: str | None) -> dict | None:
+    """The page's titles, site score and genres; None if it has no title block, as error pages don't."""
+    if not html or TITLE_BLOCK_CLASS not in html:
+        return None
+    page = _Tree(html).root
+    block = _first(page, "div", lambda classes: TITLE_BLOCK_CLASS in classes)
+    if block is None:
+        return None
+    score = _text(_first(page, "div", lambda classes: SCORE_CLASS in classes)).strip()
+    return {
+        "title": _text(_first(block, "h1", lambda classes: classes == TITLE_CLASSES.split())),
+        "title_english": _text(_first(block, "p", lambda classes: classes == ENGLISH_TITLE_CLASSES.split())),
+        "avg_score": float(score) if re.fullmatch(DECIMAL, score) else 0.0,
+        "genres": _genres(page),
+    }
+
+
+def _genres(page: Element) -> list[str]:
+    for label in GENRE_LABELS:
+        for span in page.iter("span"):
+            if _text(span) == label:
+                parent = next(element for element in page.iter() if span in element)
+                return [_text(link) for link in parent.iterfind(".//a")]
+    return []
+
+
+def _first(inside: Element, tag: str, accepts) -> Element | None:
+    return next((element for element in inside.iter(tag) if accepts(element.get("class", "").split())), None)
+
+
+def _text(element: Element | None) -> str:
+    return "" if element is None else "".join(element.itertext())
