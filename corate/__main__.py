@@ -1,4 +1,4 @@
-from corate.cli import main
+from corate.cli.main import main
 
 if __name__ == "__main__":
     main()

@@ -1,4 +1,4 @@
-"""Hold-out evaluation of the saved neighbourhood model. It writes only under ``eval/``; the serving model is only read."""
+"""Hold-out evaluation of the saved neighbourhood model. It writes under ``eval/`` and only reads the serving model."""
 
 import logging
 from dataclasses import dataclass
@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.jobs import neighborhood
-from corate.jobs.neighborhood import SavedModel
+from corate.jobs.neighborhood import SavedModel, write_matrix
 from corate.operators import evaluate
 from corate.operators.evaluate import HoldoutSummary
+from corate.operators.neighbors import marked_similarity
 from corate.operators.ratings import COLUMNS, user_means
+from corate.operators.similarity import cells_of_centered
 from corate.operators.splits import holdout_split
 from corate.plans.scratch import materialize
 from corate.sources import schemas
@@ -42,30 +43,26 @@ def prepare(storage: Storage, centered: DataFrame, only_user: int | None = None)
 
     User means are recomputed, but the remaining ratings keep the centring they had before the split.
     """
+    is_held_out = F.col("held_out") if only_user is None else F.col("held_out") & (F.col("user_id") == only_user)
     split = holdout_split(centered)
-    if only_user is not None:
-        split = split.withColumn("held_out", F.col("held_out") & (F.col("user_id") == only_user))
-    split = materialize(split.drop("holdout_rate"))
-    held_out, remaining = (split.where(side).select(*COLUMNS, "normalized_rating") for side in ("held_out", "NOT held_out"))
+    held_out, remaining = (split.where(side).select(*COLUMNS, "normalized_rating") for side in (is_held_out, ~is_held_out))
     with storage.evaluation.publish() as draft:
-        model = neighborhood.write_model(draft, draft.write("user_means", user_means(remaining)), remaining)
-        return Evaluation(draft.write("holdout", held_out), model)
+        remaining, means, _ = draft.write_all(centered_ratings=remaining, user_means=user_means(remaining), holdout=held_out)
+        write_matrix(draft, marked_similarity(draft.write("cells", cells_of_centered(remaining, means))))
+    return load(storage)
 
 
 def load(storage: Storage) -> Evaluation:
     version = storage.evaluation.current()
-    return Evaluation(version.read("holdout", schemas.CENTERED_RATINGS), neighborhood.read_model(version))
+    return Evaluation(version.read("holdout", schemas.CENTERED_RATINGS), SavedModel.read(version))
 
 
 def load_or_prepare(storage: Storage, centered: DataFrame) -> Evaluation:
-    if not storage.evaluation.exists():
-        prepare(storage, centered)
-    return load(storage)
+    return load(storage) if storage.evaluation.exists() else prepare(storage, centered)
 
 
 def report(evaluation: Evaluation) -> DataFrame:
     """Every held-out rating's outcome. The counts and the mean absolute error are logged."""
     outcomes = materialize(evaluation.outcomes())
-    summary = evaluate.summarize(outcomes)
-    log.info("%d ratings held out, %d predicted, mean absolute error %s", summary.n_holdout, summary.n_predicted, summary.mae)
+    log.info("%s", evaluate.summarize(outcomes))
     return outcomes

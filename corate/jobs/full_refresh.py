@@ -29,7 +29,7 @@ def import_and_recommend(storage: Storage, run: str, lines: DataFrame, pages: Da
         return next(version for version in result.versions() if version.number == number)
 
     def recommend() -> None:
-        serving = neighborhood.read_model(model)
+        serving = neighborhood.SavedModel.read(model)
         titles = materialize(page_metadata(pages).select("item_id", "title"))
         titled = with_metadata(recommend_with_evidence(serving), titles)
         lists.publish_user_lists(storage.titled_lists, titled, serving.user_means.count())

@@ -7,69 +7,79 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.operators import changes, neighbors, recommend
+from corate.errors import NotPublishedError
+from corate.operators import changes, neighbors, recommend, similarity
 from corate.operators.catalog import with_metadata
-from corate.operators.neighbors import NeighborhoodModel
-from corate.operators.ratings import centered_ratings, user_means
+from corate.operators.neighbors import N_NEIGHBORS, NeighborhoodModel
+from corate.operators.ratings import user_means, with_user_means
 from corate.operators.requests import DEFAULT_LIMIT, DEFAULT_THRESHOLD
-from corate.operators.similarity import cells_of_centered, item_similarity, rating_cells, refresh_similarity
-from corate.sources import filesystem, lists, schemas
+from corate.sources import lists, schemas
 from corate.sources.storage import Storage
 from corate.sources.versions import Version
 
-log = logging.getLogger(__name__)
-
-_SCHEMAS = {
-    "user_means": schemas.USER_MEANS,
-    "cells": schemas.CELLS,
-    "neighbors": schemas.NEIGHBORS,
-    "centered_ratings": schemas.CENTERED_RATINGS,
-    "similarity": schemas.SIMILARITY,
-}
 # The three artefacts that define a model, each with its column of values. Cells and neighbours are derived for serving.
 ARTIFACTS = {"centered_ratings": "normalized_rating", "user_means": "average_rating", "similarity": "similarity"}
+# Once more than this share of the items has changed, so have most pairs, and a refresh recomputes them all.
+MAX_CHANGED_SHARE = 0.5
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class SavedModel(NeighborhoodModel):
-    """The serving tables together with the centred ratings and the full matrix they were derived from."""
+    """The serving tables of one published version, which also holds what they were derived from."""
 
-    centered_ratings: DataFrame
-    similarity: DataFrame
+    version: Version
 
+    @classmethod
+    def read(cls, version: Version) -> "SavedModel":
+        return cls(
+            version.read("user_means", schemas.USER_MEANS),
+            version.read("cells", schemas.CELLS),
+            version.read("neighbors", schemas.NEIGHBORS),
+            version,
+        )
 
-def write_model(draft: Version, means: DataFrame, centered: DataFrame, previous: SavedModel | None = None) -> SavedModel:
-    """Complete a version whose ``user_means`` are written. Pairs of ``previous`` that still hold are not recomputed."""
-    centered = draft.write("centered_ratings", centered)
-    cells = draft.write("cells", cells_of_centered(centered, means))
-    matrix = item_similarity(cells) if previous is None else refresh_similarity(previous.similarity, previous.cells, cells)
-    similarity = draft.write("similarity", matrix)
-    nearest = neighbors.nearest_in_matrix(similarity, undefined=0.0)
-    draft.write("neighbors", neighbors.neighbor_lists(nearest))
-    return read_model(draft)
-
+    @property
+    def centered_ratings(self) -> DataFrame:
+        return self.version.read("centered_ratings", schemas.CENTERED_RATINGS)
 
-def write_model_of(draft: Version, ratings: DataFrame, previous: SavedModel | None = None) -> SavedModel:
-    means = draft.write("user_means", user_means(ratings))
-    return write_model(draft, means, centered_ratings(ratings, means), previous)
+    @property
+    def similarity(self) -> DataFrame:
+        if not self.version.has("similarity"):
+            raise NotPublishedError(f"the model in {self.version.uri} was built without keeping its matrix")
+        return self.version.read("similarity", schemas.SIMILARITY)
 
+    def artifacts(self) -> dict[str, DataFrame]:
+        """Those of ``ARTIFACTS`` that were saved."""
+        return {name: getattr(self, name) for name in ARTIFACTS if self.version.has(name)}
 
-def read_model(version: Version) -> SavedModel:
-    return SavedModel(**{name: version.read(name, schema) for name, schema in _SCHEMAS.items()})
 
+def build(storage: Storage, ratings: DataFrame, keep_matrix: bool = True) -> SavedModel:
+    """Build the model and replace the saved one with it.
 
-def build(storage: Storage, ratings: DataFrame) -> SavedModel:
-    """Build the model and replace the saved one with it."""
+    The full matrix is by far its largest table and recommending doesn't read it, so it need not be kept.
+    """
     with storage.neighborhood_model.publish() as draft:
-        return write_model_of(draft, ratings)
+        cells = _write_ratings(draft, ratings)
+        if keep_matrix:
+            write_matrix(draft, neighbors.marked_similarity(cells))
+        else:
+            draft.write("neighbors", neighbors.neighbor_lists(cells))
+    return SavedModel.read(draft)
+
+
+def write_matrix(draft: Version, matrix: DataFrame) -> None:
+    """Write a similarity matrix, and the neighbour lists that follow from it."""
+    draft.write("neighbors", neighbors.neighbor_lists_of_matrix(draft.write("similarity", matrix)))
 
 
 def load(storage: Storage) -> SavedModel:
-    return read_model(storage.neighborhood_model.current())
+    return SavedModel.read(storage.neighborhood_model.current())
 
 
-def load_or_build(storage: Storage, ratings: DataFrame) -> SavedModel:
-    return load(storage) if storage.neighborhood_model.exists() else build(storage, ratings)
+def load_or_build(storage: Storage, ratings: DataFrame, keep_matrix: bool = True) -> SavedModel:
+    return load(storage) if storage.neighborhood_model.exists() else build(storage, ratings, keep_matrix)
 
 
 def refresh(storage: Storage, events: DataFrame) -> SavedModel:
@@ -77,21 +87,25 @@ def refresh(storage: Storage, events: DataFrame) -> SavedModel:
 
     The stamped ratings are saved with it, so events that a later refresh brings again, or late, undo nothing.
     """
-    version = storage.neighborhood_model.current()
-    previous = read_model(version)
-    was_refreshed = filesystem.find(storage.spark, version.uri, "stamped_ratings")
-    stored = version.read("stamped_ratings", schemas.STAMPED_RATINGS) if was_refreshed else previous.centered_ratings
+    old = load(storage)
+    was_refreshed = old.version.has("stamped_ratings")
+    stored = old.version.read("stamped_ratings", schemas.STAMPED_RATINGS) if was_refreshed else old.centered_ratings
     with storage.neighborhood_model.publish() as draft:
         merged = draft.write("stamped_ratings", changes.merge_events(stored, events).drop("origin"))
-        return write_model_of(draft, changes.current_rows(merged), previous)
+        cells = _write_ratings(draft, changes.current_rows(merged))
+        if old.version.has("similarity"):
+            write_matrix(draft, _refreshed_matrix(old, cells))
+        else:
+            draft.write("neighbors", neighbors.neighbor_lists(cells))
+    return SavedModel.read(draft)
 
 
 def describe(model: SavedModel) -> DataFrame:
     """Log each artefact's schema, and summarise it in one row."""
     summaries = []
-    for name, value in ARTIFACTS.items():
-        table = getattr(model, name)
+    for name, table in model.artifacts().items():
         log.info("Schema of %s:\n%s", name, table.schema.treeString())
+        value = ARTIFACTS[name]
         summaries.append(
             table.agg(
                 F.lit(name).alias("artifact"),
@@ -104,11 +118,15 @@ def describe(model: SavedModel) -> DataFrame:
     return reduce(DataFrame.union, summaries)
 
 
-def publish_neighbor_lists(storage: Storage, ratings: DataFrame, k: int = neighbors.N_NEIGHBORS) -> DataFrame:
+def similar_to(storage: Storage, item_id: int, n: int = N_NEIGHBORS, threshold: float | None = None) -> DataFrame:
+    """One item's ``n`` most similar items, from the saved matrix."""
+    return neighbors.similar_to(load(storage).similarity, item_id, n, threshold)
+
+
+def publish_neighbor_lists(storage: Storage, ratings: DataFrame, k: int = N_NEIGHBORS) -> DataFrame:
     """Replace the table of neighbour lists for other systems to serve from, without storing the matrix."""
-    nearest = neighbors.nearest_items(rating_cells(ratings), k, undefined=0.0)
     with storage.neighbor_lists.publish() as draft:
-        return draft.write("neighbors", neighbors.neighbor_lists(nearest))
+        return draft.write("neighbors", neighbors.neighbor_lists(similarity.rating_cells(ratings), k))
 
 
 def recommend_to_user(
@@ -135,3 +153,19 @@ def recommend_to_all(
     """Replace every user's stored list."""
     ranked = recommend.recommend(model, limit, threshold)
     return lists.publish_user_lists(storage.all_user_lists, ranked, model.user_means.count())
+
+
+def _write_ratings(draft: Version, ratings: DataFrame) -> DataFrame:
+    """Write user means, centred ratings and cells, and return the cells."""
+    centered = with_user_means(ratings, draft.write("user_means", user_means(ratings)))
+    cells, _ = draft.write_all(cells=similarity.to_cells(centered), centered_ratings=centered.drop("average_rating"))
+    return cells
+
+
+def _refreshed_matrix(old: SavedModel, cells: DataFrame) -> DataFrame:
+    items = similarity.changed_items(old.cells, cells)
+    n_changed, n_items = items.agg(F.count_if("changed"), F.count("*")).first()
+    log.info("%d of %d items have changed", n_changed, n_items)
+    if n_changed > MAX_CHANGED_SHARE * n_items:
+        return neighbors.marked_similarity(cells)
+    return similarity.refresh_similarity(old.similarity, cells, items)

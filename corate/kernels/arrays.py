@@ -1,19 +1,57 @@
-"""Moving matrices between Arrow columns and NumPy."""
+"""Reshaping Arrow batches, and moving matrices between Arrow columns and NumPy."""
+
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+ROWS_PER_LARGE_BATCH = 1 << 20
+
 
 def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False)
 
 
+def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_value_length(lists).to_numpy()
+
+
 def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of equally long lists as a matrix of doubles, one row per list."""
     return flat_values(lists).reshape(-1, width).astype(np.float64)
 
 
-def to_lists(matrix: np.ndarray) -> pa.ListArray:
+def to_lists(matrix: np.ndarray, rows_per_list: np.ndarray | None = None) -> pa.ListArray:
+    """One list per row of a matrix, or per run of ``rows_per_list`` rows."""
     n_rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
+    starts = np.arange(n_rows + 1) if rows_per_list is None else np.concatenate([[0], np.cumsum(rows_per_list)])
+    return pa.ListArray.from_arrays(pa.array(starts * width, pa.int32()), matrix.ravel())
+
+
+def large_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join small batches into ones of about ``ROWS_PER_LARGE_BATCH`` rows."""
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_held += len(batch)
+        if n_held >= ROWS_PER_LARGE_BATCH:
+            yield pa.concat_batches(held)
+            held, n_held = [], 0
+    if n_held:
+        yield pa.concat_batches(held)
+
+
+def drop_copies(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Keep one of the nearby rows that have the same key, which must not be null."""
+    for batch in large_batches(batches):
+        yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+
+def bundle(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Fold nearby rows with equal keys into one whose other columns are lists: a bounded, map-side ``collect_list``."""
+    for batch in large_batches(batches):
+        others = [name for name in batch.schema.names if name not in keys]
+        groups = pa.table(batch).group_by(keys, use_threads=False).aggregate([(name, "list") for name in others])
+        groups = groups.rename_columns({f"{name}_list": name for name in others})
+        yield from groups.select([*keys, *others]).to_batches()

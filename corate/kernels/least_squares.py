@@ -1,16 +1,17 @@
-"""The ridge regressions of alternating least squares, for one shard of ratings.
+"""Many small ridge regressions at once.
 
-Several models can be fitted at once: a vector is then their factors side by side, and so are its equations.
+*Observations* are a matrix with one row per rating: its weight, its value, and the fixed factors of its other party.
+Consecutive runs of rows belong to one user or item. Several models can be fitted together; their factors then stand
+side by side, and so do their equations.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-
-from corate.kernels.arrays import flat_values, to_lists, to_matrix
 
+TERMS_PER_STEP = 1 << 20
 # Equations travel as 32-bit floats; this much ridge, relative to their size, keeps them solvable whatever the ratings.
 _MIN_RELATIVE_RIDGE = 1e-6
 
@@ -23,121 +24,53 @@ class Spec(NamedTuple):
 
     @property
     def n_terms(self) -> int:
-        """The length of its normal equations: a rating count, the right-hand side and a triangular matrix."""
-        return 1 + self.rank + self.rank * (self.rank + 1) // 2
-
-
-def pack(rows: pa.Table) -> pa.Table:
-    """Turn a shard's rows into one row of arrays, with ids replaced by indexes into sorted id lists."""
-    user_ids, first_row, user = np.unique(rows["user_id"].to_numpy(), return_index=True, return_inverse=True)
-    item_ids, item = np.unique(rows["item_id"].to_numpy(), return_inverse=True)
-    arrays = {
-        "user_ids": user_ids,
-        "is_split": rows["is_split"].to_numpy()[first_row],
-        "item_ids": item_ids,
-        "user": user.astype(np.int32),
-        "item": item.astype(np.int32),
-        "rating": rows["rating"].to_numpy(),
-        "weight": rows["weight"].to_numpy(),
-    }
-    return pa.table({"shard": rows["shard"][:1], **{name: to_lists(array[None]) for name, array in arrays.items()}})
-
-
-class Shard:
-    """A packed shard together with the vectors that were sent to it. A rating with weight 0 is held out."""
-
-    def __init__(self, packed: pa.Table, vectors: pa.Table, specs: Sequence[Spec]):
-        self.number, self.specs = packed["shard"][0], specs
-        self.user_ids, self.is_split, self.item_ids = (flat_values(packed[name]) for name in ("user_ids", "is_split", "item_ids"))
-        self.user, self.item = (flat_values(packed[name]).astype(np.intp) for name in ("user", "item"))
-        self.rating, self.weight = (flat_values(packed[name]).astype(np.float64) for name in ("rating", "weight"))
-
-        ids, is_user, is_primary = (vectors[name].to_numpy() for name in ("id", "is_user", "is_primary"))
-        factors = to_matrix(vectors["factors"], sum(spec.rank for spec in specs))
-        self.item_factors = factors[~is_user][np.argsort(ids[~is_user])]
-        self._given_users = np.searchsorted(self.user_ids, ids[is_user])
-        self._given_factors, self._given_is_primary = factors[is_user], is_primary[is_user]
-
-    def item_equations(self) -> pa.Table:
-        """This shard's share of the equations of each of its items."""
-        equations = self._equations(self.item, self._user_factors(), self.user)
-        return self._addressed(self.item_ids, equations)
-
-    def split_user_equations(self) -> pa.Table:
-        """This shard's share of the equations of the users whose ratings are spread over several shards."""
-        equations = self._equations(self.user, self.item_factors, self.item)
-        return self._addressed(self.user_ids[self.is_split], equations[self.is_split])
-
-    def users(self) -> pa.Table:
-        """The factors of the users that this shard speaks for."""
-        is_own = np.ones(len(self.user_ids), dtype=bool)
-        is_own[self._given_users] = self._given_is_primary
-        return pa.table({"user_id": self.user_ids[is_own], "factors": to_lists(self._user_factors()[is_own].astype(np.float32))})
-
-    def errors(self) -> pa.Table:
-        """For each model, this shard's terms of the objective and of the training and hold-out errors."""
-        held_out = self.weight == 0
-        rows = []
-        for spec, users, items in zip(self.specs, self._by_model(self._user_factors()), self._by_model(self.item_factors)):
-            error = np.abs(np.einsum("ij,ij->i", users[self.user], items[self.item]) - self.rating)
-            lengths = np.square(users).sum(axis=1)[self.user] + np.square(items).sum(axis=1)[self.item]
-            rows.append(
-                {
-                    "model": len(rows),
-                    "objective": self.weight @ (error * error + spec.reg_lambda * lengths),
-                    "n_train": self.weight.sum(),
-                    "train_error": self.weight @ error,
-                    "n_validation": held_out.sum(),
-                    "validation_error": error[held_out].sum(),
-                }
-            )
-        return pa.Table.from_pylist(rows)
-
-    def _user_factors(self) -> np.ndarray:
-        factors = _solve(self._equations(self.user, self.item_factors, self.item), self.specs)
-        factors[self._given_users] = self._given_factors
-        return factors
-
-    def _by_model(self, factors: np.ndarray) -> list[np.ndarray]:
-        return np.split(factors, np.cumsum([spec.rank for spec in self.specs[:-1]], dtype=int), axis=1)
-
-    def _equations(self, owner: np.ndarray, fixed: np.ndarray, partner: np.ndarray) -> np.ndarray:
-        """Sum every rating's terms into its owner's equations, one term at a time so that memory stays linear."""
-
-        def terms(factors: np.ndarray) -> Iterator[np.ndarray]:
-            columns = [column[partner] for column in np.ascontiguousarray(factors.T)]
-            weighted = [column * self.weight for column in columns]
-            yield self.weight
-            yield from (column * self.rating for column in weighted)
-            yield from (weighted[a] * columns[b] for a, b in zip(*np.triu_indices(len(columns))))
-
-        return np.array([np.bincount(owner, term) for factors in self._by_model(fixed) for term in terms(factors)]).T
-
-    def _addressed(self, ids: np.ndarray, equations: np.ndarray) -> pa.Table:
-        lists = to_lists(equations.astype(np.float32, order="C"))
-        return pa.table({"shard": pa.repeat(self.number, len(ids)), "id": ids, "equations": lists})
-
-
-def solve_and_reply(shares: pa.Table, specs: Sequence[Spec]) -> pa.Table:
-    """Add up each id's shares, solve, and address the vector to every shard that sent one; one copy is the primary."""
-    shares = shares.sort_by([("id", "ascending"), ("shard", "ascending")])
-    _, first, slot = np.unique(shares["id"].to_numpy(), return_index=True, return_inverse=True)
-    terms = flat_values(shares["equations"]).reshape(len(shares), -1)
-    factors = _solve(np.add.reduceat(terms, first, dtype=np.float64), specs).astype(np.float32)
-    is_primary = first[slot] == np.arange(len(slot))
-    return pa.table({"shard": shares["shard"], "id": shares["id"], "factors": to_lists(factors[slot]), "is_primary": is_primary})
-
-
-def _solve(equations: np.ndarray, specs: Sequence[Spec]) -> np.ndarray:
-    solutions, start = [], 0
-    for spec in specs:
-        count, right, triangle = np.split(equations[:, start : start + spec.n_terms], [1, 1 + spec.rank], axis=1)
-        start += spec.n_terms
-        upper = np.triu_indices(spec.rank)
-        layout = np.zeros((spec.rank, spec.rank), dtype=int)
-        layout[upper] = layout.T[upper] = np.arange(triangle.shape[1])
-        left = triangle[:, layout]
-        diagonal = np.einsum("nii->ni", left)
-        diagonal += np.maximum(spec.reg_lambda * count, _MIN_RELATIVE_RIDGE * (1 + diagonal.sum(axis=1, keepdims=True)))
-        solutions.append(np.linalg.solve(left, right[..., None])[..., 0])
-    return np.hstack(solutions)
+        """The length of its normal equations: the total weight, and a triangular matrix with its right-hand side."""
+        return 1 + self.rank * (self.rank + 3) // 2
+
+
+def spans(lengths: Sequence[int]) -> list[slice]:
+    """Where consecutive parts of the given lengths lie."""
+    return [slice(*bounds) for bounds in pairwise(accumulate(lengths, initial=0))]
+
+
+def steps(lengths: np.ndarray, specs: Sequence[Spec]) -> Iterator[tuple[slice, np.ndarray]]:
+    """Deal whole runs into steps whose equations stay small. Yields each step's rows and the lengths of its runs."""
+    rows_per_step = max(1, TERMS_PER_STEP // max(spec.n_terms for spec in specs))
+    parts = np.split(lengths, np.flatnonzero(np.diff(np.cumsum(lengths) // rows_per_step)) + 1)
+    return zip(spans([part.sum() for part in parts]), parts)
+
+
+def normal_equations(observations: np.ndarray, lengths: np.ndarray, specs: Sequence[Spec]) -> np.ndarray:
+    """One column of terms per run. Equations of the same user or item can be added up."""
+    columns = np.ascontiguousarray(observations.T, dtype=np.float64)
+    weight, rating, factors = columns[:1], columns[1:2], columns[2:]
+    starts = np.cumsum(lengths) - lengths
+    terms = []
+    for axes in spans([spec.rank for spec in specs]):
+        system = np.concatenate([factors[axes], rating])
+        terms.append(np.add.reduceat(weight, starts, axis=1))
+        for axis in range(len(system) - 1):
+            terms.append(np.add.reduceat(system[axis:] * (system[axis] * weight), starts, axis=1))
+    return np.concatenate(terms)
+
+
+def solve(equations: np.ndarray, specs: Sequence[Spec]) -> np.ndarray:
+    """One row of factors per column of equations."""
+    parts = spans([spec.n_terms for spec in specs])
+    factors = [_eliminate(equations[part].copy(), spec) for spec, part in zip(specs, parts)]
+    return np.concatenate(factors).T.astype(np.float32, order="C")
+
+
+def _eliminate(equations: np.ndarray, spec: Spec) -> np.ndarray:
+    """Gaussian elimination on all systems in step, several times faster than ``np.linalg.solve`` on ones so small."""
+    weight, triangle = equations[0], equations[1:]
+    rows = [triangle[part] for part in spans(range(spec.rank + 1, 1, -1))]
+    ridge = np.maximum(spec.reg_lambda * weight, _MIN_RELATIVE_RIDGE * (1 + sum(row[0] for row in rows)))
+    for axis, pivot in enumerate(rows):
+        pivot[0] += ridge
+        for offset, row in enumerate(rows[axis + 1 :], start=1):
+            row -= pivot[offset:] * (pivot[offset] / pivot[0])
+    factors = np.empty((spec.rank, len(weight)))
+    for axis, row in reversed(list(enumerate(rows))):
+        factors[axis] = (row[-1] - (row[1:-1] * factors[axis + 1 :]).sum(axis=0)) / row[0]
+    return factors

@@ -1,43 +1,28 @@
 """One tile of the item-by-item matrix, as a sparse matrix product."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from corate.kernels.arrays import flat_values, list_lengths
+
 PRODUCTS_PER_STEP = 1 << 16
-PAIRS_PER_SIEVE = 1 << 20
-# Wider than one step of the final rounding, so that pairs which tie after it are all kept.
-_TIE_SLACK = 2e-9
 
 
 def tile_sums(tile: pa.Table, sums: Mapping[str, tuple[str, str]]) -> Iterator[pa.RecordBatch]:
     """Sum products over shared users for every item pair of a tile that has one.
 
-    ``side`` is -1 for cells of the tile's row block, 1 for those of its column block, and 0 on the diagonal, where the
-    two are the same. Rows of the tile are finished a few at a time, which bounds memory.
+    The tile's rows are bundles of cells. ``side`` is -1 for those of its row block, 1 for those of its column block,
+    and 0 on the diagonal, where the two are the same.
     """
-    side = tile["side"].to_numpy()
-    user, user_ids = pd.factorize(tile["user_id"].to_numpy())
-    item, item_ids = pd.factorize(tile["item_id"].to_numpy(), sort=True)
-    values = {name: tile[name].to_numpy() for factors in sums.values() for name in factors}
-
-    columns = np.flatnonzero(side >= 0)
-    columns = columns[np.argsort(user[columns] * len(item_ids) + item[columns])]
-    bounds = np.concatenate([[0], np.cumsum(np.bincount(user[columns], minlength=len(user_ids)))])
-    first = bounds[user]
-    if not side.any():
-        first[columns] = np.arange(1, len(columns) + 1)
-    n_partners = bounds[user + 1] - first
+    side = np.repeat(tile["side"].to_numpy(), list_lengths(tile["user_id"]))
+    user, _ = pd.factorize(flat_values(tile["user_id"]))
+    item, item_ids = pd.factorize(flat_values(tile["item_id"]), sort=True)
+    values = {name: flat_values(tile[name]) for name in set().union(*sums.values())}
 
-    rows = np.flatnonzero((side <= 0) & (n_partners > 0))
-    rows = rows[np.argsort(item[rows], kind="stable")]
-    step_of_item = np.cumsum(np.bincount(item[rows], n_partners[rows])) // PRODUCTS_PER_STEP
-    for step in np.split(rows, np.flatnonzero(np.diff(step_of_item[item[rows]])) + 1):
-        counts = n_partners[step]
-        left = np.repeat(step, counts)
-        right = columns[np.arange(len(left)) + np.repeat(first[step] - (np.cumsum(counts) - counts), counts)]
+    for left, right in _cells_of_shared_users(user, item, side):
         slot, pairs = pd.factorize(item[left] * len(item_ids) + item[right])
         left_id, right_id = (item_ids[codes] for codes in np.divmod(pairs, len(item_ids)))
         result = {"item_1_id": np.minimum(left_id, right_id), "item_2_id": np.maximum(left_id, right_id)}
@@ -50,37 +35,21 @@ def tile_sums(tile: pa.Table, sums: Mapping[str, tuple[str, str]]) -> Iterator[p
         yield pa.record_batch(result)
 
 
-def at_least(batches: Iterable[pa.RecordBatch], score: str, bar: float) -> Iterator[pa.RecordBatch]:
-    """Drop pairs whose score is null or cannot reach ``bar``."""
-    for batch in batches:
-        yield batch.filter(batch[score].to_numpy(zero_copy_only=False) >= bar - _TIE_SLACK)
-
-
-def sieve(batches: Iterable[pa.RecordBatch], score: str, k: int, null_as: float) -> Iterator[pa.RecordBatch]:
-    """Drop pairs that provably are not among the ``k`` best of either of their items, without sorting them."""
-    held, n_held = [], 0
-    for batch in batches:
-        held.append(batch)
-        n_held += len(batch)
-        if n_held >= PAIRS_PER_SIEVE:
-            yield _contenders(pa.concat_batches(held), score, k, null_as)
-            held, n_held = [], 0
-    if held:
-        yield _contenders(pa.concat_batches(held), score, k, null_as)
-
+def _cells_of_shared_users(user: np.ndarray, item: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Indexes of the row cells and column cells to multiply, a few whole rows of the tile at a time."""
+    columns = np.flatnonzero(side >= 0)
+    columns = columns[np.argsort(user[columns] * (item.max() + 1) + item[columns])]
+    bounds = np.concatenate([[0], np.cumsum(np.bincount(user[columns], minlength=user.max() + 1))])
+    # A cell's partners are a run of ``columns``: all of its user's or, on the diagonal, those after the cell itself.
+    first = bounds[user]
+    if not side.any():
+        first[columns] = np.arange(1, len(columns) + 1)
+    n_partners = bounds[user + 1] - first
 
-def _contenders(pairs: pa.RecordBatch, score: str, k: int, null_as: float) -> pa.RecordBatch:
-    """Deal each item's pairs into piles: at least ``k`` of its pairs reach the ``k``-th highest of the piles' maxima."""
-    scores = pairs[score].fill_null(null_as).to_numpy()
-    n_piles = 2 * k + 1
-    pile = np.arange(len(pairs)) % n_piles
-    keep = np.zeros(len(pairs), dtype=bool)
-    for end in ("item_1_id", "item_2_id"):
-        item, item_ids = pd.factorize(pairs[end].to_numpy())
-        if len(item_ids) * k >= len(pairs):
-            return pairs
-        maxima = np.full(len(item_ids) * n_piles, -np.inf)
-        np.maximum.at(maxima, item * n_piles + pile, scores)
-        bar = np.sort(maxima.reshape(-1, n_piles), axis=1)[:, -k]
-        keep |= scores >= bar[item] - _TIE_SLACK
-    return pairs.filter(keep)
+    rows = np.flatnonzero((side <= 0) & (n_partners > 0))
+    rows = rows[np.argsort(item[rows])]
+    step_of_item = np.cumsum(np.bincount(item[rows], n_partners[rows])) // PRODUCTS_PER_STEP
+    for step in np.split(rows, np.flatnonzero(np.diff(step_of_item[item[rows]])) + 1):
+        counts = n_partners[step]
+        run_offsets = np.repeat(first[step] - (np.cumsum(counts) - counts), counts)
+        yield np.repeat(step, counts), columns[np.arange(counts.sum()) + run_offsets]

@@ -9,13 +9,15 @@ from corate.operators import requests as request_rules
 from corate.operators.ratings import PAIR, complete, item_means, mean_rating, stack_entities, user_means
 from corate.operators.requests import DEFAULT_LIMIT
 from corate.operators.splits import Split
-from corate.plans.joins import lookup
+from corate.plans.joins import lookup, repeated_lookup
 from corate.plans.parallel import expand_positions
 from corate.plans.ranking import number_rows, top_k
 from corate.plans.scratch import materialize
 
 # As many average ratings as are imagined beside the real ones, so that a few extreme votes don't decide.
 DAMPING = 10
+# How many sweeps run as one query before their result is written and the lineage cut.
+_SWEEPS_PER_QUERY = 3
 
 
 def damped_scores(ratings: DataFrame, damping: float = DAMPING) -> DataFrame:
@@ -67,14 +69,19 @@ def fit_biases(ratings: DataFrame, sweeps: int = 10, damping: float = DAMPING) -
     """Item quality and user leniency as damped offsets from the overall mean, fitted in turn, items first."""
     deviation = F.sum("rating") - F.count("*") * mean_rating(ratings)
     cells = materialize(complete(ratings).groupBy(*PAIR).agg(F.count("*").alias("n"), deviation.alias("deviation")))
+    bias = F.sum(F.col("deviation") - F.col("n") * F.col("bias")) / (F.sum("n") + damping)
 
     def fit(key: str, with_other_bias: DataFrame) -> DataFrame:
-        bias = F.expr(f"sum(deviation - n * bias) / (sum(n) + {float(damping)}D)")
-        return materialize(with_other_bias.groupBy(key).agg(F.sum("n").alias("n_ratings"), bias.alias("bias")))
+        return with_other_bias.groupBy(key).agg(F.sum("n").alias("n_ratings"), bias.alias("bias"))
 
-    with_user_bias = cells.withColumn("bias", F.lit(0.0))
-    for _ in range(sweeps):
-        items = fit("item_id", with_user_bias)
-        users = fit("user_id", lookup(cells, items.select("item_id", "bias"), "item_id"))
-        with_user_bias = lookup(cells, users.select("user_id", "bias"), "user_id")
+    # The first sweep is stored, which shows how large both tables are in every sweep.
+    items = materialize(fit("item_id", cells.withColumn("bias", F.lit(0.0))))
+    with_item_bias = repeated_lookup(cells, items, "item_id")
+    users = materialize(fit("user_id", with_item_bias(items)))
+    with_user_bias = repeated_lookup(cells, users, "user_id")
+    for sweep in range(2, sweeps + 1):
+        items = fit("item_id", with_user_bias(users))
+        if (sweeps - sweep) % _SWEEPS_PER_QUERY == 0:
+            items = materialize(items)
+        users = fit("user_id", with_item_bias(items))
     return stack_entities(users, items).withColumn("bias", rounded(F.col("bias")))

@@ -7,21 +7,22 @@ error plus lambda times the squared lengths of the rating's two vectors. An iter
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import pairwise, product
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.draws import DEFAULT_SEED, uniform_draw
 from corate.functions.metrics import absolute_error, mae
 from corate.functions.vectors import dot
 from corate.kernels.least_squares import Spec
-from corate.operators.predict import distinct_pairs
-from corate.operators.ratings import COLUMNS, complete, mean_rating
+from corate.operators.ratings import COLUMNS, PAIR, complete, distinct_pairs, mean_rating
 from corate.operators.splits import Split
 from corate.plans.joins import lookup
-from corate.plans.scratch import materialize
+from corate.plans.parallel import concurrently
+from corate.plans.scratch import stored
 from corate.plans.shards import ShardedRatings
 
 DEFAULT_SPEC = Spec()
@@ -43,7 +44,19 @@ class FactorModel:
 
     def materialized(self) -> "FactorModel":
         """The same model as stored tables, for use in more than one query."""
-        return replace(self, user_factors=materialize(self.user_factors), item_factors=materialize(self.item_factors))
+        users, items = concurrently(
+            self.user_factors.sparkSession, lambda: stored(self.user_factors), lambda: stored(self.item_factors)
+        )
+        return replace(self, user_factors=users, item_factors=items)
+
+
+class Errors(NamedTuple):
+    """How well some factors fit. The defaults are those of a fit without ratings."""
+
+    objective: float = 0.0
+    train_mae: float | None = None
+    n_validation: int = 0
+    validation_mae: float | None = None
 
 
 class Trial(NamedTuple):
@@ -75,7 +88,7 @@ class Fitting:
         rows = train.groupBy(*COLUMNS).agg(F.count("*").alias("weight"))
         if validation is not None:
             n_rows += validation.count()
-            for key in ("user_id", "item_id"):
+            for key in PAIR:
                 validation = lookup(validation, train.select(key).distinct(), key, "semi")
             rows = rows.unionByName(validation.withColumn("weight", F.lit(0)))
         return cls(ShardedRatings.of(rows, n_rows, specs), mean or 0.0, seed)
@@ -86,10 +99,13 @@ class Fitting:
         An item without given factors gets noise that depends only on its id and the seed, and a first factor that
         carries the mean rating; that converges in about half the iterations that pure noise needs.
         """
-        level = F.lit(math.sqrt(abs(self.mean_rating)))
+
+        def starting_value(axis: Column) -> Column:
+            noise = uniform_draw("id", axis, F.lit(self.seed)) - 0.5
+            return F.when(axis == 0, math.sqrt(abs(self.mean_rating))).otherwise(noise).cast("float")
+
         axes = F.lit([axis for spec in self.shards.specs for axis in range(spec.rank)])
-        fresh = F.transform(axes, lambda axis: F.when(axis == 0, level).otherwise(uniform_draw("id", axis, F.lit(self.seed)) - 0.5))
-        return self.shards.start(fresh.cast("array<float>"), item_factors, user_factors)
+        return self.shards.start(F.transform(axes, starting_value), item_factors, user_factors)
 
     def model(self, vectors: DataFrame, iterations: int, index: int = 0) -> FactorModel:
         """The model at position ``index`` in stored vectors."""
@@ -99,6 +115,12 @@ class Fitting:
         shards = replace(self.shards, specs=(specs[index],))
         return FactorModel(shards.user_factors(own), shards.item_factors(own), specs[index], iterations)
 
+    def errors(self, *states: DataFrame) -> list[Errors]:
+        """The errors of every model in each of a few stored states, from one pass with their factors side by side."""
+        shards = replace(self.shards, specs=self.shards.specs * len(states))
+        found = {model: Errors(*values) for model, *values in shards.errors(_side_by_side(states)).collect()}
+        return [found.get(model, Errors()) for model in range(len(shards.specs))]
+
 
 def fit(
     ratings: DataFrame, spec: Spec = DEFAULT_SPEC, iterations: int = DEFAULT_ITERATIONS, seed: int = DEFAULT_SEED
@@ -138,11 +160,10 @@ def grid_search(
     states, errors = {0: fitting.start()}, {}
     for done, count in pairwise([0, *sorted(set(iteration_counts))]):
         states[count] = fitting.shards.iterate(states[done], count - done)
-        for row in fitting.shards.errors(states[count]).collect():
-            errors[row.model, count] = row.n_validation, row.validation_mae
+        errors[count] = dict(zip(specs, fitting.errors(states[count])))
     trials = [
-        Trial(number, *specs[index], count, *errors.get((index, count), (0, None)))
-        for number, (index, count) in enumerate(product(range(len(specs)), iteration_counts), start=1)
+        Trial(number, *spec, count, errors[count][spec].n_validation, errors[count][spec].validation_mae)
+        for number, (spec, count) in enumerate(product(specs, iteration_counts), start=1)
     ]
     best = min(trials, key=lambda trial: math.inf if trial.validation_mae is None else trial.validation_mae)
     index = specs.index(Spec(best.factor_rank, best.reg_lambda))
@@ -164,8 +185,12 @@ def predict_selected(model: FactorModel, pairs: DataFrame) -> DataFrame:
 
 def prediction_errors(model: FactorModel, ratings: DataFrame) -> DataFrame:
     """Every rating beside its prediction and absolute error, both null where it cannot be scored."""
-    is_scored = F.isnotnull("predicted_score").alias("is_scored")
-    return score_rows(model, ratings).select(*COLUMNS, is_scored, "predicted_score", absolute_error().alias("abs_error"))
+    return score_rows(model, ratings).select(
+        *COLUMNS,
+        F.isnotnull("predicted_score").alias("is_scored"),
+        "predicted_score",
+        absolute_error().alias("abs_error"),
+    )
 
 
 def improvement(model: FactorModel, split: Split) -> DataFrame:
@@ -185,3 +210,13 @@ def improvement(model: FactorModel, split: Split) -> DataFrame:
         "*",
         F.expr("round(try_divide(100 * (baseline_mae - test_mae), baseline_mae), 2) AS improvement_pct"),
     )
+
+
+def _side_by_side(states: Sequence[DataFrame]) -> DataFrame:
+    """One table of vectors whose factors are those of all the states, in order."""
+    if len(states) == 1:
+        return states[0]
+    stacked = reduce(DataFrame.unionByName, [state.withColumn("state", F.lit(n)) for n, state in enumerate(states)])
+    in_order = F.sort_array(F.collect_list(F.struct("state", "factors")))["factors"]
+    vectors = stacked.groupBy("shard", "id", "is_user").agg(F.flatten(in_order).alias("factors"))
+    return vectors.withColumn("is_primary", F.lit(False))

@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.numbers import rounded
-from corate.kernels.tiles import sieve
+from corate.kernels.screens import Screen, contends, screened
 from corate.operators.ratings import user_means
 from corate.operators.similarity import item_similarity, rating_cells
 from corate.plans.ranking import top_k
 from corate.plans.scratch import materialize
 
 N_NEIGHBORS = 5
+# Predictions take an undefined similarity as this, so it outranks negative ones.
+UNDEFINED_IN_PREDICTIONS = 0.0
+_CONTENDER = "is_contender"
 
 
 @dataclass(frozen=True)
@@ -41,16 +44,7 @@ def fit_neighborhood(ratings: DataFrame, k: int = N_NEIGHBORS) -> NeighborhoodMo
 
 
 def model_of_cells(means: DataFrame, cells: DataFrame, k: int = N_NEIGHBORS) -> NeighborhoodModel:
-    return NeighborhoodModel(means, cells, materialize(neighbor_lists(nearest_items(cells, k, undefined=0.0))))
-
-
-def directed_edges(similarity: DataFrame) -> DataFrame:
-    """Each pair of the upper triangle in both directions, so that "either end is the item" becomes an equi-join."""
-    ends = F.array(
-        F.struct(F.col("item_1_id").alias("item_id"), F.col("item_2_id").alias("neighbor_id")),
-        F.struct(F.col("item_2_id").alias("item_id"), F.col("item_1_id").alias("neighbor_id")),
-    )
-    return similarity.select(F.inline(ends), "similarity")
+    return NeighborhoodModel(means, cells, materialize(neighbor_lists(cells, k)))
 
 
 def nearest_items(cells: DataFrame, k: int = N_NEIGHBORS, undefined: float | None = None) -> DataFrame:
@@ -59,21 +53,37 @@ def nearest_items(cells: DataFrame, k: int = N_NEIGHBORS, undefined: float | Non
     Undefined similarities count as ``undefined``, or are left out if that is None. Pairs that cannot make a list are
     dropped in the task that computed them, so the matrix is neither stored nor shuffled.
     """
-    return rank_pairs(item_similarity(cells, thin=_sieve(k, undefined)), k, undefined)
-
-
-def nearest_in_matrix(similarity: DataFrame, k: int = N_NEIGHBORS, undefined: float | None = None) -> DataFrame:
-    """``nearest_items`` for a matrix that is already stored."""
-    return rank_pairs(similarity.mapInArrow(_sieve(k, undefined), similarity.schema), k, undefined)
+    return rank_pairs(item_similarity(cells, _contenders(k, undefined)), k, undefined)
 
 
 def rank_pairs(similarity: DataFrame, k: int = N_NEIGHBORS, undefined: float | None = None) -> DataFrame:
-    """``nearest_items`` for pairs that are few enough to be sorted as they are."""
-    defined = similarity.withColumn("similarity", F.coalesce("similarity", F.lit(undefined))).dropna(subset="similarity")
-    ranked = top_k(directed_edges(defined), ["item_id"], most_similar_first(), k, "neighbor_rank")
+    """``nearest_items`` for pairs that are computed already."""
+    filled = similarity.withColumn("similarity", F.coalesce("similarity", F.lit(undefined)))
+    edges = directed_edges(filled.where(F.isnotnull("similarity")))
+    ranked = top_k(edges, ["item_id"], most_similar_first(), k, "neighbor_rank")
     return ranked.select("item_id", "neighbor_id", "neighbor_rank", "similarity")
 
 
+def neighbor_lists(cells: DataFrame, k: int = N_NEIGHBORS) -> DataFrame:
+    """One row per item: its ordered ``neighbors`` and ``similarity_sum``, the divisor of its predictions."""
+    return _as_lists(nearest_items(cells, k, UNDEFINED_IN_PREDICTIONS))
+
+
+def marked_similarity(cells: DataFrame, k: int = N_NEIGHBORS) -> DataFrame:
+    """The whole matrix, with a mark on the few pairs that ``neighbor_lists_of_matrix`` has to look at."""
+    return item_similarity(cells, _contenders(k, UNDEFINED_IN_PREDICTIONS), mark_as=_CONTENDER)
+
+
+def neighbor_lists_of_matrix(similarity: DataFrame, k: int = N_NEIGHBORS) -> DataFrame:
+    """``neighbor_lists`` from a stored matrix, which is screened here unless it is marked for this ``k`` already."""
+    if _CONTENDER in similarity.columns:
+        pairs = similarity.where(_CONTENDER)
+    else:
+        screen = _contenders(k, UNDEFINED_IN_PREDICTIONS)
+        pairs = similarity.mapInArrow(partial(screened, screen=screen), similarity.schema)
+    return _as_lists(rank_pairs(pairs, k, UNDEFINED_IN_PREDICTIONS))
+
+
 def similar_to(similarity: DataFrame, item_id: int, n: int = N_NEIGHBORS, threshold: float | None = None) -> DataFrame:
     """The ``n`` items most similar to one item, best first, optionally only those that reach ``threshold``."""
     touching = similarity.where((F.col("item_1_id") == item_id) | (F.col("item_2_id") == item_id))
@@ -82,15 +92,6 @@ def similar_to(similarity: DataFrame, item_id: int, n: int = N_NEIGHBORS, thresh
     return edges.orderBy(*most_similar_first()).limit(n).select("neighbor_id", "similarity")
 
 
-def neighbor_lists(nearest: DataFrame) -> DataFrame:
-    """One row per item: its ordered ``neighbors`` and ``similarity_sum``, the divisor of its predictions."""
-    in_order = F.sort_array(F.collect_list(F.struct("neighbor_rank", "neighbor_id", "similarity")))
-    return nearest.groupBy("item_id").agg(
-        F.transform(in_order, lambda neighbor: neighbor.dropFields("neighbor_rank")).alias("neighbors"),
-        rounded(F.sum("similarity")).alias("similarity_sum"),
-    )
-
-
 def neighbor_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The neighbours that entered, left or moved between two results of ``nearest_items``."""
     edge = ["item_id", "neighbor_id"]
@@ -101,9 +102,26 @@ def neighbor_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.where(~F.col("old_rank").eqNullSafe(F.col("new_rank"))).withColumn("change_kind", kind)
 
 
+def directed_edges(similarity: DataFrame) -> DataFrame:
+    """Each pair of the upper triangle in both directions, so that "either end is the item" becomes an equi-join."""
+    ends = F.array(
+        F.struct(F.col("item_1_id").alias("item_id"), F.col("item_2_id").alias("neighbor_id")),
+        F.struct(F.col("item_2_id").alias("item_id"), F.col("item_1_id").alias("neighbor_id")),
+    )
+    return similarity.select(F.inline(ends), "similarity")
+
+
 def most_similar_first() -> list[Column]:
     return [F.desc("similarity"), F.asc("neighbor_id")]
 
 
-def _sieve(k: int, undefined: float | None):
-    return partial(sieve, score="similarity", k=k, null_as=-math.inf if undefined is None else undefined)
+def _as_lists(nearest: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("neighbor_rank", "neighbor_id", "similarity")))
+    return nearest.groupBy("item_id").agg(
+        F.transform(in_order, lambda neighbor: neighbor.dropFields("neighbor_rank")).alias("neighbors"),
+        rounded(F.sum("similarity")).alias("similarity_sum"),
+    )
+
+
+def _contenders(k: int, undefined: float | None) -> Screen:
+    return partial(contends, score="similarity", k=k, null_as=-math.inf if undefined is None else undefined)

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from corate.functions.numbers import SCORE_DIGITS, rounded
 from corate.operators.neighbors import N_NEIGHBORS, NeighborhoodModel, directed_edges, most_similar_first
-from corate.operators.ratings import PAIR, has_values
+from corate.operators.ratings import PAIR, distinct_pairs
 from corate.operators.similarity import ITEM_PAIR
 from corate.plans.joins import fan_out, lookup
 from corate.plans.ranking import top_k
 from corate.plans.scratch import materialize
 
 
-def score(weighted_sum: Column, divisor: Column) -> Column:
+def score(weighted: str | Column = "weighted", divisor: str | Column = "divisor") -> Column:
     """The score for a row that has the user's ``average_rating``."""
-    return rounded(F.col("average_rating") + F.try_divide(weighted_sum, divisor), SCORE_DIGITS)
+    return rounded(F.col("average_rating") + F.try_divide(weighted, divisor), SCORE_DIGITS)
 
 
 def weighted_sum(among: Column | None = None) -> Column:
@@ -27,31 +27,37 @@ def weighted_sum(among: Column | None = None) -> Column:
     return F.coalesce(F.sum(term if among is None else F.when(among, term)), F.lit(0.0))
 
 
-def distinct_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.where(has_values(*PAIR)).select(*PAIR).distinct()
-
-
-def with_neighbors(model: NeighborhoodModel, rows: DataFrame) -> DataFrame:
+def with_neighbors(model: NeighborhoodModel, rows: DataFrame, how: str = "inner") -> DataFrame:
     """Repeat each row for every neighbour of its item, with the user's rating of that neighbour where there is one.
 
-    Rows of unknown users, and of items without neighbours, are dropped.
+    Rows of unknown users, and of items without neighbours, are dropped, or get nulls if ``how`` is "left".
     """
-    known = lookup(rows, model.user_means.select("user_id", "average_rating"), "user_id")
-    listed = lookup(known, model.neighbors, "item_id")
-    edges = listed.select(*known.columns, "similarity_sum", F.posexplode("neighbors").alias("index", "neighbor")).select(
-        *known.columns, "similarity_sum", (F.col("index") + 1).alias("neighbor_rank"), "neighbor.*"
+    known = lookup(rows, model.user_means.select("user_id", "average_rating"), "user_id", how)
+    edges = (
+        lookup(known, model.neighbors, "item_id", how)
+        .select(*known.columns, "similarity_sum", F.posexplode_outer("neighbors").alias("index", "neighbor"))
+        .select(*known.columns, "similarity_sum", (F.col("index") + 1).alias("neighbor_rank"), "neighbor.*")
     )
     return lookup(edges, _as_neighbors(model.cells), ["user_id", "neighbor_id"], "left")
 
 
-def score_rows(model: NeighborhoodModel, rows: DataFrame) -> DataFrame:
-    """Add ``predicted_score`` to distinct rows that have a user and an item, dropping those the model cannot score."""
-    sums = with_neighbors(model, rows).groupBy(*rows.columns).agg(
+def score_terms(model: NeighborhoodModel, rows: DataFrame, how: str = "inner") -> DataFrame:
+    """Add to distinct rows what ``score`` reads: ``weighted``, ``divisor`` and ``average_rating``."""
+    return with_neighbors(model, rows, how).groupBy(*rows.columns).agg(*score_aggregates())
+
+
+def score_aggregates() -> list[Column]:
+    """The aggregates that turn the neighbour rows of one user and item into what ``score`` reads."""
+    return [
         weighted_sum().alias("weighted"),
         F.max("similarity_sum").alias("divisor"),
         F.max("average_rating").alias("average_rating"),
-    )
-    return sums.select(*rows.columns, score(F.col("weighted"), F.col("divisor")).alias("predicted_score"))
+    ]
+
+
+def score_rows(model: NeighborhoodModel, rows: DataFrame) -> DataFrame:
+    """Add ``predicted_score`` to distinct rows that have a user and an item, dropping those the model cannot score."""
+    return score_terms(model, rows).select(*rows.columns, score().alias("predicted_score"))
 
 
 def predict_selected(model: NeighborhoodModel, pairs: DataFrame) -> DataFrame:
@@ -61,13 +67,14 @@ def predict_selected(model: NeighborhoodModel, pairs: DataFrame) -> DataFrame:
 
 def predict_rated_only(model: NeighborhoodModel, pairs: DataFrame) -> DataFrame:
     """Score each distinct pair, dividing only by the similarities of the ``n_rated`` neighbours that the user rated."""
-    sums = with_neighbors(model, distinct_pairs(pairs)).groupBy(*PAIR).agg(
+    neighbors = with_neighbors(model, distinct_pairs(pairs))
+    sums = neighbors.groupBy(*PAIR).agg(
         F.count("centered").cast("int").alias("n_rated"),
         weighted_sum().alias("weighted"),
         rounded(F.sum(F.when(F.isnotnull("centered"), F.col("similarity")))).alias("divisor"),
         F.max("average_rating").alias("average_rating"),
     )
-    return sums.select(*PAIR, "n_rated", score(F.col("weighted"), F.col("divisor")).alias("predicted_score"))
+    return sums.select(*PAIR, "n_rated", score().alias("predicted_score"))
 
 
 def predict_from_rated_neighbors(
@@ -75,40 +82,44 @@ def predict_from_rated_neighbors(
 ) -> DataFrame:
     """Score each distinct pair from the ``k`` items with the highest positive similarity among those the user rated.
 
-    That takes the intersection of the user's history with the item's row of the stored matrix. Each pair walks
-    whichever of the two is shorter and looks its entries up in the other, so a blockbuster's long row is not repeated
-    for all who want it, nor a collector's long history for all that collector's wishes.
+    A pair without any such item scores the user's mean. ``cells`` and ``similarity`` must be stored.
     """
     positive = similarity.where("similarity > 0")
-    history = _as_neighbors(cells).drop("neighbor_rating")
     users = cells.groupBy("user_id").agg(F.count("*").alias("n_rated"), F.max("average_rating").alias("average_rating"))
-    mentions = cells.select("item_id", F.lit(0).alias("edge")).union(directed_edges(positive).select("item_id", F.lit(1)))
-    items = materialize(mentions.groupBy("item_id").agg(F.sum("edge").alias("n_similar")))
+    mentions = cells.selectExpr("item_id", "0 AS edge").union(directed_edges(positive).selectExpr("item_id", "1"))
+    items = mentions.groupBy("item_id").agg(F.sum("edge").alias("n_similar"))
     known = materialize(lookup(lookup(distinct_pairs(pairs), users, "user_id"), items, "item_id"))
 
-    history_is_shorter = F.col("n_rated") <= F.col("n_similar")
-    walked = fan_out(history, known.where(history_is_shorter).select(*PAIR), "user_id").withColumns(
-        {"item_1_id": F.least("item_id", "neighbor_id"), "item_2_id": F.greatest("item_id", "neighbor_id")}
-    )
-    by_history = lookup(walked, positive, ITEM_PAIR).drop(*ITEM_PAIR)
-    walked = fan_out(directed_edges(positive), known.where(~history_is_shorter).select(*PAIR), "item_id")
-    by_matrix = lookup(walked, history, ["user_id", "neighbor_id"])
-
-    nearest = top_k(by_history.unionByName(by_matrix), PAIR, most_similar_first(), k, "neighbor_rank")
+    nearest = top_k(_rated_and_similar(known, cells, positive), PAIR, most_similar_first(), k, "neighbor_rank")
     sums = nearest.groupBy(*PAIR).agg(
         F.count("*").cast("int").alias("n_neighbors"),
         weighted_sum().alias("weighted"),
         F.sum("similarity").alias("divisor"),
     )
     scored = known.join(sums, PAIR, "left").fillna({"n_neighbors": 0, "weighted": 0.0, "divisor": 1.0})
-    return scored.select(*PAIR, "n_neighbors", score(F.col("weighted"), F.col("divisor")).alias("predicted_score"))
+    return scored.select(*PAIR, "n_neighbors", score().alias("predicted_score"))
 
 
 def explain(model: NeighborhoodModel, recommendations: DataFrame) -> DataFrame:
     """For each recommendation, the user's own ratings behind it and what each adds to the user's mean."""
     rated = with_neighbors(model, recommendations.select(*PAIR)).where(F.isnotnull("centered"))
-    contribution = F.try_divide(F.col("similarity") * F.col("centered"), "similarity_sum")
-    return rated.select(*PAIR, "neighbor_id", "similarity", "neighbor_rating", rounded(contribution).alias("contribution"))
+    contribution = rounded(F.try_divide(F.col("similarity") * F.col("centered"), "similarity_sum"))
+    return rated.select(*PAIR, "neighbor_id", "similarity", "neighbor_rating", contribution.alias("contribution"))
+
+
+def _rated_and_similar(pairs: DataFrame, cells: DataFrame, similarity: DataFrame) -> DataFrame:
+    """Intersect the history of each pair's user, of ``n_rated`` items, with its item's matrix row, of ``n_similar``.
+
+    A pair walks whichever of the two is shorter and looks its entries up in the other, so a blockbuster's long row is
+    not repeated for all who want it, nor a collector's long history for all that collector's wishes.
+    """
+    history = _as_neighbors(cells).drop("neighbor_rating")
+    history_is_shorter = F.col("n_rated") <= F.col("n_similar")
+    ends = {"item_1_id": F.least("item_id", "neighbor_id"), "item_2_id": F.greatest("item_id", "neighbor_id")}
+    histories = fan_out(history, pairs.where(history_is_shorter).select(*PAIR), "user_id").withColumns(ends)
+    matrix_rows = fan_out(directed_edges(similarity), pairs.where(~history_is_shorter).select(*PAIR), "item_id")
+    by_history = lookup(histories, similarity, ITEM_PAIR).drop(*ITEM_PAIR)
+    return by_history.unionByName(lookup(matrix_rows, history, ["user_id", "neighbor_id"]))
 
 
 def _as_neighbors(cells: DataFrame) -> DataFrame:

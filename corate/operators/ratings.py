@@ -29,6 +29,11 @@ def rated_pairs(ratings: DataFrame) -> DataFrame:
     return complete(ratings).select(*PAIR).distinct()
 
 
+def distinct_pairs(pairs: DataFrame) -> DataFrame:
+    """Each user and item pair of any table, once."""
+    return pairs.where(has_values(*PAIR)).select(*PAIR).distinct()
+
+
 def mean_rating(ratings: DataFrame) -> Column:
     """The mean of all ratings as a literal, null if there are none."""
     return F.lit(complete(ratings).agg(F.avg("rating")).first()[0]).cast("double")

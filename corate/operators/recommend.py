@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.errors import UnknownUserError
-from corate.functions.numbers import rounded
+from corate.functions.numbers import SCORE_DIGITS, rounded
 from corate.functions.vectors import total
 from corate.operators import requests as request_rules
 from corate.operators.neighbors import NeighborhoodModel
-from corate.operators.predict import score, weighted_sum
+from corate.operators.predict import score, score_aggregates
 from corate.operators.ratings import PAIR
 from corate.operators.requests import DEFAULT_LIMIT, DEFAULT_THRESHOLD
 from corate.plans.joins import fan_out, lookup
@@ -31,17 +31,19 @@ LIST_COLUMNS = [*PAIR, "item_rank", "predicted_score"]
 
 def rank_scores(scores: DataFrame, limit: int = DEFAULT_LIMIT, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Turn scored pairs into each user's list in the standard order. A limit or threshold of 0 or less is off."""
-    ranked = _leading(scores, limit)
     if threshold > 0:
-        ranked = _leading(ranked.where(F.col("predicted_score") >= threshold).drop("item_rank"), limit)
-    return ranked
+        # Low scores rank behind all that are kept, so unlike null ones they can go before the limit applies.
+        placed = _leading(scores.where(F.isnull("predicted_score") | (F.col("predicted_score") >= threshold)), limit)
+        scores = placed.where(F.isnotnull("predicted_score")).drop("item_rank")
+    return _leading(scores, limit)
 
 
 def recommend(model: NeighborhoodModel, limit: int = DEFAULT_LIMIT, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Every user's list of unrated items in the standard order."""
     depth = F.lit(limit if limit > 0 else request_rules.UNLIMITED)
-    users = model.user_means.withColumns({"depth": depth, "threshold": request_rules.active_threshold(F.lit(threshold))})
-    return rank_scores(_leading_candidates(model, model.cells, users), limit, threshold)
+    users = model.user_means.withColumns({"depth": depth, "threshold": request_rules.if_active(F.lit(threshold))})
+    opinions = _opinions(model.cells).withColumn("depth", depth)
+    return rank_scores(_leading_candidates(model.neighbors, opinions, users), limit, threshold)
 
 
 def recommend_to_user(
@@ -64,8 +66,8 @@ def answer_requests(model: NeighborhoodModel, requests: DataFrame) -> DataFrame:
     users = servable.groupBy("user_id", "average_rating").agg(
         F.max("result_limit").alias("depth"), lowest_threshold.alias("threshold")
     )
-    candidates = _leading_candidates(model, lookup(model.cells, users.select("user_id"), "user_id", "semi"), users)
-    return _hand_out(servable, candidates, ["user_id"])
+    opinions = lookup(_opinions(model.cells), users.select("user_id", "depth"), "user_id")
+    return _hand_out(servable, _leading_candidates(model.neighbors, opinions, users), ["user_id"])
 
 
 def recommend_with_evidence(
@@ -78,12 +80,11 @@ def recommend_with_evidence(
 def recommend_above_floor(model: NeighborhoodModel, requests: DataFrame) -> DataFrame:
     """Each request's best items with evidence, scored only from neighbours that reach its ``similarity_floor``."""
     servable = _servable(model, requests)
-    profile = ["user_id", "similarity_floor"]
-    cells = fan_out(_opinions(model.cells), servable.select(*profile).distinct(), "user_id")
-    neighbors = model.neighbors.withColumn("similarities", F.col("neighbors.similarity"))
-    floor = F.col("similarity_floor")
+    profile, floor = ["user_id", "similarity_floor"], F.col("similarity_floor")
+    opinions = fan_out(_opinions(model.cells), servable.select(*profile).distinct(), "user_id")
+    links = _links(model.neighbors.withColumn("similarities", F.col("neighbors.similarity")))
     votes = (
-        _votes(cells, neighbors)
+        fan_out(opinions, links, "neighbor_id")
         .where(F.col("is_rated") | (F.col("similarity") >= floor))
         .withColumn("similarity_sum", total(F.filter("similarities", lambda similarity: similarity >= floor)))
         .withColumn("similarity_sum", rounded(F.col("similarity_sum")))
@@ -91,7 +92,9 @@ def recommend_above_floor(model: NeighborhoodModel, requests: DataFrame) -> Data
     return _hand_out(servable, _tally(votes, profile).where(F.isnotnull("predicted_score")), profile)
 
 
-def item_audience(model: NeighborhoodModel, limit: int = DEFAULT_LIMIT, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def item_audience(
+    model: NeighborhoodModel, limit: int = DEFAULT_LIMIT, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """For every item, how many users have evidence that they would like it, and which of them most."""
     audience = materialize(_promising(model, threshold))
     sizes = audience.groupBy("item_id").agg(F.count("*").alias("audience_size"))
@@ -120,10 +123,8 @@ def _best_first() -> list[Column]:
 
 
 def _leading(scores: DataFrame, limit: int) -> DataFrame:
-    if limit > 0:
-        return top_k(scores, ["user_id"], _best_first(), limit, "item_rank").select(*LIST_COLUMNS)
-    ranked = rank_within(scores, ["user_id"], _best_first(), "item_rank")
-    return ranked.withColumn("item_rank", F.col("item_rank").cast("int")).select(*LIST_COLUMNS)
+    k = limit if limit > 0 else request_rules.UNLIMITED
+    return top_k(scores, ["user_id"], _best_first(), k, "item_rank").select(*LIST_COLUMNS)
 
 
 def _servable(model: NeighborhoodModel, requests: DataFrame) -> DataFrame:
@@ -135,57 +136,63 @@ def _opinions(cells: DataFrame) -> DataFrame:
     return cells.selectExpr("user_id", "item_id AS neighbor_id", "centered", "average_rating")
 
 
-def _votes(opinions: DataFrame, neighbors: DataFrame) -> DataFrame:
-    """Let each rating vote for the items that list the rated one as a neighbour.
+def _links(neighbors: DataFrame) -> DataFrame:
+    """The stored table that turns a rating of ``neighbor_id`` into *votes* for the items that list it as a neighbour.
 
-    It also casts an ``is_rated`` vote for its own item, so that tallying removes rated items without another join.
+    A rating also casts an ``is_rated`` vote for its own item, so that tallying drops rated items without another join.
     """
     itself = F.struct(F.col("item_id").alias("neighbor_id"), F.lit(None).cast("double").alias("similarity"))
-    links = materialize(neighbors.select("*", F.inline(F.array_append("neighbors", itself))).drop("neighbors"))
-    return fan_out(opinions, links, "neighbor_id").withColumn("is_rated", F.isnull("similarity"))
+    links = neighbors.select("*", F.inline(F.array_append("neighbors", itself))).drop("neighbors")
+    return materialize(links.withColumn("is_rated", F.isnull("similarity")))
+
+
+def _without_futile_neighbors(neighbors: DataFrame) -> DataFrame:
+    """Empty the lists whose similarities sum to 0: no vote can give those items a score."""
+    return neighbors.withColumn("neighbors", F.expr("if(similarity_sum = 0, array(), neighbors)"))
 
 
 def _tally(votes: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
     """Add up votes into the scores of unrated items."""
-    sums = votes.groupBy(*by, "item_id").agg(
-        weighted_sum().alias("weighted"),
-        F.max("similarity_sum").alias("divisor"),
-        F.max("average_rating").alias("average_rating"),
-        F.max("is_rated").alias("is_rated"),
-    )
-    predicted = score(F.col("weighted"), F.col("divisor")).alias("predicted_score")
-    return sums.where(~F.col("is_rated")).select(*by, "item_id", predicted)
+    sums = votes.groupBy(*by, "item_id").agg(*score_aggregates(), F.max("is_rated").alias("is_rated"))
+    return sums.where(~F.col("is_rated")).select(*by, "item_id", score().alias("predicted_score"))
 
 
 def _promising(model: NeighborhoodModel, threshold: float) -> DataFrame:
-    scores = _tally(_votes(_opinions(model.cells), model.neighbors))
+    links = _links(_without_futile_neighbors(model.neighbors))
+    scores = _tally(fan_out(_opinions(model.cells), links, "neighbor_id", then_by="user_id"))
     return scores.where(F.col("predicted_score") >= threshold if threshold > 0 else F.isnotnull("predicted_score"))
 
 
-def _leading_candidates(model: NeighborhoodModel, cells: DataFrame, users: DataFrame) -> DataFrame:
+def _leading_candidates(neighbors: DataFrame, opinions: DataFrame, users: DataFrame) -> DataFrame:
     """Scored candidates that include each user's first ``depth`` in the standard order, down to ``threshold``.
 
-    Among themselves, items without evidence rank as for a user who rated nothing: undefined ones first, then by id. So
-    a user's list needs the first ``depth`` positions of that order plus one more for each that the user's votes take.
+    Among themselves, items without evidence rank as for a user who rated nothing: undefined ones first, then by id.
+    The first few of that shared order get a blank vote, which scores them without disturbing any real votes.
+    ``opinions`` carry their user's ``depth`` too.
     """
-    ordered, n_items = number_rows(model.neighbors, [F.col("similarity_sum") != 0, F.col("item_id")], "position")
-    votes = _votes(_opinions(cells), ordered)
-
-    # Counting all votes is always enough; if few land near the front, counting those is too, and is far tighter.
-    depth = F.col("depth")
-    taken = (
-        lookup(votes.select("user_id", "position"), users.select("user_id", "depth"), "user_id")
-        .groupBy("user_id")
-        .agg(F.count_if(F.col("position") - depth <= depth).alias("near"), F.count("*").alias("anywhere"))
-    )
-    n_undefined = model.neighbors.where("similarity_sum = 0").count()
-    # Defined items without evidence score the user's mean; if that is clearly too low, none of them is needed.
-    n_useful = F.when(score(F.lit(0.0), F.lit(1.0)) < F.col("threshold"), n_undefined).otherwise(n_items)
-    needed = F.least(depth, F.lit(n_items)) + F.when(F.col("near") <= depth, F.col("near")).otherwise(F.col("anywhere"))
-    counted = users.join(taken, "user_id", "left").fillna(0, ["near", "anywhere"])
-    reach = counted.select("user_id", "average_rating", F.least(needed, n_useful).alias("reach"))
-    fill = lookup(expand_positions(reach, F.col("reach"), "position"), ordered.drop("neighbors"), "position")
-    return _tally(votes.unionByName(fill.withColumn("is_rated", F.lit(False)), allowMissingColumns=True))
+    ordered, n_items = number_rows(neighbors, [F.col("similarity_sum") != 0, F.col("item_id")], "position")
+    votes = fan_out(opinions, _links(_without_futile_neighbors(ordered)), "neighbor_id")
+
+    # Defined items without evidence score the user's mean; where that is too low, none of them is needed.
+    n_undefined = neighbors.where("similarity_sum = 0").count()
+    is_too_strict = rounded(F.col("average_rating"), SCORE_DIGITS) < F.col("threshold")
+    reach = F.least("reach", F.when(is_too_strict, n_undefined).otherwise(n_items))
+    reaches = _with_reach(users, votes, n_items).select("user_id", "average_rating", reach.alias("reach"))
+    blanks = lookup(expand_positions(reaches, F.col("reach"), "position"), ordered.drop("neighbors"), "position")
+    return _tally(votes.unionByName(blanks.withColumn("is_rated", F.lit(False)), allowMissingColumns=True))
+
+
+def _with_reach(users: DataFrame, votes: DataFrame, n_items: int) -> DataFrame:
+    """Add ``reach``: a ``position`` up to which the shared order has ``depth`` items without a vote of the user.
+
+    That is ``depth`` plus the positions that votes take. Counting all of the user's votes is always enough; if few of
+    them land within twice the depth, counting only those is too, and is far tighter.
+    """
+    depth = F.least("depth", F.lit(n_items)).cast("bigint")
+    is_near = F.col("position") <= 2 * depth
+    taken = votes.groupBy("user_id").agg(F.count_if(is_near).alias("near"), F.count("*").alias("anywhere"))
+    n_taken = F.when(F.col("near") <= depth, F.col("near")).otherwise(F.coalesce("anywhere", F.lit(0)))
+    return users.join(taken, "user_id", "left").withColumn("reach", depth + n_taken)
 
 
 def _hand_out(requests: DataFrame, candidates: DataFrame, by: list[str]) -> DataFrame:

@@ -20,13 +20,13 @@ def with_defaults(requests: DataFrame) -> DataFrame:
     return requests.select(
         "request_id",
         "user_id",
-        active_threshold(F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))).alias("threshold"),
+        if_active(F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))).alias("threshold"),
         F.when(limit > 0, limit).otherwise(UNLIMITED).alias("result_limit"),
         F.nanvl(F.coalesce("similarity_ceil", default_floor), default_floor).alias("similarity_floor"),
     )
 
 
-def active_threshold(threshold: Column) -> Column:
+def if_active(threshold: Column) -> Column:
     """The threshold, or null if it is 0 or less or NaN, which all turn it off."""
     return F.when((threshold > 0) & ~F.isnan(threshold), threshold.cast("double"))
 

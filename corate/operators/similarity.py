@@ -2,13 +2,13 @@
 
 The functions start from *cells*, the sparse user-by-item matrix with one row per rated pair:
 
-==================  =====================================================
+==================  ======================================================
 ``n_rows``          how many ratings the user gave the item
 ``rating``          their mean
 ``centered``        the mean of their centred values
 ``squares``         the sum of their squared centred values
 ``average_rating``  the user's mean, so that scoring needs no further join
-==================  =====================================================
+==================  ======================================================
 
 Collapsing repeats first keeps every result exact, and a million copies of a row then cost as much as one.
 """
@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from corate.functions.draws import DEFAULT_SEED, pair_draw, uniform_draw
 from corate.functions.numbers import rounded
-from corate.kernels import tiles as tile_kernels
+from corate.kernels.screens import Screen, reaches
 from corate.operators.ratings import PAIR, complete, rated_pairs, user_means, with_user_means
 from corate.plans.joins import lookup
 from corate.plans.ranking import top_k
 from corate.plans.scratch import materialize
-from corate.plans.tiles import BatchFilter, pair_sums
+from corate.plans.tiles import pair_sums
 
 ITEM_PAIR = ["item_1_id", "item_2_id"]
 STRONG_SIMILARITY = 0.5
@@ -35,12 +35,24 @@ _SMALLEST_NORM = 1e-9
 
 def rating_cells(ratings: DataFrame, means: DataFrame | None = None) -> DataFrame:
     """The stored cells of a ratings table."""
-    return materialize(_collapse(with_user_means(ratings, means)))
+    return materialize(to_cells(with_user_means(ratings, means)))
 
 
 def cells_of_centered(centered: DataFrame, means: DataFrame) -> DataFrame:
     """Cells of ratings that are centred already; ``means`` may differ from those they were centred on."""
-    return _collapse(lookup(centered, means.select("user_id", "average_rating"), "user_id"))
+    return to_cells(lookup(centered, means.select("user_id", "average_rating"), "user_id"))
+
+
+def to_cells(centered: DataFrame) -> DataFrame:
+    """Cells from centred ratings that carry their user's ``average_rating``."""
+    value = F.col("normalized_rating")
+    return centered.groupBy(*PAIR).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("rating").alias("rating"),
+        F.avg(value).alias("centered"),
+        F.sum(value * value).alias("squares"),
+        F.max("average_rating").alias("average_rating"),
+    )
 
 
 def item_norms(cells: DataFrame) -> DataFrame:
@@ -62,13 +74,13 @@ def pair_numerators(cells: DataFrame) -> DataFrame:
     )
 
 
-def item_similarity(cells: DataFrame, thin: BatchFilter | None = None) -> DataFrame:
+def item_similarity(cells: DataFrame, screen: Screen | None = None, mark_as: str | None = None) -> DataFrame:
     """The upper triangle of the similarity matrix: one row per co-rated pair, null where an item's norm is 0.
 
-    The norms cover all raters of each item, not only the shared ones, which damps pairs with little overlap.
-    ``thin`` lets a caller that will discard most pairs do so inside the tasks that compute them.
+    The norms cover all raters of each item, not only the shared ones, which damps pairs with little overlap. A caller
+    that needs few of the pairs can ``screen`` them inside the tasks that compute them; see ``pair_sums``.
     """
-    return _cosines(cells, _unit_value(), _norms(cells), thin=thin)
+    return _cosines(cells, _unit_value(), _norms(cells), screen=screen, mark_as=mark_as)
 
 
 def strong_pairs(cells: DataFrame, threshold: float = STRONG_SIMILARITY) -> DataFrame:
@@ -89,7 +101,7 @@ def estimate_strong_pairs(
     size = F.abs("value")
     kept = materialize(entries.where(uniform_draw(*PAIR, F.lit(seed)) * error < size))
     raised = F.signum("value") * F.greatest(size, F.lit(error))
-    return _cosines(kept, raised, thin=_at_least(threshold)).where(F.col("similarity") >= threshold)
+    return _cosines(kept, raised, screen=_at_least(threshold)).where(F.col("similarity") >= threshold)
 
 
 def corater_similarity(cells: DataFrame, min_coraters: int = 3) -> DataFrame:
@@ -101,7 +113,7 @@ def corater_similarity(cells: DataFrame, min_coraters: int = 3) -> DataFrame:
         "squares_1": ("square", "one"),
         "squares_2": ("one", "square"),
     }
-    pairs = pair_sums(cells, values, sums, thin=partial(tile_kernels.at_least, score="n_coraters", bar=min_coraters))
+    pairs = pair_sums(cells, values, sums, screen=partial(reaches, score="n_coraters", bar=min_coraters))
     norm_1, norm_2 = F.sqrt("squares_1"), F.sqrt("squares_2")
     cosine = F.when(F.least(norm_1, norm_2) >= _SMALLEST_NORM, F.try_divide("product", norm_1 * norm_2))
     return pairs.where(F.col("n_coraters") >= min_coraters).select(
@@ -114,35 +126,27 @@ def cap_histories(ratings: DataFrame, max_items: int = 50, seed: int = DEFAULT_S
     busy_users = materialize(user_means(ratings).where(F.col("n_ratings") > max_items).select("user_id"))
     busy_rows = lookup(complete(ratings), busy_users, "user_id", "semi")
     drawn = rated_pairs(busy_rows).withColumn("draw", pair_draw(seed))
-    kept = materialize(top_k(drawn, ["user_id"], ["draw", "item_id"], max_items, "place").select(*PAIR))
+    kept = top_k(drawn, ["user_id"], ["draw", "item_id"], max_items, "place").select(*PAIR)
     return lookup(complete(ratings), busy_users, "user_id", "anti").unionByName(lookup(busy_rows, kept, PAIR, "semi"))
 
 
-def refresh_similarity(similarity: DataFrame, old_cells: DataFrame, new_cells: DataFrame) -> DataFrame:
-    """Turn the matrix of ``old_cells`` into that of ``new_cells``, recomputing only pairs with a changed item.
+def changed_items(old_cells: DataFrame, new_cells: DataFrame) -> DataFrame:
+    """``item_id, changed`` for the items of either side, stored.
 
     An item has changed if any entry of its centred vector has, which includes every item of a user whose mean moved.
     """
     entry = [*PAIR, "n_rows", "centered", "squares"]
-    on_one_side = old_cells.select(*entry).unionByName(new_cells.select(*entry)).groupBy(*entry).count().where("count = 1")
-    changed = materialize(on_one_side.select("item_id", F.lit(True).alias("changed")).distinct())
+    sides = old_cells.select(*entry).unionByName(new_cells.select(*entry)).groupBy(*entry).count()
+    return materialize(sides.groupBy("item_id").agg((F.min("count") == 1).alias("changed")))
+
 
-    items = materialize(item_norms(new_cells).select("item_id", "norm").join(changed, "item_id", "left"))
+def refresh_similarity(similarity: DataFrame, new_cells: DataFrame, items: DataFrame) -> DataFrame:
+    """Turn a matrix into that of ``new_cells``, recomputing only the pairs that ``changed_items`` says it must."""
+    changed = items.where("changed")
     for end in ITEM_PAIR:
         similarity = lookup(similarity, changed.select(F.col("item_id").alias(end)), end, "anti")
-    return _cosines(new_cells, _unit_value(), items, wanted=F.col("changed")).unionByName(similarity)
-
-
-def _collapse(centered: DataFrame) -> DataFrame:
-    """Cells from centred ratings that carry their user's ``average_rating``."""
-    value = F.col("normalized_rating")
-    return centered.groupBy(*PAIR).agg(
-        F.count("*").alias("n_rows"),
-        F.avg("rating").alias("rating"),
-        F.avg(value).alias("centered"),
-        F.sum(value * value).alias("squares"),
-        F.max("average_rating").alias("average_rating"),
-    )
+    recomputed = _cosines(new_cells, _unit_value(), _norms(new_cells).join(items, "item_id"), wanted=F.col("changed"))
+    return recomputed.unionByName(similarity)
 
 
 def _centered_total() -> Column:
@@ -158,8 +162,8 @@ def _norms(cells: DataFrame) -> DataFrame:
     return item_norms(cells).select("item_id", "norm")
 
 
-def _at_least(threshold: float) -> BatchFilter:
-    return partial(tile_kernels.at_least, score="similarity", bar=threshold)
+def _at_least(threshold: float) -> Screen:
+    return partial(reaches, score="similarity", bar=threshold)
 
 
 def _cosines(cells: DataFrame, value: Column, per_item: DataFrame | None = None, **options) -> DataFrame:

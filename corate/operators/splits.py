@@ -1,20 +1,21 @@
 """Repeatable splits and samples of ratings. All rows of one user and item fall on the same side of a split."""
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.errors import SampleSizeError
-from corate.functions.draws import DEFAULT_SEED, pair_draw
-from corate.operators.ratings import COLUMNS, complete
+from corate.functions.draws import DEFAULT_SEED, pair_draw, uniform_draw
+from corate.operators.ratings import COLUMNS, PAIR, complete
 from corate.plans.joins import lookup, with_every_group
 from corate.plans.parallel import expand_positions
-from corate.plans.ranking import number_rows
 from corate.plans.scratch import materialize
 
 SPLIT_NAMES = ("train", "validation", "test")
-_HISTOGRAM_BITS = 10
+# In standard deviations. A sample whose cut lies outside is drawn again with a wider margin, to the same result.
+SAMPLE_MARGIN = 6.0
 
 
 @dataclass(frozen=True)
@@ -52,22 +53,16 @@ def three_way_split(
     ratings: DataFrame, train_share: float = 0.6, validation_share: float = 0.2, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add ``split_name``. Train keeps repeated rows; validation and test hold each distinct row once."""
-    drawn = distinct_draws(ratings, seed)
-    draw = F.col("draw")
-    name = F.when(draw < train_share, "train").when(draw < train_share + validation_share, "validation").otherwise("test")
-    named = drawn.select(*COLUMNS, name.alias("split_name"), F.when(draw < train_share, F.col("copies")).alias("copies"))
-    return expand_positions(named, F.coalesce("copies", F.lit(1)), "copy").select(*COLUMNS, "split_name")
-
-
-def distinct_draws(ratings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Each distinct rating row with its number of ``copies`` and its pair's ``draw``."""
-    return complete(ratings).groupBy(*COLUMNS).agg(F.count("*").alias("copies")).withColumn("draw", pair_draw(seed))
+    rows, draw = complete(ratings), pair_draw(seed)
+    train = rows.where(draw < train_share).withColumn("split_name", F.lit("train"))
+    name = F.when(draw < train_share + validation_share, "validation").otherwise("test")
+    return train.union(rows.where(draw >= train_share).distinct().withColumn("split_name", name))
 
 
 def split_counts(split: Split) -> DataFrame:
     """The size of each part, and how many of its rows a model fitted on train cannot score."""
     rows = split.rows
-    for key in ("user_id", "item_id"):
+    for key in PAIR:
         rows = lookup(rows, split.train.select(key, F.lit(True).alias(f"knows_{key}")).distinct(), key, "left")
     counts = rows.groupBy("split_name").agg(
         F.count("*").alias("n_rows"),
@@ -98,25 +93,33 @@ def holdout_split(centered: DataFrame, rate: float = 0.2, step: float = 0.1, see
 def sample_exact(rows: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``size`` rows, drawn uniformly without replacement; rows with nulls and every copy of a row take part.
 
-    The sample is the rows with the smallest hashes. A histogram of the hashes shows where to cut, so only the one bin
-    that holds the cut is sorted. Hashes depend on values alone, never on how the input is partitioned.
+    The sample is the rows with the smallest draws, which depend on values alone and not on how the input is laid out.
+    Where the cut falls is known to within a few standard deviations, so only the rows in that band are sorted and
+    those beyond it are dropped at once (Meng, 2013).
     """
-    columns = rows.columns
-    copies = expand_positions(rows.groupBy(*columns).agg(F.count("*").alias("_copies")), F.col("_copies"), "_copy")
-    # Hashing skips nulls, so where they are is hashed too.
-    key = F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns), "_copy")
-    keyed = materialize(copies.select(*columns, key.alias("_key")))
-    bin_of_key = F.shiftright("_key", 64 - _HISTOGRAM_BITS)
-    histogram = sorted(keyed.groupBy(bin_of_key).count().collect())
-
-    n_rows = sum(count for _, count in histogram)
+    n_rows = rows.count()
     if not 0 <= size <= n_rows:
         raise SampleSizeError(f"cannot draw {size} rows from a table of {n_rows}")
-    missing = size
-    for last_bin, count in histogram:
-        if count > missing:
-            numbered, _ = number_rows(keyed.where(bin_of_key == last_bin), ["_key", *columns], "_place")
-            rest = numbered.where(F.col("_place") <= missing).drop("_place")
-            return keyed.where(bin_of_key < last_bin).union(rest).drop("_key")
-        missing -= count
-    return keyed.drop("_key")
+    margin = SAMPLE_MARGIN * (math.sqrt(size) + 1)
+    while True:
+        low, high = ((size + offset) / max(n_rows, 1) for offset in (-margin, margin))
+        drawn = materialize(_drawn_below(rows, high, seed))
+        is_certain = F.col("_draw") < low
+        n_certain, n_drawn = drawn.agg(F.count_if(is_certain), F.count("*")).first()
+        if n_certain <= size <= n_drawn:
+            rest = drawn.where(~is_certain).orderBy("_draw", *rows.columns).limit(size - n_certain)
+            return drawn.where(is_certain).union(rest).drop("_draw")
+        margin *= 4
+
+
+def _drawn_below(rows: DataFrame, bound: float, seed: int) -> DataFrame:
+    """The rows whose ``_draw`` is below ``bound``. Copies are numbered, so that each has a draw of its own."""
+
+    def draw(copy: Column) -> Column:
+        # Hashing skips nulls, so where they are is hashed too.
+        return uniform_draw(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns), copy.cast("bigint"))
+
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    hopeful = distinct.where((F.col("_copies") > 1) | (draw(F.lit(1)) < bound))
+    copies = expand_positions(hopeful, F.col("_copies"), "_copy")
+    return copies.select(*rows.columns, draw(F.col("_copy")).alias("_draw")).where(F.col("_draw") < bound)

@@ -1,56 +1,64 @@
 """Equi-joins that broadcast a side only when its size is known to be small, and salt hot keys otherwise.
 
-Sizes come from the optimiser and are trusted only for stored data, possibly filtered, projected or aggregated. Anything
-that went through a join, an explode or Python counts as large; ``materialize`` it to give it a size.
+A side of unknown size is stored first. That tells its size, and spares it from being computed once for the sample that
+finds its hot keys and again for the join.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corate.plans.parallel import estimated_bytes, hash_bucket
+from corate.plans.parallel import hash_bucket, shuffle_partitions
+from corate.plans.scratch import stored
+from corate.plans.sizes import fits_broadcast
+from corate.sources.tables import small_table
 
 SAMPLE_RATE = 0.02
 # A key with fewer rows is not worth splitting, whatever its share.
 MIN_HOT_ROWS = 5_000
 
-_MULTIPLYING_OPERATORS = ("Join", "Generate", "InArrow")
+Keys = str | Sequence[str]
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame is known to be within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    if estimated_bytes(frame) > frame.sparkSession._jconf.autoBroadcastJoinThreshold():
-        return False
-    plan = frame._jdf.queryExecution().optimizedPlan().toString()
-    return not any(operator in plan for operator in _MULTIPLYING_OPERATORS)
+def lookup(facts: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+    """Join facts, however skewed, to a table with one row per key. ``how`` is inner, left, semi or anti."""
+    table = _sized(table)
+    return repeated_lookup(facts, table, on, how)(table)
 
 
-def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join facts, however skewed, to a table with one row per key. ``how`` is inner, left, semi or anti."""
-    keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
-        return facts.join(F.broadcast(table), keys, how)
+def repeated_lookup(facts: DataFrame, like: DataFrame, on: Keys, how: str = "inner") -> Callable[[DataFrame], DataFrame]:
+    """``lookup`` for an iterative job: the way to join is chosen once, for tables that are all as large as ``like``."""
+    keys = _as_list(on)
+    if fits_broadcast(like):
+        return lambda table: facts.join(F.broadcast(table), keys, how)
+    facts = _sized(facts)
     if fits_broadcast(facts):
         # The table is only scanned, and what is left of it has at most one row per fact.
-        matching = table.join(F.broadcast(facts.select(*keys)), keys, "semi")
-        return facts.join(matching, keys, how)
-    facts, table, salt = _salt(facts, table, keys, "_salt")
-    return facts.join(table, keys + salt, how).drop(*salt)
+        wanted = F.broadcast(facts.select(*keys).distinct())
+        return lambda table: facts.join(table.join(wanted, keys, "semi"), keys, how)
+    salt = _Salt.of(facts, keys, "_salt")
+    return lambda table: salt.scatter(facts).join(salt.repeat(table), keys + salt.columns, how).drop(*salt.columns)
 
 
-def fan_out(facts: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Inner join where a key may have many rows on both sides; a hot key is cut into a grid of tasks."""
-    keys = [on] if isinstance(on, str) else list(on)
+def fan_out(facts: DataFrame, table: DataFrame, on: Keys, then_by: str | None = None) -> DataFrame:
+    """Inner join where a key may have many rows on both sides; a hot key is cut into a grid of tasks.
+
+    ``then_by`` names a column of the facts that the following steps all group by. Where no value of it is hot and the
+    table is broadcast, the facts are shuffled by it before they multiply, and those steps need no shuffle at all.
+    """
+    keys = _as_list(on)
+    table = _sized(table)
     if fits_broadcast(table):
-        return facts.join(F.broadcast(table), keys)
+        return (_clustered(facts, then_by) if then_by else facts).join(F.broadcast(table), keys)
+    facts = _sized(facts)
     if fits_broadcast(facts):
         return F.broadcast(facts).join(table, keys)
-    facts, table, across = _salt(facts, table, keys, "_across")
-    table, facts, down = _salt(table, facts, keys + across, "_down")
-    return facts.join(table, keys + across + down).drop(*across, *down)
+    across, down = _Salt.of(facts, keys, "_across"), _Salt.of(table, keys, "_down")
+    grid = across.columns + down.columns
+    return down.repeat(across.scatter(facts)).join(across.repeat(down.scatter(table)), keys + grid).drop(*grid)
 
 
 def with_every_group(report: DataFrame, key: str, groups: Sequence) -> DataFrame:
@@ -60,35 +68,67 @@ def with_every_group(report: DataFrame, key: str, groups: Sequence) -> DataFrame
     return wanted.join(F.broadcast(report.where(F.col(key).isin(*groups))), key, "left").fillna(0, counts)
 
 
-def _salt(split: DataFrame, copied: DataFrame, keys: list[str], name: str) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Scatter the hot keys of ``split`` over a salt column, and repeat their rows of ``copied`` for every salt."""
-    pieces = _hot_key_pieces(split, keys)
-    if not pieces:
-        return split, copied, []
-    hot = F.broadcast(split.sparkSession.createDataFrame(pa.table({"_key": list(pieces), "_n": list(pieces.values())})))
-    types = dict(split.dtypes)
-    is_hot = F.xxhash64(*[F.col(key).cast(types[key]) for key in keys]) == F.col("_key")
-    n_pieces = F.coalesce("_n", F.lit(1)).cast("int")
-    # The partition number separates identical rows and, unlike a random salt, is the same when a task is retried.
-    salt = hash_bucket(n_pieces, *split.columns, F.spark_partition_id())
-    every_salt = F.explode(F.sequence(F.lit(0), n_pieces - 1))
-    return (
-        split.join(hot, is_hot, "left").select(*split.columns, salt.alias(name)),
-        copied.join(hot, is_hot, "left").select(*copied.columns, every_salt.alias(name)),
-        [name],
-    )
-
-
-def _hot_key_pieces(frame: DataFrame, keys: list[str]) -> dict[int, int]:
+@dataclass(frozen=True)
+class _Salt:
+    """An extra join column that cuts the hot keys of one side into pieces. Without hot keys it changes nothing."""
+
+    name: str
+    key_hash: Column
+    pieces: dict[int, int]
+
+    @classmethod
+    def of(cls, frame: DataFrame, keys: list[str], name: str) -> "_Salt":
+        types = dict(frame.dtypes)
+        key_hash = F.xxhash64(*[F.col(key).cast(types[key]) for key in keys])
+        return cls(name, key_hash, _hot_key_pieces(frame, key_hash))
+
+    @property
+    def columns(self) -> list[str]:
+        return [self.name] if self.pieces else []
+
+    def scatter(self, frame: DataFrame) -> DataFrame:
+        """Put each row of the skewed side into one piece of its key."""
+        # The partition number separates identical rows and, unlike a random salt, is the same when a task is retried.
+        return self._with_salt(frame, lambda n_pieces: hash_bucket(n_pieces, *frame.columns, F.spark_partition_id()))
+
+    def repeat(self, frame: DataFrame) -> DataFrame:
+        """Put each row of the other side into all pieces of its key."""
+        return self._with_salt(frame, lambda n_pieces: F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+
+    def _with_salt(self, frame: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        if not self.pieces:
+            return frame
+        hot = small_table(frame.sparkSession, list(self.pieces.items()), "_key_hash bigint, _n_pieces int")
+        marked = frame.join(F.broadcast(hot), self.key_hash == F.col("_key_hash"), "left")
+        return marked.select(*frame.columns, salt(F.coalesce("_n_pieces", F.lit(1))).alias(self.name))
+
+
+def _hot_key_pieces(frame: DataFrame, key_hash: Column) -> dict[int, int]:
     """For each key hash that would fill over a quarter of a shuffle partition, how many pieces to cut it into.
 
     There cannot be more than four such keys per partition, which bounds what is collected and broadcast.
     """
-    most = 4 * frame.sparkSession._jconf.numShufflePartitions()
-    sampled = frame.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_RATE, seed=0)
+    most = 4 * shuffle_partitions(frame.sparkSession)
+    sampled = frame.select(key_hash.alias("key")).sample(SAMPLE_RATE, seed=0)
     # The rollup's grand total, with a null key, sorts first.
     counts = sampled.rollup("key").count().orderBy(F.desc("count"), "key").limit(most + 1).collect()
     if not counts:
         return {}
     piece = max(counts[0]["count"] / most, MIN_HOT_ROWS * SAMPLE_RATE)
     return {key: math.ceil(count / piece) for key, count in counts[1:] if count > piece}
+
+
+def _clustered(frame: DataFrame, key: str) -> DataFrame:
+    """The frame shuffled by a key, unless one of its values is too hot for a single task."""
+    frame = _sized(frame)
+    if not fits_broadcast(frame) and _hot_key_pieces(frame, F.xxhash64(key)):
+        return frame
+    return frame.repartition(shuffle_partitions(frame.sparkSession), key)
+
+
+def _sized(frame: DataFrame) -> DataFrame:
+    return frame if fits_broadcast(frame) else stored(frame)
+
+
+def _as_list(keys: Keys) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)

@@ -9,15 +9,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corate.plans.sizes import estimated_bytes
+
 # A Parquet row group cannot be split, so an input below this many bytes per core may leave cores idle.
 _BYTES_PER_CORE = 16 << 20
 # How many consecutive positions one row is expanded into before a shuffle spreads the rest.
 POSITIONS_PER_STEP = 8192
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """The optimiser's size estimate: from file sizes for scans and their aggregates, far too high after a join."""
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def task_count(spark: SparkSession, size: float, size_per_task: float) -> int:
@@ -37,13 +38,14 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
 
 def expand_positions(frame: DataFrame, last: Column, name: str) -> DataFrame:
-    """Repeat each row with ``name`` running from 1 to ``last``; a long run is shared between tasks."""
+    """Repeat each distinct row with ``name`` running from 1 to ``last``; a long run is shared between tasks."""
     step = F.lit(POSITIONS_PER_STEP).cast("bigint")
     runs = (
         frame.withColumn("_last", last.cast("bigint"))
         .where("_last > 0")
         .withColumn("_first", F.explode(F.sequence(F.lit(1).cast("bigint"), "_last", step)))
-        .repartition(*frame.columns, "_first")
+        # The number is explicit, or Spark would merge these few bytes into one task just before they multiply.
+        .repartition(shuffle_partitions(frame.sparkSession), *frame.columns, "_first")
     )
     positions = F.sequence("_first", F.least("_last", F.col("_first") + step - 1))
     return runs.select(*frame.columns, F.explode(positions).alias(name))

@@ -1,20 +1,22 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 Writing a frame as Parquet cuts its lineage, survives the loss of any executor, and tells the optimiser its real size.
+The tables lie in a folder of this application's own, which goes away when the application or a ``scratch_scope`` ends.
 """
 
-import atexit
-import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from corate.errors import OptionError
+from corate.plans.sizes import is_stored
+from corate.session import is_local
 from corate.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -23,20 +25,13 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session that names none gets a temporary one."""
+    """The session's checkpoint folder. Only a local session that names none gets this machine's temporary folder."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.partition("[")[0] not in ("local", "local-cluster"):
+    if not is_local(spark):
         raise OptionError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    return _temporary_folder()
-
-
-@cache
-def _temporary_folder() -> str:
-    temporary = tempfile.mkdtemp(prefix="corate-")
-    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-    return f"file://{temporary}"
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 @contextmanager
@@ -56,7 +51,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def scratch_path(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return filesystem.child(_scope.get() or shared_folder(spark), f"corate-{uuid.uuid4().hex}")
+    return filesystem.child(_scope.get() or _application_folder(spark, shared_folder(spark)), uuid.uuid4().hex)
 
 
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -65,3 +60,15 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     path = scratch_path(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(filesystem.escape_glob(path))
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """A frame that is cheap to read more than once: this one if it is a scan already, else its stored result."""
+    return frame if is_stored(frame) else materialize(frame)
+
+
+@cache
+def _application_folder(spark: SparkSession, parent: str) -> str:
+    folder = filesystem.OwnedFolder(spark, parent, "corate")
+    folder.remove_at_exit()
+    return folder.uri

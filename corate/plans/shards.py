@@ -2,11 +2,11 @@
 
 Ratings are sharded by user once. An iteration is then two stages:
 
-1. Each shard gets the vectors of its items, solves its users, and sums its share of each item's normal equations.
+1. Each shard gets the vectors of its items, solves its users, and sends off its share of each item's regression.
 2. The shares of an item meet, are added up and solved, and the vector goes back to the shards that sent them.
 
-User vectors never leave their shard, and a blockbuster costs one row per shard rather than one per rater. A user too
-large for one shard is spread over all of them and solved the way items are.
+A share never outgrows one set of normal equations, so a blockbuster costs one small row per shard rather than one per
+rater. A user too large for one shard is spread over all of them and solved the way items are.
 
 ``pyspark.ml``'s ALS is not used because it takes only 32-bit ids, cannot continue from saved factors, and gathers all
 ratings of an item in one task.
@@ -16,34 +16,39 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from corate.kernels.least_squares import Shard, Spec, pack, solve_and_reply
+from corate.kernels.least_squares import Spec
+from corate.kernels.shards import Shard, pack, solve_and_reply
 from corate.plans.joins import lookup
 from corate.plans.parallel import hash_bucket, task_count
 from corate.plans.scratch import materialize
 
-# Bounds a shard's equations even if each of its ratings is of another item.
-TERMS_PER_SHARD = 1 << 26
+# A task holds a few dozen numbers per rating, and one more for every factor.
+NUMBERS_PER_SHARD = 1 << 25
+_NUMBERS_PER_RATING = 24
 # How many iterations run as one query before their result is written and the lineage cut.
 ITERATIONS_PER_QUERY = 5
 
 _PACKED = (
-    "shard int, user_ids array<bigint>, is_split array<boolean>, item_ids array<bigint>, "
-    "user array<int>, item array<int>, rating array<int>, weight array<bigint>"
+    "shard int, user_ids array<bigint>, n_ratings array<int>, is_split array<boolean>, item_ids array<bigint>, "
+    "item array<int>, by_item array<int>, rating array<float>, weight array<float>"
 )
-_EQUATIONS = "shard int, id bigint, equations array<float>"
+_SHARES = "shard int, id bigint, is_summed boolean, terms array<float>"
 _REPLIES = "shard int, id bigint, factors array<float>, is_primary boolean"
-_ERRORS = "model bigint, objective double, n_train double, train_error double, n_validation bigint, validation_error double"
+_ERRORS = (
+    "model bigint, objective double, n_train double, train_error double, n_validation bigint, validation_error double"
+)
+VECTORS = f"{_REPLIES}, is_user boolean"
 
 
 @dataclass(frozen=True)
 class ShardedRatings:
     """Packed shards of ratings.
 
-    The state of a fit is a table of *vectors*: ``shard, id, factors, is_primary, is_user``, with each item's factors
-    once for every shard that rates the item. Users follow from it, except where a row gives a user's factors outright.
+    The state of a fit is a table of ``VECTORS``, with each item's factors once for every shard that rates the item.
+    Users follow from it, except where a row gives a user's factors outright.
     """
 
     packed: DataFrame
@@ -54,25 +59,18 @@ class ShardedRatings:
     @classmethod
     def of(cls, rows: DataFrame, n_rows: int, specs: Sequence[Spec]) -> "ShardedRatings":
         """Shard at most ``n_rows`` distinct rows of ``user_id, item_id, rating, weight``."""
-        spark = rows.sparkSession
-        rows_per_shard = TERMS_PER_SHARD / sum(spec.n_terms for spec in specs)
-        n_shards = task_count(spark, n_rows, rows_per_shard)
-        longest_history = rows_per_shard / 4
-        has_split_users = False
+        rows_per_shard = NUMBERS_PER_SHARD / (_NUMBERS_PER_RATING + sum(spec.rank for spec in specs))
+        n_shards = task_count(rows.sparkSession, n_rows, rows_per_shard)
+        flagged, has_split_users = rows.withColumn("is_split", F.lit(False)), False
         if n_rows > rows_per_shard:
-            rows = materialize(rows)
-            lengths = rows.groupBy("user_id").count()
-            split_users = materialize(lengths.where(F.col("count") > longest_history).selectExpr("user_id", "true AS is_split"))
-            has_split_users = not split_users.isEmpty()
-        if has_split_users:
-            rows = lookup(rows, split_users, "user_id", "left").fillna({"is_split": False})
-        else:
-            rows = rows.withColumn("is_split", F.lit(False))
+            flagged, has_split_users = _flag_long_histories(materialize(rows), longest=rows_per_shard / 4)
         shard = hash_bucket(n_shards, "user_id", F.when(F.col("is_split"), F.col("item_id")))
-        packed = rows.withColumn("shard", shard).repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(pack, _PACKED)
+        packed = _one_per_task(flagged.withColumn("shard", shard), "shard", n_shards).applyInArrow(pack, _PACKED)
         return cls(materialize(packed), n_shards, has_split_users, tuple(specs))
 
-    def start(self, fresh: Column, item_factors: DataFrame | None = None, user_factors: DataFrame | None = None) -> DataFrame:
+    def start(
+        self, fresh: Column, item_factors: DataFrame | None = None, user_factors: DataFrame | None = None
+    ) -> DataFrame:
         """Vectors to start from: the given factors, and ``fresh``, an expression of ``id``, for all other items."""
         items = self._members("item_ids")
         if item_factors is not None:
@@ -86,12 +84,14 @@ class ShardedRatings:
 
     def step(self, vectors: DataFrame) -> DataFrame:
         """The vectors after one more iteration."""
-        return self._solve(self._in_shards(self._with_split_users(vectors), Shard.item_equations, _EQUATIONS), False)
+        shares = self._in_shards(self._with_split_users(vectors), Shard.item_shares, _SHARES)
+        return self._solve(shares, are_users=False)
 
     def iterate(self, vectors: DataFrame, iterations: int) -> DataFrame:
         """The stored vectors after some more iterations."""
         for done in range(1, iterations + 1):
             vectors = self.step(vectors)
+            # Split users make a step read its input three times, so a chain of steps would grow exponentially.
             if done == iterations or done % ITERATIONS_PER_QUERY == 0 or self.has_split_users:
                 vectors = materialize(vectors)
         return vectors
@@ -104,33 +104,44 @@ class ShardedRatings:
         return vectors.where("is_primary").selectExpr("id AS item_id", "factors")
 
     def errors(self, vectors: DataFrame) -> DataFrame:
-        """For each ``model``, by position: the objective, and the mean absolute errors on training and held-out rows."""
-        return self._in_shards(self._with_split_users(vectors), Shard.errors, _ERRORS).groupBy("model").agg(
+        """Each ``model``'s objective and mean absolute errors on training and held-out rows; models count from 0."""
+        terms = self._in_shards(self._with_split_users(vectors), Shard.errors, _ERRORS)
+        return terms.groupBy("model").agg(
             F.sum("objective").alias("objective"),
-            F.expr("try_divide(sum(train_error), sum(n_train)) AS train_mae"),
+            F.try_divide(F.sum("train_error"), F.sum("n_train")).alias("train_mae"),
             F.sum("n_validation").alias("n_validation"),
-            F.expr("try_divide(sum(validation_error), sum(n_validation)) AS validation_mae"),
+            F.try_divide(F.sum("validation_error"), F.sum("n_validation")).alias("validation_mae"),
         )
 
     def _members(self, ids: str) -> DataFrame:
-        return self.packed.selectExpr("shard AS shard", f"explode({ids}) AS id")
+        # The alias makes a new column, which keeps it apart from the packed shards' when the two are cogrouped.
+        return self.packed.select(F.col("shard").alias("shard"), F.explode(ids).alias("id"))
 
     def _with_split_users(self, vectors: DataFrame) -> DataFrame:
         """Add the vectors of split users, whom no shard can solve alone, unless they are given already."""
         if not self.has_split_users:
             return vectors
-        solved = self._solve(self._in_shards(vectors, Shard.split_user_equations, _EQUATIONS), True)
+        solved = self._solve(self._in_shards(vectors, Shard.split_user_shares, _SHARES), are_users=True)
         return vectors.unionByName(solved.join(vectors.where("is_user"), ["shard", "id"], "anti"))
 
     def _in_shards(self, vectors: DataFrame, compute: Callable[[Shard], pa.Table], schema: str) -> DataFrame:
         specs = self.specs
-        shards, mail = (
-            frame.repartitionById(self.n_shards, "shard").groupBy("shard") for frame in (self.packed, vectors)
-        )
+        shards, mail = (_one_per_task(frame, "shard", self.n_shards) for frame in (self.packed, vectors))
         return shards.cogroup(mail).applyInArrow(lambda packed, sent: compute(Shard(packed, sent, specs)), schema)
 
     def _solve(self, shares: DataFrame, are_users: bool) -> DataFrame:
         specs = self.specs
-        blocks = shares.withColumn("block", hash_bucket(self.n_shards, "id")).repartitionById(self.n_shards, "block")
-        replies = blocks.groupBy("block").applyInArrow(lambda block: solve_and_reply(block, specs), _REPLIES)
+        blocks = _one_per_task(shares.withColumn("block", hash_bucket(self.n_shards, "id")), "block", self.n_shards)
+        replies = blocks.applyInArrow(lambda block: solve_and_reply(block, specs), _REPLIES)
         return replies.withColumn("is_user", F.lit(are_users))
+
+
+def _one_per_task(frame: DataFrame, number: str, n_tasks: int) -> GroupedData:
+    return frame.repartitionById(n_tasks, number).groupBy(number)
+
+
+def _flag_long_histories(rows: DataFrame, longest: float) -> tuple[DataFrame, bool]:
+    """Add ``is_split`` for users with more than ``longest`` rows, and say whether there are any."""
+    long = rows.groupBy("user_id").count().where(F.col("count") > longest)
+    users = materialize(long.select("user_id", F.lit(True).alias("is_split")))
+    return lookup(rows, users, "user_id", "left").fillna({"is_split": False}), not users.isEmpty()

@@ -4,19 +4,22 @@ A self-join makes one row per user and item pair, all of a user's in one task, a
 hashed into blocks, and each pair of blocks is a *tile* of the item-by-item matrix. A cell (one user's value for one
 item) is sent to the tiles of its block, and each tile is one sparse matrix product that yields finished sums:
 
-* Only cells are shuffled, and the only rows made are those of the result.
+* Only cells are shuffled, bundled into arrays, and the only rows made are those of the result.
 * A very active user's items fall into all blocks, so every tile gets an equal share of that user's work.
 * A tile that popular items would overfill is cut by user, and only such tiles' partial sums are added up afterwards.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corate.kernels.arrays import bundle
+from corate.kernels.screens import Screen, screened
 from corate.kernels.tiles import tile_sums
 from corate.plans.joins import lookup
 from corate.plans.parallel import hash_bucket, task_count
@@ -27,103 +30,109 @@ CELLS_PER_TILE = 4_000_000
 # Smaller blocks would shuffle a cell about once per product; cutting tiles by user is cheaper than that.
 MIN_BLOCK_ITEMS = 256
 # Up to here a cell goes to all tiles of its block; beyond, it pays to look up which blocks its user has items in.
-FEW_BLOCKS = 16
+FEW_BLOCKS = 32
 MAX_TASKS = 200_000
 
-BatchFilter = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+Sums = Mapping[str, tuple[str, str]]
 
 
 @dataclass(frozen=True)
-class _Grid:
-    n_cells: int
+class Grid:
+    """How many blocks the items form, and into how many pieces a tile is cut by user at least and at most."""
+
     n_blocks: int
-    # Into how many pieces every tile is cut by user; above 1 only for few items with very many raters.
     min_pieces: int
+    max_pieces: int
+
+    @classmethod
+    def of(cls, cells: DataFrame) -> "Grid":
+        """Size the grid from the exact number of products, which the lengths of the users' histories give."""
+        length = F.col("count").cast("double")
+        totals = cells.groupBy("user_id").count().agg(F.sum("count"), F.sum(length * (length - 1) / 2)).first()
+        n_cells, n_products = (total or 0 for total in totals)
+        n_tiles = task_count(cells.sparkSession, n_products, PRODUCTS_PER_TILE)
+        # A cell is sent at most once per block and once per partner; the average tile should be half full of them.
+        for_cells = min(4 * n_cells / CELLS_PER_TILE, math.sqrt(8 * n_products / CELLS_PER_TILE))
+        n_blocks = math.ceil(max(math.sqrt(2 * n_tiles), for_cells))
+        if n_blocks > FEW_BLOCKS:
+            n_items = cells.agg(F.approx_count_distinct("item_id")).first()[0]
+            n_blocks = min(n_blocks, max(FEW_BLOCKS, n_items // MIN_BLOCK_ITEMS))
+        min_pieces = math.ceil(2 * n_tiles / n_blocks**2)
+        return cls(n_blocks, min_pieces, max(min_pieces, math.ceil(n_cells / CELLS_PER_TILE)))
 
 
 def pair_sums(
     cells: DataFrame,
     values: Mapping[str, Column],
-    sums: Mapping[str, tuple[str, str]],
+    sums: Sums,
     per_item: DataFrame | None = None,
     wanted: Column | None = None,
-    thin: BatchFilter | None = None,
+    screen: Screen | None = None,
+    mark_as: str | None = None,
 ) -> DataFrame:
     """One row per pair of items with a shared user: ``item_1_id < item_2_id`` and a double for each of ``sums``.
 
     :param cells: a stored table with one row per ``user_id`` and ``item_id``.
     :param values: named numbers of a cell. A null makes the sums that it enters null.
     :param sums: for each result column, the value of the first and of the second item whose products it adds up.
-    :param per_item: a stored table with one row per item, whose columns ``values`` and ``wanted`` may use.
+    :param per_item: a table with one row per item, whose columns ``values`` and ``wanted`` may use.
     :param wanted: a condition on items; pairs in which neither item meets it are not computed.
-    :param thin: drops finished pairs before they leave their task. It may not see all pairs, so it only saves work.
+    :param screen: drops finished pairs before they leave their task. Pairs of cut tiles always pass.
+    :param mark_as: keeps all pairs, and says in a boolean column of this name which ones pass the screen.
     """
-    grid = _plan_grid(cells)
-    block = hash_bucket(grid.n_blocks, "item_id")
-    n_blocks = grid.n_blocks
+    grid = Grid.of(cells)
+    block, n_blocks = hash_bucket(grid.n_blocks, "item_id"), grid.n_blocks
     if wanted is not None:
         # The other items get a second range of blocks, and tiles between two of those are left out.
-        block = block + F.when(wanted, 0).otherwise(n_blocks)
-        n_blocks *= 2
+        block, n_blocks = block + F.when(wanted, 0).otherwise(n_blocks), 2 * n_blocks
     entries = (cells if per_item is None else lookup(cells, per_item, "item_id")).select(
-        "user_id", "item_id", block.alias("block"), *[value.cast("double").alias(name) for name, value in values.items()]
+        block.alias("block"),
+        hash_bucket(grid.max_pieces, "user_id").alias("lane"),
+        "user_id",
+        "item_id",
+        *[value.cast("double").alias(name) for name, value in values.items()],
     )
-    may_overflow = grid.n_cells > CELLS_PER_TILE or grid.min_pieces > 1
-    if may_overflow or n_blocks > FEW_BLOCKS:
-        entries = materialize(entries)
-    routed = _route(entries, n_blocks, grid.n_blocks)
-
+    parcels = _to_all_blocks(entries, n_blocks) if n_blocks <= FEW_BLOCKS else _to_own_blocks(entries)
     n_tasks = min(n_blocks * (n_blocks + 1) // 2, MAX_TASKS)
-    if not may_overflow:
-        return _multiply(routed, n_tasks, sums, thin)
+    multiply = partial(_multiply, n_tasks=n_tasks, sums=sums, screen=screen, mark_as=mark_as)
+    if grid.max_pieces == 1:
+        return multiply(_route(parcels, n_blocks, grid.n_blocks))
 
-    n_pieces = F.greatest(F.ceil(F.count("*") / CELLS_PER_TILE), F.lit(grid.min_pieces))
+    routed = _route(materialize(parcels), n_blocks, grid.n_blocks)
+    n_pieces = F.greatest(F.ceil(F.sum("n_cells") / CELLS_PER_TILE), F.lit(grid.min_pieces))
     crowded = materialize(routed.groupBy("tile").agg(n_pieces.alias("n_pieces")).where("n_pieces > 1"))
-    all_pieces, most_pieces = crowded.agg(F.sum("n_pieces"), F.max("n_pieces")).first()
+    all_pieces = crowded.agg(F.sum("n_pieces")).first()[0]
     if not all_pieces:
-        return _multiply(routed, n_tasks, sums, thin)
-    piece = F.col("tile") * most_pieces + hash_bucket(F.col("n_pieces"), "user_id")
-    cut = lookup(routed, crowded, "tile").withColumn("tile", piece).drop("n_pieces")
-    added_up = (
-        _multiply(cut, min(all_pieces, MAX_TASKS), sums, scatter=True)
-        .groupBy("item_1_id", "item_2_id")
-        .agg(*[F.when(F.count(name) == F.count("*"), F.sum(name)).alias(name) for name in sums])
-    )
-    if grid.min_pieces > 1:
-        return added_up
-    return _multiply(lookup(routed, crowded, "tile", "anti"), n_tasks, sums, thin).unionByName(added_up)
-
-
-def _plan_grid(cells: DataFrame) -> _Grid:
-    """Choose the grid from the exact number of products, which the lengths of the users' histories give."""
-    length = F.col("count").cast("double")
-    totals = cells.groupBy("user_id").count().agg(F.sum("count"), F.sum(length * (length - 1) / 2)).first()
-    n_cells, n_products = (total or 0 for total in totals)
-    n_tiles = task_count(cells.sparkSession, n_products, PRODUCTS_PER_TILE)
-    n_blocks = math.ceil(math.sqrt(2 * n_tiles))
-    if n_blocks > FEW_BLOCKS:
-        n_items = cells.agg(F.approx_count_distinct("item_id")).first()[0]
-        n_blocks = min(n_blocks, max(FEW_BLOCKS, n_items // MIN_BLOCK_ITEMS))
-    return _Grid(n_cells, n_blocks, math.ceil(2 * n_tiles / n_blocks**2))
-
-
-def _route(entries: DataFrame, n_blocks: int, n_wanted_blocks: int) -> DataFrame:
-    """Repeat each cell for every tile that needs it."""
-    if n_blocks <= FEW_BLOCKS:
-        entries = entries.withColumn("partners", F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-    else:
-        reach = entries.groupBy("user_id").agg(F.collect_set("block").alias("partners"), F.count("*").alias("n_items"))
-        entries = materialize(lookup(entries, reach.where("n_items > 1").drop("n_items"), "user_id"))
+        return multiply(routed)
+    added_up = _multiply_in_pieces(lookup(routed, crowded, "tile"), grid, min(all_pieces, MAX_TASKS), sums)
+    if mark_as:
+        added_up = added_up.withColumn(mark_as, F.lit(True))
+    return added_up if grid.min_pieces > 1 else multiply(lookup(routed, crowded, "tile", "anti")).unionByName(added_up)
+
+
+def _to_all_blocks(entries: DataFrame, n_blocks: int) -> DataFrame:
+    """Bundles of cells whose ``partners`` are all blocks."""
+    partners = F.sequence(F.lit(0), F.lit(n_blocks - 1))
+    return _bundled(entries, ["block", "lane"]).withColumns({"partners": partners, "n_cells": F.size("user_id")})
+
+
+def _to_own_blocks(entries: DataFrame) -> DataFrame:
+    """Single cells whose ``partners`` are the blocks of their user's items. They are bundled once they have a tile."""
+    entries = materialize(entries)
+    users = entries.groupBy("user_id").agg(F.collect_set("block").alias("partners"), F.count("*").alias("n_items"))
+    addressed = lookup(entries, users.where("n_items > 1").drop("n_items"), "user_id")
+    return addressed.withColumn("n_cells", F.lit(1)).sortWithinPartitions("block")
+
+
+def _route(parcels: DataFrame, n_blocks: int, n_wanted_blocks: int) -> DataFrame:
+    """Repeat each parcel for every ``tile`` that needs it. Diagonal tiles are half the work, so they come last."""
     low, high = F.least("block", "partner"), F.greatest("block", "partner").cast("bigint")
+    n_off_diagonal = F.lit(n_blocks * (n_blocks - 1) // 2).cast("bigint")
+    tile = F.when(low == high, n_off_diagonal).otherwise(F.shiftright(high * (high - 1), 1)) + low
     return (
-        entries.withColumn("partner", F.explode("partners"))
+        parcels.withColumn("partner", F.explode("partners"))
         .where(low < n_wanted_blocks)
-        .withColumns(
-            {
-                "tile": F.shiftright(high * (high + 1), 1) + low,
-                "side": F.signum(F.col("block") - F.col("partner")).cast("tinyint"),
-            }
-        )
+        .withColumns({"tile": tile, "side": F.signum(F.col("block") - F.col("partner")).cast("tinyint")})
         .drop("block", "partner", "partners")
     )
 
@@ -131,17 +140,38 @@ def _route(entries: DataFrame, n_blocks: int, n_wanted_blocks: int) -> DataFrame
 def _multiply(
     routed: DataFrame,
     n_tasks: int,
-    sums: Mapping[str, tuple[str, str]],
-    thin: BatchFilter | None = None,
+    sums: Sums,
+    screen: Screen | None = None,
+    mark_as: str | None = None,
     scatter: bool = False,
 ) -> DataFrame:
     """Compute every tile. Consecutive tiles are dealt out to tasks in turn; ``scatter`` hashes them instead."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = tile_sums(pa.Table.from_batches(batches), sums)
-        yield from thin(pairs) if thin else pairs
+        yield from screened(pairs, screen, mark_as) if screen else pairs
 
+    bundles = routed.drop("lane", "n_cells")
+    if not dict(bundles.dtypes)["user_id"].startswith("array"):
+        bundles = _bundled(bundles, ["tile", "side"])
     task = hash_bucket(n_tasks, "tile") if scatter else F.pmod("tile", F.lit(n_tasks)).cast("int")
-    schema = ", ".join(["item_1_id bigint", "item_2_id bigint", *[f"{name} double" for name in sums]])
-    tiles = routed.withColumn("task", task).repartitionById(n_tasks, "task").groupBy("task", "tile")
-    return tiles.applyInArrow(compute, schema)
+    fields = ["item_1_id bigint", "item_2_id bigint", *[f"{name} double" for name in sums]]
+    if mark_as:
+        fields.append(f"{mark_as} boolean")
+    tiles = bundles.withColumn("task", task).repartitionById(n_tasks, "task").groupBy("task", "tile")
+    return tiles.applyInArrow(compute, ", ".join(fields))
+
+
+def _multiply_in_pieces(routed: DataFrame, grid: Grid, n_tasks: int, sums: Sums) -> DataFrame:
+    """Cut each tile into its ``n_pieces`` by the users' lanes, and add up the pieces' sums."""
+    piece = F.col("tile") * grid.max_pieces + F.col("lane") % F.col("n_pieces")
+    partial_sums = _multiply(routed.withColumn("tile", piece).drop("n_pieces"), n_tasks, sums, scatter=True)
+    totals = [F.when(F.count(name) == F.count("*"), F.sum(name)).alias(name) for name in sums]
+    return partial_sums.groupBy("item_1_id", "item_2_id").agg(*totals)
+
+
+def _bundled(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fold rows with equal keys into arrays, which Spark shuffles at a fraction of the cost of as many rows."""
+    types = dict(frame.dtypes)
+    fields = [f"{key} {types.pop(key)}" for key in keys] + [f"{name} array<{kind}>" for name, kind in types.items()]
+    return frame.mapInArrow(partial(bundle, keys=keys), ", ".join(fields))

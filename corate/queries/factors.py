@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from corate.jobs import factors as jobs
-from corate.operators import changes, factor_search, factors, hybrid
+from corate.operators import changes, factor_search, factors, hybrid, list_quality
 from corate.operators.ratings import stack_entities
 from corate.operators.splits import Split
 from corate.plans.scratch import materialize
@@ -25,7 +25,7 @@ def job_evaluate_mf(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_recommend_mf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 best unrated items for each requesting user, from the saved best model."""
     data = Inputs(spark, data_dir)
-    jobs.build_if_absent(data.storage, data.ratings)
+    jobs.load_or_build(data.storage, data.ratings)
     return jobs.answer_requests(data.storage, data.table("recommend_requests"))
 
 
@@ -62,6 +62,19 @@ def mf_recommend_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.recommend_to_all(data.storage, exact=False)
 
 
+def mf_approx_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the approximate lists miss of the exact ones, rank by rank, to decide whether they are good enough."""
+    data = Inputs(spark, data_dir)
+    model = jobs.load_or_fit(data.storage, data.ratings)
+    exact = factor_search.recommend(model, model.history)
+    return list_quality.retrieval_loss(exact, factor_search.recommend_approximately(model, model.history))
+
+
+def mf_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the factor model's top-ten lists find the items that users go on to like."""
+    return list_quality.factor_ranking_metrics(Split.of(Inputs(spark, data_dir).ratings))
+
+
 def mf_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item's five nearest items by learned factors."""
     return factor_search.similar_items(factors.fit(Inputs(spark, data_dir).ratings))

@@ -50,7 +50,7 @@ def job_present_recommendations(spark: SparkSession, data_dir: str) -> DataFrame
     data = Inputs(spark, data_dir)
     _, metadata = concurrently(
         spark,
-        partial(neighborhood.load_or_build, data.storage, data.ratings),
+        partial(neighborhood.load_or_build, data.storage, data.ratings, keep_matrix=False),
         lambda: materialize(catalog.page_metadata(data.table("item_pages"))),
     )
     neighborhood.answer_requests(data.storage, data.table("recommend_requests"))

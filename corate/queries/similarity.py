@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corate.jobs import exchange, neighborhood
 from corate.operators import changes, item_graph, neighbors, similarity, sizing
+from corate.operators.neighbors import UNDEFINED_IN_PREDICTIONS
 from corate.operators.ratings import dedup_ratings
 from corate.plans.parallel import concurrently
 from corate.plans.scratch import materialize
@@ -35,7 +36,7 @@ def describe_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The similarity matrix after the model was exported as CSV and loaded again."""
     data = Inputs(spark, data_dir)
-    folder = exchange.export_model(data.storage, vars(neighborhood.build(data.storage, data.ratings)))
+    folder = exchange.export_model(data.storage, neighborhood.build(data.storage, data.ratings).artifacts())
     return exchange.load_export(spark, folder)["similarity"]
 
 
@@ -67,7 +68,7 @@ def neighbor_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
 
     def nearest(ratings: DataFrame) -> DataFrame:
-        return neighbors.nearest_items(similarity.rating_cells(materialize(ratings)), undefined=0.0)
+        return neighbors.nearest_items(similarity.rating_cells(materialize(ratings)), undefined=UNDEFINED_IN_PREDICTIONS)
 
     merged = changes.current_rows(changes.merge_events(data.ratings, data.table("rating_events")))
     old, new = concurrently(spark, lambda: nearest(dedup_ratings(data.ratings)), lambda: nearest(merged))

@@ -42,19 +42,19 @@ def stream_item_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One response for every request."""
     data = Inputs(spark, data_dir)
-    neighborhood.load_or_build(data.storage, data.ratings)
+    neighborhood.load_or_build(data.storage, data.ratings, keep_matrix=False)
     return RequestServer(data.storage).catch_up(data.stream("recommend_requests"))
 
 
 def stream_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's error on incoming ratings, by day."""
     data = Inputs(spark, data_dir)
-    neighborhood.load_or_build(data.storage, data.ratings)
+    neighborhood.load_or_build(data.storage, data.ratings, keep_matrix=False)
     return PredictionError(data.storage).catch_up(data.stream("rating_events"))
 
 
 def stream_similar_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The close unrated neighbours suggested after every good rating."""
     data = Inputs(spark, data_dir)
-    neighborhood.load_or_build(data.storage, data.ratings)
+    neighborhood.load_or_build(data.storage, data.ratings, keep_matrix=False)
     return SimilarSuggestions(data.storage).catch_up(data.stream("rating_events"))

@@ -6,12 +6,18 @@ STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression takes longer than building the plans does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has more stages than the default 100 entries hold, and a class that is generated again starts out slow.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 RUNTIME_DEFAULTS = {
     # A rating compresses to a few bytes and then fans out, so even small files and shuffles deserve their own task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "512k",
+    # Lets the identical stages of an iterative job share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Tasks meet far more users and pairs than the small first-level map of an aggregation holds.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Late events are never dropped, so streaming state has no expiry and must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,12 +28,20 @@ RUNTIME_DEFAULTS = {
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Set the runtime options that suit this workload, leaving alone any that the session already has."""
-    for key, value in RUNTIME_DEFAULTS.items():
+    defaults = dict(RUNTIME_DEFAULTS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
+
+
 def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("corate").config(map=STARTUP_DEFAULTS | (settings or {}))

@@ -22,6 +22,11 @@ def escape_glob(uri: str) -> str:
     return "".join("\\" + character if character in _GLOB_CHARACTERS else character for character in uri)
 
 
+def exists(spark: SparkSession, uri: str) -> bool:
+    filesystem, path = _open(spark, uri)
+    return filesystem.exists(path)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """List the paths under ``folder`` that match a glob pattern."""
     filesystem, path = _open(spark, child(escape_glob(folder), pattern))
@@ -58,3 +63,6 @@ class OwnedFolder:
 
     def remove(self) -> None:
         self._filesystem.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._filesystem.deleteOnExit(self._path)

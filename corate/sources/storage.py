@@ -32,6 +32,21 @@ class Storage:
     factor_all_user_lists = _folder("out/factor_all_users", "Every user's factor model list.")
     titled_lists = _folder("out/titled", "Every user's list with titles, from the full refresh.")
 
+    @property
+    def input_folder(self) -> str:
+        """Where other systems put Parquet tables for the command line to read."""
+        return self.path("input")
+
+    @property
+    def rating_files(self) -> str:
+        """The CSV files that the ratings table starts from."""
+        return self.path("input", "ratings")
+
+    @property
+    def import_files(self) -> str:
+        """CSV files of further ratings, to be merged into the table."""
+        return self.path("input", "imports")
+
     def path(self, *names: object) -> str:
         return filesystem.child(self.root, *names)
 

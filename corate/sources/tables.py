@@ -10,6 +10,10 @@ from pyspark.sql.types import StructType
 from corate.sources import filesystem, schemas
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    return filesystem.exists(spark, filesystem.child(folder, f"{name}.parquet"))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path = filesystem.child(filesystem.escape_glob(folder), f"{name}.parquet")
     return spark.read.schema(schemas.INPUT_TABLES[name]).parquet(path)

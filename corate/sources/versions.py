@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from corate.errors import NotPublishedError
 from corate.plans.parallel import concurrently
@@ -38,7 +39,10 @@ class Version:
     def path(self, table: str) -> str:
         return filesystem.child(self.uri, table)
 
-    def read(self, table: str, schema) -> DataFrame:
+    def has(self, table: str) -> bool:
+        return filesystem.exists(self.spark, self.path(table))
+
+    def read(self, table: str, schema: str | StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(filesystem.escape_glob(self.path(table)))
 
     def write(self, table: str, frame: DataFrame) -> DataFrame:
@@ -46,9 +50,9 @@ class Version:
         frame.write.parquet(self.path(table))
         return self.read(table, frame.schema)
 
-    def write_all(self, **tables: DataFrame) -> None:
-        """Write independent tables at the same time."""
-        concurrently(self.spark, *[partial(self.write, name, frame) for name, frame in tables.items()])
+    def write_all(self, **tables: DataFrame) -> list[DataFrame]:
+        """``write`` independent tables at the same time."""
+        return concurrently(self.spark, *[partial(self.write, name, frame) for name, frame in tables.items()])
 
     def read_notes(self) -> dict:
         return json.loads(filesystem.read_text(self.spark, self.path(_NOTES)))

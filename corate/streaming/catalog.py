@@ -13,6 +13,7 @@ class ItemCatalog(StreamJob):
     """Keeps each item's latest resolving page, so that a failed or stale fetch never replaces good metadata."""
 
     name = "item_catalog"
+    input_table = "item_pages"
 
     def __init__(self, storage: Storage):
         super().__init__(storage)

@@ -17,6 +17,7 @@ class StreamJob(ABC):
     """
 
     name: str
+    input_table: str
 
     def __init__(self, storage: Storage):
         self.storage = storage

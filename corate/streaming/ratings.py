@@ -25,6 +25,7 @@ class FileIngest(StreamJob):
     """
 
     name = "file_ingest"
+    input_table = "rating_lines"
 
     def __init__(self, storage: Storage):
         super().__init__(storage)
@@ -40,26 +41,33 @@ class FileIngest(StreamJob):
         self.quarantine.append(batch_id, imports.rejected_lines(parsed))
 
         files = batch.select("file_name").distinct()
-        users = imports.good_lines(parsed).select("file_name", "user_id").distinct()
-        continued = self.report.previous(batch_id, files).select("file_name")
-        if not continued.isEmpty():
-            earlier = lookup(self.ratings.read(before_batch=batch_id), materialize(continued), "file_name", "semi")
-            users = users.join(earlier.select(*users.columns).distinct(), users.columns, "anti")
         line_counts = parsed.groupBy("file_name").agg(
-            F.count("*").alias("n_lines"), F.count_if(F.isnull("reason")).alias("n_good"), F.count("reason").alias("n_rejected")
+            F.count("*").alias("n_lines"),
+            F.count_if(F.isnull("reason")).alias("n_good"),
+            F.count("reason").alias("n_rejected"),
         )
-        user_counts = users.groupBy("file_name").agg(F.count("*").alias("n_users"))
+        user_counts = self._new_users(batch_id, files, parsed).groupBy("file_name").agg(F.count("*").alias("n_users"))
         increments = files.join(line_counts, "file_name", "left").join(user_counts, "file_name", "left").fillna(0)
         self.report.add(batch_id, materialize(increments))
 
     def result(self) -> DataFrame:
         return self.report.read()
 
+    def _new_users(self, batch_id: int, files: DataFrame, parsed: DataFrame) -> DataFrame:
+        """The distinct users of each file's good lines, without those that an earlier batch of the file counted."""
+        users = imports.good_lines(parsed).select("file_name", "user_id").distinct()
+        continued = self.report.previous(batch_id, files).select("file_name")
+        if continued.isEmpty():
+            return users
+        earlier = lookup(self.ratings.read(before_batch=batch_id), continued, "file_name", "semi")
+        return users.join(earlier.select(*users.columns).distinct(), users.columns, "anti")
+
 
 class CurrentRatings(StreamJob):
     """Keeps each pair's deciding event. Removals stay as rows, so an older event that comes late cannot undo them."""
 
     name = "current_ratings"
+    input_table = "rating_events"
 
     def __init__(self, storage: Storage):
         super().__init__(storage)
@@ -82,6 +90,7 @@ class UserMeans(StreamJob):
     """
 
     name = "user_means"
+    input_table = "rating_events"
 
     def __init__(self, storage: Storage, snapshot: DataFrame):
         super().__init__(storage)
@@ -97,7 +106,8 @@ class UserMeans(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         latest = materialize(changes.deciding_events(batch))
-        both = changes.as_struct(latest, "new").join(changes.as_struct(self.ratings.previous(batch_id, latest), "old"), PAIR, "left")
+        before = self.ratings.previous(batch_id, latest)
+        both = changes.as_struct(latest, "new").join(changes.as_struct(before, "old"), PAIR, "left")
         effective = materialize(both.where(changes.supersedes("new", "old")))
         differences = effective.groupBy("user_id").agg(
             F.expr("count(new.rating) - count(old.rating) AS n_ratings"),
@@ -107,13 +117,15 @@ class UserMeans(StreamJob):
         self.totals.add(batch_id, materialize(differences))
 
     def result(self) -> DataFrame:
-        return self.totals.read().where("n_ratings > 0").selectExpr("user_id", "n_ratings", "total / n_ratings AS average_rating")
+        users = self.totals.read().where("n_ratings > 0")
+        return users.selectExpr("user_id", "n_ratings", "total / n_ratings AS average_rating")
 
 
 class ItemActivity(StreamJob):
     """Counts each item's events by the day on which they happened, each once however often it is delivered."""
 
     name = "item_activity"
+    input_table = "rating_events"
 
     def __init__(self, storage: Storage):
         super().__init__(storage)
@@ -121,7 +133,7 @@ class ItemActivity(StreamJob):
         self.table = UpsertTable(self.folder("days"), schema, ["item_id", "event_day"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        events = changes.usable_events(stream).dropDuplicates(["event_id"])
+        events = changes.each_once(changes.usable_events(stream))
         return events.groupBy("item_id", changes.event_day()).agg(
             F.count("rating").alias("n_rated"),
             F.count_if(F.isnull("rating")).alias("n_removed"),

@@ -22,11 +22,13 @@ class RequestServer(StreamJob):
     """Writes one response for every request. A request that cannot be served gets an outcome, not an error."""
 
     name = "responses"
+    input_table = "recommend_requests"
 
     def __init__(self, storage: Storage):
         super().__init__(storage)
         self.model = neighborhood.load(storage)
-        self.table = AppendTable(self.folder("responses"), "request_id bigint, user_id bigint, outcome string, item_ids array<bigint>")
+        schema = "request_id bigint, user_id bigint, outcome string, item_ids array<bigint>"
+        self.table = AppendTable(self.folder("responses"), schema)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         in_order = F.sort_array(F.collect_list(F.struct("item_rank", "item_id")))["item_id"]
@@ -38,7 +40,8 @@ class RequestServer(StreamJob):
             .otherwise("served")
         )
         responses = lookup(batch, self.model.user_means, "user_id", "left").join(answers, "request_id", "left")
-        self.table.append(batch_id, responses.withColumns({"outcome": outcome, "item_ids": F.coalesce("item_ids", F.array())}))
+        item_ids = F.coalesce("item_ids", F.array())
+        self.table.append(batch_id, responses.withColumns({"outcome": outcome, "item_ids": item_ids}))
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -48,6 +51,7 @@ class PredictionError(StreamJob):
     """Tracks, by day, how well the model predicts ratings that it has not seen, to tell when it needs rebuilding."""
 
     name = "prediction_error"
+    input_table = "rating_events"
 
     def __init__(self, storage: Storage):
         super().__init__(storage)
@@ -60,7 +64,8 @@ class PredictionError(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         unseen = materialize(lookup(batch, self.model.cells.select(*PAIR), PAIR, "anti"))
-        days = lookup(unseen, predict_selected(self.model, unseen), PAIR, "left").groupBy("event_day").agg(
+        scored = lookup(unseen, predict_selected(self.model, unseen), PAIR, "left")
+        days = scored.groupBy("event_day").agg(
             F.count("*").alias("n_events"),
             F.count("predicted_score").alias("n_scored"),
             F.sum(absolute_error()).alias("total_error"),
@@ -75,6 +80,7 @@ class SimilarSuggestions(StreamJob):
     """When a user rates an item well, suggests its strongly similar neighbours that the user hasn't rated."""
 
     name = "suggestions"
+    input_table = "rating_events"
 
     def __init__(self, storage: Storage, liked: float = DEFAULT_THRESHOLD, min_similarity: float = STRONG_SIMILARITY):
         super().__init__(storage)
@@ -92,7 +98,7 @@ class SimilarSuggestions(StreamJob):
             .where(F.col("similarity") >= self.min_similarity)
         )
         rated = self.model.cells.selectExpr("user_id", "item_id AS suggested_id")
-        self.table.append(batch_id, lookup(materialize(near), rated, rated.columns, "anti"))
+        self.table.append(batch_id, lookup(near, rated, rated.columns, "anti"))
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -1,9 +1,11 @@
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from corate.session import start_session
 from corate.sources.storage import Storage
+from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -12,12 +14,16 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
         # Not UTC, so that a result that depends on the session's time zone fails its test.
         "spark.sql.session.timeZone": "Pacific/Auckland",
+        # Thousands of tiny jobs spend their time starting up, which these settings shorten.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
-    return start_session("local[*]", settings)
+    return start_session("local[3]", settings)
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +31,27 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return odd_tables.write_all(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def storage(spark, tmp_path):
     return Storage(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def setting(spark):
+    """Change a session setting within a ``with`` block."""
+
+    @contextmanager
+    def changed(key, value):
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)
+
+    return changed

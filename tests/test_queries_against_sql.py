@@ -88,3 +88,8 @@ every_query = pytest.mark.parametrize("query", SQL, ids=lambda query: query.__na
 @every_query
 def test_on_the_sample_tables(spark, sample_dir, query):
     assert_matches_sql(query(spark, sample_dir), SQL[query], sample_dir)
+
+
+@every_query
+def test_on_odd_rows(spark, odd_dir, query):
+    assert_matches_sql(query(spark, odd_dir), SQL[query], odd_dir)
