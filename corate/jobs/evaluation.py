@@ -45,9 +45,11 @@ def prepare(storage: Storage, centered: DataFrame, only_user: int | None = None)
     """
     is_held_out = F.col("held_out") if only_user is None else F.col("held_out") & (F.col("user_id") == only_user)
     split = holdout_split(centered)
-    held_out, remaining = (split.where(side).select(*COLUMNS, "normalized_rating") for side in (is_held_out, ~is_held_out))
+    held_out = split.where(is_held_out).select(*COLUMNS, "normalized_rating")
+    remaining = split.where(~is_held_out).select(*held_out.columns)
     with storage.evaluation.publish() as draft:
-        remaining, means, _ = draft.write_all(centered_ratings=remaining, user_means=user_means(remaining), holdout=held_out)
+        remaining, _ = draft.write_all(centered_ratings=remaining, holdout=held_out)
+        means = draft.write("user_means", user_means(remaining))
         write_matrix(draft, marked_similarity(draft.write("cells", cells_of_centered(remaining, means))))
     return load(storage)
 

@@ -1,11 +1,12 @@
 """From import files to everyone's titled recommendations, as one restartable job."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from corate.jobs import ingest, neighborhood
 from corate.operators.catalog import page_metadata, with_metadata
 from corate.operators.recommend import recommend_with_evidence
-from corate.plans.scratch import materialize
 from corate.sources import lists, schemas
 from corate.sources.storage import Storage
 from corate.sources.versions import Version, VersionedFolder
@@ -13,14 +14,16 @@ from corate.sources.versions import Version, VersionedFolder
 TITLED_LISTS = f"{schemas.USER_LISTS}, title string"
 
 
-def import_and_recommend(storage: Storage, run: str, lines: DataFrame, pages: DataFrame, snapshot: DataFrame | None = None) -> DataFrame:
+def import_and_recommend(
+    storage: Storage, run: str, lines: DataFrame, pages: DataFrame, snapshot: DataFrame | None = None
+) -> DataFrame:
     """Validate and merge import lines, rebuild the model, and publish every user's titled list.
 
     Each stage publishes its result whole and then records that version under ``runs/<run>``. Calling again with the
     same ``run`` skips recorded stages and redoes the others, which is safe because every stage is idempotent.
     """
 
-    def stage(name: str, result: VersionedFolder, work) -> Version:
+    def stage(name: str, result: VersionedFolder, work: Callable[[], object]) -> Version:
         def work_and_record(record: Version) -> None:
             work()
             record.write_notes(version=result.current().number)
@@ -30,7 +33,7 @@ def import_and_recommend(storage: Storage, run: str, lines: DataFrame, pages: Da
 
     def recommend() -> None:
         serving = neighborhood.SavedModel.read(model)
-        titles = materialize(page_metadata(pages).select("item_id", "title"))
+        titles = page_metadata(pages).select("item_id", "title")
         titled = with_metadata(recommend_with_evidence(serving), titles)
         lists.publish_user_lists(storage.titled_lists, titled, serving.user_means.count())
 

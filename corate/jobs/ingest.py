@@ -22,7 +22,9 @@ def ingest_files(storage: Storage, path: str, header: bool = True, columns: Sequ
     return ingest_lines(storage, read_lines(storage.spark, path), header, columns)
 
 
-def ingest_lines(storage: Storage, lines: DataFrame, header: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
+def ingest_lines(
+    storage: Storage, lines: DataFrame, header: bool = True, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Replace the ratings table with the good lines and quarantine the rest.
 
     Returns the new table with each row's ``file_name`` and ``line_no``, or only the given ``columns`` of it.
@@ -65,7 +67,9 @@ def stored_or(storage: Storage, snapshot: DataFrame | None) -> DataFrame:
     return _read_stamped(storage) if snapshot is None or storage.ratings.exists() else snapshot
 
 
-def sample_ratings(storage: Storage, ratings: DataFrame, size: int = DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
+def sample_ratings(
+    storage: Storage, ratings: DataFrame, size: int = DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Write exactly ``size`` random rows as CSV under ``samples/ratings_<size>``, a smaller input for model builds."""
     return publish_csv(storage.sample(size), sample_exact(ratings, size, seed))
 

@@ -66,7 +66,8 @@ class JobOptions:
     @classmethod
     def from_args(cls, args: Sequence[str | None]) -> "JobOptions":
         """Absent and None arguments take their defaults, and further ones are ignored."""
-        return cls(**{field.name: _parse(field.name, text) for field, text in zip(fields(cls), args) if text is not None})
+        given = {field.name: text for field, text in zip(fields(cls), args) if text is not None}
+        return cls(**{name: _parse(name, text) for name, text in given.items()})
 
     @classmethod
     def from_config(cls, config: Mapping[str, object]) -> "JobOptions":

@@ -1,8 +1,9 @@
 """Reshaping Arrow batches, and moving matrices between Arrow columns and NumPy."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -29,6 +30,22 @@ def to_lists(matrix: np.ndarray, rows_per_list: np.ndarray | None = None) -> pa.
     return pa.ListArray.from_arrays(pa.array(starts * width, pa.int32()), matrix.ravel())
 
 
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """Each row scaled to length 1; a row of zeros stays as it is."""
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True).clip(min=np.finfo(float).tiny)
+
+
+def slices(length: int, size: int) -> list[slice]:
+    """Consecutive slices of ``size``, or of one if that is more, that cover ``length`` entries."""
+    size = max(size, 1)
+    return [slice(start, start + size) for start in range(0, length, size)]
+
+
+def encode(values: np.ndarray, sort: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's index among the distinct values, and those. The hash table starts small, to stay in the cache."""
+    return pd.factorize(values, sort=sort, size_hint=min(len(values), 1 << 15))
+
+
 def large_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join small batches into ones of about ``ROWS_PER_LARGE_BATCH`` rows."""
     held, n_held = [], 0
@@ -46,12 +63,3 @@ def drop_copies(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Reco
     """Keep one of the nearby rows that have the same key, which must not be null."""
     for batch in large_batches(batches):
         yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-
-def bundle(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Fold nearby rows with equal keys into one whose other columns are lists: a bounded, map-side ``collect_list``."""
-    for batch in large_batches(batches):
-        others = [name for name in batch.schema.names if name not in keys]
-        groups = pa.table(batch).group_by(keys, use_threads=False).aggregate([(name, "list") for name in others])
-        groups = groups.rename_columns({f"{name}_list": name for name in others})
-        yield from groups.select([*keys, *others]).to_batches()

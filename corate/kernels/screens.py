@@ -6,10 +6,9 @@ A screen may pass pairs that turn out to be useless, but never fails one that is
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
-from corate.kernels.arrays import large_batches
+from corate.kernels.arrays import encode, large_batches
 
 Screen = Callable[[pa.RecordBatch], np.ndarray]
 
@@ -34,7 +33,7 @@ def contends(pairs: pa.RecordBatch, score: str, k: int, null_as: float) -> np.nd
 
     Each item's pairs are dealt into piles. At least ``k`` of them reach the ``k``-th highest of the piles' maxima.
     """
-    item, item_ids = pd.factorize(np.concatenate([pairs["item_1_id"].to_numpy(), pairs["item_2_id"].to_numpy()]))
+    item, item_ids = encode(np.concatenate([pairs["item_1_id"].to_numpy(), pairs["item_2_id"].to_numpy()]))
     if len(item) <= k * len(item_ids):
         return np.ones(len(pairs), dtype=bool)
     scores = np.tile(pairs[score].fill_null(null_as).to_numpy(), 2)

@@ -7,11 +7,12 @@ import numpy as np
 import pyarrow as pa
 
 from corate.kernels.arrays import flat_values, list_lengths, to_lists
+from corate.kernels.bundles import from_bundles, to_bundle
 from corate.kernels.least_squares import Spec, normal_equations, solve, spans, steps
 
 
 def pack(rows: pa.Table) -> pa.Table:
-    """Turn a shard's ratings into one row of arrays, in an order that does not depend on how they arrived."""
+    """Turn a shard's ratings into one bundle of arrays, in an order that does not depend on how they arrived."""
     rows = rows.sort_by([(name, "ascending") for name in ("user_id", "item_id", "rating")])
     user_ids, first_row, n_ratings = np.unique(rows["user_id"].to_numpy(), return_index=True, return_counts=True)
     item_ids, item = np.unique(rows["item_id"].to_numpy(), return_inverse=True)
@@ -25,14 +26,16 @@ def pack(rows: pa.Table) -> pa.Table:
         "rating": rows["rating"].to_numpy().astype(np.float32),
         "weight": rows["weight"].to_numpy().astype(np.float32),
     }
-    return pa.table({"shard": rows["shard"][:1], **{name: to_lists(array[None]) for name, array in arrays.items()}})
+    row = pa.table({"shard": rows["shard"][:1], **{name: to_lists(array[None]) for name, array in arrays.items()}})
+    return row.select(["shard", "user_ids", "item_ids"]).append_column("bundle", pa.array([to_bundle(row)]))
 
 
 class Shard:
     """A packed shard together with the vectors that were sent to it. A rating with weight 0 is held out."""
 
     def __init__(self, packed: pa.Table, vectors: pa.Table, specs: Sequence[Spec]):
-        arrays = {name: flat_values(packed[name]) for name in packed.column_names if name != "shard"}
+        unpacked = from_bundles(packed["bundle"])
+        arrays = {name: flat_values(unpacked[name]) for name in unpacked.column_names if name != "shard"}
         self.number, self.specs = packed["shard"][0], specs
         self.user_ids, self.n_ratings, self.is_split = arrays["user_ids"], arrays["n_ratings"], arrays["is_split"]
         self.item_ids, self.item, self.by_item = arrays["item_ids"], arrays["item"], arrays["by_item"]
@@ -106,8 +109,8 @@ class Shard:
             equations = normal_equations(self._observations(summed_rows[some], partner, fixed), runs, self.specs)
             terms.append(to_lists(equations.T.astype(np.float32, order="C")))
         order = np.argsort(is_summed, kind="stable")
-        shard = pa.repeat(self.number, len(ids))
-        return pa.table({"shard": shard, "id": ids[order], "is_summed": is_summed[order], "terms": pa.chunked_array(terms)})
+        address = {"shard": pa.repeat(self.number, len(ids)), "id": ids[order]}
+        return pa.table({**address, "is_summed": is_summed[order], "terms": pa.chunked_array(terms)})
 
 
 def solve_and_reply(shares: pa.Table, specs: Sequence[Spec]) -> pa.Table:
@@ -127,9 +130,10 @@ def _as_equations(shares: pa.Table, specs: Sequence[Spec]) -> np.ndarray:
     is_summed = shares["is_summed"].to_numpy()
     n_terms, width = sum(spec.n_terms for spec in specs), 2 + sum(spec.rank for spec in specs)
     plain = shares["terms"].filter(~is_summed)
+    observations, lengths = flat_values(plain).reshape(-1, width), list_lengths(plain) // width
     equations = np.empty((n_terms, len(shares)))
     equations[:, is_summed] = flat_values(shares["terms"].filter(is_summed)).reshape(-1, n_terms).T
-    equations[:, ~is_summed] = normal_equations(flat_values(plain).reshape(-1, width), list_lengths(plain) // width, specs)
+    equations[:, ~is_summed] = normal_equations(observations, lengths, specs)
     return equations
 
 

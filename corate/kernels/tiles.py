@@ -3,12 +3,12 @@
 from collections.abc import Iterator, Mapping
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
-from corate.kernels.arrays import flat_values, list_lengths
+from corate.kernels.arrays import encode
+from corate.kernels.bundles import from_bundles
 
-PRODUCTS_PER_STEP = 1 << 16
+PRODUCTS_PER_STEP = 1 << 14
 
 
 def tile_sums(tile: pa.Table, sums: Mapping[str, tuple[str, str]]) -> Iterator[pa.RecordBatch]:
@@ -17,14 +17,18 @@ def tile_sums(tile: pa.Table, sums: Mapping[str, tuple[str, str]]) -> Iterator[p
     The tile's rows are bundles of cells. ``side`` is -1 for those of its row block, 1 for those of its column block,
     and 0 on the diagonal, where the two are the same.
     """
-    side = np.repeat(tile["side"].to_numpy(), list_lengths(tile["user_id"]))
-    user, _ = pd.factorize(flat_values(tile["user_id"]))
-    item, item_ids = pd.factorize(flat_values(tile["item_id"]), sort=True)
-    values = {name: flat_values(tile[name]) for name in set().union(*sums.values())}
-
+    cells = from_bundles(tile["bundle"])
+    side = np.repeat(tile["side"].to_numpy(), tile["n_bundled"].to_numpy())
+    _, user = np.unique(cells["user_id"].to_numpy(), return_inverse=True)
+    item, item_ids = encode(cells["item_id"].to_numpy(), sort=True)
+    order = np.argsort((2 * user + (side > 0)) * len(item_ids) + item)
+    user, item, side = user[order], item[order], side[order]
+    values = {name: cells[name].to_numpy()[order] for name in set().union(*sums.values())}
+
+    item_bits = len(item_ids).bit_length()
     for left, right in _cells_of_shared_users(user, item, side):
-        slot, pairs = pd.factorize(item[left] * len(item_ids) + item[right])
-        left_id, right_id = (item_ids[codes] for codes in np.divmod(pairs, len(item_ids)))
+        slot, pairs = encode(item[left] << item_bits | item[right])
+        left_id, right_id = item_ids[pairs >> item_bits], item_ids[pairs & (1 << item_bits) - 1]
         result = {"item_1_id": np.minimum(left_id, right_id), "item_2_id": np.maximum(left_id, right_id)}
         for name, (of_first, of_second) in sums.items():
             total = np.bincount(slot, values[of_first][left] * values[of_second][right])
@@ -36,20 +40,19 @@ def tile_sums(tile: pa.Table, sums: Mapping[str, tuple[str, str]]) -> Iterator[p
 
 
 def _cells_of_shared_users(user: np.ndarray, item: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Indexes of the row cells and column cells to multiply, a few whole rows of the tile at a time."""
-    columns = np.flatnonzero(side >= 0)
-    columns = columns[np.argsort(user[columns] * (item.max() + 1) + item[columns])]
-    bounds = np.concatenate([[0], np.cumsum(np.bincount(user[columns], minlength=user.max() + 1))])
-    # A cell's partners are a run of ``columns``: all of its user's or, on the diagonal, those after the cell itself.
-    first = bounds[user]
-    if not side.any():
-        first[columns] = np.arange(1, len(columns) + 1)
-    n_partners = bounds[user + 1] - first
+    """Indexes of the row cells and column cells to multiply, a few whole rows of the tile at a time.
+
+    The cells are sorted by user, side and item. So a cell's partners are a run: its user's column cells or, on the
+    diagonal, all its user's cells after itself.
+    """
+    end = np.cumsum(np.bincount(user))
+    first = (end - np.bincount(user[side > 0], minlength=len(end)))[user] if side.any() else np.arange(len(user)) + 1
+    n_partners = end[user] - first
 
     rows = np.flatnonzero((side <= 0) & (n_partners > 0))
-    rows = rows[np.argsort(item[rows])]
+    rows = np.sort(item[rows] * len(item) + rows) % len(item)
     step_of_item = np.cumsum(np.bincount(item[rows], n_partners[rows])) // PRODUCTS_PER_STEP
     for step in np.split(rows, np.flatnonzero(np.diff(step_of_item[item[rows]])) + 1):
         counts = n_partners[step]
         run_offsets = np.repeat(first[step] - (np.cumsum(counts) - counts), counts)
-        yield np.repeat(step, counts), columns[np.arange(counts.sum()) + run_offsets]
+        yield np.repeat(step, counts), np.arange(len(run_offsets)) + run_offsets

@@ -30,7 +30,9 @@ def item_catalog(pages: DataFrame) -> DataFrame:
     parsed = pages.withColumn("page", F.arrow_udf(_read_pages, PAGE_FIELDS)("html"))
     resolving = F.when(F.isnotnull("page"), F.struct("fetched_at", "fetch_id", "page"))
     items = parsed.groupBy("item_id").agg(
-        F.count("*").alias("n_fetches"), F.count_if(F.isnull("page")).alias("n_failed"), F.max(resolving).alias("latest")
+        F.count("*").alias("n_fetches"),
+        F.count_if(F.isnull("page")).alias("n_failed"),
+        F.max(resolving).alias("latest"),
     )
     return items.select("item_id", "n_fetches", "n_failed", "latest.fetch_id", "latest.page.*")
 
@@ -70,7 +72,7 @@ def genre_top_items(ratings: DataFrame, metadata: DataFrame, n: int = 10) -> Dat
 def item_rating_summary(ratings: DataFrame, pages: DataFrame) -> DataFrame:
     """Reconcile ratings with pages: which items one side lacks, and how far the mean rating is from the site score."""
     items = item_catalog(spread(pages, "fetch_id")).join(item_means(ratings), "item_id", "full")
-    state = F.when(F.isnotnull("fetch_id"), "resolved").when(F.isnotnull("n_fetches"), "unresolved").otherwise("not_fetched")
+    state = F.when(F.isnull("n_fetches"), "not_fetched").when(F.isnull("fetch_id"), "unresolved").otherwise("resolved")
     return items.select(
         "item_id",
         state.alias("page_state"),

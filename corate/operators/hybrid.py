@@ -17,7 +17,11 @@ _SCORES = ("cf_score", "mf_score")
 
 
 def fit_both(train: DataFrame) -> tuple[NeighborhoodModel, FactorModel]:
-    return tuple(concurrently(train.sparkSession, lambda: fit_neighborhood(train), lambda: factors.fit(train).materialized()))
+    """Both models of the same ratings, fitted at the same time."""
+    neighborhood, factor_model = concurrently(
+        train.sparkSession, lambda: fit_neighborhood(train), lambda: factors.fit(train).materialized()
+    )
+    return neighborhood, factor_model
 
 
 def score_with_both(neighborhood: NeighborhoodModel, factor_model: FactorModel, rows: DataFrame) -> DataFrame:
@@ -44,10 +48,11 @@ def compare_by_activity(neighborhood: NeighborhoodModel, factor_model: FactorMod
 
 
 def blend(neighborhood: NeighborhoodModel, factor_model: FactorModel, split: Split) -> DataFrame:
-    """Fit ``a + b * cf_score + c * mf_score`` on validation and apply it to test. The inputs are clipped to the scale."""
+    """Fit ``a + b * cf_score + c * mf_score`` on validation and apply it to test. Both scores are clipped first."""
     clipped = {name: F.expr(f"least(greatest({name}, {LOWEST_RATING}D), {HIGHEST_RATING}D)") for name in _SCORES}
     validation, test = (
-        score_with_both(neighborhood, factor_model, rows).withColumns(clipped) for rows in (split.validation, split.test)
+        score_with_both(neighborhood, factor_model, rows).withColumns(clipped)
+        for rows in (split.validation, split.test)
     )
     a, b, c = _least_squares(validation)
     return test.select(*COLUMNS, *_SCORES, (a + b * F.col("cf_score") + c * F.col("mf_score")).alias("blended_score"))

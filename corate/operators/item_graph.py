@@ -22,7 +22,8 @@ def item_groups(items: DataFrame, links: DataFrame) -> DataFrame:
     members = edges.selectExpr("node AS item_id", "parent AS group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     grouped = items.join(members, "item_id", "left").withColumn("group_id", F.coalesce("group_id", "item_id"))
-    return lookup(grouped, sizes, "group_id", "left").select("item_id", "group_id", "group_size").fillna(1, "group_size")
+    sized = lookup(grouped, sizes, "group_id", "left").fillna({"group_size": 1})
+    return sized.select("item_id", "group_id", "group_size")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -44,7 +45,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of them."""
     smallest = edges.groupBy("node").agg(F.min("parent").alias("smallest"))
-    return lookup(edges, smallest, "node").selectExpr("if(parent = smallest, node, parent) AS node", "smallest AS parent").distinct()
+    known = lookup(edges, smallest, "node")
+    return known.selectExpr("if(parent = smallest, node, parent) AS node", "smallest AS parent").distinct()
 
 
 def related_items(nearest: DataFrame, max_hops: int = 4, n: int = 10) -> DataFrame:
@@ -68,7 +70,9 @@ def related_items(nearest: DataFrame, max_hops: int = 4, n: int = 10) -> DataFra
             .groupBy("item_id", "related_id")
             .agg(F.max("strength").alias("strength"), F.max("is_direct").alias("is_direct"))
         )
-        reached = materialize(best.withColumn("place", F.rank().over(strongest_first)).where(F.col("place") <= n).drop("place"))
+        placed = best.withColumn("place", F.rank().over(strongest_first))
+        # A weak direct edge stays, because a longer and stronger path may yet bring its item back into the list.
+        reached = materialize(placed.where((F.col("place") <= n) | F.col("is_direct")).drop("place"))
     final = reached.withColumn("strength", rounded(F.col("strength")))
     ranked = top_k(final, ["item_id"], [F.desc("strength"), "related_id"], n, "related_rank")
     return ranked.select("item_id", "related_id", "related_rank", "strength", "is_direct")

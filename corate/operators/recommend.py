@@ -171,15 +171,24 @@ def _leading_candidates(neighbors: DataFrame, opinions: DataFrame, users: DataFr
     ``opinions`` carry their user's ``depth`` too.
     """
     ordered, n_items = number_rows(neighbors, [F.col("similarity_sum") != 0, F.col("item_id")], "position")
-    votes = fan_out(opinions, _links(_without_futile_neighbors(ordered)), "neighbor_id")
+    links = _links(_without_futile_neighbors(ordered))
 
     # Defined items without evidence score the user's mean; where that is too low, none of them is needed.
     n_undefined = neighbors.where("similarity_sum = 0").count()
     is_too_strict = rounded(F.col("average_rating"), SCORE_DIGITS) < F.col("threshold")
-    reach = F.least("reach", F.when(is_too_strict, n_undefined).otherwise(n_items))
-    reaches = _with_reach(users, votes, n_items).select("user_id", "average_rating", reach.alias("reach"))
-    blanks = lookup(expand_positions(reaches, F.col("reach"), "position"), ordered.drop("neighbors"), "position")
-    return _tally(votes.unionByName(blanks.withColumn("is_rated", F.lit(False)), allowMissingColumns=True))
+    reach = F.least("reach", F.when(is_too_strict, n_undefined).otherwise(n_items)).alias("reach")
+    reaches = _with_reach(users, fan_out(opinions, links, "neighbor_id"), n_items)
+
+    # Blank votes come out of the same join as real ones, with a position in place of the rated neighbour.
+    blanks = expand_positions(reaches.select("user_id", "average_rating", reach), F.col("reach"), "neighbor_id")
+    blank_links = ordered.selectExpr("position AS neighbor_id", "item_id", "similarity_sum", "false AS is_rated")
+    voters, targets = _with_blanks(opinions.drop("depth"), blanks.drop("reach")), _with_blanks(links, blank_links)
+    return _tally(fan_out(voters, targets, ["is_blank", "neighbor_id"], then_by="user_id"))
+
+
+def _with_blanks(real: DataFrame, blank: DataFrame) -> DataFrame:
+    real, blank = real.withColumn("is_blank", F.lit(False)), blank.withColumn("is_blank", F.lit(True))
+    return real.unionByName(blank, allowMissingColumns=True)
 
 
 def _with_reach(users: DataFrame, votes: DataFrame, n_items: int) -> DataFrame:

@@ -29,7 +29,9 @@ def lookup(facts: DataFrame, table: DataFrame, on: Keys, how: str = "inner") ->
     return repeated_lookup(facts, table, on, how)(table)
 
 
-def repeated_lookup(facts: DataFrame, like: DataFrame, on: Keys, how: str = "inner") -> Callable[[DataFrame], DataFrame]:
+def repeated_lookup(
+    facts: DataFrame, like: DataFrame, on: Keys, how: str = "inner"
+) -> Callable[[DataFrame], DataFrame]:
     """``lookup`` for an iterative job: the way to join is chosen once, for tables that are all as large as ``like``."""
     keys = _as_list(on)
     if fits_broadcast(like):

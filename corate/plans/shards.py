@@ -31,10 +31,7 @@ _NUMBERS_PER_RATING = 24
 # How many iterations run as one query before their result is written and the lineage cut.
 ITERATIONS_PER_QUERY = 5
 
-_PACKED = (
-    "shard int, user_ids array<bigint>, n_ratings array<int>, is_split array<boolean>, item_ids array<bigint>, "
-    "item array<int>, by_item array<int>, rating array<float>, weight array<float>"
-)
+_PACKED = "shard int, user_ids array<bigint>, item_ids array<bigint>, bundle binary"
 _SHARES = "shard int, id bigint, is_summed boolean, terms array<float>"
 _REPLIES = "shard int, id bigint, factors array<float>, is_primary boolean"
 _ERRORS = (
@@ -126,7 +123,8 @@ class ShardedRatings:
 
     def _in_shards(self, vectors: DataFrame, compute: Callable[[Shard], pa.Table], schema: str) -> DataFrame:
         specs = self.specs
-        shards, mail = (_one_per_task(frame, "shard", self.n_shards) for frame in (self.packed, vectors))
+        shards = _one_per_task(self.packed.select("shard", "bundle"), "shard", self.n_shards)
+        mail = _one_per_task(vectors, "shard", self.n_shards)
         return shards.cogroup(mail).applyInArrow(lambda packed, sent: compute(Shard(packed, sent, specs)), schema)
 
     def _solve(self, shares: DataFrame, are_users: bool) -> DataFrame:

@@ -4,7 +4,7 @@ A self-join makes one row per user and item pair, all of a user's in one task, a
 hashed into blocks, and each pair of blocks is a *tile* of the item-by-item matrix. A cell (one user's value for one
 item) is sent to the tiles of its block, and each tile is one sparse matrix product that yields finished sums:
 
-* Only cells are shuffled, bundled into arrays, and the only rows made are those of the result.
+* Only cells are shuffled, in bundles, and the only rows made are those of the result.
 * A very active user's items fall into all blocks, so every tile gets an equal share of that user's work.
 * A tile that popular items would overfill is cut by user, and only such tiles' partial sums are added up afterwards.
 """
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corate.kernels.arrays import bundle
+from corate.kernels.bundles import bundle_by
 from corate.kernels.screens import Screen, screened
 from corate.kernels.tiles import tile_sums
 from corate.plans.joins import lookup
@@ -99,7 +99,7 @@ def pair_sums(
         return multiply(_route(parcels, n_blocks, grid.n_blocks))
 
     routed = _route(materialize(parcels), n_blocks, grid.n_blocks)
-    n_pieces = F.greatest(F.ceil(F.sum("n_cells") / CELLS_PER_TILE), F.lit(grid.min_pieces))
+    n_pieces = F.greatest(F.ceil(F.sum("n_bundled") / CELLS_PER_TILE), F.lit(grid.min_pieces))
     crowded = materialize(routed.groupBy("tile").agg(n_pieces.alias("n_pieces")).where("n_pieces > 1"))
     all_pieces = crowded.agg(F.sum("n_pieces")).first()[0]
     if not all_pieces:
@@ -112,8 +112,7 @@ def pair_sums(
 
 def _to_all_blocks(entries: DataFrame, n_blocks: int) -> DataFrame:
     """Bundles of cells whose ``partners`` are all blocks."""
-    partners = F.sequence(F.lit(0), F.lit(n_blocks - 1))
-    return _bundled(entries, ["block", "lane"]).withColumns({"partners": partners, "n_cells": F.size("user_id")})
+    return _bundled(entries, ["block", "lane"]).withColumn("partners", F.sequence(F.lit(0), F.lit(n_blocks - 1)))
 
 
 def _to_own_blocks(entries: DataFrame) -> DataFrame:
@@ -121,7 +120,7 @@ def _to_own_blocks(entries: DataFrame) -> DataFrame:
     entries = materialize(entries)
     users = entries.groupBy("user_id").agg(F.collect_set("block").alias("partners"), F.count("*").alias("n_items"))
     addressed = lookup(entries, users.where("n_items > 1").drop("n_items"), "user_id")
-    return addressed.withColumn("n_cells", F.lit(1)).sortWithinPartitions("block")
+    return addressed.withColumn("n_bundled", F.lit(1)).sortWithinPartitions("block")
 
 
 def _route(parcels: DataFrame, n_blocks: int, n_wanted_blocks: int) -> DataFrame:
@@ -151,9 +150,7 @@ def _multiply(
         pairs = tile_sums(pa.Table.from_batches(batches), sums)
         yield from screened(pairs, screen, mark_as) if screen else pairs
 
-    bundles = routed.drop("lane", "n_cells")
-    if not dict(bundles.dtypes)["user_id"].startswith("array"):
-        bundles = _bundled(bundles, ["tile", "side"])
+    bundles = routed if "bundle" in routed.columns else _bundled(routed.drop("lane", "n_bundled"), ["tile", "side"])
     task = hash_bucket(n_tasks, "tile") if scatter else F.pmod("tile", F.lit(n_tasks)).cast("int")
     fields = ["item_1_id bigint", "item_2_id bigint", *[f"{name} double" for name in sums]]
     if mark_as:
@@ -171,7 +168,5 @@ def _multiply_in_pieces(routed: DataFrame, grid: Grid, n_tasks: int, sums: Sums)
 
 
 def _bundled(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fold rows with equal keys into arrays, which Spark shuffles at a fraction of the cost of as many rows."""
-    types = dict(frame.dtypes)
-    fields = [f"{key} {types.pop(key)}" for key in keys] + [f"{name} array<{kind}>" for name, kind in types.items()]
-    return frame.mapInArrow(partial(bundle, keys=keys), ", ".join(fields))
+    schema = frame.select(*keys).schema.toNullable().add("n_bundled", "long").add("bundle", "binary")
+    return frame.mapInArrow(partial(bundle_by, keys=keys), schema)

@@ -27,7 +27,10 @@ WITH {COMPLETE}, {PAGES},
 means AS (SELECT item_id, count(*) AS n_ratings, avg(rating) AS average_rating FROM complete GROUP BY ALL),
 fetched AS (SELECT DISTINCT item_id, true AS was_fetched FROM item_pages)
 SELECT item_id,
-    CASE WHEN fetch_id IS NOT NULL THEN 'resolved' WHEN was_fetched THEN 'unresolved' ELSE 'not_fetched' END AS page_state,
+    CASE WHEN fetch_id IS NOT NULL THEN 'resolved'
+        WHEN was_fetched THEN 'unresolved'
+        ELSE 'not_fetched'
+    END AS page_state,
     title, avg_score, coalesce(n_ratings, 0) AS n_ratings, average_rating,
     round(average_rating - nullif(avg_score, 0), 9) AS score_gap
 FROM means FULL JOIN fetched USING (item_id) LEFT JOIN metadata USING (item_id)

@@ -137,7 +137,9 @@ by_user AS (
         coalesce(sum(1 / log2(item_rank + 1)), 0) AS gain
     FROM (FROM names, relevant) LEFT JOIN listed USING (recommender, user_id, item_id) GROUP BY ALL
 )
-SELECT recommender, count(user_id) AS n_users, avg(hits / 10) AS precision_at_10, avg(hits / n_relevant) AS recall_at_10,
+SELECT recommender, count(user_id) AS n_users,
+    avg(hits / 10) AS precision_at_10,
+    avg(hits / n_relevant) AS recall_at_10,
     avg(gain / list_sum([1 / log2(n + 1) FOR n IN generate_series(1, least(10, n_relevant))])) AS ndcg_at_10
 FROM names LEFT JOIN by_user USING (recommender) GROUP BY ALL
 """

@@ -101,7 +101,9 @@ THREE_WAY_SPLIT = f"WITH {SPLIT} SELECT * FROM split"
 SPLIT_COUNTS = f"""
 WITH {SPLIT},
 flagged AS (
-    SELECT *, user_id NOT IN (SELECT user_id FROM train) AS cold_user, item_id NOT IN (SELECT item_id FROM train) AS cold_item
+    SELECT *,
+        user_id NOT IN (SELECT user_id FROM train) AS cold_user,
+        item_id NOT IN (SELECT item_id FROM train) AS cold_item
     FROM split
 )
 SELECT split_name, count(rating) AS n_rows, count(DISTINCT user_id) AS n_users, count(DISTINCT item_id) AS n_items,

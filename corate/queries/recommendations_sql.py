@@ -68,7 +68,9 @@ limited AS (
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY predicted_score DESC NULLS FIRST, item_id) <= longest
 )
 SELECT request_id, user_id, item_id,
-    row_number() OVER (PARTITION BY request_id ORDER BY predicted_score DESC NULLS FIRST, item_id)::INTEGER AS item_rank,
+    row_number() OVER (
+        PARTITION BY request_id ORDER BY predicted_score DESC NULLS FIRST, item_id
+    )::INTEGER AS item_rank,
     predicted_score
 FROM limited WHERE lowest IS NULL OR predicted_score >= lowest
 """

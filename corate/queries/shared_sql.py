@@ -131,11 +131,14 @@ opinions AS (
 
 MODEL = f"{COMPLETE}, rated AS (FROM complete), {CENTERED}, {MATRIX}"
 
-SCORE = "round(any_value(average_rating) + sum(similarity * coalesce(opinion, 0)) / nullif(round(sum(similarity), 9), 0), 6)"
+SCORE = """round(
+    any_value(average_rating) + sum(similarity * coalesce(opinion, 0)) / nullif(round(sum(similarity), 9), 0), 6
+)"""
 
 # Needs a model and wanted, the distinct pairs to score.
 SCORES = f"""terms AS (
-    FROM wanted JOIN means USING (user_id) JOIN neighbors USING (item_id) LEFT JOIN opinions USING (user_id, neighbor_id)
+    FROM wanted JOIN means USING (user_id) JOIN neighbors USING (item_id)
+    LEFT JOIN opinions USING (user_id, neighbor_id)
 ),
 scores AS (SELECT user_id, item_id, {SCORE} AS predicted_score FROM terms GROUP BY user_id, item_id)"""
 

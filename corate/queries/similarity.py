@@ -68,7 +68,8 @@ def neighbor_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
 
     def nearest(ratings: DataFrame) -> DataFrame:
-        return neighbors.nearest_items(similarity.rating_cells(materialize(ratings)), undefined=UNDEFINED_IN_PREDICTIONS)
+        cells = similarity.rating_cells(materialize(ratings))
+        return neighbors.nearest_items(cells, undefined=UNDEFINED_IN_PREDICTIONS)
 
     merged = changes.current_rows(changes.merge_events(data.ratings, data.table("rating_events")))
     old, new = concurrently(spark, lambda: nearest(dedup_ratings(data.ratings)), lambda: nearest(merged))

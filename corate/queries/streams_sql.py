@@ -35,7 +35,8 @@ FROM usable GROUP BY ALL
 ITEM_CATALOG = f"""
 WITH {PAGES},
 fetches AS (
-    SELECT item_id, count(*) AS n_fetches, count(*) FILTER (coalesce(block, '') = '') AS n_failed FROM blocks GROUP BY ALL
+    SELECT item_id, count(*) AS n_fetches, count(*) FILTER (coalesce(block, '') = '') AS n_failed
+    FROM blocks GROUP BY ALL
 )
 SELECT * FROM fetches LEFT JOIN metadata USING (item_id)
 """

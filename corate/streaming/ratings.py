@@ -80,7 +80,8 @@ class CurrentRatings(StreamJob):
         self.table.upsert(batch_id, batch)
 
     def result(self) -> DataFrame:
-        return self.table.read().select(*PAIR, "event_id", "event_time", F.isnull("rating").alias("is_removed"), "rating")
+        is_removed = F.isnull("rating").alias("is_removed")
+        return self.table.read().select(*PAIR, "event_id", "event_time", is_removed, "rating")
 
 
 class UserMeans(StreamJob):
@@ -129,7 +130,8 @@ class ItemActivity(StreamJob):
 
     def __init__(self, storage: Storage):
         super().__init__(storage)
-        schema = "item_id bigint, event_day date, n_rated bigint, n_removed bigint, average_rating double, n_late bigint"
+        figures = "n_rated bigint, n_removed bigint, average_rating double, n_late bigint"
+        schema = f"item_id bigint, event_day date, {figures}"
         self.table = UpsertTable(self.folder("days"), schema, ["item_id", "event_day"])
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Tables that a stream writes exactly once.
 
-Micro-batch ``n`` publishes its rows as version ``n + 1``; version 0 is a table's optional starting content. After a stop
-Spark repeats the open batch with the same id and input. Readers take one attempt per number, and a batch builds only on
-earlier numbers, so a repeat neither loses nor doubles anything.
+Micro-batch ``n`` publishes its rows as version ``n + 1``; version 0 is a table's optional starting content. After a
+stop Spark repeats the open batch with the same id and input. Readers take one attempt per number, and a batch builds
+only on earlier numbers, so a repeat neither loses nor doubles anything.
 """
 
 from collections.abc import Sequence
@@ -61,7 +61,8 @@ class UpsertTable:
     def add(self, batch_id: int, increments: DataFrame) -> None:
         """Add stored increments, one row per key, to a table whose other columns are all running totals."""
         totals = [F.sum(column).alias(column) for column in increments.columns if column not in self.keys]
-        self.upsert(batch_id, self.previous(batch_id, increments).unionByName(increments).groupBy(*self.keys).agg(*totals))
+        terms = self.previous(batch_id, increments).unionByName(increments)
+        self.upsert(batch_id, terms.groupBy(*self.keys).agg(*totals))
 
     def previous(self, batch_id: int, touched: DataFrame) -> DataFrame:
         """The rows, as they were before a batch, for the keys of ``touched``, a stored table with one row per key."""
@@ -104,4 +105,5 @@ def _versions(folder: VersionedFolder, before_batch: int | None) -> list[Version
 def _read_all(folder: VersionedFolder, versions: Sequence[Version], schema: str) -> DataFrame:
     if not versions:
         return small_table(folder.spark, [], schema)
-    return folder.spark.read.schema(schema).parquet(*[filesystem.escape_glob(version.path("rows")) for version in versions])
+    paths = [filesystem.escape_glob(version.path("rows")) for version in versions]
+    return folder.spark.read.schema(schema).parquet(*paths)

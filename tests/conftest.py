@@ -1,10 +1,10 @@
 import os
-from contextlib import contextmanager
 
 import pytest
 
 from corate.session import start_session
 from corate.sources.storage import Storage
+from corate.sources.tables import read_table
 from tests import odd_tables
 
 
@@ -14,8 +14,11 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
+        "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
+        # Makes any join without a key fail, in intermediate tables too.
+        "spark.sql.crossJoin.enabled": "false",
         # Not UTC, so that a result that depends on the session's time zone fails its test.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         # Thousands of tiny jobs spend their time starting up, which these settings shorten.
@@ -23,7 +26,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.artifact.isolation.enabled": "false",
     }
-    return start_session("local[3]", settings)
+    return start_session("local[*]", settings)
 
 
 @pytest.fixture(scope="session")
@@ -36,22 +39,17 @@ def odd_dir(tmp_path_factory):
     return odd_tables.write_all(tmp_path_factory.mktemp("odd"))
 
 
-@pytest.fixture
-def storage(spark, tmp_path):
-    return Storage(spark, str(tmp_path / "store"))
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return odd_tables.write_all(tmp_path_factory.mktemp("empty"), empty=True)
+
+
+@pytest.fixture(scope="session")
+def odd_ratings(spark, odd_dir):
+    return read_table(spark, odd_dir, "ratings")
 
 
 @pytest.fixture
-def setting(spark):
-    """Change a session setting within a ``with`` block."""
-
-    @contextmanager
-    def changed(key, value):
-        before = spark.conf.get(key)
-        spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            spark.conf.set(key, before)
-
-    return changed
+def storage(spark, tmp_path):
+    # The name has characters that mean something in a URI or a glob pattern.
+    return Storage(spark, str(tmp_path / "store [a] {b}"))

@@ -70,10 +70,14 @@ def ratings() -> list[tuple]:
     return rows
 
 
+def complete_ratings() -> list[tuple]:
+    return [row for row in ratings() if None not in row]
+
+
 def rating_lines() -> list[tuple]:
     files = {
-        "a.csv": ["﻿user_id,item_id,rating\r", "1,2,3\r", '"300","4","+5"\r', "007,-8,011", "300,4,6", "1,2,3\r\r"],
-        "b.csv": ["user_id,item_id,rating", "", "   ", "\r", "1,2", "1,2,3,", "1;2;3", "1,,3", '1,"",3', ",,", "1, 2,3"],
+        "a.csv": ["\ufeffheader\r", "1,2,3\r", '"300","4","+5"\r', "007,-8,011", "300,4,6", "1,2,3\r\r"],
+        "b.csv": ["header", "", "   ", "\r", "1,2", "1,2,3,", "1;2;3", "1,,3", '1,"",3', ",,", "1, 2,3"],
         "c.csv": ["9,9,9", "1,2,3.0", "1,2,x", "١,2,3", '"1,2,3', '"1,2",3', '""1"",2,3', "1,2,--3", "300,2,9"],
         "d.csv": ["header", f"{2**63},1,1", f"1,1,{2**31}", f"{2**63 - 1},{-(2**63)},1", "user_id,item_id,rating"],
         "Z.csv": ["header", "300,4,1", "301,4,9", "301,6,2", "+301,8,9"],

@@ -1,9 +1,15 @@
-"""Helpers for comparing results."""
+"""Helpers for running queries and comparing results."""
+
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from corate.plans import joins, matches, parallel, shards, tiles
 from corate.sources.schemas import INPUT_TABLES
 
 # Engines sum in different orders, which can move a rounded value by one step: 1e-6 for scores, 1e-9 for the rest.
@@ -12,6 +18,53 @@ _TOLERANCE = 2.1e-9
 _SCORE_COLUMNS = {"predicted_score", "average_score", "mae", "rmse"}
 
 
+@contextmanager
+def in_background(run: Callable, cases: Iterable) -> Iterator[dict[object, Future]]:
+    """Start ``run`` for each case. Jobs on tiny tables mostly wait, so several at a time finish much sooner."""
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {case: pool.submit(run, case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def selected(request: pytest.FixtureRequest) -> list[dict]:
+    """The parameters of the tests in the fixture's module that are going to run."""
+    items = [item for item in request.session.items if item.module is request.module]
+    return [item.callspec.params for item in items if request.fixturename in item.fixturenames]
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+@contextmanager
+def as_if_huge(spark: SparkSession) -> Iterator[None]:
+    """Lower every size limit, so that tiny tables get the plans meant for huge and skewed ones."""
+    with pytest.MonkeyPatch.context() as patch, setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        patch.setattr(joins, "SAMPLE_RATE", 1.0)
+        patch.setattr(joins, "MIN_HOT_ROWS", 2)
+        patch.setattr(parallel, "POSITIONS_PER_STEP", 4)
+        patch.setattr(tiles, "FEW_BLOCKS", 2)
+        patch.setattr(tiles, "MIN_BLOCK_ITEMS", 24)
+        patch.setattr(tiles, "CELLS_PER_TILE", 300)
+        patch.setattr(shards, "NUMBERS_PER_SHARD", 5000)
+        patch.setattr(matches, "VECTORS_PER_BLOCK", 8)
+        patch.setattr(matches, "QUERIES_PER_TILE", 200)
+        yield
+
+
+def plan_of(frame: DataFrame, capsys: pytest.CaptureFixture) -> str:
+    frame.explain("formatted")
+    return capsys.readouterr().out
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in INPUT_TABLES:

@@ -16,7 +16,7 @@ from corate.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import as_if_huge, assert_same_table, in_background, run_sql, selected
 
 SQL = {
     ratings.job_ingest_ratings: ratings_sql.GOOD_LINES,
@@ -82,14 +82,77 @@ SQL = {
     streams.stream_similar_suggestions: streams_sql.SUGGESTIONS,
 }
 
-every_query = pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
+# Between them, these reach every join, ranking and tiling that has a second plan for large inputs.
+SIZE_DEPENDENT = [
+    ratings.user_history,
+    ratings.split_counts,
+    similarity.pair_numerators,
+    similarity.similarity_corater_norm,
+    similarity.similarity_capped_users,
+    similarity.similar_item_groups,
+    similarity.multi_hop_neighbors,
+    recommendations.predict_from_rated_neighbors,
+    recommendations.job_recommend_cf,
+    recommendations.recommend_similarity_floor,
+    recommendations.cold_start_fallback,
+    evaluation.job_evaluate_cf_stored,
+    evaluation.bias_baseline,
+    evaluation.cf_ranking_metrics,
+    catalog.user_genre_profile,
+    streams.stream_user_means,
+]
 
 
-@every_query
-def test_on_the_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), SQL[query], sample_dir)
+def run_selected(request, spark, data_dir):
+    queries = [params["query"] for params in selected(request)]
+    return in_background(lambda query: query(spark, data_dir).toArrow(), queries)
 
 
-@every_query
-def test_on_odd_rows(spark, odd_dir, query):
-    assert_matches_sql(query(spark, odd_dir), SQL[query], odd_dir)
+class TestSampleTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def sample_results(request, spark, sample_dir):
+        with run_selected(request, spark, sample_dir) as results:
+            yield results
+
+    @pytest.mark.parametrize("query", SQL)
+    def test_result(self, sample_results, sample_dir, query):
+        assert_same_table(sample_results[query].result(), run_sql(SQL[query], sample_dir))
+
+
+class TestOddRows:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def odd_results(request, spark, odd_dir):
+        with run_selected(request, spark, odd_dir) as results:
+            yield results
+
+    @pytest.mark.parametrize("query", SQL)
+    def test_result(self, odd_results, odd_dir, query):
+        expected = run_sql(SQL[query], odd_dir)
+        assert len(expected) > 0
+        assert_same_table(odd_results[query].result(), expected)
+
+
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def empty_results(request, spark, empty_dir):
+        with run_selected(request, spark, empty_dir) as results:
+            yield results
+
+    @pytest.mark.parametrize("query", SQL)
+    def test_result(self, empty_results, empty_dir, query):
+        assert_same_table(empty_results[query].result(), run_sql(SQL[query], empty_dir))
+
+
+class TestPlansForHugeTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def huge_results(request, spark, odd_dir):
+        with as_if_huge(spark), run_selected(request, spark, odd_dir) as results:
+            yield results
+
+    @pytest.mark.parametrize("query", SIZE_DEPENDENT)
+    def test_result(self, huge_results, odd_dir, query):
+        assert_same_table(huge_results[query].result(), run_sql(SQL[query], odd_dir))
