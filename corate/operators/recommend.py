@@ -1,36 +1,38 @@
 """Neighbourhood recommendations for many users at once.
 
-A user's candidates are all unrated items that have neighbours, yet users are never paired with the whole catalogue.
-Most candidates have no neighbour that the user rated, and those all score alike: the user's mean, or null. So only
-items *with evidence* are scored, through a sparse join, and lists are filled up from the front of one shared order.
+A user's candidates are all unrated items that have neighbours. ``votes`` scores those that can matter, or ``hubs`` if
+a few items would cast too many votes; this module ranks them.
 
-In the standard order null scores come first and the limit applies before the threshold, so undefined scores use up
-places. ``recommend_with_evidence`` and ``recommend_above_floor`` drop them first instead.
+In the *standard order* null scores come first and the limit applies before the threshold, so undefined scores use up
+places. ``recommend_with_evidence`` and ``recommend_above_floor`` drop them first instead. Everywhere, a limit or
+threshold of 0 or less is off.
 """
 
-from collections.abc import Sequence
+import math
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.errors import UnknownUserError
-from corate.functions.numbers import SCORE_DIGITS, rounded
+from corate.functions.numbers import rounded
 from corate.functions.vectors import total
 from corate.operators import requests as request_rules
+from corate.operators import votes
+from corate.operators.hubs import Hubs
 from corate.operators.neighbors import NeighborhoodModel
-from corate.operators.predict import score, score_aggregates
 from corate.operators.ratings import PAIR
 from corate.operators.requests import DEFAULT_LIMIT, DEFAULT_THRESHOLD
 from corate.plans.joins import fan_out, lookup
 from corate.plans.parallel import expand_positions
-from corate.plans.ranking import number_rows, rank_within, top_k
+from corate.plans.ranking import rank_within, top_k
 from corate.plans.scratch import materialize
 
 LIST_COLUMNS = [*PAIR, "item_rank", "predicted_score"]
 
 
 def rank_scores(scores: DataFrame, limit: int = DEFAULT_LIMIT, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Turn scored pairs into each user's list in the standard order. A limit or threshold of 0 or less is off."""
+    """Turn scored pairs into each user's list in the standard order."""
     if threshold > 0:
         # Low scores rank behind all that are kept, so unlike null ones they can go before the limit applies.
         placed = _leading(scores.where(F.isnull("predicted_score") | (F.col("predicted_score") >= threshold)), limit)
@@ -40,10 +42,9 @@ def rank_scores(scores: DataFrame, limit: int = DEFAULT_LIMIT, threshold: float
 
 def recommend(model: NeighborhoodModel, limit: int = DEFAULT_LIMIT, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Every user's list of unrated items in the standard order."""
-    depth = F.lit(limit if limit > 0 else request_rules.UNLIMITED)
-    users = model.user_means.withColumns({"depth": depth, "threshold": request_rules.if_active(F.lit(threshold))})
-    opinions = _opinions(model.cells).withColumn("depth", depth)
-    return rank_scores(_leading_candidates(model.neighbors, opinions, users), limit, threshold)
+    options = {"depth": F.lit(_longest(limit)), "threshold": F.lit(_lowest(threshold))}
+    asked = replace(model, user_means=model.user_means.withColumns(options), cells=model.cells.withColumns(options))
+    return rank_scores(_leading_scores(asked), limit, threshold)
 
 
 def recommend_to_user(
@@ -66,38 +67,44 @@ def answer_requests(model: NeighborhoodModel, requests: DataFrame) -> DataFrame:
     users = servable.groupBy("user_id", "average_rating").agg(
         F.max("result_limit").alias("depth"), lowest_threshold.alias("threshold")
     )
-    opinions = lookup(_opinions(model.cells), users.select("user_id", "depth"), "user_id")
-    return _hand_out(servable, _leading_candidates(model.neighbors, opinions, users), ["user_id"])
+    cells = lookup(model.cells, users.select("user_id", "depth"), "user_id")
+    return _hand_out(servable, _leading_scores(replace(model, user_means=users, cells=cells)), ["user_id"])
 
 
 def recommend_with_evidence(
     model: NeighborhoodModel, limit: int = DEFAULT_LIMIT, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Every user's best unrated items among those with a rated neighbour and a score that reaches the threshold."""
-    return _leading(_promising(model, threshold), limit)
+    hubs = Hubs.of(model)
+    scores = hubs.scores_with_evidence(_longest(limit)) if hubs else votes.scores_with_evidence(model)
+    return _leading(scores.where(F.col("predicted_score") >= _lowest(threshold)), limit)
 
 
 def recommend_above_floor(model: NeighborhoodModel, requests: DataFrame) -> DataFrame:
     """Each request's best items with evidence, scored only from neighbours that reach its ``similarity_floor``."""
     servable = _servable(model, requests)
     profile, floor = ["user_id", "similarity_floor"], F.col("similarity_floor")
-    opinions = fan_out(_opinions(model.cells), servable.select(*profile).distinct(), "user_id")
-    links = _links(model.neighbors.withColumn("similarities", F.col("neighbors.similarity")))
-    votes = (
+    opinions = fan_out(votes.opinions(model.cells), servable.select(*profile).distinct(), "user_id")
+    links = votes.links(model.neighbors.withColumn("similarities", F.col("neighbors.similarity")))
+    kept_votes = (
         fan_out(opinions, links, "neighbor_id")
         .where(F.col("is_rated") | (F.col("similarity") >= floor))
         .withColumn("similarity_sum", total(F.filter("similarities", lambda similarity: similarity >= floor)))
         .withColumn("similarity_sum", rounded(F.col("similarity_sum")))
     )
-    return _hand_out(servable, _tally(votes, profile).where(F.isnotnull("predicted_score")), profile)
+    return _hand_out(servable, votes.tally(kept_votes, profile).where(F.isnotnull("predicted_score")), profile)
 
 
 def item_audience(
     model: NeighborhoodModel, limit: int = DEFAULT_LIMIT, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """For every item, how many users have evidence that they would like it, and which of them most."""
-    audience = materialize(_promising(model, threshold))
-    sizes = audience.groupBy("item_id").agg(F.count("*").alias("audience_size"))
+    limit, threshold = _longest(limit), _lowest(threshold)
+    if hubs := Hubs.of(model):
+        audience, sizes = hubs.audiences(limit, threshold)
+    else:
+        audience = materialize(votes.scores_with_evidence(model).where(F.col("predicted_score") >= threshold))
+        sizes = audience.groupBy("item_id").agg(F.count("*").alias("audience_size"))
     keenest = top_k(audience, ["item_id"], [F.desc("predicted_score"), "user_id"], limit, "user_rank")
     return keenest.join(sizes, "item_id").select("item_id", "user_id", "user_rank", "predicted_score", "audience_size")
 
@@ -118,90 +125,30 @@ def exposure(model: NeighborhoodModel, lists: DataFrame) -> DataFrame:
     return items.select("item_id", "n_raters", "n_lists", "n_first", share, "average_score")
 
 
-def _best_first() -> list[Column]:
-    return [F.desc_nulls_first("predicted_score"), F.asc("item_id")]
-
-
-def _leading(scores: DataFrame, limit: int) -> DataFrame:
-    k = limit if limit > 0 else request_rules.UNLIMITED
-    return top_k(scores, ["user_id"], _best_first(), k, "item_rank").select(*LIST_COLUMNS)
-
-
-def _servable(model: NeighborhoodModel, requests: DataFrame) -> DataFrame:
-    valid = request_rules.with_defaults(requests).where(request_rules.has_valid_user())
-    return materialize(lookup(valid, model.user_means.select("user_id", "average_rating"), "user_id"))
-
-
-def _opinions(cells: DataFrame) -> DataFrame:
-    return cells.selectExpr("user_id", "item_id AS neighbor_id", "centered", "average_rating")
-
-
-def _links(neighbors: DataFrame) -> DataFrame:
-    """The stored table that turns a rating of ``neighbor_id`` into *votes* for the items that list it as a neighbour.
-
-    A rating also casts an ``is_rated`` vote for its own item, so that tallying drops rated items without another join.
-    """
-    itself = F.struct(F.col("item_id").alias("neighbor_id"), F.lit(None).cast("double").alias("similarity"))
-    links = neighbors.select("*", F.inline(F.array_append("neighbors", itself))).drop("neighbors")
-    return materialize(links.withColumn("is_rated", F.isnull("similarity")))
-
-
-def _without_futile_neighbors(neighbors: DataFrame) -> DataFrame:
-    """Empty the lists whose similarities sum to 0: no vote can give those items a score."""
-    return neighbors.withColumn("neighbors", F.expr("if(similarity_sum = 0, array(), neighbors)"))
-
+def _longest(limit: int) -> int:
+    return limit if limit > 0 else request_rules.UNLIMITED
 
-def _tally(votes: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
-    """Add up votes into the scores of unrated items."""
-    sums = votes.groupBy(*by, "item_id").agg(*score_aggregates(), F.max("is_rated").alias("is_rated"))
-    return sums.where(~F.col("is_rated")).select(*by, "item_id", score().alias("predicted_score"))
 
+def _lowest(threshold: float) -> float:
+    return threshold if threshold > 0 else -math.inf
 
-def _promising(model: NeighborhoodModel, threshold: float) -> DataFrame:
-    links = _links(_without_futile_neighbors(model.neighbors))
-    scores = _tally(fan_out(_opinions(model.cells), links, "neighbor_id", then_by="user_id"))
-    return scores.where(F.col("predicted_score") >= threshold if threshold > 0 else F.isnotnull("predicted_score"))
-
-
-def _leading_candidates(neighbors: DataFrame, opinions: DataFrame, users: DataFrame) -> DataFrame:
-    """Scored candidates that include each user's first ``depth`` in the standard order, down to ``threshold``.
-
-    Among themselves, items without evidence rank as for a user who rated nothing: undefined ones first, then by id.
-    The first few of that shared order get a blank vote, which scores them without disturbing any real votes.
-    ``opinions`` carry their user's ``depth`` too.
-    """
-    ordered, n_items = number_rows(neighbors, [F.col("similarity_sum") != 0, F.col("item_id")], "position")
-    links = _links(_without_futile_neighbors(ordered))
 
-    # Defined items without evidence score the user's mean; where that is too low, none of them is needed.
-    n_undefined = neighbors.where("similarity_sum = 0").count()
-    is_too_strict = rounded(F.col("average_rating"), SCORE_DIGITS) < F.col("threshold")
-    reach = F.least("reach", F.when(is_too_strict, n_undefined).otherwise(n_items)).alias("reach")
-    reaches = _with_reach(users, fan_out(opinions, links, "neighbor_id"), n_items)
+def _best_first() -> list[Column]:
+    return [F.desc_nulls_first("predicted_score"), F.asc("item_id")]
 
-    # Blank votes come out of the same join as real ones, with a position in place of the rated neighbour.
-    blanks = expand_positions(reaches.select("user_id", "average_rating", reach), F.col("reach"), "neighbor_id")
-    blank_links = ordered.selectExpr("position AS neighbor_id", "item_id", "similarity_sum", "false AS is_rated")
-    voters, targets = _with_blanks(opinions.drop("depth"), blanks.drop("reach")), _with_blanks(links, blank_links)
-    return _tally(fan_out(voters, targets, ["is_blank", "neighbor_id"], then_by="user_id"))
 
+def _leading(scores: DataFrame, limit: int) -> DataFrame:
+    return top_k(scores, ["user_id"], _best_first(), _longest(limit), "item_rank").select(*LIST_COLUMNS)
 
-def _with_blanks(real: DataFrame, blank: DataFrame) -> DataFrame:
-    real, blank = real.withColumn("is_blank", F.lit(False)), blank.withColumn("is_blank", F.lit(True))
-    return real.unionByName(blank, allowMissingColumns=True)
 
+def _leading_scores(model: NeighborhoodModel) -> DataFrame:
+    hubs = Hubs.of(model)
+    return hubs.leading_scores() if hubs else votes.leading_scores(model)
 
-def _with_reach(users: DataFrame, votes: DataFrame, n_items: int) -> DataFrame:
-    """Add ``reach``: a ``position`` up to which the shared order has ``depth`` items without a vote of the user.
 
-    That is ``depth`` plus the positions that votes take. Counting all of the user's votes is always enough; if few of
-    them land within twice the depth, counting only those is too, and is far tighter.
-    """
-    depth = F.least("depth", F.lit(n_items)).cast("bigint")
-    is_near = F.col("position") <= 2 * depth
-    taken = votes.groupBy("user_id").agg(F.count_if(is_near).alias("near"), F.count("*").alias("anywhere"))
-    n_taken = F.when(F.col("near") <= depth, F.col("near")).otherwise(F.coalesce("anywhere", F.lit(0)))
-    return users.join(taken, "user_id", "left").withColumn("reach", depth + n_taken)
+def _servable(model: NeighborhoodModel, requests: DataFrame) -> DataFrame:
+    valid = request_rules.with_defaults(requests).where(request_rules.has_valid_user())
+    return materialize(lookup(valid, model.user_means.select("user_id", "average_rating"), "user_id"))
 
 
 def _hand_out(requests: DataFrame, candidates: DataFrame, by: list[str]) -> DataFrame:

@@ -12,25 +12,21 @@ UNLIMITED = 2**63 - 1
 def with_defaults(requests: DataFrame) -> DataFrame:
     """Resolve each request's options.
 
-    ``threshold`` becomes null where it is off and ``result_limit`` becomes ``UNLIMITED``. The input's
-    ``similarity_ceil`` is, despite its name, the lowest similarity wanted, and becomes ``similarity_floor``.
+    A ``threshold`` of NaN, 0 or less becomes null, and a ``result_limit`` of 0 or less becomes ``UNLIMITED``. The
+    input's ``similarity_ceil`` is, despite its name, the lowest similarity wanted, and becomes ``similarity_floor``.
     """
+    threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     limit = F.coalesce("result_limit", F.lit(DEFAULT_LIMIT))
     default_floor = F.lit(DEFAULT_SIMILARITY_FLOOR)
     return requests.select(
         "request_id",
         "user_id",
-        if_active(F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))).alias("threshold"),
+        F.when((threshold > 0) & ~F.isnan(threshold), threshold).alias("threshold"),
         F.when(limit > 0, limit).otherwise(UNLIMITED).alias("result_limit"),
         F.nanvl(F.coalesce("similarity_ceil", default_floor), default_floor).alias("similarity_floor"),
     )
 
 
-def if_active(threshold: Column) -> Column:
-    """The threshold, or null if it is 0 or less or NaN, which all turn it off."""
-    return F.when((threshold > 0) & ~F.isnan(threshold), threshold.cast("double"))
-
-
 def meets_threshold(score: str) -> Column:
     return F.isnull("threshold") | (F.col(score) >= F.col("threshold"))
 

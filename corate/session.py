@@ -16,6 +16,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Lets the identical stages of an iterative job share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM never compiles a longer method, so a stage that would need one is faster without being fused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Tasks meet far more users and pairs than the small first-level map of an aggregation holds.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Late events are never dropped, so streaming state has no expiry and must be able to outgrow the heap.

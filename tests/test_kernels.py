@@ -79,7 +79,7 @@ def test_regressions_of_two_models_side_by_side(draw, lengths, rank):
 
 
 @repeatable
-@given(generators, st.integers(1, 900), st.integers(0, 6), st.sampled_from([0, 1e-8, 1]), st.sampled_from([-np.inf, 2]))
+@given(generators, st.integers(0, 900), st.integers(0, 6), st.sampled_from([0, 1e-8, 1]), st.sampled_from([-np.inf, 2]))
 def test_best_matches_in_a_block(draw, size, n_queries, noise, bar):
     """Without noise most scores tie; with very little, they differ by less than 32-bit floats can tell."""
     vectors = draw.integers(-2, 3, (size, 3)) + noise * draw.integers(-9, 9, (size, 3))
