@@ -172,14 +172,20 @@ def import_model(storage: Storage, folder: str) -> Report:
     return neighborhood.describe(exchange.import_model(storage, folder))
 
 
-@_command({"name": {"choices": STREAMS}, "--every": {"help": "keep running with a batch this often, e.g. '1 minute'"}})
-def stream(storage: Storage, name: str, every: str | None) -> Report:
+@_command(
+    {
+        "name": {"choices": STREAMS},
+        "--every": {"help": "keep running with a batch this often, such as '5 minutes'"},
+        "--files-per-batch": {"type": int, "help": "work off a backlog in batches of this many files"},
+    }
+)
+def stream(storage: Storage, name: str, every: str | None, files_per_batch: int | None) -> Report:
     """Resume a streaming job on its input, and stop once it has caught up."""
     job = UserMeans(storage, stored_ratings(storage)) if name == UserMeans.name else STREAMS[name](storage)
     if name == FileIngest.name:
-        source = stream_lines(storage.spark, storage.import_files)
+        source = stream_lines(storage.spark, storage.import_files, files_per_batch)
     else:
-        source = stream_table(storage.spark, storage.input_folder, job.input_table)
+        source = stream_table(storage.spark, storage.input_folder, job.input_table, files_per_batch)
     job.start(source, every).awaitTermination()
     return job.result()
 

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from corate.errors import OptionError
 from corate.kernels.least_squares import Spec
 from corate.kernels.shards import Shard, pack, solve_and_reply
 from corate.plans.joins import lookup
@@ -86,6 +87,8 @@ class ShardedRatings:
 
     def iterate(self, vectors: DataFrame, iterations: int) -> DataFrame:
         """The stored vectors after some more iterations."""
+        if iterations < 1:
+            raise OptionError("training needs at least one iteration")
         for done in range(1, iterations + 1):
             vectors = self.step(vectors)
             # Split users make a step read its input three times, so a chain of steps would grow exponentially.

@@ -54,15 +54,16 @@ def create_text(spark: SparkSession, uri: str, text: str = "") -> None:
 
 
 class OwnedFolder:
-    """A uniquely named folder that this process creates, which makes it the only kind it may remove."""
+    """A new folder whose unique name this process makes up, which makes it the only kind that it may remove."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.uri = child(parent, f"{prefix}-{uuid.uuid4().hex}")
         self._filesystem, self._path = _open(spark, self.uri)
-        self._filesystem.mkdirs(self._path)
 
     def remove(self) -> None:
         self._filesystem.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
+        # Hadoop ignores the request for a path that doesn't exist yet.
+        self._filesystem.mkdirs(self._path)
         self._filesystem.deleteOnExit(self._path)

@@ -6,12 +6,11 @@ A result lives in numbered sub-folders::
 
 A writer fills a fresh sub-folder and creates the empty ``_PUBLISHED`` marker last; readers take the highest marked
 number. So several tables change together or not at all, a job can read the version it is about to replace, and a
-stopped job leaves only a folder that nobody reads. Nothing is overwritten or deleted: ``superseded`` lists what a
-retention policy may remove.
+killed job leaves only a folder that nobody reads. Nothing published is overwritten or deleted: ``superseded`` lists
+what a retention policy may remove.
 """
 
 import json
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -93,11 +92,16 @@ class VersionedFolder:
 
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[Version]:
-        """Yield an empty version, which becomes visible only if the block ends without an error."""
+        """Yield an empty version, which is published if the block ends without an error and removed otherwise."""
         if number is None:
             number = max((version.number for version in self.versions()), default=0) + 1
-        draft = Version(self.spark, number, filesystem.child(self.uri, f"v{number:010d}-{uuid.uuid4().hex[:12]}"))
-        yield draft
+        folder = filesystem.OwnedFolder(self.spark, self.uri, f"v{number:010d}")
+        draft = Version(self.spark, number, folder.uri)
+        try:
+            yield draft
+        except BaseException:
+            folder.remove()
+            raise
         filesystem.create_text(self.spark, draft.path(_MARKER))
 
     def ensure(self, build: Callable[[Version], object]) -> Version:

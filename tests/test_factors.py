@@ -83,6 +83,8 @@ def test_a_saved_model_is_loaded_unchanged_and_replaces_the_last(spark, storage)
     assert [row.item_id for row in jobs.recommend_to_user(storage, 0).collect()] == [2, 0]
     with pytest.raises(UnknownUserError):
         jobs.recommend_to_user(storage, 4)
+    with pytest.raises(OptionError):
+        jobs.recommend_to_user(storage, 0, limit=0)
 
 
 def test_folding_in_only_adds_users_and_only_once(spark, storage, odd_dir, odd_ratings):

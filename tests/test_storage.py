@@ -21,6 +21,7 @@ def test_readers_see_only_finished_versions(spark, storage):
     with pytest.raises(KeyboardInterrupt), folder.publish() as stopped:
         stopped.write("rows", spark.range(2))
         raise KeyboardInterrupt
+    assert not Path(stopped.uri).exists()
     with folder.publish() as second:
         second.write("rows", folder.current().read("rows", "id bigint").selectExpr("id + 5 AS id"))
         assert folder.current() == first
