@@ -36,6 +36,18 @@ MIN_VOTES = 100_000
 MIN_VOTES_PER_CELL = 20
 
 
+def find_hubs(model: NeighborhoodModel) -> list[int]:
+    """The items that would cast the most votes; none if plain voting is cheaper, as it usually is."""
+    listed = model.neighbors.where("similarity_sum != 0").select(F.explode("neighbors.neighbor_id").alias("item_id"))
+    much_listed = listed.groupBy("item_id").count().where(F.col("count") >= MIN_LISTINGS)
+    if much_listed.isEmpty():
+        return []
+    raters = lookup(model.cells.select("item_id"), much_listed, "item_id")
+    loads = raters.groupBy("item_id").agg(F.sum("count").alias("votes"))
+    hubs = dict(loads.where(F.col("votes") >= MIN_VOTES).orderBy(F.desc("votes"), "item_id").take(MAX_HUBS))
+    return list(hubs) if hubs and sum(hubs.values()) >= MIN_VOTES_PER_CELL * model.cells.count() else []
+
+
 @dataclass(frozen=True)
 class Hubs:
     """A model's users and items, each with a ``vector`` and a bit mask of its ``hubs``, and the remaining votes."""
@@ -47,11 +59,11 @@ class Hubs:
 
     @classmethod
     def of(cls, model: NeighborhoodModel) -> "Hubs | None":
-        """None if plain voting is cheaper, as it usually is."""
-        neighbors = votes.without_futile_lists(model.neighbors)
-        ids = _find_hubs(model.cells, neighbors)
+        """None if the model has no hubs."""
+        ids = find_hubs(model)
         if not ids:
             return None
+        neighbors = votes.without_futile_lists(model.neighbors)
         others = neighbors.withColumn("neighbors", F.filter("neighbors", lambda entry: ~entry.neighbor_id.isin(ids)))
         remaining = fan_out(votes.opinions(model.cells), votes.links(others), "neighbor_id")
         users, items = materialize(_user_vectors(model, ids)), materialize(_item_vectors(neighbors, ids))
@@ -63,7 +75,7 @@ class Hubs:
         groups = [(F.lit(True), is_defined), (F.lit(True), ~is_defined)]
         return _unrated(self._candidates("user_id", F.col("depth"), groups))
 
-    def scores_with_evidence(self, limit: int) -> DataFrame:
+    def scores_with_evidence(self, limit: int | Column) -> DataFrame:
         """A part of ``votes.scores_with_evidence`` that includes each user's ``limit`` best."""
         return _unrated(self._candidates("user_id", F.lit(limit), self._sharing_a_hub()))
 
@@ -140,17 +152,6 @@ class Hubs:
         return F.when(F.expr("user_hubs & item_hubs != 0"), F.rint(self._dot() * scale) / scale)
 
 
-def _find_hubs(cells: DataFrame, neighbors: DataFrame) -> list[int]:
-    listings = neighbors.select(F.explode("neighbors.neighbor_id").alias("item_id")).groupBy("item_id").count()
-    much_listed = listings.where(F.col("count") >= MIN_LISTINGS)
-    if much_listed.isEmpty():
-        return []
-    raters = lookup(cells.select("item_id"), much_listed, "item_id")
-    loads = raters.groupBy("item_id").agg(F.sum("count").alias("votes"))
-    hubs = dict(loads.where(F.col("votes") >= MIN_VOTES).orderBy(F.desc("votes"), "item_id").take(MAX_HUBS))
-    return list(hubs) if hubs and sum(hubs.values()) >= MIN_VOTES_PER_CELL * cells.count() else []
-
-
 def _user_vectors(model: NeighborhoodModel, ids: list[int]) -> DataFrame:
     entries = F.collect_list(F.struct("item_id", "centered")).alias("entries")
     rated = model.cells.where(F.col("item_id").isin(ids)).groupBy("user_id").agg(entries)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.numbers import rounded
+from corate.functions.vectors import total
 from corate.kernels.screens import Screen, contends, screened
 from corate.operators.ratings import user_means
 from corate.operators.similarity import item_similarity, rating_cells
@@ -36,6 +37,12 @@ class NeighborhoodModel:
         is_user = F.col("user_id") == user_id
         return replace(self, user_means=self.user_means.where(is_user), cells=self.cells.where(is_user))
 
+    def above(self, floor: float) -> "NeighborhoodModel":
+        """The model without the neighbours whose similarity is below ``floor``."""
+        kept = self.neighbors.withColumn("neighbors", F.filter("neighbors", lambda entry: entry.similarity >= floor))
+        summed = kept.withColumn("similarity_sum", total(F.col("neighbors.similarity")))
+        return replace(self, neighbors=summed.withColumn("similarity_sum", rounded(F.col("similarity_sum"))))
+
 
 def fit_neighborhood(ratings: DataFrame, k: int = N_NEIGHBORS) -> NeighborhoodModel:
     """Build a model straight from ratings, without storing the similarity matrix."""

@@ -15,20 +15,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.errors import UnknownUserError
-from corate.functions.numbers import rounded
-from corate.functions.vectors import total
 from corate.operators import requests as request_rules
 from corate.operators import votes
-from corate.operators.hubs import Hubs
+from corate.operators.hubs import Hubs, find_hubs
 from corate.operators.neighbors import NeighborhoodModel
 from corate.operators.ratings import PAIR
 from corate.operators.requests import DEFAULT_LIMIT, DEFAULT_THRESHOLD
-from corate.plans.joins import fan_out, lookup
+from corate.plans.joins import lookup
 from corate.plans.parallel import expand_positions
 from corate.plans.ranking import rank_within, top_k
 from corate.plans.scratch import materialize
 
 LIST_COLUMNS = [*PAIR, "item_rank", "predicted_score"]
+# Requests with a rarer similarity floor than these many are answered by plain voting, to the same result.
+COMMON_FLOORS = 6
 
 
 def rank_scores(scores: DataFrame, limit: int = DEFAULT_LIMIT, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -63,12 +63,7 @@ def answer_requests(model: NeighborhoodModel, requests: DataFrame) -> DataFrame:
     A user's list is ranked once, as deep as the most demanding of that user's requests needs it.
     """
     servable = _servable(model, requests)
-    lowest_threshold = F.when(F.count("threshold") == F.count("*"), F.min("threshold"))
-    users = servable.groupBy("user_id", "average_rating").agg(
-        F.max("result_limit").alias("depth"), lowest_threshold.alias("threshold")
-    )
-    cells = lookup(model.cells, users.select("user_id", "depth"), "user_id")
-    return _hand_out(servable, _leading_scores(replace(model, user_means=users, cells=cells)), ["user_id"])
+    return _hand_out(servable, _leading_scores(_as_asked(model, servable)), ["user_id"])
 
 
 def recommend_with_evidence(
@@ -84,15 +79,11 @@ def recommend_above_floor(model: NeighborhoodModel, requests: DataFrame) -> Data
     """Each request's best items with evidence, scored only from neighbours that reach its ``similarity_floor``."""
     servable = _servable(model, requests)
     profile, floor = ["user_id", "similarity_floor"], F.col("similarity_floor")
-    opinions = fan_out(votes.opinions(model.cells), servable.select(*profile).distinct(), "user_id")
-    links = votes.links(model.neighbors.withColumn("similarities", F.col("neighbors.similarity")))
-    kept_votes = (
-        fan_out(opinions, links, "neighbor_id")
-        .where(F.col("is_rated") | (F.col("similarity") >= floor))
-        .withColumn("similarity_sum", total(F.filter("similarities", lambda similarity: similarity >= floor)))
-        .withColumn("similarity_sum", rounded(F.col("similarity_sum")))
-    )
-    return _hand_out(servable, votes.tally(kept_votes, profile).where(F.isnotnull("predicted_score")), profile)
+    by_hubs = _scores_of_floors_with_hubs(model, servable)
+    scores = votes.scores_above_floors(model, servable.where(~floor.isin(list(by_hubs))).select(*profile).distinct())
+    for value, more in by_hubs.items():
+        scores = scores.unionByName(more.withColumn("similarity_floor", F.lit(value)))
+    return _hand_out(servable, scores.where(F.isnotnull("predicted_score")), profile)
 
 
 def item_audience(
@@ -151,6 +142,25 @@ def _servable(model: NeighborhoodModel, requests: DataFrame) -> DataFrame:
     return materialize(lookup(valid, model.user_means.select("user_id", "average_rating"), "user_id"))
 
 
+def _as_asked(model: NeighborhoodModel, requests: DataFrame) -> NeighborhoodModel:
+    """The model's requesting users, each with the greatest ``depth`` and lowest ``threshold`` that they ask for."""
+    lowest_threshold = F.when(F.count("threshold") == F.count("*"), F.min("threshold"))
+    users = requests.groupBy("user_id", "average_rating").agg(
+        F.max("result_limit").alias("depth"), lowest_threshold.alias("threshold")
+    )
+    return replace(model, user_means=users, cells=lookup(model.cells, users.select("user_id", "depth"), "user_id"))
+
+
+def _scores_of_floors_with_hubs(model: NeighborhoodModel, requests: DataFrame) -> dict[float, DataFrame]:
+    """Each floor makes a model of its own, so hubs are looked for only under the most requested ones."""
+    scores = {}
+    if find_hubs(_as_asked(model, requests)):
+        for floor, _ in requests.groupBy("similarity_floor").count().orderBy(F.desc("count")).take(COMMON_FLOORS):
+            if hubs := Hubs.of(_as_asked(model.above(floor), requests.where(F.col("similarity_floor") == floor))):
+                scores[floor] = hubs.scores_with_evidence(F.col("depth"))
+    return scores
+
+
 def _hand_out(requests: DataFrame, candidates: DataFrame, by: list[str]) -> DataFrame:
     """Rank the candidates of each ``by`` once, and give every request its own part of that ranking."""
     ranking = materialize(rank_within(candidates, by, _best_first(), "position"))

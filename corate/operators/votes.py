@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.numbers import SCORE_DIGITS, rounded
+from corate.functions.vectors import total
 from corate.operators.neighbors import NeighborhoodModel
 from corate.operators.predict import score, score_aggregates
 from corate.plans.joins import fan_out
@@ -50,6 +51,20 @@ def scores_with_evidence(model: NeighborhoodModel) -> DataFrame:
     return tally(fan_out(opinions(model.cells), targets, "neighbor_id", then_by="user_id"))
 
 
+def scores_above_floors(model: NeighborhoodModel, floors: DataFrame) -> DataFrame:
+    """``scores_with_evidence`` for each distinct ``user_id, similarity_floor``, from the neighbours that reach it."""
+    voters = fan_out(opinions(model.cells), floors, "user_id")
+    targets = links(model.neighbors.withColumn("similarities", F.col("neighbors.similarity")))
+    floor = F.col("similarity_floor")
+    kept = (
+        fan_out(voters, targets, "neighbor_id")
+        .where(F.col("is_rated") | (F.col("similarity") >= floor))
+        .withColumn("similarity_sum", total(F.filter("similarities", lambda similarity: similarity >= floor)))
+        .withColumn("similarity_sum", rounded(F.col("similarity_sum")))
+    )
+    return tally(kept, floors.columns)
+
+
 def leading_scores(model: NeighborhoodModel) -> DataFrame:
     """Scores that include each user's first ``depth`` unrated items, null scores first, down to ``threshold``.
 
@@ -76,14 +91,16 @@ def leading_scores(model: NeighborhoodModel) -> DataFrame:
 def _with_reach(users: DataFrame, votes: DataFrame, n_items: int) -> DataFrame:
     """Add ``reach``: a ``position`` up to which the shared order has ``depth`` items without a vote of the user.
 
-    That is ``depth`` plus the positions that votes take. Counting all of the user's votes is always enough; if few of
-    them land within twice the depth, counting only those is too, and is far tighter.
+    That is ``depth`` plus the positions that votes take. Counting all of the user's votes is always enough. Counting
+    only those in the first few multiples of the depth is far tighter, and enough if they leave room there.
     """
     depth = F.least("depth", F.lit(n_items)).cast("bigint")
-    is_near = F.col("position") <= 2 * depth
-    taken = votes.groupBy("user_id").agg(F.count_if(is_near).alias("near"), F.count("*").alias("anywhere"))
-    n_taken = F.when(F.col("near") <= depth, F.col("near")).otherwise(F.coalesce("anywhere", F.lit(0)))
-    return users.join(taken, "user_id", "left").withColumn("reach", depth + n_taken)
+    bounds = [F.count("*")]
+    for multiple in (2, 4, 16):
+        n_within = F.count_if(F.col("position") <= multiple * depth)
+        bounds.append(F.when(n_within <= (multiple - 1) * F.max(depth), n_within))
+    taken = votes.groupBy("user_id").agg(F.least(*bounds).alias("n_taken"))
+    return users.join(taken, "user_id", "left").withColumn("reach", depth + F.coalesce("n_taken", F.lit(0)))
 
 
 def _with_blanks(real: DataFrame, blank: DataFrame) -> DataFrame:

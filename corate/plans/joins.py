@@ -63,6 +63,11 @@ def fan_out(facts: DataFrame, table: DataFrame, on: Keys, then_by: str | None =
     return down.repeat(across.scatter(facts)).join(across.repeat(down.scatter(table)), keys + grid).drop(*grid)
 
 
+def is_balanced(frame: DataFrame, keys: Keys) -> bool:
+    """Whether one task can take any one key's rows of a stored frame, because it is small or has no hot key."""
+    return fits_broadcast(frame) or not _hot_key_pieces(frame, F.xxhash64(*_as_list(keys)))
+
+
 def with_every_group(report: DataFrame, key: str, groups: Sequence) -> DataFrame:
     """Give a report a row for each of a few fixed groups; the ``n_`` counts of a group without data are 0."""
     wanted = report.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(groups))).alias(key))
@@ -123,9 +128,7 @@ def _hot_key_pieces(frame: DataFrame, key_hash: Column) -> dict[int, int]:
 def _clustered(frame: DataFrame, key: str) -> DataFrame:
     """The frame shuffled by a key, unless one of its values is too hot for a single task."""
     frame = _sized(frame)
-    if not fits_broadcast(frame) and _hot_key_pieces(frame, F.xxhash64(key)):
-        return frame
-    return frame.repartition(shuffle_partitions(frame.sparkSession), key)
+    return frame.repartition(shuffle_partitions(frame.sparkSession), key) if is_balanced(frame, key) else frame
 
 
 def _sized(frame: DataFrame) -> DataFrame:

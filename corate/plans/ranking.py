@@ -1,4 +1,4 @@
-"""Ranking without bringing a whole table, or a whole group, into one task. Every ``order`` must be free of ties."""
+"""Ranking without bringing a whole table, or a hot group, into one task. Every ``order`` must be free of ties."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -6,8 +6,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corate.plans.joins import lookup
-from corate.plans.scratch import materialize
+from corate.plans.joins import is_balanced, lookup
+from corate.plans.scratch import materialize, stored
 
 Order = Sequence[str | Column]
 
@@ -18,13 +18,15 @@ def top_k(frame: DataFrame, by: Sequence[str], order: Order, k: int, name: str)
     For a small ``k`` Spark cuts each group to ``k`` rows in every map task, so a hot group is never shuffled whole.
     """
     if k <= int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        ranked = frame.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-        return ranked.where(F.col(name) <= k)
+        return frame.withColumn(name, _row_number(by, order)).where(F.col(name) <= k)
     return rank_within(frame, by, order, name).where(F.col(name) <= k).withColumn(name, F.col(name).cast("int"))
 
 
 def rank_within(frame: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number all rows of every group from 1; a long group spans several tasks. Group keys must not be null."""
+    """Number all rows of every group from 1; a hot group spans several tasks. Group keys must not be null."""
+    frame = stored(frame)
+    if is_balanced(frame, by):
+        return frame.withColumn(name, _row_number(by, order).cast("bigint"))
     rows = _sorted_slices(frame, [*by, *order])
     run = ["_slice", *by]
     runs = rows.groupBy(*run).agg(F.max("_row").alias("last_row"), F.count("*").alias("n_rows"))
@@ -44,6 +46,10 @@ def number_rows(frame: DataFrame, order: Order, name: str) -> tuple[DataFrame, i
     return rows.select(*frame.columns, position.alias(name)), max(ends, default=0)
 
 
+def _row_number(by: Sequence[str], order: Order) -> Column:
+    return F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+
+
 def _sorted_slices(frame: DataFrame, order: Order) -> DataFrame:
     """Sort into consecutive slices with consecutive row ids. Range bounds are sampled, so the result is stored."""
     ordered = frame.repartitionByRange(*order).sortWithinPartitions(*order)

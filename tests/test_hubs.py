@@ -2,7 +2,7 @@
 
 import pytest
 
-from corate.operators import hubs
+from corate.operators import hubs, recommend
 from corate.operators.neighbors import fit_neighborhood
 from corate.queries import recommendations, recommendations_sql
 from corate.sources.tables import read_table
@@ -13,6 +13,7 @@ SQL = {
     recommendations.recommend_all_users: recommendations_sql.ALL_USER_LISTS,
     recommendations.job_recommend_cf: recommendations_sql.REQUEST_ANSWERS,
     recommendations.recommend_with_evidence: recommendations_sql.LISTS_WITH_EVIDENCE,
+    recommendations.recommend_similarity_floor: recommendations_sql.ANSWERS_ABOVE_FLOOR,
     recommendations.item_audience: recommendations_sql.AUDIENCES,
 }
 
@@ -27,6 +28,7 @@ def hub_dir(tmp_path_factory):
     with pytest.MonkeyPatch.context() as patch:
         for name, value in {"MAX_HUBS": 4, "MIN_LISTINGS": 5, "MIN_VOTES": 1, "MIN_VOTES_PER_CELL": 1}.items():
             patch.setattr(hubs, name, value)
+        patch.setattr(recommend, "COMMON_FLOORS", 2)
         yield str(folder)
 
 

@@ -95,14 +95,16 @@ def test_only_sizes_of_stored_data_are_trusted(table):
     assert not fits_broadcast(table.mapInArrow(lambda batches: batches, table.schema))
 
 
-def test_a_long_group_is_ranked_by_many_tasks(spark, shuffled):
-    frame = spark.range(9000).selectExpr("if(id % 3 > 0, 0, id % 50) AS team", "hash(id) % 100 AS points", "id")
+@pytest.mark.parametrize("team", ["if(id % 3 > 0, 0, id % 50)", "id % 500"], ids=["hot", "even"])
+def test_groups_are_ranked_by_many_tasks(spark, shuffled, team):
+    frame = spark.range(30_000).selectExpr(f"{team} AS team", "hash(id) % 100 AS points", "id")
     order = [F.desc("points"), "id"]
     expected = frame.withColumn("place", F.row_number().over(Window.partitionBy("team").orderBy(*order)))
     with setting(spark, "spark.sql.files.maxPartitionBytes", "100k"):
         ranked = ranking.rank_within(frame, ["team"], order, "place")
         assert rows(ranked) == rows(expected)
-        assert largest_share(ranked) < 1 / 3
+        # The filter keeps the optimiser from leaving out a ranking that nothing reads.
+        assert largest_share(ranked.where("place > 0")) < 1 / 3
     for k in (3, 2000):
         assert rows(ranking.top_k(frame, ["team"], order, k, "place")) == rows(expected.where(F.col("place") <= k))
 
