@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 
 def total(values: Column) -> Column:
+    """The sum of an array of doubles; 0 if it is empty."""
     return F.aggregate(values, F.lit(0.0), lambda partial, value: partial + value)
 
 

@@ -28,9 +28,11 @@ class Evaluation:
     model: SavedModel
 
     def outcomes(self) -> DataFrame:
+        """Every held-out rating with its score, or with the reason why it has none."""
         return evaluate.holdout_outcomes(self.model, self.held_out)
 
     def summary(self) -> HoldoutSummary:
+        """Coverage and error over all users."""
         return evaluate.summarize(self.outcomes())
 
     def user_error(self, user_id: int) -> HoldoutSummary:
@@ -55,11 +57,13 @@ def prepare(storage: Storage, centered: DataFrame, only_user: int | None = None)
 
 
 def load(storage: Storage) -> Evaluation:
+    """The evaluation that ``prepare`` saved last."""
     version = storage.evaluation.current()
     return Evaluation(version.read("holdout", schemas.CENTERED_RATINGS), SavedModel.read(version))
 
 
 def load_or_prepare(storage: Storage, centered: DataFrame) -> Evaluation:
+    """The saved evaluation, which is prepared only if there is none."""
     return load(storage) if storage.evaluation.exists() else prepare(storage, centered)
 
 

@@ -49,6 +49,7 @@ def read_quarantine(storage: Storage) -> DataFrame:
 
 
 def read_ratings(storage: Storage) -> DataFrame:
+    """The stored table as ``user_id, item_id, rating``, without withdrawn ratings."""
     return changes.current_rows(_read_stamped(storage))
 
 

@@ -46,6 +46,7 @@ class SavedModel(NeighborhoodModel):
 
     @property
     def similarity(self) -> DataFrame:
+        """The upper triangle of the matrix; fails if it was not kept."""
         if not self.version.has("similarity"):
             raise NotPublishedError(f"the model in {self.version.uri} was built without keeping its matrix")
         return self.version.read("similarity", schemas.SIMILARITY)
@@ -75,10 +76,12 @@ def write_matrix(draft: Version, matrix: DataFrame) -> None:
 
 
 def load(storage: Storage) -> SavedModel:
+    """The model that was saved last; fails if there is none."""
     return SavedModel.read(storage.neighborhood_model.current())
 
 
 def load_or_build(storage: Storage, ratings: DataFrame, keep_matrix: bool = True) -> SavedModel:
+    """The saved model, which is built only if there is none."""
     return load(storage) if storage.neighborhood_model.exists() else build(storage, ratings, keep_matrix)
 
 

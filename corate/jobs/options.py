@@ -85,6 +85,7 @@ class JobOptions:
 
     @property
     def mode(self) -> str:
+        """The name of the job that these options start."""
         return next(mode for mode, conditions in MODE_RULES if all(getattr(self, name) for name in conditions))
 
 

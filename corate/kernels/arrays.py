@@ -11,6 +11,7 @@ ROWS_PER_LARGE_BATCH = 1 << 20
 
 
 def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """All entries of a column of lists, end to end."""
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False)
 
 

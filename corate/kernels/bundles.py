@@ -19,6 +19,7 @@ def to_bundle(rows: pa.Table | pa.RecordBatch) -> bytes:
 
 
 def from_bundles(bundles: pa.Array | pa.ChunkedArray) -> pa.Table:
+    """The rows of several bundles, in order."""
     return pa.concat_tables(pa.ipc.open_stream(bundle.as_buffer()).read_all() for bundle in bundles)
 
 

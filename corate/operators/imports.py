@@ -37,8 +37,10 @@ def parse_lines(lines: DataFrame, header: bool = True) -> DataFrame:
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
+    """The ratings among the result of ``parse_lines``, with where they came from."""
     return parsed.where(F.isnull("reason")).select("file_name", "line_no", *COLUMNS)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The other lines, each with its text and reason."""
     return parsed.where(F.isnotnull("reason")).select("file_name", "line_no", "raw_line", "reason")

@@ -51,6 +51,7 @@ def fit_neighborhood(ratings: DataFrame, k: int = N_NEIGHBORS) -> NeighborhoodMo
 
 
 def model_of_cells(means: DataFrame, cells: DataFrame, k: int = N_NEIGHBORS) -> NeighborhoodModel:
+    """``fit_neighborhood`` from stored user means and cells."""
     return NeighborhoodModel(means, cells, materialize(neighbor_lists(cells, k)))
 
 

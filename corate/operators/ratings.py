@@ -21,6 +21,7 @@ def has_values(*columns: str) -> Column:
 
 
 def complete(ratings: DataFrame) -> DataFrame:
+    """The three rating columns of the rows that have no null in them."""
     return ratings.where(has_values(*COLUMNS)).select(*COLUMNS)
 
 

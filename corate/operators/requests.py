@@ -28,6 +28,7 @@ def with_defaults(requests: DataFrame) -> DataFrame:
 
 
 def meets_threshold(score: str) -> Column:
+    """Whether a score reaches the row's resolved ``threshold``. Without one, even a null score does."""
     return F.isnull("threshold") | (F.col(score) >= F.col("threshold"))
 
 

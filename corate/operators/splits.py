@@ -26,6 +26,7 @@ class Split:
 
     @classmethod
     def of(cls, ratings: DataFrame, **options) -> "Split":
+        """Split ratings, with the options of ``three_way_split``."""
         return cls(materialize(three_way_split(ratings, **options)))
 
     @property

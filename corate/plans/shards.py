@@ -97,10 +97,12 @@ class ShardedRatings:
         return vectors
 
     def user_factors(self, vectors: DataFrame) -> DataFrame:
+        """``user_id, factors``, solved from the item vectors."""
         return self._in_shards(self._with_split_users(vectors), Shard.users, "user_id bigint, factors array<float>")
 
     @staticmethod
     def item_factors(vectors: DataFrame) -> DataFrame:
+        """``item_id, factors`` of vectors that a ``step`` made."""
         return vectors.where("is_primary").selectExpr("id AS item_id", "factors")
 
     def errors(self, vectors: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ _SHRINKING_STEPS = _SCANNING_STEPS | {"Aggregate"}
 
 
 def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate, whether or not it can be trusted."""
     return int(str(_plan(frame).stats().sizeInBytes()))
 
 

@@ -15,6 +15,7 @@ def has_table(spark: SparkSession, folder: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one of ``schemas.INPUT_TABLES`` with its declared schema."""
     path = filesystem.child(filesystem.escape_glob(folder), f"{name}.parquet")
     return spark.read.schema(schemas.INPUT_TABLES[name]).parquet(path)
 

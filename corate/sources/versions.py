@@ -81,6 +81,7 @@ class VersionedFolder:
         return bool(self.versions())
 
     def current(self) -> Version:
+        """The latest published version; fails if there is none."""
         versions = self.versions()
         if not versions:
             raise NotPublishedError(f"nothing is published under {self.uri}; run the job that builds it first")

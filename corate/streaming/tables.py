@@ -26,6 +26,7 @@ class AppendTable:
     schema: str
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Add a micro-batch's rows."""
         with self.folder.publish(batch_id + 1) as draft:
             draft.write("rows", rows.to(StructType.fromDDL(self.schema)))
 
@@ -53,6 +54,7 @@ class UpsertTable:
         return self._log(before_batch=0).drop("_version")
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
+        """Insert or replace a micro-batch's rows, of which there must be one per key."""
         number = batch_id + 1
         if number % self.compact_every == 0:
             rows = self._latest(self._log(before_batch=batch_id).unionByName(self._numbered(number, rows)))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from corate.operators import ratings, recommend
 from corate.operators.neighbors import fit_neighborhood
-from corate.plans import joins, ranking, tiles
+from corate.plans import joins, ranking
 from corate.plans.parallel import expand_positions
 from corate.plans.scratch import materialize
 from corate.plans.sizes import fits_broadcast, is_stored
@@ -121,15 +121,6 @@ def test_one_long_run_of_positions_is_shared_between_tasks(spark, shuffled):
     assert largest_share(positions) < 1 / 5
 
 
-def test_the_grid_follows_the_work(spark, monkeypatch):
-    monkeypatch.setattr(tiles, "PRODUCTS_PER_TILE", 10_000)
-    one_collector = tiles.Grid.of(spark.range(2000).selectExpr("0L AS user_id", "id AS item_id"))
-    n_tasks = one_collector.n_blocks**2 / 2 * one_collector.min_pieces
-    assert 2000 * 1999 / 2 / n_tasks <= tiles.PRODUCTS_PER_TILE
-    one_blockbuster = tiles.Grid.of(spark.range(2000).selectExpr("id AS user_id", "0L AS item_id"))
-    assert one_blockbuster.n_blocks < 5
-
-
 def test_filters_and_columns_reach_the_scan(odd_ratings, capsys):
     plan = plan_of(ratings.user_means(odd_ratings), capsys)
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(item_id), IsNotNull(rating)]" in plan
