@@ -96,6 +96,8 @@ def test_the_life_of_a_neighbourhood_model(corate, root):
 
 
 def test_the_life_of_a_factor_model(corate, root):
+    assert "is_best" in corate("true true true false ROOT")
+    assert "improvement_pct" in corate("true true false true ROOT")
     assert "validation_mae" in corate("train first --iterations 1 --root ROOT")
     assert corate("fold-in --root ROOT") == "3 users added"
     assert "The Show" in corate("true true false false ROOT 500")
@@ -111,5 +113,7 @@ def test_the_life_of_a_ratings_table(corate, root):
     assert "samples/ratings_12/" in corate("sample 12 --root ROOT")
     assert "|inserted|2 " in corate("merge-files --root ROOT")
     assert "updated" in corate("merge-events --root ROOT")
+    assert "|a.csv " in corate("stream file_ingest --files-per-batch 1 --root ROOT")
+    assert "out/titled/" in corate("full-refresh monday --root ROOT")
     assert "average_rating" in corate("query user_means --root ROOT")
     assert list(Path(root, "reports", "user_means").rglob("*.parquet"))
