@@ -26,8 +26,8 @@ def text_or_empty() -> Column:
 
 
 def row_key() -> Column:
-    """A join key for findings about a row of ``texts``. It also works where ids are null or repeated."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    """A join key for findings about a document's row. It also works where ids are null or repeated."""
+    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
@@ -44,10 +44,11 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 
 
 def filter_by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Keep (``semi``) or drop (``anti``) the rows whose ``doc_id`` is in a table that is cheap to count.
-
-    Up to ``MAX_BROADCAST_IDS`` the ids go to the texts; beyond that both sides are shuffled.
-    """
-    ids = ids.select("doc_id")
-    kept = docs.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", how)
+    """Keep (``semi``) or drop (``anti``) the rows whose ``doc_id`` is in a stored table."""
+    kept = docs.join(broadcast_if_few(ids.select("doc_id")), "doc_id", how)
     return kept.select(*[f"`{name}`" for name in docs.columns])
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Send a stored table of up to ``MAX_BROADCAST_IDS`` keys to the texts; a larger one meets them in a shuffle."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_IDS else keys

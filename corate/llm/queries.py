@@ -3,8 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corate.llm import language_id, near_duplicates, repeated_spans
-from corate.llm.corpus import read_corpus_table
+from corate.llm import (
+    decontamination,
+    language_id,
+    language_model,
+    licenses,
+    near_duplicates,
+    packing,
+    repeated_spans,
+    secrets,
+)
+from corate.llm.corpus import one_row_per_id, read_corpus_table, texts
+from corate.llm.subwords import tokenizer_path
+from corate.llm.word_baseline import word_frequency_scores
+
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +25,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.find_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it stands or with other numbers, names or units."""
+    tables = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(*tables)
+
+
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat 20 or more earlier ones, with a digest of the words that stay."""
     cleaned = repeated_spans.remove_repeated_spans(read_corpus_table(spark, data_dir, "documents"))
@@ -19,6 +38,43 @@ def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those that patterns find, and all spans as ``kind:start:end``."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return secrets.find_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in secrets.PATTERN_KINDS],
+        F.sha2(listed(of_kind(*secrets.PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies among sequences of 2,048 tokens, with a checksum of its ids."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return packing.with_checksums(packing.pack_documents(docs, tokenizer_path(WORD_TOKENIZER))).drop("ids")
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licenses. The ``base`` figures count only the phrases that it quotes word for word."""
+    return licenses.scan_licenses(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("bigint").alias("n_base"),
+        F.array_min("mentions.word").alias("first_word"),
+        F.array_max("mentions.word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("mentions.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the fifth of them marked ``held_out``."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -27,6 +83,17 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability by word frequencies and by attention, both learned without those ``held_out``."""
+    docs = one_row_per_id(texts(read_corpus_table(spark, data_dir, "documents")))
+    held_out = _in_fold(2, of=7)
+    baseline = word_frequency_scores(docs, docs.where(~held_out))
+    tokenized = language_model.tokenize(docs, tokenizer_path(WORD_TOKENIZER))
+    scores = language_model.score(tokenized, language_model.train(tokenized.where(~held_out)))
+    columns = [*baseline.columns[1:], "score", "n_subwords", "perplexity"]
+    return baseline.join(scores, "doc_id").select("doc_id", held_out.alias("held_out"), *columns)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of the id, as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
