@@ -1,61 +1,65 @@
 """Item metadata from stored pages, and reports that combine it with ratings."""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.numbers import rounded
-from corate.kernels.pages import read_page
+from corate.functions.pages import page_fields, resolves
 from corate.operators.baselines import damped_scores
 from corate.operators.ratings import complete, item_means, user_means
 from corate.plans.joins import lookup
 from corate.plans.parallel import spread
 from corate.plans.ranking import top_k
-from corate.sources.schemas import PAGE_FIELDS
+from corate.plans.scratch import materialize, stored
 
 FIELDS = ["title", "title_english", "avg_score", "genres"]
-_FIELDS_TYPE = pa.struct(zip(FIELDS, [pa.string(), pa.string(), pa.float64(), pa.list_(pa.string())]))
-
-
-def _read_pages(html: pa.Array) -> pa.Array:
-    return pa.array([read_page(page.as_py()) for page in html], _FIELDS_TYPE)
 
 
 def item_catalog(pages: DataFrame) -> DataFrame:
     """One row per fetched item: its fetch counts and the fields of its latest resolving page, null if it has none.
 
-    Pages are parsed where they are read, and only their few fields are combined and shuffled, so an item that is
-    fetched constantly costs no more to shuffle than any other. Works on a stream too.
+    The latest fetches are found from keys alone, and only their pages are read for fields, so an item that is fetched
+    constantly costs little more than any other.
     """
-    parsed = pages.withColumn("page", F.arrow_udf(_read_pages, PAGE_FIELDS)("html"))
-    resolving = F.when(F.isnotnull("page"), F.struct("fetched_at", "fetch_id", "page"))
-    items = parsed.groupBy("item_id").agg(
-        F.count("*").alias("n_fetches"),
-        F.count_if(F.isnull("page")).alias("n_failed"),
-        F.max(resolving).alias("latest"),
-    )
+    items = materialize(_fetches(pages))
+    latest = lookup(pages.select("fetch_id", "html"), items.select("latest.fetch_id").dropna(), "fetch_id", "semi")
+    fields = materialize(spread(latest, "fetch_id").select("fetch_id", page_fields(F.col("html")).alias("page")))
+    resolved = items.where(F.isnotnull("latest")).join(fields, F.col("latest.fetch_id") == F.col("fetch_id"))
+    both = resolved.unionByName(items.where(F.isnull("latest")), allowMissingColumns=True)
+    return both.select("item_id", "n_fetches", "n_failed", "fetch_id", "page.*")
+
+
+def running_item_catalog(pages: DataFrame) -> DataFrame:
+    """``item_catalog`` for a stream, in which any page may be the latest and so all are read as they come."""
+    items = _fetches(pages, page_fields(F.col("html")).alias("page"))
     return items.select("item_id", "n_fetches", "n_failed", "latest.fetch_id", "latest.page.*")
 
 
 def page_metadata(pages: DataFrame) -> DataFrame:
     """The title, English title, site score and genres of every item that has a resolving page."""
-    return item_catalog(spread(pages, "fetch_id")).where(F.isnotnull("fetch_id")).select("item_id", *FIELDS)
+    return item_catalog(pages).where(F.isnotnull("fetch_id")).select("item_id", *FIELDS)
 
 
 def with_metadata(recommendations: DataFrame, metadata: DataFrame) -> DataFrame:
     """Attach metadata to recommendations. An item without any is dropped, and the others keep their ranks."""
     fields = [column for column in metadata.columns if column != "item_id"]
-    return lookup(recommendations, metadata, "item_id").select(*recommendations.columns, *fields)
+    return lookup(recommendations, stored(metadata), "item_id").select(*recommendations.columns, *fields)
 
 
-def user_genre_profile(ratings: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Each user's mean rating per genre, and its ``affinity``: how far that lies above the user's overall mean."""
-    rated = lookup(complete(ratings), metadata.select("item_id", F.array_distinct("genres").alias("genres")), "item_id")
-    by_genre = (
-        rated.select("user_id", F.explode("genres").alias("genre"), "rating")
+def genre_means(ratings: DataFrame, metadata: DataFrame) -> DataFrame:
+    """``user_id, genre, n_ratings, average_rating``. A genre that an item names twice counts once."""
+    genres = stored(metadata).select("item_id", F.array_distinct("genres").alias("genres"))
+    return (
+        lookup(complete(ratings), genres, "item_id")
+        .select("user_id", F.explode("genres").alias("genre"), "rating")
         .groupBy("user_id", "genre")
         .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("average_rating"))
     )
+
+
+def user_genre_profile(ratings: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Each user's mean rating per genre, and its ``affinity``: how far that lies above the user's overall mean."""
+    by_genre = genre_means(ratings, metadata)
     overall = user_means(ratings).selectExpr("user_id", "average_rating AS overall")
     affinity = rounded(F.col("average_rating") - F.col("overall"))
     return lookup(by_genre, overall, "user_id").withColumn("affinity", affinity).drop("overall")
@@ -71,7 +75,7 @@ def genre_top_items(ratings: DataFrame, metadata: DataFrame, n: int = 10) -> Dat
 
 def item_rating_summary(ratings: DataFrame, pages: DataFrame) -> DataFrame:
     """Reconcile ratings with pages: which items one side lacks, and how far the mean rating is from the site score."""
-    items = item_catalog(spread(pages, "fetch_id")).join(item_means(ratings), "item_id", "full")
+    items = item_catalog(pages).join(item_means(ratings), "item_id", "full")
     state = F.when(F.isnull("n_fetches"), "not_fetched").when(F.isnull("fetch_id"), "unresolved").otherwise("resolved")
     return items.select(
         "item_id",
@@ -83,3 +87,11 @@ def item_rating_summary(ratings: DataFrame, pages: DataFrame) -> DataFrame:
         # A site score of 0 stands for no score.
         rounded(F.col("average_rating") - F.nullif("avg_score", F.lit(0.0))).alias("score_gap"),
     )
+
+
+def _fetches(pages: DataFrame, *content: Column) -> DataFrame:
+    """Each item's fetch counts, and a struct ``latest`` with the id and any ``content`` of its last resolving fetch."""
+    resolving = F.when(resolves(F.col("html")), F.struct("fetched_at", "fetch_id", *content))
+    return pages.select("item_id", resolving.alias("fetch")).groupBy("item_id").agg(
+        F.count("*").alias("n_fetches"), F.count_if(F.isnull("fetch")).alias("n_failed"), F.max("fetch").alias("latest")
+    )

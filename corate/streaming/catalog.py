@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from corate.operators.catalog import item_catalog
+from corate.operators.catalog import running_item_catalog
 from corate.sources.schemas import PAGE_FIELDS
 from corate.sources.storage import Storage
 from corate.streaming.job import StreamJob
@@ -22,7 +22,8 @@ class ItemCatalog(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # A micro-batch is often a few files, while parsing is worth every core.
-        return item_catalog(stream.repartition(self.storage.spark.sparkContext.defaultParallelism, "fetch_id"))
+        cores = self.storage.spark.sparkContext.defaultParallelism
+        return running_item_catalog(stream.repartition(cores, "fetch_id"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch_id, batch)

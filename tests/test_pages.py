@@ -1,70 +1,124 @@
 """Reading untidy catalogue pages. All pages are made up for the tests, the broken ones on purpose."""
 
+import html
+import random
+import time
+
 import pytest
+from pyspark.sql import functions as F
 
-from corate.kernels.pages import read_page
+from corate.functions.pages import page_fields, resolves
+from corate.operators import catalog
+from corate.queries import catalog as queries
+from corate.queries import streams
+from corate.sources.tables import read_table, small_table
+from tests import odd_tables
 from tests.odd_tables import page
+from tests.support import rows
 
 BLOCK = '<div class="h1-title"></div>'
 HEADING = '<h1 class="title-name h1_bold_none">'
+REFERENCES = "&eacute;&copy2024 &notit; &#x1F600;&#150;&#0;&#xD800;&#99999999999;&#65 &unknown; & &#; &amp;amp;"
+
+UNRESOLVED = [
+    None,
+    "",
+    '<div class="h1-title-bar">x</div>',
+    '<span class="h1-title">x</span>',
+    '<div id="h1-title">x</div>',
+    """<div data-class="h1-title" title=' class="h1-title"'>x</div>""",
+    f"<!-- {BLOCK} -->",
+    f"<script>write('{BLOCK}')</script>",
+]
+TITLES = {
+    "text": (page(" A <b>b<br>c</b>\n&amp;amp; &#233;&nbsp;"), " A bc\n&amp; é\xa0"),
+    "references": (page(REFERENCES), html.unescape(REFERENCES)),
+    "hidden": (page("1 < 2<!-- <b> --><style>p{}</style><![spoiler]>!"), "1 < 2!"),
+    "outside": (f"{HEADING}Outside</h1>{BLOCK}{HEADING}After</h1>", ""),
+    "nested": (f"<DIV CLASS=h1-title><div></div>{HEADING}First</h1>{HEADING}Second</h1></DIV>", "First"),
+    "unclosed": (f"<div hidden class='a\th1-title' title='>'></span>{HEADING}Never <i>closed", "Never closed"),
+    "classes": ('<div class="h1-title"><h1 class="title-name">Other classes</h1></div>', ""),
+    "exact": (f'<div class="h1-title"><h1 class=" title-name  h1_bold_none">No</h1>{HEADING}Yes</h1></div>', "Yes"),
+    "long": ("<p>filler</p>" * 20_000 + page("At the very end"), "At the very end"),
+}
+SCORES = {" 7 ": 7, "<b>6</b>.5": 6.5, "N/A": 0, "": 0, "nan": 0, "7,5": 0, "1_0": 0}
+GENRES = {
+    "<p><span>Genre:</span><a>One</a></p><p><span>Genres:</span><a>Many</a></p>": ["Many"],
+    "<div><a>Before</a><br><span>Genres:</span><div><a>Inner</a></div></div><a>Beyond</a>": ["Before", "Inner"],
+    "<p><span>Genres:</span></p><p><span>Genre:</span><a>One</a></p>": [],
+    "<p><span>Genres: </span><a>Spaced label</a></p>": [],
+    "😀<li><span><span><b>Gen</b>res&#58;</span></span><a>Open<a></a></li><a>Beyond</a>": ["Open", ""],
+    "<div><p><span>Genres:</span><a>Inside</a></div><a>Beyond</a>": ["Inside"],
+    "<a>Before</a><div></i><b><u>x</b><span>Genres:</span><a>Inside</a></div>": ["Inside"],
+}
+MALFORMED = ["<p>Wow <![spoiler]> ok</p>", "<![ x", f"&#{'9' * 5000};", '<a href="', "<!--", "<script>", "</"]
+
+
+def read(spark, pages: list[str | None]) -> list[dict | None]:
+    table = small_table(spark, list(enumerate(pages)), "number int, html string").repartition(2)
+    found = sorted(table.select("number", resolves(F.col("html")), page_fields(F.col("html"))).collect())
+    assert all(does_resolve == (fields is not None) for _, does_resolve, fields in found)
+    return [fields and fields.asDict() for _, _, fields in found]
+
+
+def test_complete_and_empty_pages(spark):
+    assert read(spark, [page("Tides", "8.10", ("Sea", "Drama", "Sea")), BLOCK]) == [
+        {"title": "Tides", "title_english": "The Tides", "avg_score": 8.1, "genres": ["Sea", "Drama", "Sea"]},
+        {"title": "", "title_english": "", "avg_score": 0.0, "genres": []},
+    ]
+
+
+def test_pages_without_a_title_block_do_not_resolve(spark):
+    assert read(spark, UNRESOLVED) == [None] * len(UNRESOLVED)
+
+
+def test_titles(spark):
+    found = read(spark, [markup for markup, _ in TITLES.values()])
+    assert [fields["title"] for fields in found] == [title for _, title in TITLES.values()]
+
+
+def test_scores(spark):
+    found = read(spark, [page("Title", text) for text in SCORES])
+    assert {text: fields["avg_score"] for text, fields in zip(SCORES, found)} == SCORES
+
+
+def test_genres(spark):
+    found = read(spark, [BLOCK + facts for facts in GENRES])
+    assert {facts: fields["genres"] for facts, fields in zip(GENRES, found)} == GENRES
+
+
+def test_no_page_fails(spark):
+    draw, whole = random.Random(0), page("A &amp; B")
+    parts = [*MALFORMED, *"<>&#;='\"/ \x00😀", BLOCK, HEADING, *"<span> Genres: </span> <a> </div> &#x class=".split()]
+    jumbles = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(1500)]
+    found = read(spark, [whole[: draw.randrange(400)] + jumble + whole[draw.randrange(400) :] for jumble in jumbles])
+    assert 0 < sum(map(bool, found)) < len(found)
+
+
+def test_pages_that_never_close_anything_take_no_longer_than_others_of_their_size(spark):
+    def seconds(filler: str) -> float:
+        start = time.perf_counter()
+        assert read(spark, [f"{BLOCK}{filler * (1_000_000 // len(filler))}{page('x')}"])[0]
+        return time.perf_counter() - start
+
+    usual = seconds("<p>x</p>")
+    assert all(seconds(filler) < 5 * usual for filler in ("<span>G", "<span>", "<a b=c ", "<div><a>"))
+
+
+def test_malformed_markup_stops_neither_batch_nor_stream(spark, tmp_path):
+    fetches = [(n, n, "/item", odd_tables.at(0), 200, page("Tides") + tail) for n, tail in enumerate(MALFORMED)]
+    odd_tables.write(tmp_path / "item_pages.parquet", "item_pages", fetches)
+    expected = [(n, "Tides", "The Tides", 7.5, ["Drama"]) for n in range(len(MALFORMED))]
+    for query in (queries.page_metadata, streams.stream_item_catalog):
+        assert rows(query(spark, str(tmp_path)), "item_id", *catalog.FIELDS) == expected
+
 
+def test_superseded_fetches_are_not_read_for_fields(spark, odd_dir, monkeypatch):
+    def guarded(markup):
+        return page_fields(F.when(markup.contains("Stale"), F.raise_error("superseded")).otherwise(markup))
 
-def test_a_complete_page():
-    fields = {"title": "Tides", "title_english": "The Tides", "avg_score": 8.1, "genres": ["Sea", "Drama", "Sea"]}
-    assert read_page(page("Tides", "8.10", ("Sea", "Drama", "Sea"))) == fields
-
-
-def test_missing_fields_are_empty():
-    assert read_page(BLOCK) == {"title": "", "title_english": "", "avg_score": 0.0, "genres": []}
-
-
-@pytest.mark.parametrize(
-    "html",
-    [
-        None,
-        "",
-        '<div class="h1-title-bar">x</div>',
-        '<span class="h1-title">x</span>',
-        '<div id="h1-title">x</div>',
-        f"<!-- {BLOCK} -->",
-        f"<script>write('{BLOCK}')</script>",
-    ],
-)
-def test_pages_without_a_title_block_do_not_resolve(html):
-    assert read_page(html) is None
-
-
-@pytest.mark.parametrize(
-    ("html", "title"),
-    [
-        (page(" A <b>b<br>c</b>\n&amp;amp; &#233;&nbsp;"), " A bc\n&amp; é\xa0"),
-        (f"{HEADING}Outside</h1>{BLOCK}{HEADING}After</h1>", ""),
-        (f"<DIV CLASS=h1-title><div></div>{HEADING}First</h1>{HEADING}Second</h1></DIV>", "First"),
-        (f"<div class='a\th1-title' title='>'></span>{HEADING}Never <i>closed", "Never closed"),
-        ('<div class="h1-title"><h1 class="title-name">Other classes</h1></div>', ""),
-        ("<p>filler</p>" * 20_000 + page("At the very end"), "At the very end"),
-    ],
-    ids=["text", "outside", "nested", "unclosed", "classes", "long"],
-)
-def test_titles(html, title):
-    assert read_page(html)["title"] == title
-
-
-@pytest.mark.parametrize(
-    ("text", "score"), [(" 7 ", 7), ("<b>6</b>.5", 6.5), ("N/A", 0), ("", 0), ("nan", 0), ("7,5", 0), ("1_0", 0)]
-)
-def test_scores(text, score):
-    assert read_page(page("Title", text))["avg_score"] == score
-
-
-@pytest.mark.parametrize(
-    ("facts", "genres"),
-    [
-        ("<p><span>Genre:</span><a>One</a></p><p><span>Genres:</span><a>Many</a></p>", ["Many"]),
-        ("<div><a>Before</a><span>Genres:</span><div><a>Inner</a></div></div><a>Beyond</a>", ["Before", "Inner"]),
-        ("<p><span>Genres:</span></p><p><span>Genre:</span><a>One</a></p>", []),
-        ("<p><span>Genres: </span><a>Spaced label</a></p>", []),
-    ],
-)
-def test_genres(facts, genres):
-    assert read_page(BLOCK + facts)["genres"] == genres
+    monkeypatch.setattr(catalog, "page_fields", guarded)
+    pages = read_table(spark, odd_dir, "item_pages")
+    assert rows(catalog.page_metadata(pages), "item_id", "title")[0] == (1, "Newer")
+    with pytest.raises(Exception, match="superseded"):
+        catalog.running_item_catalog(pages).collect()
