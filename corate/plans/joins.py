@@ -1,7 +1,7 @@
-"""Equi-joins that broadcast a side only when its size is known to be small, and salt hot keys otherwise.
+"""Equi-joins that broadcast a side only when it is measured to be small, and salt hot keys otherwise.
 
-A side of unknown size is stored first. That tells its size, and spares it from being computed once for the sample that
-finds its hot keys and again for the join.
+The table is read twice, once to be measured, so store one that is costly to compute. Facts that must be shuffled are
+stored here, which spares them from being computed once for the sample that finds their hot keys and again for the join.
 """
 
 import math
@@ -25,7 +25,6 @@ Keys = str | Sequence[str]
 
 def lookup(facts: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join facts, however skewed, to a table with one row per key. ``how`` is inner, left, semi or anti."""
-    table = _sized(table)
     return repeated_lookup(facts, table, on, how)(table)
 
 
@@ -36,13 +35,14 @@ def repeated_lookup(
     keys = _as_list(on)
     if fits_broadcast(like):
         return lambda table: facts.join(F.broadcast(table), keys, how)
-    facts = _sized(facts)
+    facts = stored(facts)
     if fits_broadcast(facts):
         # The table is only scanned, and what is left of it has at most one row per fact.
         wanted = F.broadcast(facts.select(*keys).distinct())
         return lambda table: facts.join(table.join(wanted, keys, "semi"), keys, how)
     salt = _Salt.of(facts, keys, "_salt")
-    return lambda table: salt.scatter(facts).join(salt.repeat(table), keys + salt.columns, how).drop(*salt.columns)
+    scattered = salt.scatter(facts)
+    return lambda table: _shuffled(scattered, salt.repeat(table), keys + salt.columns, how).drop(*salt.columns)
 
 
 def fan_out(facts: DataFrame, table: DataFrame, on: Keys, then_by: str | None = None) -> DataFrame:
@@ -52,20 +52,19 @@ def fan_out(facts: DataFrame, table: DataFrame, on: Keys, then_by: str | None =
     table is broadcast, the facts are shuffled by it before they multiply, and those steps need no shuffle at all.
     """
     keys = _as_list(on)
-    table = _sized(table)
     if fits_broadcast(table):
         return (_clustered(facts, then_by) if then_by else facts).join(F.broadcast(table), keys)
-    facts = _sized(facts)
+    facts = stored(facts)
     if fits_broadcast(facts):
         return F.broadcast(facts).join(table, keys)
     across, down = _Salt.of(facts, keys, "_across"), _Salt.of(table, keys, "_down")
     grid = across.columns + down.columns
-    return down.repeat(across.scatter(facts)).join(across.repeat(down.scatter(table)), keys + grid).drop(*grid)
+    return _shuffled(down.repeat(across.scatter(facts)), across.repeat(down.scatter(table)), keys + grid).drop(*grid)
 
 
 def is_balanced(frame: DataFrame, keys: Keys) -> bool:
-    """Whether one task can take any one key's rows of a stored frame, because it is small or has no hot key."""
-    return fits_broadcast(frame) or not _hot_key_pieces(frame, F.xxhash64(*_as_list(keys)))
+    """Whether one task can take any one key's rows, as judged from the keys' counts in a sample."""
+    return not _hot_key_pieces(frame, F.xxhash64(*_as_list(keys)))
 
 
 def with_every_group(report: DataFrame, key: str, groups: Sequence) -> DataFrame:
@@ -127,12 +126,12 @@ def _hot_key_pieces(frame: DataFrame, key_hash: Column) -> dict[int, int]:
 
 def _clustered(frame: DataFrame, key: str) -> DataFrame:
     """The frame shuffled by a key, unless one of its values is too hot for a single task."""
-    frame = _sized(frame)
     return frame.repartition(shuffle_partitions(frame.sparkSession), key) if is_balanced(frame, key) else frame
 
 
-def _sized(frame: DataFrame) -> DataFrame:
-    return frame if fits_broadcast(frame) else stored(frame)
+def _shuffled(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Both sides were measured to be large, whatever Spark would conclude from the size of their files."""
+    return left.join(right.hint("merge"), keys, how)
 
 
 def _as_list(keys: Keys) -> list[str]:

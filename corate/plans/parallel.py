@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corate.plans.sizes import estimated_bytes
+from corate.sources import filesystem
 
 # A Parquet row group cannot be split, so an input below this many bytes per core may leave cores idle.
 _BYTES_PER_CORE = 16 << 20
@@ -33,8 +33,10 @@ def hash_bucket(n_buckets: int | Column, *columns: str | Column) -> Column:
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Shuffle a small input over all cores ahead of costly per-row work. A large one already has enough splits."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, *keys) if estimated_bytes(frame) < cores * _BYTES_PER_CORE else frame
+    spark, files = frame.sparkSession, frame.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    is_small = len(files) < cores and sum(filesystem.size(spark, file) for file in files) < cores * _BYTES_PER_CORE
+    return frame.repartition(cores, *keys) if is_small else frame
 
 
 def expand_positions(frame: DataFrame, last: Column, name: str) -> DataFrame:

@@ -11,17 +11,19 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from corate.errors import OptionError
-from corate.plans.sizes import is_stored
 from corate.session import is_local
 from corate.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_tables: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,12 +61,19 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     spark = spark or frame.sparkSession
     path = scratch_path(spark)
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(filesystem.escape_glob(path))
+    return read_stored(spark, path, frame.schema)
+
+
+def read_stored(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Read a Parquet table, which ``stored`` then knows not to write again."""
+    table = spark.read.schema(schema).parquet(filesystem.escape_glob(path))
+    _tables.add(table)
+    return table
 
 
 def stored(frame: DataFrame) -> DataFrame:
-    """A frame that is cheap to read more than once: this one if it is a scan already, else its stored result."""
-    return frame if is_stored(frame) else materialize(frame)
+    """A frame that is cheap to read more than once: this one if it is a whole stored table, else its result."""
+    return frame if frame in _tables else materialize(frame)
 
 
 @cache

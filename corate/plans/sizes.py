@@ -1,37 +1,61 @@
-"""What is known about the size of a frame before it is computed.
+"""Measuring whether a frame is small.
 
-Spark estimates sizes from the files that a frame reads. That is an upper bound for stored data that is only filtered,
-projected or aggregated, and a guess after a join, an explode or Python, so it is trusted only in the first case.
-PySpark has no public call for these figures; this is the one module that asks the JVM for them.
+Spark's own estimates come from compressed file sizes, which can understate a table a hundredfold. So before anything
+is broadcast by force, its rows are counted and their widths added up.
 """
 
-import re
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-_SCANNING_STEPS = frozenset({"Relation", "LocalRelation", "Project", "Filter", "Union"})
-_SHRINKING_STEPS = _SCANNING_STEPS | {"Aggregate"}
+MAX_BROADCAST_BYTES = 32 << 20
+# What a value of fixed width takes in memory, and likewise the header of a row or the pointer to a longer value.
+_SLOT = 8
 
-
-def estimated_bytes(frame: DataFrame) -> int:
-    """Spark's estimate, whether or not it can be trusted."""
-    return int(str(_plan(frame).stats().sizeInBytes()))
-
-
-def is_stored(frame: DataFrame) -> bool:
-    """Whether reading the frame again costs no more than a scan."""
-    return _steps(frame) <= _SCANNING_STEPS
+_known_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame is known to be within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return estimated_bytes(frame) <= threshold and _steps(frame) <= _SHRINKING_STEPS
-
-
-def _plan(frame: DataFrame):
-    return frame._jdf.queryExecution().optimizedPlan()
-
-
-def _steps(frame: DataFrame) -> set[str]:
-    return set(re.findall(r"^\W*(\w+)", _plan(frame).toString(), re.MULTILINE))
+    """Whether the rows take at most ``MAX_BROADCAST_BYTES`` in memory, and the session allows broadcasts at all.
+
+    This runs a job, in which every task stops once it has seen more rows than could fit.
+    """
+    if frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    if frame not in _known_bytes:
+        longer = [field for field in frame.schema if _has_length(field.dataType)]
+        fixed = _SLOT * (len(frame.schema) + 1)
+        width = sum((_content_bytes(frame[field.name], field.dataType) for field in longer), F.lit(fixed))
+        seen = frame.select(width.alias("width")).limit(MAX_BROADCAST_BYTES // fixed + 1)
+        [(total,)] = seen.selectExpr("coalesce(sum(width), 0)").collect()
+        if total > MAX_BROADCAST_BYTES:
+            return False
+        _known_bytes[frame] = total
+    return _known_bytes[frame] <= MAX_BROADCAST_BYTES
+
+
+def _has_length(kind: DataType) -> bool:
+    return isinstance(kind, StringType | BinaryType | ArrayType | MapType | StructType)
+
+
+def _content_bytes(value: Column, kind: DataType) -> Column:
+    """What a value takes beyond its slot."""
+    match kind:
+        case StringType() | BinaryType():
+            size = F.octet_length(value)
+        case ArrayType() if not _has_length(kind.elementType):
+            size = _SLOT * (F.array_size(value) + 1)
+        case ArrayType():
+            header = F.lit(_SLOT).cast("bigint")
+            sizes = F.transform(value, lambda entry: _SLOT + _content_bytes(entry, kind.elementType))
+            size = F.aggregate(sizes, header, lambda total, more: total + more)
+        case MapType():
+            keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+            size = _content_bytes(F.map_keys(value), keys) + _content_bytes(F.map_values(value), values)
+        case StructType():
+            size = sum((_SLOT + _content_bytes(value[field.name], field.dataType) for field in kind), F.lit(_SLOT))
+        case _:
+            size = F.lit(0)
+    return F.coalesce(size, F.lit(0)).cast("bigint")

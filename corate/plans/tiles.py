@@ -23,7 +23,7 @@ from corate.kernels.screens import Screen, screened
 from corate.kernels.tiles import tile_sums
 from corate.plans.joins import lookup
 from corate.plans.parallel import hash_bucket, task_count
-from corate.plans.scratch import materialize
+from corate.plans.scratch import materialize, stored
 
 PRODUCTS_PER_TILE = 8_000_000
 CELLS_PER_TILE = 4_000_000
@@ -69,6 +69,7 @@ def pair_sums(
     wanted: Column | None = None,
     screen: Screen | None = None,
     mark_as: str | None = None,
+    grid: Grid | None = None,
 ) -> DataFrame:
     """One row per pair of items with a shared user: ``item_1_id < item_2_id`` and a double for each of ``sums``.
 
@@ -79,13 +80,14 @@ def pair_sums(
     :param wanted: a condition on items; pairs in which neither item meets it are not computed.
     :param screen: drops finished pairs before they leave their task. Pairs of cut tiles always pass.
     :param mark_as: keeps all pairs, and says in a boolean column of this name which ones pass the screen.
+    :param grid: the grid of the cells, if the caller has it already.
     """
-    grid = Grid.of(cells)
+    grid = grid or Grid.of(cells)
     block, n_blocks = hash_bucket(grid.n_blocks, "item_id"), grid.n_blocks
     if wanted is not None:
         # The other items get a second range of blocks, and tiles between two of those are left out.
         block, n_blocks = block + F.when(wanted, 0).otherwise(n_blocks), 2 * n_blocks
-    entries = (cells if per_item is None else lookup(cells, per_item, "item_id")).select(
+    entries = (cells if per_item is None else lookup(cells, stored(per_item), "item_id")).select(
         block.alias("block"),
         hash_bucket(grid.max_pieces, "user_id").alias("lane"),
         "user_id",
@@ -119,7 +121,7 @@ def _to_own_blocks(entries: DataFrame) -> DataFrame:
     """Single cells whose ``partners`` are the blocks of their user's items. They are bundled once they have a tile."""
     entries = materialize(entries)
     users = entries.groupBy("user_id").agg(F.collect_set("block").alias("partners"), F.count("*").alias("n_items"))
-    addressed = lookup(entries, users.where("n_items > 1").drop("n_items"), "user_id")
+    addressed = lookup(entries, materialize(users.where("n_items > 1").drop("n_items")), "user_id")
     return addressed.withColumn("n_bundled", F.lit(1)).sortWithinPartitions("block")
 
 

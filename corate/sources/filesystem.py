@@ -1,6 +1,7 @@
 """The few file operations Spark has no DataFrame API for. They work on any URI that Hadoop can open."""
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,23 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return filesystem.exists(path)
 
 
+def size(spark: SparkSession, encoded_uri: str) -> int:
+    """The length of a file that ``inputFiles`` names."""
+    filesystem, path = _open(spark, unquote(encoded_uri))
+    return filesystem.getFileStatus(path).getLen()
+
+
+def qualified(spark: SparkSession, uri: str) -> str:
+    """The full, encoded form of a URI or a plain path."""
+    filesystem, path = _open(spark, uri)
+    return filesystem.makeQualified(path).toUri().toASCIIString()
+
+
+def make_folder(spark: SparkSession, uri: str) -> None:
+    filesystem, path = _open(spark, uri)
+    filesystem.mkdirs(path)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """List the paths under ``folder`` that match a glob pattern."""
     filesystem, path = _open(spark, child(escape_glob(folder), pattern))

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from corate.operators import ratings, recommend
 from corate.operators.neighbors import fit_neighborhood
-from corate.plans import joins, ranking
+from corate.plans import joins, ranking, sizes
 from corate.plans.parallel import expand_positions
 from corate.plans.scratch import materialize
-from corate.plans.sizes import fits_broadcast, is_stored
+from corate.plans.sizes import fits_broadcast
+from corate.sources import filesystem
 from tests.support import plan_of, rows, setting
 
 N_FACTS = 60_000
@@ -58,11 +59,11 @@ def test_a_salted_lookup_equals_a_plain_join(shuffled, facts, table, how, capsys
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_few_facts_are_looked_up_in_a_large_table(spark, table, how):
+def test_few_facts_are_looked_up_in_a_large_table(spark, table, how, monkeypatch):
     few = materialize(spark.createDataFrame([(2,), (2,), (3,), (None,)], "key bigint"))
-    with setting(spark, BROADCAST_LIMIT, "20k"):
-        assert fits_broadcast(few) and not fits_broadcast(table)
-        assert rows(joins.lookup(few, table, "key", how)) == rows(few.join(table, "key", how))
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", 20_000)
+    assert fits_broadcast(few) and not fits_broadcast(table)
+    assert rows(joins.lookup(few, table, "key", how)) == rows(few.join(table, "key", how))
 
 
 def test_a_lookup_spreads_hot_keys_even_if_their_rows_are_copies(shuffled, facts, table):
@@ -81,18 +82,24 @@ def test_a_key_that_is_hot_on_both_sides_becomes_a_grid(spark, shuffled, monkeyp
 
 def test_facts_are_not_clustered_by_a_hot_column(spark, facts, capsys):
     small = materialize(spark.range(5).toDF("key"))
-    with setting(spark, BROADCAST_LIMIT, "20k"):
-        assert "hashpartitioning" not in plan_of(joins.fan_out(facts, small, "key", then_by="fact"), capsys)
-        even = facts.where("fact > 0")
-        assert "hashpartitioning(fact" in plan_of(joins.fan_out(even, small, "key", then_by="fact"), capsys)
-
-
-def test_only_sizes_of_stored_data_are_trusted(table):
-    filtered, counted = table.where("key < 5"), table.groupBy("key").count()
-    exploded = table.select(F.explode(F.sequence(F.lit(0), "key")))
-    assert [is_stored(frame) for frame in (filtered, counted, exploded)] == [True, False, False]
-    assert [fits_broadcast(frame) for frame in (filtered, counted, exploded)] == [True, True, False]
-    assert not fits_broadcast(table.mapInArrow(lambda batches: batches, table.schema))
+    assert "hashpartitioning" not in plan_of(joins.fan_out(facts, small, "key", then_by="fact"), capsys)
+    even = facts.where("fact > 0")
+    assert "hashpartitioning(fact" in plan_of(joins.fan_out(even, small, "key", then_by="fact"), capsys)
+
+
+def test_sizes_are_rows_times_widths(table):
+    assert fits_broadcast(table.where("key < 5")) and fits_broadcast(table.groupBy("key").count())
+    assert fits_broadcast(table.selectExpr("string(key)", "array(struct(key, 'text'))", "map(key, null)"))
+    for large in ("explode(sequence(0, key))", "repeat('x', key)", "sequence(1, 200)", "array(struct(space(2000)))"):
+        assert not fits_broadcast(table.limit(25_000).selectExpr(f"{large} AS value"))
+
+
+def test_tables_that_compress_well_are_neither_broadcast_nor_sent_to_one_task(spark, capsys):
+    pairs = materialize(spark.range(3_000_000).selectExpr("id div 2000 AS user_id", "id % 2000 AS item_id"))
+    of_one_user = materialize(spark.range(3_000_000).selectExpr("1L AS user_id", "id % 10 AS item_id"))
+    assert sum(filesystem.size(spark, file) for table in (pairs, of_one_user) for file in table.inputFiles()) < 2**20
+    assert not fits_broadcast(pairs) and not joins.is_balanced(of_one_user, "user_id")
+    assert "SortMergeJoin" in plan_of(joins.lookup(of_one_user, pairs, pairs.columns), capsys)
 
 
 @pytest.mark.parametrize("team", ["if(id % 3 > 0, 0, id % 50)", "id % 500"], ids=["hot", "even"])
