@@ -16,7 +16,8 @@ def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_value_length(lists).to_numpy()
+    """A null list counts as empty."""
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

@@ -1,180 +1,132 @@
-"""Exact lists for a model in which a few popular items are the neighbours of a great many others.
+"""Sparing the votes of popular items that are the neighbours of a great many others.
 
-Letting every rater of such a *hub* vote for every item that lists it would pair most users with most items. So only the
-other neighbours vote. The hubs' part of a score is a dot product of two short vectors::
-
-    user: [mean rating, centred rating of hub 1, centred rating of hub 2, ...]
-    item: [1,           weight of hub 1,         weight of hub 2,         ...]
-
-For a pair without a vote that is the whole score, and the best such pairs are found by the top-k vector search.
+Letting every rater of such a *hub* vote for every item that lists it would pair most users with most items. So a hub
+votes only in the pairs that can matter: those that have another vote, and the best of those that have none, which a
+search over the hubs' sparse weights nominates. There may be any number of hubs. Every score is then tallied from its
+votes in the same way, so which items count as hubs changes the work but no result.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corate.functions.arrays import record
 from corate.functions.numbers import SCORE_DIGITS, rounded
-from corate.kernels.matches import DIGITS
-from corate.operators import votes
+from corate.functions.vectors import total
+from corate.kernels.sparse_scores import Search
 from corate.operators.neighbors import NeighborhoodModel
-from corate.operators.predict import weighted_sum
-from corate.operators.ratings import PAIR
-from corate.plans.joins import fan_out, lookup
-from corate.plans.matches import Catalog
-from corate.plans.parallel import concurrently
+from corate.plans.joins import lookup
 from corate.plans.scratch import materialize
+from corate.plans.sparse_search import nominees
 
-MAX_HUBS = 16
-# An item may be a hub if this many items list it and its ratings would cast this many votes.
+# An item is a hub if so many items list it and so many users rated it. Any other casts fewer votes than one of these
+# figures for each of its ratings or listings, so all votes together grow only in proportion to the model.
 MIN_LISTINGS = 200
-MIN_VOTES = 100_000
-# The search pays once the hubs together would cast this many votes for every cell of the model.
-MIN_VOTES_PER_CELL = 20
+MIN_RATERS = 500
 
 
-def find_hubs(model: NeighborhoodModel) -> list[int]:
-    """The items that would cast the most votes; none if plain voting is cheaper, as it usually is."""
-    listed = model.neighbors.where("similarity_sum != 0").select(F.explode("neighbors.neighbor_id").alias("item_id"))
-    much_listed = listed.groupBy("item_id").count().where(F.col("count") >= MIN_LISTINGS)
-    if much_listed.isEmpty():
-        return []
-    raters = lookup(model.cells.select("item_id"), much_listed, "item_id")
-    loads = raters.groupBy("item_id").agg(F.sum("count").alias("votes"))
-    hubs = dict(loads.where(F.col("votes") >= MIN_VOTES).orderBy(F.desc("votes"), "item_id").take(MAX_HUBS))
-    return list(hubs) if hubs and sum(hubs.values()) >= MIN_VOTES_PER_CELL * model.cells.count() else []
+def sum_from(similarities: str, floor: str) -> Column:
+    """The divisor of a score that counts only the neighbours which reach a floor."""
+    return rounded(total(F.filter(similarities, lambda similarity: similarity >= F.col(floor))))
 
 
 @dataclass(frozen=True)
 class Hubs:
-    """A model's users and items, each with a ``vector`` and a bit mask of its ``hubs``, and the remaining votes."""
+    """A model's lists, parted into ``neighbors`` that vote freely and ``hubs``, and the ratings of the hubs."""
 
-    n_hubs: int
-    users: DataFrame
-    items: DataFrame
-    votes: DataFrame
+    lists: DataFrame
+    opinions: DataFrame
 
     @classmethod
     def of(cls, model: NeighborhoodModel) -> "Hubs | None":
         """None if the model has no hubs."""
-        ids = find_hubs(model)
-        if not ids:
+        edges = model.neighbors.select("item_id", F.explode("neighbors.neighbor_id").alias("neighbor_id"))
+        much_listed = edges.groupBy("neighbor_id").count().where(F.col("count") >= MIN_LISTINGS).drop("count")
+        if much_listed.isEmpty():
+            return None
+        opinions = model.cells.selectExpr("user_id", "item_id AS neighbor_id", "centered")
+        n_raters = lookup(opinions, much_listed, "neighbor_id", "semi").groupBy("neighbor_id").count()
+        ids = materialize(n_raters.where(F.col("count") >= MIN_RATERS).drop("count"))
+        if ids.isEmpty():
             return None
-        neighbors = votes.without_futile_lists(model.neighbors)
-        others = neighbors.withColumn("neighbors", F.filter("neighbors", lambda entry: ~entry.neighbor_id.isin(ids)))
-        remaining = fan_out(votes.opinions(model.cells), votes.links(others), "neighbor_id")
-        users, items = materialize(_user_vectors(model, ids)), materialize(_item_vectors(neighbors, ids))
-        return cls(len(ids), users, items, remaining.select(*PAIR, "similarity", "centered", "is_rated"))
-
-    def leading_scores(self) -> DataFrame:
-        """Like ``votes.leading_scores``, for users that carry a ``depth``."""
-        is_defined = F.col("similarity_sum") != 0
-        groups = [(F.lit(True), is_defined), (F.lit(True), ~is_defined)]
-        return _unrated(self._candidates("user_id", F.col("depth"), groups))
-
-    def scores_with_evidence(self, limit: int | Column) -> DataFrame:
-        """A part of ``votes.scores_with_evidence`` that includes each user's ``limit`` best."""
-        return _unrated(self._candidates("user_id", F.lit(limit), self._sharing_a_hub()))
-
-    def audiences(self, limit: int, threshold: float) -> tuple[DataFrame, DataFrame]:
-        """Of the scores with evidence that reach the threshold: each item's best few, and its ``audience_size``."""
-        pairs = materialize(self._candidates("item_id", F.lit(limit), self._sharing_a_hub()))
-        is_member = ~F.col("is_rated") & (F.col("predicted_score") >= threshold)
-        # Every pair is first counted as if it had no vote; the pairs in hand then correct that.
-        correction = F.count_if(is_member) - F.count_if(F.col("hub_score") >= threshold)
-        terms = self._audiences_by_hubs(threshold).union(pairs.groupBy("item_id").agg(correction))
-        return _unrated(pairs.where(is_member)), terms.groupBy("item_id").agg(F.sum("n_users").alias("audience_size"))
-
-    def _sharing_a_hub(self) -> list[tuple[Column, Column]]:
-        return [(F.expr(f"getbit(hubs, {hub}) = 1"),) * 2 for hub in range(self.n_hubs)]
-
-    def _candidates(self, key: str, limit: Column, groups: Sequence[tuple[Column, Column]]) -> DataFrame:
-        """Score all pairs with a vote, and each ``key``'s ``limit`` best without one in every group.
-
-        A group is a condition on the seeking side and one on the side that is searched.
+        listings = lookup(edges, ids, "neighbor_id", "semi")
+        listed = listings.groupBy("item_id").agg(F.collect_set("neighbor_id").alias("ids"))
+        hubs = F.filter("neighbors", lambda entry: F.array_contains("ids", entry["neighbor_id"]))
+        parted = {"hubs": hubs, "neighbors": F.array_except("neighbors", hubs), "lists_hub": F.isnotnull("ids")}
+        lists = model.neighbors.join(listed, "item_id", "left").withColumns(parted).drop("ids")
+        return cls(materialize(lists), materialize(lookup(opinions, ids, "neighbor_id", "semi")))
+
+    @property
+    def others(self) -> DataFrame:
+        """The lists without their hubs, each with a flag ``lists_hub`` that its votes must carry."""
+        return self.lists.drop("hubs")
+
+    def complete_lists(self, votes: DataFrame, users: DataFrame, needs_evidence: bool = True) -> DataFrame:
+        """Add the hubs' votes that the ``depth`` best items of ``user_id, average_rating, depth`` rows need."""
+        by = ["user_id", "similarity_floor"] if "similarity_floor" in users.columns else ["user_id"]
+        votes, users = materialize(votes), materialize(users.select(*by, "average_rating", "depth"))
+        how = "inner" if needs_evidence else "left"
+        seekers = _deepened(users, votes, by).join(self._user_entries(), "user_id", how)
+        seekers = seekers.withColumnsRenamed({"user_id": "id", "average_rating": "base", "similarity_floor": "level"})
+        items = self._listing() if len(by) == 1 else self._listing_by_floor()
+        found = nominees(seekers, _with_weights(items), Search(SCORE_DIGITS, needs_evidence))
+        return self._with_hub_votes(votes, found.toDF("user_id", "similarity_floor", "item_id", "_"), users, by)
+
+    def complete_audiences(
+        self, votes: DataFrame, users: DataFrame, limit: int, count_from: float
+    ) -> tuple[DataFrame, DataFrame]:
+        """Add the hubs' votes that each item's ``limit`` keenest users need.
+
+        Also returns ``item_id, n_counted`` rows: how many users clearly reach ``count_from`` by the hubs alone.
         """
-        [other_key] = set(PAIR) - {key}
-        sides = {"user_id": self.users, "item_id": self.items}
-        # Pairs with a vote may take places in the search, so it goes that much deeper.
-        depth = F.least(limit, F.lit(2**31)) + F.coalesce("count", F.lit(0))
-        counted = sides[key].join(self.votes.groupBy(key).count(), key, "left")
-        seekers = counted.select(F.col(key).alias("id"), "hubs", "vector", depth.alias("depth"))
-        found = self._search(seekers, sides[other_key].withColumnRenamed(other_key, "match_id"), groups)
-
-        blanks = found.toDF(key, other_key).withColumn("is_rated", F.lit(False))
-        ballots = self.votes.unionByName(blanks, allowMissingColumns=True)
-        sums = ballots.groupBy(*PAIR).agg(weighted_sum().alias("weighted"), F.max("is_rated").alias("is_rated"))
-        pairs = lookup(sums, self._flattened(self.users, "user"), "user_id")
-        pairs = lookup(pairs, self._flattened(self.items, "item"), "item_id")
-        predicted = rounded(self._dot() + F.try_divide("weighted", "similarity_sum"), SCORE_DIGITS)
-        return pairs.select(*PAIR, "is_rated", predicted.alias("predicted_score"), self._hub_score().alias("hub_score"))
-
-    def _search(self, seekers: DataFrame, targets: DataFrame, groups: Sequence[tuple[Column, Column]]) -> DataFrame:
-        """``id, match_id``. Equal seekers, such as all who gave one hub an 8 and rated nothing else, ask once."""
-        seekers, profile = materialize(seekers), ["hubs", "vector", "depth"]
-        profiles = materialize(seekers.groupBy(*profile).agg(F.min("id").alias("query_id")))
-        # Scaled so that the search, which rounds to more digits than scores have, sees the same ties.
-        scaled = F.transform("vector", lambda value: value * 10.0 ** (SCORE_DIGITS - DIGITS))
-        probes = profiles.withColumns({"vector": scaled, "bar": F.lit(-math.inf)})
-
-        def search(seeks: Column, is_sought: Column) -> DataFrame:
-            queries, vectors = probes.where(seeks), targets.where(is_sought).select("match_id", "vector")
-            return Catalog.of(vectors, 1 + self.n_hubs, queries).search(queries)
-
-        found = concurrently(seekers.sparkSession, *[partial(search, *group) for group in groups])
-        matches = reduce(DataFrame.union, found).drop("score").distinct()
-        return fan_out(lookup(seekers, profiles, profile).drop(*profile), matches, "query_id").select("id", "match_id")
-
-    def _audiences_by_hubs(self, threshold: float) -> DataFrame:
-        """For each item, the ``n_users`` whose hub score reaches the threshold. They are counted as they are joined."""
-        each_hub = F.explode(F.filter(F.lit([1 << hub for hub in range(self.n_hubs)]), _is_set)).alias("hub")
-        kinds = self.users.groupBy("hubs", "vector").agg(F.min("user_id").alias("kind"), F.count("*").alias("n_users"))
-        users = self._flattened(kinds.select("*", each_hub), "user")
-        pairs = fan_out(users, self._flattened(self.items.select("*", each_hub), "item"), "hub", then_by="kind")
-        is_first_shared_hub = F.expr("(user_hubs & item_hubs) % hub = 0")
-        counted = pairs.where(is_first_shared_hub & (self._hub_score() >= threshold))
-        return counted.groupBy("item_id").agg(F.sum("n_users").alias("n_users"))
-
-    def _flattened(self, frame: DataFrame, side: str) -> DataFrame:
-        """Prepare one side for a join. Its vector becomes plain columns, which generated code multiplies far faster."""
-        entries = {f"{side}_{axis}": F.coalesce(F.get("vector", axis), F.lit(0.0)) for axis in range(1 + self.n_hubs)}
-        return frame.withColumns(entries).withColumnRenamed("hubs", f"{side}_hubs").drop("vector")
-
-    def _dot(self) -> Column:
-        return F.expr(" + ".join(f"user_{axis} * item_{axis}" for axis in range(1 + self.n_hubs)))
-
-    def _hub_score(self) -> Column:
-        """The score that a pair would have without votes; null unless the user rated a hub that the item lists."""
-        scale = 10.0**SCORE_DIGITS
-        return F.when(F.expr("user_hubs & item_hubs != 0"), F.rint(self._dot() * scale) / scale)
-
-
-def _user_vectors(model: NeighborhoodModel, ids: list[int]) -> DataFrame:
-    entries = F.collect_list(F.struct("item_id", "centered")).alias("entries")
-    rated = model.cells.where(F.col("item_id").isin(ids)).groupBy("user_id").agg(entries)
-    return _with_vector(model.user_means.join(rated, "user_id", "left"), F.col("average_rating"), ids)
-
-
-def _item_vectors(neighbors: DataFrame, ids: list[int]) -> DataFrame:
-    weights = F.expr("transform(neighbors, entry -> struct(entry.neighbor_id, entry.similarity / similarity_sum))")
-    return _with_vector(neighbors.select("item_id", "similarity_sum", weights.alias("entries")), F.lit(1.0), ids)
-
-
-def _with_vector(frame: DataFrame, first: Column, ids: list[int]) -> DataFrame:
-    """Turn ``entries`` of an item id and a value into the ``vector`` and ``hubs`` columns."""
-    values = [F.col("entries")[hub] for hub in ids]
-    vector = F.array(first, *[F.coalesce(value, F.lit(0.0)) for value in values])
-    mask = sum(value.isNotNull().cast("int") * (1 << hub) for hub, value in enumerate(values))
-    mapped = frame.withColumn("entries", F.map_from_entries("entries"))
-    return mapped.withColumns({"vector": vector, "hubs": mask}).drop("entries")
-
-
-def _is_set(bit: Column) -> Column:
-    return F.col("hubs").bitwiseAND(bit) != 0
-
-
-def _unrated(pairs: DataFrame) -> DataFrame:
-    return pairs.where(~F.col("is_rated")).select(*PAIR, "predicted_score")
+        votes, users = materialize(votes), users.select("user_id", "average_rating")
+        seekers = _with_weights(_deepened(self._listing().withColumn("depth", F.lit(limit)), votes, ["item_id"]))
+        raters = users.join(self._user_entries(), "user_id").toDF("id", "base", "entries")
+        found = materialize(nominees(seekers, raters, Search(SCORE_DIGITS, count_from=count_from)))
+        found = found.toDF("item_id", "_", "user_id", "n_counted")
+        counts = found.where(F.isnull("user_id")).select("item_id", "n_counted")
+        return self._with_hub_votes(votes, found.where(F.isnotnull("user_id")), users, ["user_id"]), counts
+
+    def _with_hub_votes(self, votes: DataFrame, found: DataFrame, users: DataFrame, by: Sequence[str]) -> DataFrame:
+        pairs = votes.where("lists_hub").select(*by, "item_id").union(found.select(*by, "item_id")).distinct()
+        pairs = lookup(pairs, users.select(*by, "average_rating"), by)
+        edges = lookup(pairs, self._listing(), "item_id").select("*", F.inline("hubs")).drop("hubs")
+        cast = lookup(edges, self.opinions, ["user_id", "neighbor_id"], "left")
+        flags = {"is_rated": F.lit(False), "is_hub": F.lit(True)}
+        return votes.unionByName(cast.withColumns(flags), allowMissingColumns=True)
+
+    def _user_entries(self) -> DataFrame:
+        entry = record(key=F.col("neighbor_id"), value=F.col("centered"))
+        return self.opinions.groupBy("user_id").agg(F.collect_list(entry).alias("entries"))
+
+    def _listing(self) -> DataFrame:
+        return self.lists.where("lists_hub").drop("neighbors")
+
+    def _listing_by_floor(self) -> DataFrame:
+        """A list changes only where the floor passes one of its similarities, so it has at most one form for each."""
+        forms = self._listing().withColumn("up_to", F.explode(F.array_distinct("similarities")))
+        next_lower = F.array_max(F.filter("similarities", lambda similarity: similarity < F.col("up_to")))
+        return forms.withColumns(
+            {
+                "above": F.coalesce(next_lower, F.lit(-math.inf)),
+                "hubs": F.filter("hubs", lambda hub: hub["similarity"] >= F.col("up_to")),
+                "similarity_sum": sum_from("similarities", "up_to"),
+            }
+        ).where("size(hubs) > 0 AND similarity_sum != 0")
+
+
+def _with_weights(items: DataFrame) -> DataFrame:
+    def weight(hub: Column) -> Column:
+        return record(key=hub["neighbor_id"], value=hub["similarity"] / F.col("similarity_sum"))
+
+    return items.withColumns({"id": F.col("item_id"), "entries": F.transform("hubs", weight)})
+
+
+def _deepened(seekers: DataFrame, votes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Pairs with another vote may take places in the search, so it goes that much deeper."""
+    taken = votes.where("lists_hub").groupBy(*by).count()
+    depth = F.least("depth", F.lit(2**31)) + F.coalesce("count", F.lit(0))
+    return seekers.join(taken, list(by), "left").withColumn("depth", depth).drop("count")

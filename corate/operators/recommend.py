@@ -1,7 +1,7 @@
 """Neighbourhood recommendations for many users at once.
 
-A user's candidates are all unrated items that have neighbours. ``votes`` scores those that can matter, or ``hubs`` if
-a few items would cast too many votes; this module ranks them.
+A user's candidates are all unrated items that have neighbours. ``votes`` scores those that can matter, and this module
+ranks them.
 
 In the *standard order* null scores come first and the limit applies before the threshold, so undefined scores use up
 places. ``recommend_with_evidence`` and ``recommend_above_floor`` drop them first instead. Everywhere, a limit or
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from corate.errors import UnknownUserError
 from corate.operators import requests as request_rules
 from corate.operators import votes
-from corate.operators.hubs import Hubs, find_hubs
 from corate.operators.neighbors import NeighborhoodModel
 from corate.operators.ratings import PAIR
 from corate.operators.requests import DEFAULT_LIMIT, DEFAULT_THRESHOLD
@@ -27,8 +26,6 @@ from corate.plans.ranking import rank_within, top_k
 from corate.plans.scratch import materialize
 
 LIST_COLUMNS = [*PAIR, "item_rank", "predicted_score"]
-# Requests with a rarer similarity floor than these many are answered by plain voting, to the same result.
-COMMON_FLOORS = 6
 
 
 def rank_scores(scores: DataFrame, limit: int = DEFAULT_LIMIT, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -43,8 +40,8 @@ def rank_scores(scores: DataFrame, limit: int = DEFAULT_LIMIT, threshold: float
 def recommend(model: NeighborhoodModel, limit: int = DEFAULT_LIMIT, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Every user's list of unrated items in the standard order."""
     options = {"depth": F.lit(_longest(limit)), "threshold": F.lit(_lowest(threshold))}
-    asked = replace(model, user_means=model.user_means.withColumns(options), cells=model.cells.withColumns(options))
-    return rank_scores(_leading_scores(asked), limit, threshold)
+    asked = replace(model, user_means=model.user_means.withColumns(options))
+    return rank_scores(votes.leading_scores(asked), limit, threshold)
 
 
 def recommend_to_user(
@@ -63,26 +60,24 @@ def answer_requests(model: NeighborhoodModel, requests: DataFrame) -> DataFrame:
     A user's list is ranked once, as deep as the most demanding of that user's requests needs it.
     """
     servable = _servable(model, requests)
-    return _hand_out(servable, _leading_scores(_as_asked(model, servable)), ["user_id"])
+    users = _demands(servable, ["user_id"])
+    asking = replace(model, user_means=users, cells=lookup(model.cells, users.select("user_id"), "user_id", "semi"))
+    return _hand_out(servable, votes.leading_scores(asking), ["user_id"])
 
 
 def recommend_with_evidence(
     model: NeighborhoodModel, limit: int = DEFAULT_LIMIT, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Every user's best unrated items among those with a rated neighbour and a score that reaches the threshold."""
-    hubs = Hubs.of(model)
-    scores = hubs.scores_with_evidence(_longest(limit)) if hubs else votes.scores_with_evidence(model)
+    scores = votes.scores_with_evidence(model, _longest(limit))
     return _leading(scores.where(F.col("predicted_score") >= _lowest(threshold)), limit)
 
 
 def recommend_above_floor(model: NeighborhoodModel, requests: DataFrame) -> DataFrame:
     """Each request's best items with evidence, scored only from neighbours that reach its ``similarity_floor``."""
-    servable = _servable(model, requests)
-    profile, floor = ["user_id", "similarity_floor"], F.col("similarity_floor")
-    by_hubs = _scores_of_floors_with_hubs(model, servable)
-    scores = votes.scores_above_floors(model, servable.where(~floor.isin(list(by_hubs))).select(*profile).distinct())
-    for value, more in by_hubs.items():
-        scores = scores.unionByName(more.withColumn("similarity_floor", F.lit(value)))
+    profile, floor = ["user_id", "similarity_floor"], F.greatest("similarity_floor", F.lit(votes.LOWEST_FLOOR))
+    servable = _servable(model, requests).withColumn("similarity_floor", floor)
+    scores = votes.scores_above_floors(model, _demands(servable, profile))
     return _hand_out(servable, scores.where(F.isnotnull("predicted_score")), profile)
 
 
@@ -90,12 +85,8 @@ def item_audience(
     model: NeighborhoodModel, limit: int = DEFAULT_LIMIT, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """For every item, how many users have evidence that they would like it, and which of them most."""
-    limit, threshold = _longest(limit), _lowest(threshold)
-    if hubs := Hubs.of(model):
-        audience, sizes = hubs.audiences(limit, threshold)
-    else:
-        audience = materialize(votes.scores_with_evidence(model).where(F.col("predicted_score") >= threshold))
-        sizes = audience.groupBy("item_id").agg(F.count("*").alias("audience_size"))
+    limit = _longest(limit)
+    audience, sizes = votes.audiences(model, limit, _lowest(threshold))
     keenest = top_k(audience, ["item_id"], [F.desc("predicted_score"), "user_id"], limit, "user_rank")
     return keenest.join(sizes, "item_id").select("item_id", "user_id", "user_rank", "predicted_score", "audience_size")
 
@@ -132,33 +123,17 @@ def _leading(scores: DataFrame, limit: int) -> DataFrame:
     return top_k(scores, ["user_id"], _best_first(), _longest(limit), "item_rank").select(*LIST_COLUMNS)
 
 
-def _leading_scores(model: NeighborhoodModel) -> DataFrame:
-    hubs = Hubs.of(model)
-    return hubs.leading_scores() if hubs else votes.leading_scores(model)
-
-
 def _servable(model: NeighborhoodModel, requests: DataFrame) -> DataFrame:
     valid = request_rules.with_defaults(requests).where(request_rules.has_valid_user())
     return materialize(lookup(valid, model.user_means.select("user_id", "average_rating"), "user_id"))
 
 
-def _as_asked(model: NeighborhoodModel, requests: DataFrame) -> NeighborhoodModel:
-    """The model's requesting users, each with the greatest ``depth`` and lowest ``threshold`` that they ask for."""
+def _demands(requests: DataFrame, by: list[str]) -> DataFrame:
+    """For each ``by``, the user's mean with the greatest ``depth`` and the lowest ``threshold`` that are asked for."""
     lowest_threshold = F.when(F.count("threshold") == F.count("*"), F.min("threshold"))
-    users = requests.groupBy("user_id", "average_rating").agg(
+    return requests.groupBy(*by, "average_rating").agg(
         F.max("result_limit").alias("depth"), lowest_threshold.alias("threshold")
     )
-    return replace(model, user_means=users, cells=lookup(model.cells, users.select("user_id", "depth"), "user_id"))
-
-
-def _scores_of_floors_with_hubs(model: NeighborhoodModel, requests: DataFrame) -> dict[float, DataFrame]:
-    """Each floor makes a model of its own, so hubs are looked for only under the most requested ones."""
-    scores = {}
-    if find_hubs(_as_asked(model, requests)):
-        for floor, _ in requests.groupBy("similarity_floor").count().orderBy(F.desc("count")).take(COMMON_FLOORS):
-            if hubs := Hubs.of(_as_asked(model.above(floor), requests.where(F.col("similarity_floor") == floor))):
-                scores[floor] = hubs.scores_with_evidence(F.col("depth"))
-    return scores
 
 
 def _hand_out(requests: DataFrame, candidates: DataFrame, by: list[str]) -> DataFrame:

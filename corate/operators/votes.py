@@ -1,27 +1,36 @@
 """Scoring all of a user's promising items at once, without pairing the user with the whole catalogue.
 
 Each rating *votes* for the items that list the rated one as a neighbour, and an item's votes add up to its score. Items
-without a vote all score alike, the user's mean or null, so only the first few of them can matter to a list.
+without a vote all score alike, the user's mean or null, so only the first few of them can matter to a list. Where an
+item would cast too many votes, ``hubs`` picks those that can matter.
 """
 
+import math
+import sys
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.numbers import SCORE_DIGITS, rounded
-from corate.functions.vectors import total
+from corate.kernels.sparse_scores import COUNT_MARGIN
+from corate.operators.hubs import Hubs, sum_from
 from corate.operators.neighbors import NeighborhoodModel
 from corate.operators.predict import score, score_aggregates
-from corate.plans.joins import fan_out
+from corate.operators.ratings import PAIR
+from corate.plans.joins import fan_out, lookup
 from corate.plans.parallel import expand_positions
 from corate.plans.ranking import number_rows
 from corate.plans.scratch import materialize
 
+# A floor of minus infinity is read as this, which keeps the same neighbours.
+LOWEST_FLOOR = -sys.float_info.max
 
-def opinions(cells: DataFrame, *keep: str) -> DataFrame:
+
+def opinions(cells: DataFrame) -> DataFrame:
     """The side of the vote join that cells supply."""
-    return cells.selectExpr("user_id", "item_id AS neighbor_id", "centered", "average_rating", *keep)
+    return cells.selectExpr("user_id", "item_id AS neighbor_id", "centered", "average_rating")
 
 
 def links(neighbors: DataFrame) -> DataFrame:
@@ -41,40 +50,61 @@ def without_futile_lists(neighbors: DataFrame) -> DataFrame:
 
 def tally(votes: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
     """Add up votes into the ``predicted_score`` of unrated items."""
-    sums = votes.groupBy(*by, "item_id").agg(*score_aggregates(), F.max("is_rated").alias("is_rated"))
-    return sums.where(~F.col("is_rated")).select(*by, "item_id", score().alias("predicted_score"))
+    return _sums(votes, by).where(~F.col("is_rated")).select(*by, "item_id", "predicted_score")
+
 
+def scores_with_evidence(model: NeighborhoodModel, limit: int) -> DataFrame:
+    """Defined scores of unrated items with a neighbour that the user rated; they include each user's ``limit`` best."""
+    votes, hubs = _votes_with_evidence(model)
+    return tally(hubs.complete_lists(votes, model.user_means.withColumn("depth", F.lit(limit))) if hubs else votes)
 
-def scores_with_evidence(model: NeighborhoodModel) -> DataFrame:
-    """The defined scores of all unrated items that have a neighbour which the user rated."""
-    targets = links(without_futile_lists(model.neighbors))
-    return tally(fan_out(opinions(model.cells), targets, "neighbor_id", then_by="user_id"))
 
+def scores_above_floors(model: NeighborhoodModel, users: DataFrame) -> DataFrame:
+    """``scores_with_evidence`` from the neighbours that reach a floor.
 
-def scores_above_floors(model: NeighborhoodModel, floors: DataFrame) -> DataFrame:
-    """``scores_with_evidence`` for each distinct ``user_id, similarity_floor``, from the neighbours that reach it."""
-    voters = fan_out(opinions(model.cells), floors, "user_id")
-    targets = links(model.neighbors.withColumn("similarities", F.col("neighbors.similarity")))
-    floor = F.col("similarity_floor")
-    kept = (
-        fan_out(voters, targets, "neighbor_id")
-        .where(F.col("is_rated") | (F.col("similarity") >= floor))
-        .withColumn("similarity_sum", total(F.filter("similarities", lambda similarity: similarity >= floor)))
-        .withColumn("similarity_sum", rounded(F.col("similarity_sum")))
-    )
-    return tally(kept, floors.columns)
+    ``users`` has distinct ``user_id, similarity_floor`` rows, with the ``average_rating`` and the ``depth`` wanted.
+    """
+    by = ["user_id", "similarity_floor"]
+    lists, hubs = _without_hubs(model, model.neighbors.withColumn("similarities", F.col("neighbors.similarity")))
+    counts = F.col("is_rated") | (F.col("similarity") >= F.col("similarity_floor"))
+    voters = fan_out(opinions(model.cells), users.select(*by), "user_id")
+    votes = fan_out(voters, links(lists), "neighbor_id").where(counts)
+    votes = hubs.complete_lists(votes, users).where(counts) if hubs else votes
+    return tally(votes.withColumn("similarity_sum", sum_from("similarities", "similarity_floor")), by)
+
+
+def audiences(model: NeighborhoodModel, limit: int, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Of the scores with evidence that reach the threshold: each item's ``limit`` best or more, and their number."""
+    votes, hubs = _votes_with_evidence(model)
+    reaches = F.col("predicted_score") >= threshold
+    if not hubs:
+        members = materialize(tally(votes).where(reaches))
+        return members, members.groupBy("item_id").agg(F.count("*").alias("audience_size"))
+    scale = 10**SCORE_DIGITS
+    rounds_up_from = (math.ceil(round(threshold * scale, 3)) - 0.5) / scale if math.isfinite(threshold) else threshold
+    votes, counts = hubs.complete_audiences(votes, model.user_means, limit, rounds_up_from)
+    of_hubs = F.sum(F.when(F.col("is_hub"), F.col("similarity") * F.col("centered"))).alias("of_hubs")
+    pairs = materialize(_sums(votes, ["user_id"], of_hubs))
+    is_member = ~F.col("is_rated") & reaches
+    # The search counted every pair as if it had no other vote; the pairs in hand correct that.
+    was_counted = F.col("average_rating") + F.try_divide("of_hubs", "divisor") >= rounds_up_from + COUNT_MARGIN
+    corrections = pairs.groupBy("item_id").agg(F.count_if(is_member) - F.count_if(was_counted))
+    sizes = counts.union(corrections).groupBy("item_id").agg(F.sum("n_counted").alias("audience_size"))
+    return pairs.where(is_member).select(*PAIR, "predicted_score"), sizes
 
 
 def leading_scores(model: NeighborhoodModel) -> DataFrame:
     """Scores that include each user's first ``depth`` unrated items, null scores first, down to ``threshold``.
 
-    The model's user means carry both of those columns, and its cells the ``depth``. Among themselves, items without a
-    vote rank the same for everybody: undefined ones first, then by id. The first few positions of that shared order get
-    a blank vote, which scores them without disturbing any real votes.
+    The model's user means carry both of those columns. Among themselves, items without a vote rank the same for
+    everybody: undefined ones first, then by id. The first few positions of that shared order get a blank vote, which
+    scores them without disturbing any real votes. Items that list a hub are left to the hubs' search instead.
     """
-    ordered, n_items = number_rows(model.neighbors, [F.col("similarity_sum") != 0, F.col("item_id")], "position")
-    targets = links(without_futile_lists(ordered))
-    users = _with_reach(model.user_means, fan_out(opinions(model.cells, "depth"), targets, "neighbor_id"), n_items)
+    lists, hubs = _without_hubs(model, without_futile_lists(model.neighbors))
+    in_order = [F.col("similarity_sum") != 0, F.col("item_id")]
+    ordered, n_items = number_rows(lists.where("NOT lists_hub") if hubs else lists, in_order, "position")
+    targets = links(ordered.unionByName(lists.where("lists_hub"), allowMissingColumns=True) if hubs else ordered)
+    users = _with_reach(model, targets, n_items)
 
     # Defined items without a vote score the user's mean; where that is too low, none of them is needed.
     n_undefined = model.neighbors.where("similarity_sum = 0").count()
@@ -82,25 +112,45 @@ def leading_scores(model: NeighborhoodModel) -> DataFrame:
     reach = F.least("reach", F.when(is_too_strict, n_undefined).otherwise(n_items)).alias("reach")
 
     # Blank votes come out of the same join as real ones, with a position in place of the rated neighbour.
-    blanks = expand_positions(users.select("user_id", "average_rating", reach), F.col("reach"), "neighbor_id")
+    users = materialize(users.select("user_id", "average_rating", reach))
+    blanks = expand_positions(users, F.col("reach"), "neighbor_id")
     positions = ordered.selectExpr("position AS neighbor_id", "item_id", "similarity_sum", "false AS is_rated")
     voters = _with_blanks(opinions(model.cells), blanks.drop("reach"))
-    return tally(fan_out(voters, _with_blanks(targets, positions), ["is_blank", "neighbor_id"], then_by="user_id"))
+    votes = fan_out(voters, _with_blanks(targets, positions), ["is_blank", "neighbor_id"], then_by="user_id")
+    return tally(hubs.complete_lists(votes, model.user_means, needs_evidence=False) if hubs else votes)
+
+
+def _sums(votes: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+    sums = votes.groupBy(*by, "item_id").agg(*score_aggregates(), F.max("is_rated").alias("is_rated"), *more)
+    return sums.withColumn("predicted_score", score())
+
+
+def _without_hubs(model: NeighborhoodModel, lists: DataFrame) -> tuple[DataFrame, Hubs | None]:
+    hubs = Hubs.of(replace(model, neighbors=lists))
+    return hubs.others if hubs else lists, hubs
+
+
+def _votes_with_evidence(model: NeighborhoodModel) -> tuple[DataFrame, Hubs | None]:
+    lists, hubs = _without_hubs(model, without_futile_lists(model.neighbors))
+    return fan_out(opinions(model.cells), links(lists), "neighbor_id", then_by="user_id"), hubs
 
 
-def _with_reach(users: DataFrame, votes: DataFrame, n_items: int) -> DataFrame:
-    """Add ``reach``: a ``position`` up to which the shared order has ``depth`` items without a vote of the user.
+def _with_reach(model: NeighborhoodModel, targets: DataFrame, n_items: int) -> DataFrame:
+    """Give each user a ``reach``: a position up to which the shared order has ``depth`` items without that user's vote.
 
-    That is ``depth`` plus the positions that votes take. Counting all of the user's votes is always enough. Counting
-    only those in the first few multiples of the depth is far tighter, and enough if they leave room there.
+    That is ``depth`` plus the votes in any start of the order that leaves room for as many. Votes are counted once per
+    item, for starts of a few lengths, and a user's counts are the sums over the rated items; no vote is cast for this.
     """
-    depth = F.least("depth", F.lit(n_items)).cast("bigint")
-    bounds = [F.count("*")]
-    for multiple in (2, 4, 16):
-        n_within = F.count_if(F.col("position") <= multiple * depth)
-        bounds.append(F.when(n_within <= (multiple - 1) * F.max(depth), n_within))
-    taken = votes.groupBy("user_id").agg(F.least(*bounds).alias("n_taken"))
-    return users.join(taken, "user_id", "left").withColumn("reach", depth + F.coalesce("n_taken", F.lit(0)))
+    lengths = [4**power for power in range(2, 32) if 4 ** (power - 1) < n_items or power == 2]
+    names = [f"within_{length}" for length in lengths]
+    within = [F.expr(f"count_if(position <= {length}) AS {name}") for length, name in zip(lengths, names)]
+    per_item = targets.groupBy(F.col("neighbor_id").alias("item_id")).agg(*within)
+    rated = lookup(model.cells.select(*PAIR), per_item, "item_id")
+    taken = rated.groupBy("user_id").agg(*[F.sum(name).alias(name) for name in names])
+    depth = f"least(depth, {n_items}L)"
+    enough = " ".join(f"WHEN {depth} + {name} <= {length} THEN {name}" for length, name in zip(lengths, names))
+    reach = F.expr(f"{depth} + CASE {enough} ELSE coalesce({names[-1]}, 0) END")
+    return model.user_means.join(taken, "user_id", "left").withColumn("reach", reach)
 
 
 def _with_blanks(real: DataFrame, blank: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from corate.plans import joins, matches, parallel, shards, tiles
+from corate.plans import joins, matches, parallel, shards, sparse_search, tiles
 from corate.sources.schemas import INPUT_TABLES
 
 # Engines sum in different orders, which can move a rounded value by one step: 1e-6 for scores, 1e-9 for the rest.
@@ -57,6 +57,7 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
         patch.setattr(shards, "NUMBERS_PER_SHARD", 5000)
         patch.setattr(matches, "VECTORS_PER_BLOCK", 8)
         patch.setattr(matches, "QUERIES_PER_TILE", 200)
+        patch.setattr(sparse_search, "TARGETS_PER_BLOCK", 100)
         yield
 
 

@@ -1,13 +1,21 @@
-"""Lists stay exact when the most listed neighbours are searched as vectors instead of voting."""
+"""Lists are the same whichever items count as hubs."""
+
+import random
+from dataclasses import dataclass
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from corate.operators import hubs, recommend
-from corate.operators.neighbors import fit_neighborhood
+from corate.operators import hubs, recommend, votes
+from corate.operators.neighbors import NeighborhoodModel
+from corate.plans import sparse_search
+from corate.plans.scratch import materialize
 from corate.queries import recommendations, recommendations_sql
-from corate.sources.tables import read_table
+from corate.sources import schemas
+from corate.sources.tables import small_table
 from tests import odd_tables
-from tests.support import assert_same_table, in_background, run_sql, selected
+from tests.support import assert_same_table, in_background, rows, run_sql, selected
 
 SQL = {
     recommendations.recommend_all_users: recommendations_sql.ALL_USER_LISTS,
@@ -16,36 +24,121 @@ SQL = {
     recommendations.recommend_similarity_floor: recommendations_sql.ANSWERS_ABOVE_FLOOR,
     recommendations.item_audience: recommendations_sql.AUDIENCES,
 }
+N_HUBS = 40
+
+
+@dataclass
+class HandMade:
+    """Each user's mean and centred ratings, and each item's neighbours with their similarities."""
+
+    users: dict[int, tuple[float, dict[int, float]]]
+    items: dict[int, dict[int, float]]
 
+    def model(self, spark) -> NeighborhoodModel:
+        cells = [
+            (user, item, 1, mean + centered, centered, centered**2, mean)
+            for user, (mean, rated) in self.users.items()
+            for item, centered in rated.items()
+        ]
+        lists = [(item, list(near.items()), round(sum(near.values()), 9)) for item, near in self.items.items()]
+        tables = [
+            ([(user, mean) for user, (mean, _) in self.users.items()], schemas.USER_MEANS),
+            (cells, schemas.CELLS),
+            (lists, schemas.NEIGHBORS),
+        ]
+        return NeighborhoodModel(*[materialize(small_table(spark, *table)) for table in tables])
 
-@pytest.fixture(scope="module")
-def hub_dir(tmp_path_factory):
-    """The collector's many copies of a few ratings make those items the neighbours of most of the catalogue."""
-    folder = tmp_path_factory.mktemp("hubs")
-    odd_tables.write_all(folder)
-    copies = [(odd_tables.COLLECTOR, item, rating) for item, rating in [(odd_tables.BLOCKBUSTER, 10), (4, 1), (9, 7)]]
-    odd_tables.write(folder / "ratings.parquet", "ratings", odd_tables.ratings() + 100 * copies)
+    def ranked(self, user: int, floor: float = -9) -> list[tuple[int, float]]:
+        """All unrated items with evidence and their scores, best first."""
+        (mean, rated), scores = self.users[user], {}
+        for item in self.items.keys() - rated.keys():
+            near = {other: value for other, value in self.items[item].items() if value >= floor}
+            if near.keys() & rated.keys() and sum(near.values()):
+                score = mean + sum(value * rated.get(other, 0) for other, value in near.items()) / sum(near.values())
+                scores[item] = float(Decimal(repr(score)).quantize(Decimal("1e-6"), ROUND_HALF_UP))
+        return sorted(scores.items(), key=lambda pair: (-pair[1], pair[0]))
+
+
+@pytest.fixture(scope="module", autouse=True)
+def low_limits():
     with pytest.MonkeyPatch.context() as patch:
-        for name, value in {"MAX_HUBS": 4, "MIN_LISTINGS": 5, "MIN_VOTES": 1, "MIN_VOTES_PER_CELL": 1}.items():
-            patch.setattr(hubs, name, value)
-        patch.setattr(recommend, "COMMON_FLOORS", 2)
-        yield str(folder)
+        patch.setattr(hubs, "MIN_LISTINGS", 5)
+        patch.setattr(hubs, "MIN_RATERS", 1)
+        patch.setattr(sparse_search, "TARGETS_PER_BLOCK", 600)
+        yield
+
+
+class TestQueries:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def hub_dir(tmp_path_factory):
+        """The collector's many copies of a few ratings make those items the neighbours of most of the catalogue."""
+        folder = tmp_path_factory.mktemp("hubs")
+        odd_tables.write_all(folder)
+        copies = [(odd_tables.COLLECTOR, *opinion) for opinion in [(odd_tables.BLOCKBUSTER, 10), (4, 1), (9, 7)]]
+        odd_tables.write(folder / "ratings.parquet", "ratings", odd_tables.ratings() + 100 * copies)
+        return str(folder)
+
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(request, spark, hub_dir):
+        queries = [params["query"] for params in selected(request)]
+        with in_background(lambda query: query(spark, hub_dir).toArrow(), queries) as futures:
+            yield futures
+
+    @pytest.mark.parametrize("query", SQL)
+    def test_result(self, results, hub_dir, query):
+        assert_same_table(results[query].result(), run_sql(SQL[query], hub_dir))
+
+
+class TestFortyHubs:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def made():
+        """All numbers are sums of a few powers of two, so that adding them up in any order gives the same."""
+        draw = random.Random(0)
+
+        def some(n_hubs: int, value) -> dict[int, float]:
+            return {item: value() for item in [*draw.sample(range(N_HUBS), n_hubs), draw.randrange(N_HUBS, 1200)]}
+
+        means = {user: draw.randint(20, 32) / 4 for user in range(1, 161)}
+        users = {user: (mean, some(1 + user % 20, lambda: draw.randint(-8, 8) / 4)) for user, mean in means.items()}
+        return HandMade(users, {item: some(4, lambda: draw.randint(-8, 64) / 64) for item in range(1200)})
 
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def model(spark, made):
+        return made.model(spark)
 
-@pytest.fixture(scope="module")
-def results(request, spark, hub_dir):
-    queries = [params["query"] for params in selected(request)]
-    with in_background(lambda query: query(spark, hub_dir).toArrow(), queries) as futures:
-        yield futures
+    def test_ten_floors(self, spark, made, model):
+        asked = [(user, floor / 8) for user in range(1, 41) for floor in range(-2, 8)]
+        requests = [(n, user, 0.0, 1 + n % 7, floor, odd_tables.at(0)) for n, (user, floor) in enumerate(asked)]
+        table = small_table(spark, requests, schemas.INPUT_TABLES["recommend_requests"])
+        found = recommend.recommend_above_floor(model, table)
+        assert rows(found, "request_id", "user_id", "item_rank", "item_id", "predicted_score") == [
+            (n, user, rank, item, score)
+            for n, user, _, limit, floor, _ in requests
+            for rank, (item, score) in enumerate(made.ranked(user, floor)[:limit], start=1)
+        ]
 
+    def test_audience_sizes(self, made, model):
+        liked = [item for user in made.users for item, score in made.ranked(user) if score >= 6]
+        sizes = rows(recommend.item_audience(model, limit=1), "item_id", "audience_size")
+        assert [item for item, size in sizes for _ in range(size)] == sorted(liked)
 
-@pytest.mark.parametrize("query", SQL)
-def test_result(results, hub_dir, query):
-    assert_same_table(results[query].result(), run_sql(SQL[query], hub_dir))
+    def test_few_of_the_votes_are_cast(self, made, model):
+        free, found = votes._votes_with_evidence(model)
+        assert {hub for (hub,) in rows(found.opinions, "neighbor_id")} >= set(range(N_HUBS))
+        cast = found.complete_lists(free, model.user_means.withColumn("depth", F.lit(3))).where("centered IS NOT NULL")
+        n_all = sum(len(near.keys() & rated) for _, rated in made.users.values() for near in made.items.values())
+        assert cast.count() < 0.15 * n_all
 
 
-def test_the_hubs_no_longer_vote(spark, hub_dir):
-    found = hubs.Hubs.of(fit_neighborhood(read_table(spark, hub_dir, "ratings")))
-    assert found.n_hubs == 4
-    of_blockbuster_fans = found.votes.where("user_id BETWEEN 100 AND 129")
-    assert [vote.is_rated for vote in of_blockbuster_fans.collect()] == [True] * 30
+@pytest.mark.parametrize("min_listings", [5, 99])
+def test_a_score_that_rounds_up_leads_the_list(spark, monkeypatch, min_listings):
+    monkeypatch.setattr(hubs, "MIN_LISTINGS", min_listings)
+    weights = dict.fromkeys(range(10, 25), 0.007812) | {99: 0.0078125}
+    items = {item: {1: weight, 100 + item: 1 - weight} for item, weight in weights.items()}
+    made = HandMade({1: (7.0, {1: 1.0})}, items)
+    listed = recommend.recommend_with_evidence(made.model(spark), limit=2)
+    assert rows(listed, "item_rank", "item_id", "predicted_score") == [(1, 99, 7.007813), (2, 10, 7.007812)]

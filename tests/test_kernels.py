@@ -14,8 +14,10 @@ from corate.kernels import least_squares, screens, tiles
 from corate.kernels.arrays import drop_copies, to_lists
 from corate.kernels.blocks import Cuts, Hulls
 from corate.kernels.bundles import bundle_by, from_bundles
+from corate.kernels.leaves import Leaves
 from corate.kernels.least_squares import Spec
-from corate.kernels.matches import best_in_block
+from corate.kernels.matches import SLACK, best_in_block
+from corate.kernels.sparse_scores import Search, nominate
 
 repeatable = settings(deadline=None, derandomize=True, database=None)
 generators = st.integers(0, 2**32).map(np.random.default_rng)
@@ -95,6 +97,50 @@ def test_best_matches_in_a_block(draw, size, n_queries, noise, bar):
     assert sorted(zip(found["query_id"].to_pylist(), found["match_id"].to_pylist())) == sorted(expected)
 
 
+def test_most_leaves_of_a_large_block_are_skipped():
+    draw = np.random.default_rng(0)
+    vectors, queries = (draw.normal([2, 0, 0, 0, 0, 0, 0, 0], 0.5, (size, 8)) for size in (60_000, 2_000))
+    leaves = Leaves(vectors, queries)
+    groups = leaves.alike(queries, np.full(len(queries), 10), 64)
+    assert sorted(np.concatenate(groups)) == list(range(len(queries)))
+    scored = [len(leaves.within_reach(queries[group], 10, np.full(len(group), -np.inf), SLACK)[0]) for group in groups]
+    assert np.mean(scored) < 0.2 * len(vectors)
+
+
+@repeatable
+@given(generators, st.integers(1, 300), st.integers(1, 12), st.booleans())
+def test_sparse_search_nominates_the_best_and_counts_the_rest(draw, size, n_keys, needs_shared_key):
+    """Values are quarters and scores are rounded to whole numbers, so many of them tie or lie halfway."""
+
+    def some(count: int, **more) -> list[dict]:
+        return [
+            {
+                "id": number,
+                "base": draw.integers(8) / 4,
+                "entries": [
+                    {"key": key, "value": draw.integers(-8, 9) / 4} for key in set(draw.integers(n_keys, size=3))
+                ],
+            }
+            | {name: draw.choice(values).item() for name, values in more.items()}
+            for number in draw.permutation(count)
+        ]
+
+    seekers, targets = some(6, level=[0.0, 1.0], depth=[1, 3, 400]), some(size, above=[-1.0] * 9 + [0.0], up_to=[1.0])
+    found = nominate(*map(pa.Table.from_pylist, (seekers, targets)), Search(0, needs_shared_key, 1.5)).to_pylist()
+    for seeker in seekers:
+        own, scores = {entry["key"]: entry["value"] for entry in seeker["entries"]}, {}
+        for target in targets:
+            terms = [own[entry["key"]] * entry["value"] for entry in target["entries"] if entry["key"] in own]
+            if target["above"] < seeker["level"] and (terms or not needs_shared_key):
+                scores[target["id"]] = seeker["base"] + target["base"] + sum(terms)
+        nominated = {row["match_id"] for row in found if row["id"] == seeker["id"]} - {None}
+        for half in (0.49, 0.5):
+            best = sorted(scores, key=lambda match: (-np.floor(scores[match] + half), match))[: seeker["depth"]]
+            assert {*best, *(match for match in scores if scores[match] == 1.5)} <= nominated <= scores.keys()
+        counted = sum(row["n_counted"] or 0 for row in found if row["id"] == seeker["id"])
+        assert counted == sum(score > 1.5 for score in scores.values())
+
+
 @repeatable
 @given(generators, st.integers(1, 6))
 def test_no_score_exceeds_its_blocks_ceiling(draw, width):
