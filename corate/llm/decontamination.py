@@ -26,7 +26,9 @@ from corate.plans.scratch import materialize
 
 # The filter has 2 ** 21 words of 64 bits, which is 16 MB. A window sets two bits of one word.
 FILTER_WORD_BITS = 21
-_WINDOW_SCHEMA = "row struct<doc_id:bigint,text_hash:bigint>, n_tokens bigint, first bigint, hash bigint, slots array<bigint>"
+_WINDOW_SCHEMA = (
+    "row struct<doc_id:bigint,text_hash:bigint>, n_tokens bigint, first bigint, hash bigint, slots array<bigint>"
+)
 
 
 @dataclass(frozen=True)
@@ -82,15 +84,14 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
     tokens = matches.select("*", F.posexplode(F.arrays_zip("item_slots", "slots")).alias("step", "filling"))
     shift = (F.col("first") - F.col("item_first")).alias("shift")
+    is_slot = (F.col("filling.item_slots") != 0) & (F.col("filling.slots") != 0)
     alignments = tokens.groupBy("row", "item", "n_tokens", shift).agg(
         F.collect_set(F.col("item_first") + F.col("step")).alias("covered"),
-        F.collect_set(F.when((F.col("filling.item_slots") != 0) & (F.col("filling.slots") != 0), F.col("filling"))).alias(
-            "fillings"
-        ),
+        F.collect_set(F.when(is_slot, F.col("filling"))).alias("fillings"),
     )
     n_changed = F.size(F.filter("fillings", lambda pair: pair["item_slots"] != pair["slots"]))
     consistent = alignments.where(_consistency(F.col("fillings")) >= rule.min_consistency)
-    covered = consistent.select("row", "item", "n_tokens", n_changed.alias("n_changed"), F.explode("covered").alias("at"))
+    covered = consistent.withColumn("n_changed", n_changed).withColumn("at", F.explode("covered"))
     pairs = covered.groupBy("row", "item", "n_tokens").agg(
         F.size(F.collect_set("at")).alias("n_covered"), F.max("n_changed").alias("n_changed_slots")
     )

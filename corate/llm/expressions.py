@@ -6,17 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SCAN_BLOCK = 256
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once per row. Written into a lambda, it would be computed again for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+from corate.functions.arrays import let, positions
 
-
-def positions(count: Column, step: int = 1) -> Column:
-    """The ints from 0 to below ``count``; empty if that is not positive."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(step))).otherwise(F.array().cast("array<int>"))
+_SCAN_BLOCK = 256
 
 
 def ascii_lower(text: Column) -> Column:
@@ -30,7 +22,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """
 
     def scan(block: Column, before: Column) -> Column:
-        totals = F.aggregate(block, F.array(before), lambda so_far, x: F.array_append(so_far, combine(_last(so_far), x)))
+        totals = F.aggregate(block, F.array(before), lambda done, x: F.array_append(done, combine(_last(done), x)))
         return F.slice(totals, 1, F.size(block))
 
     def scan_all(blocks: Column) -> Column:

@@ -10,14 +10,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corate.llm.expressions import let, positions
+from corate.functions.arrays import let, positions
 
 # Words lie between white space, except that each Chinese or Japanese character is one.
-WORD = r"[^\s⺀-鿿]+|[⺀-鿿]"
+WORD = r"[^\s\u2E80-\u9FFF]+|[\u2E80-\u9FFF]"
 
 
 def fingerprint_documents(docs: DataFrame, gram: int = 4, window: int = 8) -> DataFrame:
-    """``doc_id`` and the ``winnow`` prints of every row, also if its id is null or repeated; none for an empty table."""
+    """``doc_id`` and the ``winnow`` prints of every row, also if its id is null or repeated; none without rows."""
     return docs.select("doc_id", winnow(F.col("text"), gram, window).alias("prints"))
 
 

@@ -18,7 +18,7 @@ class SuffixAutomaton:
     origins: list[int] = field(default_factory=lambda: [0])
 
     def add(self, symbols: Iterable[Hashable], origin: int = 0) -> list[int]:
-        """Add a sequence. For each symbol, tell the length of the longest string ending there that also ended before."""
+        """Add a sequence. For each symbol, tell the length of the longest string ending there that is not new."""
         moves, links, depths = self.moves, self.links, self.depths
         last, lengths = 0, []
         for symbol in symbols:

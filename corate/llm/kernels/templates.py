@@ -16,7 +16,8 @@ NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven t
     half twice dozen"""
 UNIT_SYMBOLS = "mm cm m km ft feet inches mi mg g kg lb lbs oz ml l ms sec min h hr mph kph kb mb gb usd eur percent"
 UNIT_NOUNS = """millimeter centimeter meter kilometer millimetre centimetre metre kilometre inch foot yard mile gram
-    kilogram ounce pound ton liter litre cup pint gallon second minute hour day week month year cent dollar euro degree"""
+    kilogram ounce pound ton liter litre cup pint gallon second minute hour day week month year cent dollar euro
+    degree"""
 # These follow the name that they stand for, so they are all read as one word.
 PRONOUNS = "he she they him her them his hers their"
 
@@ -90,5 +91,5 @@ def _class_of(character: str) -> int:
     if category in ("Lu", "Lt"):
         return _CAPITAL
     if category[0] in "LM":
-        return _IDEOGRAPH if "⺀" <= character <= "鿿" else _LETTER
+        return _IDEOGRAPH if "\u2E80" <= character <= "\u9FFF" else _LETTER
     return _GAP

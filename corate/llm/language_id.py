@@ -68,7 +68,7 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = 160, reference
     n_docs = dict(labelled.groupBy("lang").count().orderBy("lang").limit(most + 1).collect())
     if len(n_docs) > most:
         raise ValueError(f"more than {most} languages need a smaller reference_bytes")
-    sizes = F.map_from_arrays(F.lit(list(n_docs)).cast("array<string>"), F.lit(list(n_docs.values())).cast("array<long>"))
+    sizes = F.create_map(*[F.lit(value) for entry in n_docs.items() for value in entry]).cast("map<string,bigint>")
     drawn = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), sizes[F.col("lang")]) < 4 * docs_per_language)
     sample = top_k(drawn.select("lang", "text").distinct(), ["lang"], [F.xxhash64("text")], docs_per_language, "rank")
     schema = "lang string, n_bytes bigint, n_states bigint, symbols binary, cells binary, targets binary"

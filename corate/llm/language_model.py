@@ -98,7 +98,8 @@ def score(docs: Tokenized, model: AttentionModel) -> DataFrame:
         for batch in ragged.slices(batches, "ids"):
             ids, offsets = ragged.unpack(batch["ids"], dtype)
             n_subwords = np.diff(offsets) + 1
-            totals = ragged.list_sums(local.log_probabilities(ids, offsets).astype(float), ragged.offsets_of(n_subwords))
+            each = local.log_probabilities(ids, offsets).astype(float)
+            totals = ragged.list_sums(each, ragged.offsets_of(n_subwords))
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_subwords": n_subwords, "score": totals / np.log(10)})
 
     scored = docs.frame.mapInArrow(score_batches, "doc_id bigint, n_subwords bigint, score double")

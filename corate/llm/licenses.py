@@ -15,8 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corate.functions.arrays import let, positions
 from corate.llm import corpus
-from corate.llm.expressions import ascii_lower, let, positions, windows
+from corate.llm.expressions import ascii_lower, windows
 from corate.sources.tables import small_table
 
 # Everything but ASCII punctuation, white space and control characters, once A-Z are in lower case.
@@ -93,7 +94,7 @@ def matching_blocks(docs: DataFrame, templates: Labelled = TEMPLATES, percent: i
 def _matching_blocks(docs: DataFrame, templates: Labelled, percent: int) -> DataFrame:
     notices = [_tokens(text) for _, text in templates]
     if not 0 < percent <= 100 or not all(notices) or not 0 < sum(map(len, notices)) <= MAX_TEMPLATE_WORDS:
-        raise ValueError(f"percent must be from 1 to 100, and templates need words, {MAX_TEMPLATE_WORDS} at most in all")
+        raise ValueError(f"percent must be from 1 to 100, and templates need words, in all up to {MAX_TEMPLATE_WORDS}")
     vocabulary = _rarest_first(docs, sorted(set().union(*notices)))
     ranks = {word: rank for rank, word in enumerate(vocabulary)}
     entries = []

@@ -114,4 +114,5 @@ def _render(subwords: Subwords, template: ChatTemplate, batches: Iterator[pa.Rec
 
     for batch in batches:
         for first in range(0, len(batch), _ROWS_PER_STEP):
-            yield pa.RecordBatch.from_pylist(list(map(rendered, batch.slice(first, _ROWS_PER_STEP).to_pylist())), _RESULT)
+            some = batch.slice(first, _ROWS_PER_STEP).to_pylist()
+            yield pa.RecordBatch.from_pylist(list(map(rendered, some)), _RESULT)

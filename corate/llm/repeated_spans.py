@@ -66,15 +66,18 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 20) -> DataFrame:
     shards = passages.repartition(shuffle_partitions(spark), "shard").sortWithinPartitions("shard", "doc_id", "start")
     in_shards = shards.mapInArrow(steps.stream_shards, "doc_id bigint, start bigint, stop bigint")
     in_broadcast = routes.select("doc_id", F.inline("runs")).where("shard is null").drop("shard")
-    repeats = in_shards.union(in_broadcast).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
-    schema = "doc_id bigint, n_words bigint, n_removed bigint, spans array<struct<start:bigint,stop:bigint>>, text string"
+    per_document = in_shards.union(in_broadcast).groupBy("doc_id")
+    repeats = per_document.agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
+    spans = "spans array<struct<start:bigint,stop:bigint>>"
+    schema = f"doc_id bigint, n_words bigint, n_removed bigint, {spans}, text string"
     return docs.join(repeats, "doc_id", "left").mapInArrow(steps.remove, schema)
 
 
 def _popular_reference(docs: DataFrame, steps: "_Steps") -> tuple[np.ndarray, list[dict]]:
     """The most frequent anchors, sorted, and the automata of the most copied passages. Both are of bounded size."""
     probed = materialize(docs.where(hash_bucket(PROBE_EVERY, "doc_id") == 0))
-    windows = probed.mapInArrow(steps.list_windows, "doc_id bigint, start int, hash bigint, anchor bigint, opens boolean")
+    schema = "doc_id bigint, start int, hash bigint, anchor bigint, opens boolean"
+    windows = probed.mapInArrow(steps.list_windows, schema)
     anchors = windows.where("opens").groupBy("anchor").count().where(F.col("count") >= MIN_PROBE_HITS)
     anchors = anchors.orderBy(F.desc("count"), "anchor").limit(MAX_POPULAR_ANCHORS).toArrow()["anchor"].to_numpy()
     if not len(anchors):
@@ -176,7 +179,8 @@ class _Steps:
             rows = _parent_rows(batch["runs"])[routed.to_numpy(zero_copy_only=False)]
             starts, stops, shards = (column.to_numpy().astype(np.int64) for column in runs.filter(routed).flatten())
             merged = ragged.run_offsets(rows, shards, starts - ragged.offsets_of(stops - starts)[:-1])
-            rows, shards, starts, stops = rows[merged[:-1]], shards[merged[:-1]], starts[merged[:-1]], stops[merged[1:] - 1]
+            heads, tails = merged[:-1], merged[1:] - 1
+            rows, shards, starts, stops = rows[heads], shards[heads], starts[heads], stops[tails]
             firsts = words.offsets[rows]
             passages = list(map(words.passage, firsts + starts, firsts + stops + self.width - 1))
             yield pa.record_batch([shards, batch["doc_id"].take(rows), starts, passages], schema=_PASSAGE_SCHEMA)

@@ -15,8 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corate.functions.arrays import let, record
 from corate.llm import corpus
-from corate.llm.expressions import let, running
+from corate.llm.expressions import running
 
 # Known shapes of secrets: an assignment to a telling name, a cloud access key id, and a long hexadecimal token.
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -92,14 +93,14 @@ def secret_spans(text: Column, false_discovery_rate: float = 0.01) -> Column:
     def spans(matches: Column, order: int, kind: str | None) -> Column:
         def span(match: Column) -> Column:
             name = F.lit(kind) if kind else F.concat(F.lit("random_"), _encoding(match["value"])["name"])
-            return _struct(start=match["start"], order=F.lit(order), kind=name, length=F.length(match["value"]))
+            return record(start=match["start"], order=F.lit(order), kind=name, length=F.length(match["value"]))
 
         return F.transform(matches, span)
 
     found = [F.filter(_matches(text, ASSIGNMENT), long_enough), _matches(text, ACCESS_KEY), _matches(text, HEX_TOKEN)]
     found.append(_discoveries(_matches(text, CANDIDATE), false_discovery_rate))
     ordered = F.sort_array(F.concat(*map(spans, found, range(len(found)), [*PATTERN_KINDS, None])))
-    return F.transform(ordered, lambda s: _struct(kind=s["kind"], start=s["start"], end=s["start"] + s["length"]))
+    return F.transform(ordered, lambda s: record(kind=s["kind"], start=s["start"], end=s["start"] + s["length"]))
 
 
 def randomness_tests(token: Column, alphabet: Column) -> Column:
@@ -116,9 +117,10 @@ def randomness_tests(token: Column, alphabet: Column) -> Column:
             return (F.size(F.filter(digits, lambda digit: (digit >= low) & (digit < high))) - expected) ** 2 / expected
 
         middle, variance = (base - 1) / 2, (base * base - 1) / 12
-        products = F.zip_with(F.slice(digits, 1, n - 1), F.slice(digits, 2, n), lambda a, b: (a - middle) * (b - middle))
+        neighbors = F.slice(digits, 1, n - 1), F.slice(digits, 2, n)
+        products = F.zip_with(*neighbors, lambda a, b: (a - middle) * (b - middle))
         n_crossings = F.size(F.filter(products, lambda product: product < 0))
-        return _struct(
+        return record(
             chi_squared=total(F.transform(F.lit(list(range(_N_BINS))), misfit)),
             runs=(2.0 * n_crossings - (n - 1)) / F.sqrt(n - 1),
             serial=total(products) / variance / F.sqrt(n - 1),
@@ -152,13 +154,13 @@ def _discoveries(matches: Column, rate: float) -> Column:
         return let(F.array_max(below_line), lambda most: F.filter(tested, lambda one: one["chance"] <= most))["match"]
 
     mixed = F.filter(matches, lambda match: match["value"].rlike("[a-z][A-Z]|[0-9][A-Za-z]|[A-Za-z][0-9]"))
-    return let(F.transform(mixed, lambda match: _struct(match=match, chance=_chance_as_text(match["value"]))), accepted)
+    return let(F.transform(mixed, lambda match: record(match=match, chance=_chance_as_text(match["value"]))), accepted)
 
 
 def _encoding(token: Column) -> Column:
     def if_it_fits(encoding: Encoding) -> Column:
         fields = {name: F.lit(value) for name, value in encoding._asdict().items()}
-        return F.when(~token.rlike(f"[^{encoding.alphabet}]"), _struct(**fields))
+        return F.when(~token.rlike(f"[^{encoding.alphabet}]"), record(**fields))
 
     return F.coalesce(*map(if_it_fits, ENCODINGS))
 
@@ -169,7 +171,7 @@ def _matches(text: Column, pattern: str) -> Column:
     def located(values: Column) -> Column:
         steps = F.zip_with(F.split(text, pattern), values, lambda gap, value: F.length(F.concat_ws("", gap, value)))
         ends = F.slice(running(steps, lambda a, b: a + b), 2, F.size(values))
-        found = F.zip_with(values, ends, lambda value, end: _struct(start=end - F.length(value), value=value))
+        found = F.zip_with(values, ends, lambda value, end: record(start=end - F.length(value), value=value))
         return F.when(F.size(values) > 0, found).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
@@ -178,7 +180,3 @@ def _matches(text: Column, pattern: str) -> Column:
 def _normal_cdf(z: Column) -> Column:
     """The logistic approximation of Bowling et al., 2009."""
     return 1 / (1 + F.exp(-1.5976 * z - 0.07056 * z**3))
-
-
-def _struct(**fields: Column) -> Column:
-    return F.struct(*[value.alias(name) for name, value in fields.items()])

@@ -56,7 +56,8 @@ def word_frequency_scores(docs: DataFrame, examples: DataFrame) -> DataFrame:
 
     schema = "doc_id bigint, n_words bigint, n_missing bigint, log_counts double, rest array<bigint>"
     looked_up = materialize(corpus.one_row_per_id(corpus.texts(docs)).mapInArrow(look_up, schema))
-    rare = looked_up.select("doc_id", F.explode("rest").alias("word")).join(counts.where(F.col("n") < 1 << rare_bits), "word")
+    rest = looked_up.select("doc_id", F.explode("rest").alias("word"))
+    rare = rest.join(counts.where(F.col("n") < 1 << rare_bits), "word")
     rare = rare.groupBy("doc_id").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
     n_tokens = F.col("n_words") + 1
     log_counts = F.col("log_counts") + F.col("log_rare") + math.log10(n_ends + 1)

@@ -14,7 +14,7 @@ CLASHING = (
     "registers item_id length piece labels fingerprint held_out guess position part"
 ).split()
 
-ODD_TEXTS = [None, "", " \t\r\n", "a", "12345 !!!", "\x00   é́ 😀 中文 K", "x" * 30_000, "la " * 3_000]
+ODD_TEXTS = [None, "", " \t\r\n", "a", "12345 !!!", "\x00 \u00A0 é\u0301 😀 中文 \u212A", "x" * 30_000, "la " * 3_000]
 
 
 def words(n: int, seed: int, vocabulary: int = 5000) -> list[str]:

@@ -22,7 +22,8 @@ def labelled(spark, examples):
 @pytest.fixture(scope="module")
 def model(spark):
     useless = [(5, None, "fr"), (6, "123", "fr"), (7, "sin etiqueta", None)]
-    return language_id.learn_languages(labelled(spark, [(None, t, lang) for lang, t in REFERENCES.items()] * 2 + useless))
+    examples = [(None, text, lang) for lang, text in REFERENCES.items()] * 2
+    return language_id.learn_languages(labelled(spark, examples + useless))
 
 
 def test_held_out_documents_get_their_labels(spark, sample_dir):

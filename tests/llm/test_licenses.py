@@ -15,7 +15,8 @@ def tokens(text: str | None) -> list[str]:
 def mentions(text: str | None) -> list[tuple]:
     words = tokens(text)
     phrases = [(label, phrase.split()) for label, phrase in licenses.PHRASES]
-    return [(at, label) for at in range(len(words)) for label, phrase in phrases if words[at : at + len(phrase)] == phrase]
+    places = range(len(words))
+    return [(at, label) for at in places for label, phrase in phrases if words[at : at + len(phrase)] == phrase]
 
 
 def test_the_sample_matches_a_plain_search(spark, sample_dir, sample_texts, capsys):

@@ -47,8 +47,9 @@ def test_the_sample_matches_brute_force(spark, sample_dir, sample_texts):
     assert rows(queries.near_duplicate_groups(spark, sample_dir)) == brute_force(sample_texts)
 
 
-@pytest.mark.parametrize("percent, tile_side, max_ids", [(75, 512, 1000), (75, 3, 0), (50, 8, 1000)])
-def test_borderline_and_odd_texts_match_brute_force(spark, monkeypatch, percent, tile_side, max_ids):
+@pytest.mark.parametrize("percent, crowd, tile_side, max_ids", [(75, 32, 512, 1000), (75, 1, 3, 0), (50, 999, 4, 1000)])
+def test_borderline_and_odd_texts_match_brute_force(spark, monkeypatch, percent, crowd, tile_side, max_ids):
+    monkeypatch.setattr(near_duplicates, "CROWD", crowd)
     monkeypatch.setattr(near_duplicates, "TILE_SIDE", tile_side)
     monkeypatch.setattr(corpus, "MAX_BROADCAST_IDS", max_ids)
     exactly_at_threshold = ["a b c d e f g", "A  b\tc d e f g h"]

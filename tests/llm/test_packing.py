@@ -51,7 +51,8 @@ def test_odd_rows_in_many_pools_come_back_from_their_sequences(spark, word_token
     sequences = {row.sequence_id: row for row in packing.assemble_sequences(pieces).collect()}
     assert len(sequences) == count_sequences(found, 64)
     for doc_id, _, _, length, ids, sequence, offset in found:
-        assert sequences[sequence].ids[4 * offset : 4 * (offset + length)] == ids and doc_id in sequences[sequence].doc_ids
+        assert sequences[sequence].ids[4 * offset : 4 * (offset + length)] == ids
+        assert doc_id in sequences[sequence].doc_ids
 
 
 def test_an_empty_table_gives_no_rows(spark, word_tokenizer):
@@ -90,7 +91,7 @@ def encoder_of(path: str) -> Encoder:
     return Encoder(Path(path).read_text())
 
 
-FRAGMENTS = [*" \t\n\x0b\x1c\x85 .,!'sAéßµÿΣİJ̌7", "<|endoftext|>", "word"]
+FRAGMENTS = [*" \t\n\x0b\x1c\x85 .,!'sAéßµÿΣİJ\u030C7", "<|endoftext|>", "word"]
 
 
 @settings(deadline=None, max_examples=300)

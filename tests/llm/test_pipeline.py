@@ -19,7 +19,8 @@ def data_dir(spark, tmp_path):
 
 
 def test_each_stage_takes_effect_and_passes_all_columns_on(spark, data_dir):
-    texts = [prose(80, 0), prose(80, 0), prose(81, 0), f"{prose(60, 3)} {QUESTION}", f"{prose(40, 4)} password=hunter22"]
+    texts = [prose(80, 0), prose(80, 0), prose(81, 0)]
+    texts += [f"{prose(60, 3)} {QUESTION}", f"{prose(40, 4)} password=hunter22"]
     texts += [prose(6000, 5), None, "", "42 !", "неизвестный язык без метки"]
     given = [(n, text, "xx" if n < 5 else None, None, None) for n, text in enumerate(texts)]
     docs = with_clashing_columns(small_table(spark, [*given, given[4], (None, prose(20, 6), "xx", "web", 1)], SCHEMA))

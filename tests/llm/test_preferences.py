@@ -28,7 +28,8 @@ def test_pairs_decode_to_their_common_prefix_and_their_masked_rests(spark, byte_
     def talk(n: int) -> list[tuple]:
         return [(draw.choice(["user", "assistant"]), draw.choice(["yes", "né 😀\n", prose(5, n)])) for _ in range(n)]
 
-    pairs = [(start + talk(n % 4), start + talk(n % 3)) for n in range(30) for start in [talk(1 + n % 5 + 300 * (n == 7))]]
+    starts = [talk(300 if n == 7 else 1 + n % 5) for n in range(30)]
+    pairs = [(start + talk(n % 4), start + talk(n % 3)) for n, start in enumerate(starts)]
     sides = [[(n, at, *turn) for n, pair in enumerate(pairs) for at, turn in enumerate(pair[side])] for side in (0, 1)]
     with as_if_huge(spark):
         tables = (conversations(spark, turns).repartition(3) for turns in sides)
@@ -41,7 +42,8 @@ def test_pairs_decode_to_their_common_prefix_and_their_masked_rests(spark, byte_
         shared = max(k for k in range(len(chosen) + 1) if chosen[:k] == rejected[:k] and k <= len(rejected))
         assert sum(part.n_prompt_turns for part in own) == shared
         learned = []
-        for name, turns in {"prompt": chosen[:shared], "chosen": chosen[shared:], "rejected": rejected[shared:]}.items():
+        sections = {"prompt": chosen[:shared], "chosen": chosen[shared:], "rejected": rejected[shared:]}
+        for name, turns in sections.items():
             ids = [token for part in own for token in part[f"{name}_ids"]]
             assert "".join(part[name] for part in own) == tokenizer.decode(ids, False) == rendered(turns)
             if name != "prompt":
@@ -52,7 +54,7 @@ def test_pairs_decode_to_their_common_prefix_and_their_masked_rests(spark, byte_
 
 
 def test_odd_rows(spark, byte_tokenizer):
-    start = [(1, 0, None, None), (1, 0, None, None), (1, 1, "user", f"b {END}"), (1, 1, "user", "a"), (None, 0, "user", "x")]
+    start = [(1, 0, None, None)] * 2 + [(1, 1, "user", f"b {END}"), (1, 1, "user", "a"), (None, 0, "user", "x")]
     chosen = conversations(spark, [*start, (1, None, "assistant", "long " * 20_000), (2, 0, "assistant", "alone")])
     pairs = format_preferences(chosen, conversations(spark, [*start, (1, None, "assistant", "")]), byte_tokenizer)
     prompt = rendered([("unknown", ""), ("user", "a"), ("user", f"b {END}")])

@@ -65,7 +65,7 @@ def test_a_much_copied_passage_is_known_to_a_broadcast_automaton(spark):
 
 
 def test_spans_are_maximal_and_the_rest_of_the_text_is_untouched(spark):
-    docs = documents(spark, [(1, "a b c d"), (2, "é\n a  b c\td !"), (2, "é\n a  b c\td !"), (None, "a b c"), (3, None)])
+    docs = documents(spark, [(1, "a b c d"), *[(2, "é\n a  b c\td !")] * 2, (None, "a b c"), (3, None)])
     assert rows(repeated_spans.remove_repeated_spans(docs, 3)) == [
         (1, 4, 0, [], "a b c d"),
         (2, 6, 4, [(1, 5)], "é\n  !"),
