@@ -4,15 +4,18 @@ Each function is one command: its name, first docstring line and keyword paramet
 """
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from corate.cli.modes import Report, stored_ratings
-from corate.jobs import exchange, factors, ingest, neighborhood
+from corate.cli.modes import Listing, Report, stored_ratings
+from corate.jobs import evaluation, exchange, factors, ingest, neighborhood, promotion, publishing
 from corate.jobs.full_refresh import import_and_recommend
+from corate.operators.factor_search import Approximation
 from corate.operators.neighbors import N_NEIGHBORS
-from corate.operators.ratings import quality_report
+from corate.operators.ratings import quality_report, unseen_items
 from corate.operators.requests import DEFAULT_LIMIT
+from corate.operators.splits import HOLDOUT_RATE, TRAIN_SHARE, VALIDATION_SHARE
 from corate.queries.index import ready_made_queries
 from corate.sources import lists
 from corate.sources.csv import read_lines, stream_lines
@@ -89,6 +92,41 @@ def merge_events(storage: Storage) -> Report:
     return merged.groupBy("origin").count()
 
 
+@_command(
+    _MODEL
+    | {
+        "--holdout-rate": {"type": float, "default": HOLDOUT_RATE, "help": "for the neighbourhood model"},
+        "--train-share": {"type": float, "default": TRAIN_SHARE, "help": "for the factor model"},
+        "--validation-share": {"type": float, "default": VALIDATION_SHARE, "help": "of what train leaves"},
+    }
+)
+def evaluate(storage: Storage, model: str, holdout_rate: float, train_share: float, validation_share: float) -> Report:
+    """Measure a model on a split with rates of your own. The best factor model of the grid is saved."""
+    if model == "factors":
+        return factors.evaluate(storage, stored_ratings(storage), train_share, validation_share)
+    centered = neighborhood.load_or_center(storage, stored_ratings(storage))
+    return evaluation.prepare(storage, centered, rate=holdout_rate).summary()
+
+
+@_command({"cutoff": {"type": datetime.fromisoformat, "help": "later events test the models; UTC unless it says so"}})
+def promote(storage: Storage, cutoff: datetime) -> Report:
+    """Rebuild the neighbourhood model with the earlier rating events, and publish it only if it is no worse."""
+    cutoff = cutoff.replace(tzinfo=cutoff.tzinfo or UTC)
+    return promotion.promote(storage, stored_ratings(storage), _input(storage, "rating_events"), cutoff)
+
+
+@_command()
+def roll_back(storage: Storage) -> Report:
+    """Put the neighbourhood model that was replaced last back into service."""
+    return promotion.roll_back(storage).version.uri
+
+
+@_command()
+def preview(storage: Storage) -> Report:
+    """Show the schema and some rows of each artefact of the neighbourhood model."""
+    return neighborhood.preview(neighborhood.load(storage))
+
+
 @_command(_MODEL)
 def refresh(storage: Storage, model: str) -> Report:
     """Bring a saved model up to date with the rating events, without building it anew."""
@@ -123,7 +161,32 @@ def full_refresh(storage: Storage, run: str) -> Report:
 @_command({"item_id": {"type": int}, "--limit": {"type": int, "default": N_NEIGHBORS}, "--threshold": {"type": float}})
 def similar(storage: Storage, item_id: int, limit: int, threshold: float | None) -> Report:
     """Show the items most similar to one item."""
-    return neighborhood.similar_to(storage, item_id, limit, threshold)
+    return Listing(neighborhood.similar_to(storage, item_id, limit, threshold))
+
+
+@_command({"user_id": {"type": int}})
+def unseen(storage: Storage, user_id: int) -> Report:
+    """Show the first of the items that one user has not rated."""
+    return unseen_items(stored_ratings(storage), user_id).orderBy("item_id")
+
+
+@_command(
+    {
+        "user_id": {"type": int},
+        "item_ids": {"type": int, "nargs": "+"},
+        "--limit": {"type": int, "default": factors.REQUEST_LIST_LENGTH},
+    }
+)
+def rank(storage: Storage, user_id: int, item_ids: list[int], limit: int) -> Report:
+    """Rank some items for one user by the factor model."""
+    return Listing(factors.rank_for_user(storage, user_id, item_ids, limit).orderBy("item_rank"))
+
+
+@_command()
+def publish(storage: Storage) -> Report:
+    """Answer the requests and update out/current, which holds only each user's latest list."""
+    publishing.publish_lists(storage, _input(storage, "recommend_requests"))
+    return storage.published_lists
 
 
 @_command(_MODEL)
@@ -142,14 +205,17 @@ def answer(storage: Storage, model: str) -> Report:
     | {
         "--limit": {"type": int, "default": DEFAULT_LIMIT},
         "--approximate": {"action": "store_true", "help": "let the factor model search shortlists only"},
+        "--least-recall": {"type": float, "default": Approximation.least_recall, "help": "of approximate lists"},
+        "--shortlist": {"type": int, "default": Approximation.shortlist, "help": "the length to start from"},
+        "--max-tastes": {"type": int, "default": Approximation.max_tastes, "help": "the most shortlists"},
     }
 )
-def recommend_all(storage: Storage, model: str, limit: int, approximate: bool) -> Report:
+def recommend_all(storage: Storage, model: str, limit: int, approximate: bool, **options) -> Report:
     """Replace every user's stored list."""
     if model == "neighborhood":
         neighborhood.recommend_to_all(storage, neighborhood.load(storage), limit)
         return storage.all_user_lists.current().uri
-    factors.recommend_to_all(storage, limit, exact=not approximate)
+    factors.recommend_to_all(storage, limit, exact=not approximate, options=Approximation(**options))
     return storage.factor_all_user_lists.current().uri
 
 
@@ -157,7 +223,7 @@ def recommend_all(storage: Storage, model: str, limit: int, approximate: bool) -
 def show_list(storage: Storage, model: str, user_id: int) -> Report:
     """Show one user's list from the last recommend-all."""
     folder = storage.all_user_lists if model == "neighborhood" else storage.factor_all_user_lists
-    return lists.read_user_list(folder, user_id).orderBy("item_rank")
+    return Listing(lists.read_user_list(folder, user_id).orderBy("item_rank"))
 
 
 @_command()

@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from corate.cli.commands import COMMANDS
-from corate.cli.modes import MODES, Report
+from corate.cli.modes import MODES, Listing, Report
 from corate.errors import CorateError, OptionError
 from corate.jobs.options import JobOptions
 from corate.plans.scratch import scratch_scope
@@ -82,7 +82,9 @@ def _execute(job: Callable[[Storage], Report], root: str, master: str | None = N
     spark = start_session(master)
     with scratch_scope(spark):
         report = job(Storage(spark, root))
-        if isinstance(report, DataFrame):
+        if isinstance(report, Listing):
+            report.rows.show(report.rows.count(), truncate=False)
+        elif isinstance(report, DataFrame):
             report.show(_ROWS_SHOWN, truncate=False)
         else:
             print(report)

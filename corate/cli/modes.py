@@ -1,6 +1,7 @@
 """The eight jobs that ``corate run`` chooses between; ``corate.jobs.options`` has the rules."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,14 @@ from corate.sources import filesystem
 from corate.sources.storage import Storage
 from corate.sources.tables import has_table, read_table
 
-Report = DataFrame | HoldoutSummary | str
+
+class Listing(NamedTuple):
+    """A list that somebody asked to see, which is printed in full. Of any other table only the start is shown."""
+
+    rows: DataFrame
+
+
+Report = DataFrame | Listing | HoldoutSummary | str
 
 
 def stored_ratings(storage: Storage) -> DataFrame:
@@ -74,9 +82,9 @@ def _measured(held_out: evaluation.Evaluation, options: JobOptions) -> HoldoutSu
     return held_out.user_error(options.user_id) if options.has_user else held_out.summary()
 
 
-def _presented(storage: Storage, listed: DataFrame) -> DataFrame:
+def _presented(storage: Storage, listed: DataFrame) -> Listing:
     """A written list in order, with metadata if pages are stored. Only the listed items' pages are parsed."""
     if has_table(storage.spark, storage.input_folder, "item_pages"):
         pages = read_table(storage.spark, storage.input_folder, "item_pages")
         listed = with_metadata(listed, page_metadata(lookup(pages, listed.select("item_id"), "item_id", "semi")))
-    return listed.orderBy(F.desc_nulls_first("predicted_score"), "item_id")
+    return Listing(listed.orderBy(F.desc_nulls_first("predicted_score"), "item_id"))

@@ -6,13 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.jobs.neighborhood import SavedModel, write_matrix
+from corate.jobs.neighborhood import SavedModel, write_matrix_of_cells
 from corate.operators import evaluate
 from corate.operators.evaluate import HoldoutSummary
-from corate.operators.neighbors import marked_similarity
 from corate.operators.ratings import COLUMNS, user_means
 from corate.operators.similarity import cells_of_centered
-from corate.operators.splits import holdout_split
+from corate.operators.splits import HOLDOUT_RATE, holdout_split
 from corate.plans.scratch import materialize
 from corate.sources import schemas
 from corate.sources.storage import Storage
@@ -40,19 +39,22 @@ class Evaluation:
         return evaluate.strict_user_error(self.model, self.held_out, user_id)
 
 
-def prepare(storage: Storage, centered: DataFrame, only_user: int | None = None) -> Evaluation:
+def prepare(
+    storage: Storage, centered: DataFrame, only_user: int | None = None, rate: float = HOLDOUT_RATE
+) -> Evaluation:
     """Hold out part of every user's saved centred ratings, or of ``only_user``'s, and save a model of the rest.
 
-    User means are recomputed, but the remaining ratings keep the centring they had before the split.
+    The share starts at ``rate`` and rises for a user until it catches a rating. User means are recomputed, but the
+    remaining ratings keep the centring they had before the split.
     """
     is_held_out = F.col("held_out") if only_user is None else F.col("held_out") & (F.col("user_id") == only_user)
-    split = holdout_split(centered)
+    split = holdout_split(centered, rate)
     held_out = split.where(is_held_out).select(*COLUMNS, "normalized_rating")
     remaining = split.where(~is_held_out).select(*held_out.columns)
     with storage.evaluation.publish() as draft:
         remaining, _ = draft.write_all(centered_ratings=remaining, holdout=held_out)
         means = draft.write("user_means", user_means(remaining))
-        write_matrix(draft, marked_similarity(draft.write("cells", cells_of_centered(remaining, means))))
+        write_matrix_of_cells(draft, draft.write("cells", cells_of_centered(remaining, means)))
     return load(storage)
 
 

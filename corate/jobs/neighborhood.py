@@ -11,16 +11,26 @@ from corate.errors import NotPublishedError
 from corate.operators import changes, neighbors, recommend, similarity
 from corate.operators.catalog import with_metadata
 from corate.operators.neighbors import N_NEIGHBORS, NeighborhoodModel
-from corate.operators.ratings import user_means, with_user_means
+from corate.operators.ratings import PAIR, centered_ratings, user_means, with_user_means
 from corate.operators.requests import DEFAULT_LIMIT, DEFAULT_THRESHOLD
+from corate.plans.parallel import hash_bucket
+from corate.plans.scratch import materialize
+from corate.plans.tiles import Grid
 from corate.sources import lists, schemas
+from corate.sources.layout import clustered
 from corate.sources.storage import Storage
+from corate.sources.tables import small_table
 from corate.sources.versions import Version
 
 # The three artefacts that define a model, each with its column of values. Cells and neighbours are derived for serving.
 ARTIFACTS = {"centered_ratings": "normalized_rating", "user_means": "average_rating", "similarity": "similarity"}
 # Once more than this share of the items has changed, so have most pairs, and a refresh recomputes them all.
 MAX_CHANGED_SHARE = 0.5
+# Into how many blocks the items of an imported or patched matrix are hashed.
+MATRIX_BLOCKS = 256
+PREVIEW_ROWS = 20
+_TILE = ("low_block", "high_block")
+_PREVIEW = "user_id bigint, item_id bigint, other_item_id bigint, rating int, model_value double"
 
 log = logging.getLogger(__name__)
 
@@ -47,14 +57,23 @@ class SavedModel(NeighborhoodModel):
     @property
     def similarity(self) -> DataFrame:
         """The upper triangle of the matrix; fails if it was not kept."""
-        if not self.version.has("similarity"):
-            raise NotPublishedError(f"the model in {self.version.uri} was built without keeping its matrix")
-        return self.version.read("similarity", schemas.SIMILARITY)
+        return self._tiles().drop(*_TILE)
+
+    def similarity_around(self, item_id: int) -> DataFrame:
+        """The tiles of the matrix that hold one item's pairs; no others are read."""
+        tiles = self._tiles()
+        block = hash_bucket(self.version.read_notes()["n_blocks"], F.lit(item_id).cast("bigint"))
+        return tiles.where((F.col("low_block") == block) | (F.col("high_block") == block)).drop(*_TILE)
 
     def artifacts(self) -> dict[str, DataFrame]:
         """Those of ``ARTIFACTS`` that were saved."""
         return {name: getattr(self, name) for name in ARTIFACTS if self.version.has(name)}
 
+    def _tiles(self) -> DataFrame:
+        if not self.version.has("similarity"):
+            raise NotPublishedError(f"the model in {self.version.uri} was built without keeping its matrix")
+        return self.version.read("similarity", f"{schemas.SIMILARITY}, low_block int, high_block int")
+
 
 def build(storage: Storage, ratings: DataFrame, keep_matrix: bool = True) -> SavedModel:
     """Build the model and replace the saved one with it.
@@ -62,17 +81,35 @@ def build(storage: Storage, ratings: DataFrame, keep_matrix: bool = True) -> Sav
     The full matrix is by far its largest table and recommending doesn't read it, so it need not be kept.
     """
     with storage.neighborhood_model.publish() as draft:
-        cells = _write_ratings(draft, ratings)
-        if keep_matrix:
-            write_matrix(draft, neighbors.marked_similarity(cells))
-        else:
-            draft.write("neighbors", neighbors.neighbor_lists(cells))
+        return write_model(draft, ratings, keep_matrix)
+
+
+def write_model(draft: Version, ratings: DataFrame, keep_matrix: bool = True) -> SavedModel:
+    """Fill a version with the model of some ratings."""
+    cells = _write_ratings(draft, ratings)
+    if keep_matrix:
+        write_matrix_of_cells(draft, cells)
+    else:
+        draft.write("neighbors", _by_item(neighbors.neighbor_lists(cells)))
     return SavedModel.read(draft)
 
 
-def write_matrix(draft: Version, matrix: DataFrame) -> None:
-    """Write a similarity matrix, and the neighbour lists that follow from it."""
-    draft.write("neighbors", neighbors.neighbor_lists_of_matrix(draft.write("similarity", matrix)))
+def write_matrix_of_cells(draft: Version, cells: DataFrame) -> None:
+    """Compute the matrix for ``write_matrix``. It comes out tile by tile, so it needs no shuffle to be laid out."""
+    grid = Grid.of(cells)
+    write_matrix(draft, neighbors.marked_similarity(cells, grid=grid), grid.n_blocks, is_tiled=grid.min_pieces == 1)
+
+
+def write_matrix(draft: Version, matrix: DataFrame, n_blocks: int = MATRIX_BLOCKS, is_tiled: bool = False) -> None:
+    """Write a similarity matrix, and the neighbour lists that follow from it.
+
+    Items are hashed into blocks and the pairs of two blocks lie together, so one item's pairs are in few files.
+    """
+    blocks = [hash_bucket(n_blocks, end) for end in similarity.ITEM_PAIR]
+    tiled = matrix.withColumns({"low_block": F.least(*blocks), "high_block": F.greatest(*blocks)})
+    written = draft.write("similarity", tiled if is_tiled else clustered(materialize(tiled), *_TILE, "item_1_id"))
+    draft.write("neighbors", _by_item(neighbors.neighbor_lists_of_matrix(written.drop(*_TILE))))
+    draft.write_notes(n_blocks=n_blocks)
 
 
 def load(storage: Storage) -> SavedModel:
@@ -85,6 +122,14 @@ def load_or_build(storage: Storage, ratings: DataFrame, keep_matrix: bool = True
     return load(storage) if storage.neighborhood_model.exists() else build(storage, ratings, keep_matrix)
 
 
+def load_or_center(storage: Storage, ratings: DataFrame) -> DataFrame:
+    """The saved model's centred ratings. Without a model they are saved on their own, and no similarity is computed."""
+    if storage.neighborhood_model.exists():
+        return load(storage).centered_ratings
+    saved = storage.centered_ratings.ensure(lambda draft: draft.write("rows", centered_ratings(ratings)))
+    return saved.read("rows", schemas.CENTERED_RATINGS)
+
+
 def refresh(storage: Storage, events: DataFrame) -> SavedModel:
     """Apply rating events to the saved model and replace all its tables together; the result equals a full rebuild.
 
@@ -97,9 +142,9 @@ def refresh(storage: Storage, events: DataFrame) -> SavedModel:
         merged = draft.write("stamped_ratings", changes.merge_events(stored, events).drop("origin"))
         cells = _write_ratings(draft, changes.current_rows(merged))
         if old.version.has("similarity"):
-            write_matrix(draft, _refreshed_matrix(old, cells))
+            _write_refreshed_matrix(draft, old, cells)
         else:
-            draft.write("neighbors", neighbors.neighbor_lists(cells))
+            draft.write("neighbors", _by_item(neighbors.neighbor_lists(cells)))
     return SavedModel.read(draft)
 
 
@@ -121,9 +166,21 @@ def describe(model: SavedModel) -> DataFrame:
     return reduce(DataFrame.union, summaries)
 
 
+def preview(model: SavedModel, n: int = PREVIEW_ROWS) -> DataFrame:
+    """Log each artefact's schema, and return ``n`` of its rows in columns that all artefacts share."""
+    shown, nothing = [], small_table(model.version.spark, [], _PREVIEW)
+    for name, table in model.artifacts().items():
+        log.info("Schema of %s:\n%s", name, table.schema.treeString())
+        names = {ARTIFACTS[name]: "model_value", "item_1_id": "item_id", "item_2_id": "other_item_id"}
+        some = nothing.unionByName(table.withColumnsRenamed(names).limit(n), allowMissingColumns=True)
+        numbered = some.agg(F.collect_list(F.struct("*")).alias("rows")).select(F.posexplode("rows"))
+        shown.append(numbered.select(F.lit(name).alias("artifact"), (F.col("pos") + 1).alias("row_no"), "col.*"))
+    return reduce(DataFrame.union, shown)
+
+
 def similar_to(storage: Storage, item_id: int, n: int = N_NEIGHBORS, threshold: float | None = None) -> DataFrame:
     """One item's ``n`` most similar items, from the saved matrix."""
-    return neighbors.similar_to(load(storage).similarity, item_id, n, threshold)
+    return neighbors.similar_to(load(storage).similarity_around(item_id), item_id, n, threshold)
 
 
 def publish_neighbor_lists(storage: Storage, ratings: DataFrame, k: int = N_NEIGHBORS) -> DataFrame:
@@ -159,16 +216,21 @@ def recommend_to_all(
 
 
 def _write_ratings(draft: Version, ratings: DataFrame) -> DataFrame:
-    """Write user means, centred ratings and cells, and return the cells."""
-    centered = with_user_means(ratings, draft.write("user_means", user_means(ratings)))
-    cells, _ = draft.write_all(cells=similarity.to_cells(centered), centered_ratings=centered.drop("average_rating"))
-    return cells
+    """Write user means, centred ratings and cells, and return the cells. What serving reads is laid out by user."""
+    centered = with_user_means(ratings, draft.write("user_means", clustered(user_means(ratings), "user_id")))
+    by_user = clustered(similarity.to_cells(centered), *PAIR)
+    return draft.write_all(cells=by_user, centered_ratings=centered.drop("average_rating"))[0]
+
+
+def _by_item(neighbor_lists: DataFrame) -> DataFrame:
+    return clustered(neighbor_lists, "item_id")
 
 
-def _refreshed_matrix(old: SavedModel, cells: DataFrame) -> DataFrame:
+def _write_refreshed_matrix(draft: Version, old: SavedModel, cells: DataFrame) -> None:
     items = similarity.changed_items(old.cells, cells)
     n_changed, n_items = items.agg(F.count_if("changed"), F.count("*")).first()
     log.info("%d of %d items have changed", n_changed, n_items)
     if n_changed > MAX_CHANGED_SHARE * n_items:
-        return neighbors.marked_similarity(cells)
-    return similarity.refresh_similarity(old.similarity, cells, items)
+        write_matrix_of_cells(draft, cells)
+    else:
+        write_matrix(draft, similarity.refresh_similarity(old.similarity, cells, items))

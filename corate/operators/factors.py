@@ -22,6 +22,7 @@ from corate.operators.ratings import COLUMNS, PAIR, complete, distinct_pairs, me
 from corate.operators.splits import Split
 from corate.plans.joins import lookup
 from corate.plans.parallel import concurrently
+from corate.plans.ranking import top_k
 from corate.plans.scratch import stored
 from corate.plans.shards import ShardedRatings
 
@@ -183,6 +184,13 @@ def predict_selected(model: FactorModel, pairs: DataFrame) -> DataFrame:
     return score_rows(model, distinct_pairs(pairs)).where(F.isnotnull("predicted_score"))
 
 
+def rank_selected(model: FactorModel, pairs: DataFrame, limit: int) -> DataFrame:
+    """Each user's ``limit`` best pairs of ``predict_selected``, ties to the smaller item id."""
+    best_first = [F.desc("predicted_score"), "item_id"]
+    ranked = top_k(predict_selected(model, pairs), ["user_id"], best_first, limit, "item_rank")
+    return ranked.select("user_id", "item_rank", "item_id", "predicted_score")
+
+
 def prediction_errors(model: FactorModel, ratings: DataFrame) -> DataFrame:
     """Every rating beside its prediction and absolute error, both null where it cannot be scored."""
     return score_rows(model, ratings).select(

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.numbers import rounded
-from corate.functions.vectors import total
 from corate.kernels.screens import Screen, contends, screened
 from corate.operators.ratings import user_means
 from corate.operators.similarity import item_similarity, rating_cells
 from corate.plans.ranking import top_k
 from corate.plans.scratch import materialize
+from corate.plans.tiles import Grid
+from corate.sources.layout import is_among
 
 N_NEIGHBORS = 5
 # Predictions take an undefined similarity as this, so it outranks negative ones.
@@ -34,14 +35,14 @@ class NeighborhoodModel:
 
     def for_user(self, user_id: int) -> "NeighborhoodModel":
         """The part of the model that one user's predictions read; the filter reaches the scans."""
-        is_user = F.col("user_id") == user_id
-        return replace(self, user_means=self.user_means.where(is_user), cells=self.cells.where(is_user))
+        return self._where(F.col("user_id") == user_id)
+
+    def for_users(self, rows: DataFrame) -> "NeighborhoodModel":
+        """A part of the model that holds the users of some stored rows. For a few users, little else is read."""
+        return self._where(is_among(rows, "user_id"))
 
-    def above(self, floor: float) -> "NeighborhoodModel":
-        """The model without the neighbours whose similarity is below ``floor``."""
-        kept = self.neighbors.withColumn("neighbors", F.filter("neighbors", lambda entry: entry.similarity >= floor))
-        summed = kept.withColumn("similarity_sum", total(F.col("neighbors.similarity")))
-        return replace(self, neighbors=summed.withColumn("similarity_sum", rounded(F.col("similarity_sum"))))
+    def _where(self, is_user: Column) -> "NeighborhoodModel":
+        return replace(self, user_means=self.user_means.where(is_user), cells=self.cells.where(is_user))
 
 
 def fit_neighborhood(ratings: DataFrame, k: int = N_NEIGHBORS) -> NeighborhoodModel:
@@ -77,9 +78,9 @@ def neighbor_lists(cells: DataFrame, k: int = N_NEIGHBORS) -> DataFrame:
     return _as_lists(nearest_items(cells, k, UNDEFINED_IN_PREDICTIONS))
 
 
-def marked_similarity(cells: DataFrame, k: int = N_NEIGHBORS) -> DataFrame:
+def marked_similarity(cells: DataFrame, k: int = N_NEIGHBORS, grid: Grid | None = None) -> DataFrame:
     """The whole matrix, with a mark on the few pairs that ``neighbor_lists_of_matrix`` has to look at."""
-    return item_similarity(cells, _contenders(k, UNDEFINED_IN_PREDICTIONS), mark_as=_CONTENDER)
+    return item_similarity(cells, _contenders(k, UNDEFINED_IN_PREDICTIONS), mark_as=_CONTENDER, grid=grid)
 
 
 def neighbor_lists_of_matrix(similarity: DataFrame, k: int = N_NEIGHBORS) -> DataFrame:

@@ -18,11 +18,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corate.functions.draws import DEFAULT_SEED, pair_draw, uniform_draw
+from corate.functions.draws import DEFAULT_SEED, pair_draw
 from corate.functions.numbers import rounded
 from corate.kernels.screens import Screen, reaches
 from corate.operators.ratings import PAIR, complete, rated_pairs, user_means, with_user_means
-from corate.plans.joins import lookup
+from corate.plans.joins import fan_out, lookup
+from corate.plans.parallel import hash_bucket
 from corate.plans.ranking import top_k
 from corate.plans.scratch import materialize
 from corate.plans.tiles import pair_sums
@@ -74,13 +75,13 @@ def pair_numerators(cells: DataFrame) -> DataFrame:
     )
 
 
-def item_similarity(cells: DataFrame, screen: Screen | None = None, mark_as: str | None = None) -> DataFrame:
+def item_similarity(cells: DataFrame, screen: Screen | None = None, **options) -> DataFrame:
     """The upper triangle of the similarity matrix: one row per co-rated pair, null where an item's norm is 0.
 
     The norms cover all raters of each item, not only the shared ones, which damps pairs with little overlap. A caller
     that needs few of the pairs can ``screen`` them inside the tasks that compute them; see ``pair_sums``.
     """
-    return _cosines(cells, _unit_value(), _norms(cells), screen=screen, mark_as=mark_as)
+    return _cosines(cells, _unit_value(), _norms(cells), screen=screen, **options)
 
 
 def strong_pairs(cells: DataFrame, threshold: float = STRONG_SIMILARITY) -> DataFrame:
@@ -89,19 +90,57 @@ def strong_pairs(cells: DataFrame, threshold: float = STRONG_SIMILARITY) -> Data
 
 
 def estimate_strong_pairs(
-    cells: DataFrame, threshold: float = STRONG_SIMILARITY, error: float = 0.04, seed: int = DEFAULT_SEED
+    cells: DataFrame,
+    threshold: float = STRONG_SIMILARITY,
+    n_draws: int = 48,
+    min_hits: int = 5,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """The pairs whose estimated similarity is at least ``threshold``, by DIMSUM sampling (Zadeh and Carlsson, 2013).
+    """Nearly all pairs whose similarity is at least ``threshold``, with their exact similarities.
 
-    An entry of an item's unit vector that is smaller than ``error`` is raised to it or dropped at random, keeping its
-    expected value. Estimates are unbiased with a standard deviation of at most about ``error``, and a pair costs at
-    most about ``1 / error**2`` products however many users rated it.
+    Only the pairs whose ``signatures`` agree in ``min_hits`` draws are verified. A pair with a similarity of 0.6
+    typically agrees in a quarter of the draws or more, so the defaults miss under one in a hundred of those.
     """
-    entries = lookup(cells, _norms(cells), "item_id").select(*PAIR, _unit_value().alias("value"))
-    size = F.abs("value")
-    kept = materialize(entries.where(uniform_draw(*PAIR, F.lit(seed)) * error < size))
-    raised = F.signum("value") * F.greatest(size, F.lit(error))
-    return _cosines(kept, raised, screen=_at_least(threshold)).where(F.col("similarity") >= threshold)
+    drawn = materialize(signatures(cells, n_draws, seed))
+    hits = pair_sums(drawn, {"one": F.lit(1)}, {"n": ("one", "one")}, screen=partial(reaches, score="n", bar=min_hits))
+    verified = similarity_of_pairs(cells, hits.where(F.col("n") >= min_hits).select(*ITEM_PAIR))
+    return verified.where(F.col("similarity") >= threshold)
+
+
+def signatures(cells: DataFrame, n_draws: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Let all items draw raters with the same dice, in proportion to their squared values (Moulton and Jiang, 2018).
+
+    Returns ``item_id`` and, as ``user_id``, a hash of the draw's number and its rater. Items agree the more often the
+    more similar they are. A very active user is drawn by few of their items, so most of that user's pairs never form.
+    """
+    weighted = cells.select(*PAIR, (_centered_total() ** 2).alias("weight")).where("weight > 0")
+    arrival = "-ln((shiftrightunsigned(xxhash64(user_id, {0}, {1}), 11) + 0.5D) / 9007199254740992D) / weight"
+    draws = ", ".join(f"xxhash64({n}, min_by(user_id, {arrival.format(n, seed)}))" for n in range(n_draws))
+    drawn = weighted.groupBy("item_id").agg(F.expr(f"array({draws}) AS draws"))
+    return drawn.selectExpr("item_id", "explode(draws) AS user_id")
+
+
+def similarity_of_pairs(cells: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The exact similarity of some distinct item pairs. Each walks the raters of whichever item has fewer."""
+    items = materialize(item_norms(cells).select("item_id", F.struct("n_raters", "item_id", "norm").alias("item")))
+    for end, name in zip(ITEM_PAIR, ("first", "second")):
+        pairs = lookup(pairs, items.toDF(end, name), end)
+    ends = "least(first, second).item_id AS item_id", "greatest(first, second).item_id AS other_id"
+    pairs = materialize(pairs.selectExpr(*ITEM_PAIR, *ends, "first.norm * second.norm AS norms"))
+    values = cells.select(*PAIR, _centered_total().alias("value"))
+    others = values.toDF("user_id", "other_id", "other")
+    shared = lookup(fan_out(values, pairs, "item_id"), others, ["user_id", "other_id"])
+    cosine = F.try_divide(F.sum(F.col("value") * F.col("other")), F.max("norms"))
+    return shared.groupBy(*ITEM_PAIR).agg(rounded(cosine).alias("similarity"))
+
+
+def sampled_similarity(cells: DataFrame, one_in: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A uniform sample of one in so many rows of the matrix, for that share of its products.
+
+    Items get random colours and each user is split by colour, so only pairs of one colour meet; norms stay whole.
+    """
+    colour = hash_bucket(one_in, "item_id", F.lit(seed))
+    return item_similarity(cells if one_in == 1 else cells.withColumn("user_id", F.xxhash64("user_id", colour)))
 
 
 def corater_similarity(cells: DataFrame, min_coraters: int = 3) -> DataFrame:
@@ -126,7 +165,7 @@ def cap_histories(ratings: DataFrame, max_items: int = 50, seed: int = DEFAULT_S
     busy_users = materialize(user_means(ratings).where(F.col("n_ratings") > max_items).select("user_id"))
     busy_rows = lookup(complete(ratings), busy_users, "user_id", "semi")
     drawn = rated_pairs(busy_rows).withColumn("draw", pair_draw(seed))
-    kept = top_k(drawn, ["user_id"], ["draw", "item_id"], max_items, "place").select(*PAIR)
+    kept = materialize(top_k(drawn, ["user_id"], ["draw", "item_id"], max_items, "place").select(*PAIR))
     return lookup(complete(ratings), busy_users, "user_id", "anti").unionByName(lookup(busy_rows, kept, PAIR, "semi"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.operators.ratings import rated_pairs
+from corate.operators.similarity import sampled_similarity
 from corate.plans.joins import lookup
 from corate.plans.scratch import materialize
 
@@ -13,7 +14,9 @@ PERCENTS = (10, 50, 90, 95, 99)
 # 2**11 registers give a HyperLogLog sketch a standard error of 2.3%.
 _SKETCH_BITS = 11
 # A quantile's rank is off by at most the inverse of this.
-_QUANTILE_ACCURACY = 2000
+_QUANTILE_ACCURACY = 5000
+# In a sample of so many pairs a rank has a standard error below 0.0004, which keeps the whole error within 0.002.
+SAMPLED_PAIRS = 1_600_000
 
 
 def model_size(ratings: DataFrame) -> DataFrame:
@@ -42,8 +45,12 @@ def model_size(ratings: DataFrame) -> DataFrame:
     )
 
 
-def model_quantiles(cells: DataFrame, similarity: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
-    """Approximate quantiles of ratings per user, ratings per item and defined similarity, from mergeable sketches."""
+def model_quantiles(cells: DataFrame, percents: Sequence[int] = PERCENTS, n_pairs: int = SAMPLED_PAIRS) -> DataFrame:
+    """Approximate quantiles of ratings per user, ratings per item and defined similarity, from mergeable sketches.
+
+    However large the matrix would be, only a uniform sample of ``n_pairs`` to twice as many of its rows is computed.
+    """
+    similarity = sampled_similarity(cells, max(model_size(cells).first()["n_item_pairs"] // n_pairs, 1))
     values = {
         "ratings_per_user": cells.groupBy("user_id").agg(F.sum("n_rows").cast("double").alias("value")),
         "ratings_per_item": cells.groupBy("item_id").agg(F.sum("n_rows").cast("double").alias("value")),

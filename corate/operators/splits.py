@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corate.errors import SampleSizeError
+from corate.errors import OptionError, SampleSizeError
 from corate.functions.draws import DEFAULT_SEED, pair_draw, uniform_draw
 from corate.operators.ratings import COLUMNS, PAIR, complete
 from corate.plans.joins import lookup, with_every_group
@@ -14,6 +14,7 @@ from corate.plans.parallel import expand_positions
 from corate.plans.scratch import materialize
 
 SPLIT_NAMES = ("train", "validation", "test")
+TRAIN_SHARE, VALIDATION_SHARE, HOLDOUT_RATE = 0.6, 0.5, 0.2
 # In standard deviations. A sample whose cut lies outside is drawn again with a wider margin, to the same result.
 SAMPLE_MARGIN = 6.0
 
@@ -51,12 +52,19 @@ class Split:
 
 
 def three_way_split(
-    ratings: DataFrame, train_share: float = 0.6, validation_share: float = 0.2, seed: int = DEFAULT_SEED
+    ratings: DataFrame,
+    train_share: float = TRAIN_SHARE,
+    validation_share: float = VALIDATION_SHARE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Add ``split_name``. Train keeps repeated rows; validation and test hold each distinct row once."""
+    """Add ``split_name``. Validation takes its share of what train leaves, and test the rest.
+
+    Train keeps repeated rows; validation and test hold each distinct row once.
+    """
+    _check_shares(train_share, validation_share)
     rows, draw = complete(ratings), pair_draw(seed)
     train = rows.where(draw < train_share).withColumn("split_name", F.lit("train"))
-    name = F.when(draw < train_share + validation_share, "validation").otherwise("test")
+    name = F.when(draw < train_share + (1 - train_share) * validation_share, "validation").otherwise("test")
     return train.union(rows.where(draw >= train_share).distinct().withColumn("split_name", name))
 
 
@@ -77,11 +85,14 @@ def split_counts(split: Split) -> DataFrame:
     return with_every_group(counts, "split_name", SPLIT_NAMES)
 
 
-def holdout_split(centered: DataFrame, rate: float = 0.2, step: float = 0.1, seed: int = DEFAULT_SEED) -> DataFrame:
+def holdout_split(
+    centered: DataFrame, rate: float = HOLDOUT_RATE, step: float = 0.1, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Mark about ``rate`` of each user's distinct centred ratings as ``held_out``.
 
     A user's ``holdout_rate`` rises by ``step`` until it catches a rating; the user's smallest draw tells where that is.
     """
+    _check_shares(rate)
     distinct = centered.groupBy(*COLUMNS).agg(F.max("normalized_rating").alias("normalized_rating"))
     drawn = materialize(distinct.withColumn("draw", pair_draw(seed)))
     n_steps = F.greatest(F.floor((F.min("draw") - rate) / step), F.lit(0))
@@ -113,6 +124,11 @@ def sample_exact(rows: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFr
         margin *= 4
 
 
+def _check_shares(*shares: float) -> None:
+    if not all(0 <= share <= 1 for share in shares):
+        raise OptionError("a share of the ratings must be from 0 to 1")
+
+
 def _drawn_below(rows: DataFrame, bound: float, seed: int) -> DataFrame:
     """The rows whose ``_draw`` is below ``bound``. Copies are numbered, so that each has a draw of its own."""
 

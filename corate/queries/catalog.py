@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corate.operators import catalog
-from corate.plans.scratch import materialize
+from corate.operators import catalog, new_items
 from corate.queries.inputs import Inputs
 
 
@@ -14,7 +13,7 @@ def page_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's taste by genre."""
-    return catalog.user_genre_profile(Inputs(spark, data_dir).ratings, materialize(page_metadata(spark, data_dir)))
+    return catalog.user_genre_profile(Inputs(spark, data_dir).ratings, page_metadata(spark, data_dir))
 
 
 def genre_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +21,11 @@ def genre_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.genre_top_items(Inputs(spark, data_dir).ratings, page_metadata(spark, data_dir))
 
 
+def job_recommend_new_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's ten best items among those that nobody has rated, by their genres and the user's taste."""
+    return new_items.recommend_new_items(Inputs(spark, data_dir).ratings, page_metadata(spark, data_dir))
+
+
 def item_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's mean rating beside its site score, and the items that only one side knows."""
     data = Inputs(spark, data_dir)

@@ -35,3 +35,19 @@ SELECT item_id,
     round(average_rating - nullif(avg_score, 0), 9) AS score_gap
 FROM means FULL JOIN fetched USING (item_id) LEFT JOIN metadata USING (item_id)
 """
+
+NEW_ITEM_LISTS = f"""
+WITH {COMPLETE}, {_GENRES},
+overall AS (SELECT user_id, avg(rating) AS base FROM complete GROUP BY ALL),
+tastes AS (SELECT user_id, genre, avg(rating) AS liking FROM complete JOIN genres USING (item_id) GROUP BY ALL),
+scores AS (
+    SELECT user_id, item_id, round(avg(coalesce(liking, base)), 9) AS predicted_score, title
+    FROM (FROM overall, (FROM genres ANTI JOIN complete USING (item_id))) LEFT JOIN tastes USING (user_id, genre)
+    GROUP BY user_id, item_id, title HAVING count(liking) > 0
+)
+SELECT user_id, item_id,
+    row_number() OVER (PARTITION BY user_id ORDER BY predicted_score DESC, item_id)::INTEGER AS item_rank,
+    predicted_score, title
+FROM scores WHERE predicted_score >= 6
+QUALIFY item_rank <= 10
+"""

@@ -3,10 +3,12 @@
 from corate.queries.shared_sql import (
     CENTERED,
     COMPLETE,
+    DEDUPLICATED,
     EVIDENCE_LISTS,
     HOLDOUT,
     MATRIX,
     MEANS,
+    MERGED_EVENTS,
     PAIR_DRAW,
     SCORE,
     SCORES,
@@ -143,3 +145,33 @@ SELECT recommender, count(user_id) AS n_users,
     avg(gain / list_sum([1 / log2(n + 1) FOR n IN generate_series(1, least(10, n_relevant))])) AS ndcg_at_10
 FROM names LEFT JOIN by_user USING (recommender) GROUP BY ALL
 """
+
+
+def _test_scores(ratings: str) -> str:
+    return f"""
+    WITH rated AS (FROM {ratings}), {CENTERED}, {MATRIX}, wanted AS (SELECT user_id, item_id FROM test), {SCORES}
+    FROM scores
+    """
+
+
+_EARLY_EVENTS = "(FROM rating_events WHERE event_time < TIMESTAMPTZ '2025-03-24 00:00:00+00')"
+
+PROMOTION_REPORT = f"""
+WITH old AS (WITH {COMPLETE}, {DEDUPLICATED} FROM deduplicated),
+newer AS (WITH {MERGED_EVENTS.replace("rating_events", _EARLY_EVENTS)} FROM merged),
+newest AS (WITH {MERGED_EVENTS} FROM merged),
+test AS (FROM newest ANTI JOIN old USING (user_id, item_id) ANTI JOIN newer USING (user_id, item_id)),
+figures AS (
+    SELECT count(*) AS n_test, count(a.predicted_score) AS n_old, count(b.predicted_score) AS n_newer,
+        count(a.predicted_score + b.predicted_score) AS n_common,
+        avg(abs(a.predicted_score - rating)) FILTER (b.predicted_score IS NOT NULL) AS old_mae,
+        avg(abs(b.predicted_score - rating)) FILTER (a.predicted_score IS NOT NULL) AS newer_mae,
+        coalesce(round(newer_mae, 9) <= round(old_mae, 9), false) AS wins
+    FROM test LEFT JOIN ({_test_scores("old")}) AS a USING (user_id, item_id)
+    LEFT JOIN ({_test_scores("newer")}) AS b USING (user_id, item_id)
+)
+SELECT 'current' AS model_name, (SELECT count(*) FROM old) AS n_ratings, n_test, n_old AS n_scored, n_common,
+    old_mae AS mae, NOT wins AS is_published
+FROM figures
+UNION ALL SELECT 'candidate', (SELECT count(*) FROM newer), n_test, n_newer, n_common, newer_mae, wins FROM figures
+"""

@@ -42,6 +42,13 @@ def mf_predict_selected(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.predict_selected(factors.fit(data.ratings).materialized(), data.table("candidate_pairs"))
 
 
+def mf_rank_selected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's 50 best candidate items by the factor model's score."""
+    data = Inputs(spark, data_dir)
+    model = factors.fit(data.ratings).materialized()
+    return factors.rank_selected(model, data.table("candidate_pairs"), jobs.REQUEST_LIST_LENGTH)
+
+
 def mf_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test rating beside the prediction of a model fitted on train."""
     split = Split.of(Inputs(spark, data_dir).ratings)

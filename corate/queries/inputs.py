@@ -9,6 +9,9 @@ from corate.session import apply_defaults
 from corate.sources.storage import Storage
 from corate.sources.tables import read_table, stream_table
 
+# A stream works off a long backlog in batches of this many files.
+FILES_PER_BATCH = 1000
+
 
 class Inputs:
     """The tables of one folder, and a fresh storage root for one query's results."""
@@ -20,7 +23,7 @@ class Inputs:
         return read_table(self.spark, self.data_dir, name)
 
     def stream(self, name: str) -> DataFrame:
-        return stream_table(self.spark, self.data_dir, name)
+        return stream_table(self.spark, self.data_dir, name, FILES_PER_BATCH)
 
     @cached_property
     def ratings(self) -> DataFrame:

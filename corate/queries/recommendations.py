@@ -1,10 +1,12 @@
 """Scores and recommendations from the neighbourhood model."""
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from corate.jobs import full_refresh, neighborhood
+from corate.jobs import full_refresh, neighborhood, publishing
 from corate.operators import baselines, catalog, predict, recommend
 from corate.operators.neighbors import fit_neighborhood
 from corate.operators.similarity import rating_cells, strong_pairs
@@ -12,6 +14,9 @@ from corate.plans.parallel import concurrently
 from corate.plans.scratch import materialize
 from corate.queries.inputs import Inputs
 
+# Requests from here on are published in a second run.
+SECOND_RUN_FROM = datetime(2025, 3, 17, tzinfo=UTC)
+
 
 def predict_selected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of each candidate pair, from its item's five nearest neighbours."""
@@ -45,6 +50,16 @@ def job_recommend_cf(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighborhood.answer_requests(data.storage, data.table("recommend_requests"))
 
 
+def job_publish_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the requests' lists in two runs; returns what the result folder then holds, each user's latest list."""
+    data = Inputs(spark, data_dir)
+    neighborhood.load_or_build(data.storage, data.ratings, keep_matrix=False)
+    is_early = F.col("requested_at") < SECOND_RUN_FROM
+    for in_run in (is_early, ~is_early):
+        publishing.publish_lists(data.storage, data.table("recommend_requests").where(in_run))
+    return publishing.read_lists(data.storage)
+
+
 def job_present_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written answers read back, with each item's titles, site score and genres."""
     data = Inputs(spark, data_dir)

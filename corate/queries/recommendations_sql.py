@@ -152,3 +152,11 @@ WITH {COMPLETE}, {DEDUPLICATED}, {PARSED_LINES}, {MERGED_FILES},
 rated AS (FROM merged), {CENTERED}, {MATRIX}, {EVIDENCE_LISTS}, {PAGES}
 SELECT lists.*, title FROM lists JOIN metadata USING (item_id)
 """
+
+PUBLISHED_LISTS = f"""
+SELECT user_id, item_id, request_id, item_rank, predicted_score
+FROM ({REQUEST_ANSWERS}) SEMI JOIN (
+    FROM recommend_requests
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY requested_at DESC, request_id DESC) = 1
+) USING (request_id)
+"""

@@ -33,6 +33,12 @@ def describe_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighborhood.describe(neighborhood.load_or_build(data.storage, data.ratings))
 
 
+def preview_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty rows of each of the saved model's three artefacts; their schemas are logged."""
+    data = Inputs(spark, data_dir)
+    return neighborhood.preview(neighborhood.load_or_build(data.storage, data.ratings))
+
+
 def model_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The similarity matrix after the model was exported as CSV and loaded again."""
     data = Inputs(spark, data_dir)
@@ -88,7 +94,7 @@ def similarity_capped_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strongly similar pairs, estimated from a sample of the entries of popular items."""
+    """Strongly similar pairs, found by hashing and then verified, without building the matrix."""
     return similarity.estimate_strong_pairs(_cells(spark, data_dir))
 
 
@@ -99,8 +105,7 @@ def approx_model_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_model_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of user activity, item popularity and similarity, for choosing caps and thresholds."""
-    cells = _cells(spark, data_dir)
-    return sizing.model_quantiles(cells, similarity.item_similarity(cells))
+    return sizing.model_quantiles(_cells(spark, data_dir))
 
 
 def similar_item_groups(spark: SparkSession, data_dir: str) -> DataFrame:

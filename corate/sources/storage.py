@@ -22,6 +22,7 @@ class Storage:
     ratings = _folder("tables/ratings", "The stored ratings table.")
     quarantine = _folder("quarantine", "Import lines that do not fit the schema; one version per import.")
     neighborhood_model = _folder("model/neighborhood", "The serving item-to-item model.")
+    centered_ratings = _folder("model/centered", "Centred ratings, saved for an evaluation while there is no model.")
     neighbor_lists = _folder("model/neighbor_lists", "Neighbour lists published for other systems.")
     factor_model = _folder("model/factors", "The serving matrix factorisation.")
     evaluation = _folder("eval", "The hold-out set and the model built without it.")
@@ -30,6 +31,7 @@ class Storage:
     factor_request_lists = _folder("out/factor_requests", "Factor model answers to a table of requests, as CSV.")
     all_user_lists = _folder("out/all_users", "Every user's neighbourhood list.")
     factor_all_user_lists = _folder("out/factor_all_users", "Every user's factor model list.")
+    publication_ledger = _folder("tables/published", "The published lists and the requests that they answer.")
     titled_lists = _folder("out/titled", "Every user's list with titles, from the full refresh.")
 
     @property
@@ -47,15 +49,20 @@ class Storage:
         """CSV files of further ratings, to be merged into the table."""
         return self.path("input", "imports")
 
+    @property
+    def published_lists(self) -> str:
+        """CSV files that hold each requesting user's current list and nothing else."""
+        return self.path("out", "current")
+
     def path(self, *names: object) -> str:
         return filesystem.child(self.root, *names)
 
     def folder(self, *names: object) -> VersionedFolder:
         return VersionedFolder(self.spark, self.path(*names))
 
-    def user_list(self, user_id: int) -> VersionedFolder:
-        """The result of a single-user call."""
-        return self.folder("out", user_id)
+    def user_list(self, user_id: int) -> str:
+        """The folder with the one CSV file that single-user calls write."""
+        return self.path("out", user_id)
 
     def sample(self, size: int) -> VersionedFolder:
         return self.folder("samples", f"ratings_{size}")

@@ -6,8 +6,8 @@ A result lives in numbered sub-folders::
 
 A writer fills a fresh sub-folder and creates the empty ``_PUBLISHED`` marker last; readers take the highest marked
 number. So several tables change together or not at all, a job can read the version it is about to replace, and a
-killed job leaves only a folder that nobody reads. Nothing published is overwritten or deleted: ``superseded`` lists
-what a retention policy may remove.
+killed job leaves only a folder that nobody reads. Nothing published is overwritten or deleted: a ``_WITHDRAWN``
+marker rolls a version back, and ``superseded`` lists what a retention policy may remove.
 """
 
 import json
@@ -21,9 +21,11 @@ from pyspark.sql.types import StructType
 
 from corate.errors import NotPublishedError
 from corate.plans.parallel import concurrently
+from corate.plans.scratch import read_stored
 from corate.sources import filesystem
 
 _MARKER = "_PUBLISHED"
+_WITHDRAWN = "_WITHDRAWN"
 _NOTES = "_notes.json"
 
 
@@ -42,7 +44,7 @@ class Version:
         return filesystem.exists(self.spark, self.path(table))
 
     def read(self, table: str, schema: str | StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(filesystem.escape_glob(self.path(table)))
+        return read_stored(self.spark, self.path(table), schema)
 
     def write(self, table: str, frame: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as read back, so that later steps start from the files."""
@@ -70,12 +72,7 @@ class VersionedFolder:
 
     def versions(self) -> list[Version]:
         """Published versions, oldest first. Of several attempts at one number, only one is listed."""
-        by_number = {}
-        for marker in sorted(filesystem.find(self.spark, self.uri, f"v[0-9]*-*/{_MARKER}")):
-            name = marker.split("/")[-2]
-            number = int(name[1:].partition("-")[0])
-            by_number[number] = Version(self.spark, number, filesystem.child(self.uri, name))
-        return list(by_number.values())
+        return [version for version, marker in self._last_markers().values() if marker == _MARKER]
 
     def exists(self) -> bool:
         return bool(self.versions())
@@ -87,15 +84,22 @@ class VersionedFolder:
             raise NotPublishedError(f"nothing is published under {self.uri}; run the job that builds it first")
         return versions[-1]
 
-    def superseded(self) -> list[str]:
-        """Folders of published versions that readers no longer pick."""
-        return [version.uri for version in self.versions()[:-1]]
+    def superseded(self, keep: int = 1) -> list[str]:
+        """Folders of the published versions before the last ``keep``."""
+        return [version.uri for version in self.versions()[:-keep]]
+
+    def withdraw(self) -> Version:
+        """Take the current version out of service, and return the one before it; fails if there is none."""
+        if len(versions := self.versions()) < 2:
+            raise NotPublishedError(f"there is no earlier version under {self.uri} to go back to")
+        filesystem.create_text(self.spark, versions[-1].path(_WITHDRAWN))
+        return versions[-2]
 
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[Version]:
         """Yield an empty version, which is published if the block ends without an error and removed otherwise."""
         if number is None:
-            number = max((version.number for version in self.versions()), default=0) + 1
+            number = max(self._last_markers(), default=0) + 1
         folder = filesystem.OwnedFolder(self.spark, self.uri, f"v{number:010d}")
         draft = Version(self.spark, number, folder.uri)
         try:
@@ -111,3 +115,11 @@ class VersionedFolder:
             with self.publish() as draft:
                 build(draft)
         return self.current()
+
+    def _last_markers(self) -> dict[int, tuple[Version, str]]:
+        by_number = {}
+        for path in sorted(filesystem.find(self.spark, self.uri, f"v[0-9]*-*/{{{_MARKER},{_WITHDRAWN}}}")):
+            *_, name, marker = path.split("/")
+            number = int(name[1:].partition("-")[0])
+            by_number[number] = Version(self.spark, number, filesystem.child(self.uri, name)), marker
+        return by_number

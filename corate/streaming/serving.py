@@ -1,5 +1,7 @@
 """Streams that are answered from the saved neighbourhood model, as it was when the job was created."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from corate.operators.requests import DEFAULT_THRESHOLD, has_valid_user
 from corate.operators.similarity import STRONG_SIMILARITY
 from corate.plans.joins import lookup
 from corate.plans.scratch import materialize
+from corate.sources.layout import is_among
 from corate.sources.storage import Storage
 from corate.streaming.job import StreamJob
 from corate.streaming.tables import AppendTable, UpsertTable
@@ -32,14 +35,15 @@ class RequestServer(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         in_order = F.sort_array(F.collect_list(F.struct("item_rank", "item_id")))["item_id"]
-        answers = answer_requests(self.model, batch).groupBy("request_id").agg(in_order.alias("item_ids"))
+        model = self.model.for_users(batch)
+        answers = answer_requests(model, batch).groupBy("request_id").agg(in_order.alias("item_ids"))
         outcome = (
             F.when(~has_valid_user(), "bad_user")
             .when(F.isnull("average_rating"), "unknown_user")
             .when(F.isnull("item_ids"), "empty")
             .otherwise("served")
         )
-        responses = lookup(batch, self.model.user_means, "user_id", "left").join(answers, "request_id", "left")
+        responses = lookup(batch, model.user_means, "user_id", "left").join(answers, "request_id", "left")
         item_ids = F.coalesce("item_ids", F.array())
         self.table.append(batch_id, responses.withColumns({"outcome": outcome, "item_ids": item_ids}))
 
@@ -63,8 +67,10 @@ class PredictionError(StreamJob):
         return changes.rate_events(stream).select(*PAIR, "rating", changes.event_day())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = materialize(lookup(batch, self.model.cells.select(*PAIR), PAIR, "anti"))
-        scored = lookup(unseen, predict_selected(self.model, unseen), PAIR, "left")
+        model = self.model.for_users(batch)
+        model = replace(model, neighbors=model.neighbors.where(is_among(batch, "item_id")))
+        unseen = materialize(lookup(batch, model.cells.select(*PAIR), PAIR, "anti"))
+        scored = lookup(unseen, materialize(predict_selected(model, unseen)), PAIR, "left")
         days = scored.groupBy("event_day").agg(
             F.count("*").alias("n_events"),
             F.count("predicted_score").alias("n_scored"),
@@ -93,11 +99,11 @@ class SimilarSuggestions(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         near = (
-            lookup(batch, self.model.neighbors, "item_id")
+            lookup(batch, self.model.neighbors.where(is_among(batch, "item_id")), "item_id")
             .select(*batch.columns, F.inline("neighbors").alias("suggested_id", "similarity"))
             .where(F.col("similarity") >= self.min_similarity)
         )
-        rated = self.model.cells.selectExpr("user_id", "item_id AS suggested_id")
+        rated = self.model.for_users(batch).cells.selectExpr("user_id", "item_id AS suggested_id")
         self.table.append(batch_id, lookup(near, rated, rated.columns, "anti"))
 
     def result(self) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from corate.plans.joins import lookup
 from corate.sources import filesystem
+from corate.sources.layout import clustered, is_among
 from corate.sources.tables import small_table
 from corate.sources.versions import Version, VersionedFolder
 
@@ -39,7 +40,8 @@ class UpsertTable:
     """A table with one row per key, stored as a log of changed rows in which the latest wins.
 
     A batch writes only what it changed. Every ``compact_every``-th version holds the whole table instead, so a reader
-    never merges more versions than that; the number must stay the same for the life of the table.
+    never merges more versions than that; the number must stay the same for the life of the table. Whole versions are
+    laid out by key, so a small batch reads only the buckets of its own keys.
     """
 
     folder: VersionedFolder
@@ -68,7 +70,8 @@ class UpsertTable:
 
     def previous(self, batch_id: int, touched: DataFrame) -> DataFrame:
         """The rows, as they were before a batch, for the keys of ``touched``, a stored table with one row per key."""
-        return self._latest(lookup(self._log(before_batch=batch_id), touched.select(*self.keys), self.keys, "semi"))
+        nearby = self._log(before_batch=batch_id).where(is_among(touched, self.keys[0]))
+        return self._latest(lookup(nearby, touched.select(*self.keys), self.keys, "semi"))
 
     def read(self) -> DataFrame:
         return self._latest(self._log())
@@ -97,7 +100,9 @@ class UpsertTable:
 
     def _publish(self, number: int, rows: DataFrame) -> None:
         with self.folder.publish(number) as draft:
-            draft.write("rows", self._numbered(number, rows))
+            is_whole = number % self.compact_every == 0
+            in_order = clustered(rows, *self.keys) if is_whole else rows.sortWithinPartitions(*self.keys)
+            draft.write("rows", self._numbered(number, in_order))
 
 
 def _versions(folder: VersionedFolder, before_batch: int | None) -> list[Version]:

@@ -75,13 +75,15 @@ def test_a_job_without_its_model_fails_with_a_message(corate, capsys):
     assert "run the job that builds it first" in capsys.readouterr().err
 
 
-def test_the_life_of_a_neighbourhood_model(corate, root):
+def test_the_life_of_a_neighbourhood_model(corate, root, monkeypatch):
     assert "similarity" in corate("true false true false ROOT")
     assert "similarity" in corate("run true false false false ROOT")
 
     config = {"factors": False, "storage_root": root, "user_id": 9, "threshold": 0, "result_limit": 30}
     Path(root, "job.json").write_text(json.dumps(config))
-    assert "The Show" in corate("--config ROOT/job.json")
+    monkeypatch.setattr(cli, "_ROWS_SHOWN", 3)
+    presented = corate("--config ROOT/job.json")
+    assert presented.count("The Show") > 3 and "only showing" not in presented
     [listed] = Path(root, "out", "9").rglob("*.csv")
     assert len(listed.read_text().splitlines()) == 31
 
@@ -93,6 +95,8 @@ def test_the_life_of_a_neighbourhood_model(corate, root):
     assert "similarity" in corate(f"import-model {corate('export-model --root ROOT')} --root ROOT")
     assert "suggested_id" in corate("stream suggestions --root ROOT")
     assert "similarity" in corate("refresh --root ROOT")
+    assert "v0000000002" in corate("roll-back --root ROOT")
+    assert "model_value" in corate("preview --root ROOT")
 
 
 def test_the_life_of_a_factor_model(corate, root):
@@ -101,6 +105,7 @@ def test_the_life_of_a_factor_model(corate, root):
     assert "validation_mae" in corate("train first --iterations 1 --root ROOT")
     assert corate("fold-in --root ROOT") == "3 users added"
     assert "The Show" in corate("true true false false ROOT 500")
+    assert corate("rank 500 1 2 3 --limit 2 --root ROOT").count("|500 ") == 2
     assert "is_new" in corate("refresh --model factors --root ROOT")
     assert list(Path(corate("answer --model factors --root ROOT")).glob("*.csv"))
     corate("recommend-all --model factors --limit 3 --root ROOT")
@@ -110,6 +115,8 @@ def test_the_life_of_a_factor_model(corate, root):
 def test_the_life_of_a_ratings_table(corate, root):
     assert corate("load --root ROOT") == f"{len(odd_tables.complete_ratings())} ratings loaded, 5 lines quarantined"
     assert "n_off_scale" in corate("check --root ROOT")
+    assert "|-4 " in corate("unseen 9 --root ROOT")
+    assert "n_holdout" in corate("evaluate --holdout-rate 0.5 --root ROOT")
     assert "samples/ratings_12/" in corate("sample 12 --root ROOT")
     assert "|inserted|2 " in corate("merge-files --root ROOT")
     assert "updated" in corate("merge-events --root ROOT")

@@ -9,9 +9,11 @@ import pytest
 
 from corate.errors import SampleSizeError
 from corate.operators import splits
+from corate.operators.similarity import rating_cells, sampled_similarity, signatures
 from corate.queries import ratings, similarity
 from corate.queries.similarity_sql import SIMILARITY_MATRIX
-from corate.sources.tables import read_table
+from corate.sources.schemas import RATINGS
+from corate.sources.tables import read_table, small_table
 from tests import odd_tables
 from tests.support import rows, run_sql
 
@@ -49,7 +51,28 @@ def test_estimated_strong_pairs(spark, series_dir, matrix):
     assert np.mean([pair in estimates for pair in strong]) >= 0.99
     errors = np.abs([estimate - matrix[pair] for pair, estimate in estimates.items()])
     assert min(estimates.values()) >= 0.5
-    assert 1e-3 < errors.max() < 0.1
+    assert errors.max() < 2e-9
+
+
+def test_hashing_spares_most_pairs_of_a_very_active_user(spark):
+    collector = [(-1, item, 3 + item % 5) for item in range(900)]
+    others = [(user, (user * 7 + n * (1 + user % 97)) % 900, 3 + 4 * n) for user in range(12_000) for n in range(2)]
+    cells = rating_cells(small_table(spark, others + collector, RATINGS))
+
+    def n_products(table) -> int:
+        return table.groupBy("user_id").count().selectExpr("sum(count * (count - 1) div 2)").first()[0]
+
+    assert n_products(signatures(cells, 48)) < 0.25 * n_products(cells)
+
+
+def test_a_sample_of_the_matrix_holds_true_rows_of_all_kinds(spark, series_dir, matrix):
+    sample = rows(sampled_similarity(rating_cells(read_table(spark, series_dir, "ratings")), one_in=4))
+    assert len(sample) == pytest.approx(len(matrix) / 4, rel=0.02)
+    assert [value for _, _, value in sample] == pytest.approx([matrix[a, b] for a, b, _ in sample], abs=2e-9)
+    defined = np.array([value for value in matrix.values() if value is not None])
+    for share in (0.1, 0.5, 0.9, 0.99):
+        estimate = np.quantile([value for _, _, value in sample if value is not None], share)
+        assert (defined < estimate).mean() - 0.015 <= share <= (defined <= estimate).mean() + 0.015
 
 
 def test_model_size(spark, series_dir, matrix):

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from itertools import pairwise, product
+from itertools import groupby, pairwise, product
 
 import numpy as np
 import pytest
@@ -125,6 +125,12 @@ def test_selected_pairs(result, saved):
     assert result(factors.mf_predict_selected) == expected
 
 
+def test_ranked_candidates(result):
+    scored = sorted(result(factors.mf_predict_selected), key=lambda row: (row[0], -row[2], row[1]))
+    lists = [enumerate(group, start=1) for _, group in groupby(scored, lambda row: row[0])]
+    assert result(factors.mf_rank_selected) == [(user, rank, *rest) for one in lists for rank, (user, *rest) in one]
+
+
 def test_predictions_of_test_ratings(result, fitted):
     users, items = fitted(TRAIN)
 

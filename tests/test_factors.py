@@ -6,6 +6,7 @@ import pytest
 from corate.errors import OptionError, UnknownUserError
 from corate.jobs import factors as jobs
 from corate.operators import factor_search, factors, list_quality
+from corate.operators.factor_search import Approximation
 from corate.operators.factors import FactorModel, Fitting, Spec
 from corate.plans import matches
 from corate.plans.scratch import materialize
@@ -81,20 +82,31 @@ def test_a_saved_model_is_loaded_unchanged_and_replaces_the_last(spark, storage)
     assert rows(loaded.user_factors) == rows(model.user_factors)
     assert rows(loaded.item_factors) == rows(model.item_factors)
     assert [row.item_id for row in jobs.recommend_to_user(storage, 0).collect()] == [2, 0]
+    assert rows(jobs.rank_for_user(storage, 0, [0, 99, 2, 1, 1], limit=2), "item_rank", "item_id") == [(1, 1), (2, 2)]
     with pytest.raises(UnknownUserError):
         jobs.recommend_to_user(storage, 4)
     with pytest.raises(OptionError):
         jobs.recommend_to_user(storage, 0, limit=0)
 
 
-def test_folding_in_only_adds_users_and_only_once(spark, storage, odd_dir, odd_ratings):
+def test_folding_in_can_be_repeated_and_follows_later_events(spark, storage, odd_dir, odd_ratings):
     events = read_table(spark, odd_dir, "rating_events")
     before = jobs.fit(storage, odd_ratings, iterations=1)
-    added = rows(jobs.fold_in_users(storage, events).where("entity = 'user'"), "entity_id", "factors")
-    assert jobs.fold_in_users(storage, events).where("entity = 'user'").isEmpty()
+    first = rows(jobs.fold_in_users(storage, events))
+    assert rows(jobs.fold_in_users(storage, events)) == first
+    added = {user: (n_ratings, vector) for entity, user, n_ratings, vector in first if entity == "user"}
+    assert list(added) == [500, 501, 502]
+
+    event = (9000, 500, 20, "rate", 1, odd_tables.at(999), odd_tables.at(999))
+    later = small_table(spark, [event], schemas.INPUT_TABLES["rating_events"])
+    updated = rows(jobs.fold_in_users(storage, later).where("entity = 'user'").drop("entity"))
+    assert [(user, n - added[user][0], vector == added[user][1]) for user, n, vector in updated] == [
+        (500, 1, False),
+        (501, 0, True),
+        (502, 0, True),
+    ]
     after = jobs.load(storage)
-    assert [user for user, _ in added] == [500, 501, 502]
-    assert rows(after.user_factors) == sorted(rows(before.user_factors) + added)
+    assert rows(after.user_factors) == sorted(rows(before.user_factors) + [row[::2] for row in updated])
     assert rows(after.item_factors) == rows(before.item_factors)
 
 
@@ -150,17 +162,18 @@ class TestSearchOverManyBlocks:
         assert (catalog.hulls.ceilings(users) >= (users @ items.T).max(axis=1, keepdims=True)).mean() < 0.4
 
 
-def test_short_shortlists_find_most_of_the_exact_lists(spark):
+def test_shortlists_grow_until_they_find_most_of_the_exact_lists(spark):
     draw = np.random.default_rng(1)
     model = model_of(spark, draw.normal([3, 0, 0, 0], 0.6, (400, 4)), draw.normal([2, 0, 0, 0], 0.5, (2000, 4)))
     rated = [(user, item) for user in range(400) for item in range(user % 200, 2000, 200) if user]
     history = materialize(small_table(spark, rated + [(0, item) for item in range(1990)], schemas.HISTORY))
     exact = materialize(factor_search.recommend(model, history))
-    approximate = materialize(factor_search.recommend_approximately(model, history, shortlist=60))
+    options = Approximation(least_recall=0.98, shortlist=40)
+    approximate = materialize(factor_search.recommend_approximately(model, history, options=options))
 
     wanted, found = (set(rows(lists, "user_id", "item_id")) for lists in (exact, approximate))
     assert len(found) == 4000 and not found & set(rows(history))
-    assert 0.9 < len(wanted & found) / 4000 < 1
+    assert 0.98 <= len(wanted & found) / 4000 < 1
     report = list_quality.retrieval_loss(exact, approximate).collect()
     assert np.mean([row.recall for row in report]) == pytest.approx(len(wanted & found) / 4000)
     assert all(row.n_lists == 400 and 0 <= row.score_loss < 0.05 for row in report)

@@ -99,7 +99,21 @@ def test_undefined_scores_use_up_places_except_in_lists_with_evidence(model):
     assert in_order(recommend.recommend_with_evidence(model.for_user(2), limit=2)) == [(40, 7.669858)]
 
 
-def test_one_users_list_is_one_ordered_file(built):
+def test_a_preview_shows_rows_of_each_artefact_and_logs_its_schema(model, caplog):
+    with caplog.at_level(logging.INFO, "corate"):
+        shown = rows(neighborhood.preview(model, 8))
+    whole = {
+        "centered_ratings": [(user, item, None, *values) for user, item, *values in rows(model.centered_ratings)],
+        "similarity": [(None, first, second, None, value) for first, second, value in rows(model.similarity)],
+        "user_means": [(user, None, None, None, mean) for user, mean in rows(model.user_means)],
+    }
+    assert [row[:2] for row in shown] == [(name, n + 1) for name in whole for n in range(min(8, len(whole[name])))]
+    assert len({row[2:] for row in shown if row[2:] in whole[row[0]]}) == len(shown)
+    assert "normalized_rating: double" in caplog.text
+
+
+def test_one_users_list_is_one_ordered_file_however_often_it_is_written(built):
+    assert neighborhood.recommend_to_user(built, 6, limit=0, threshold=0).count() == 4
     neighborhood.recommend_to_user(built, 6, threshold=5)
     [file] = Path(built.root, "out", "6").rglob("*.csv")
     assert file.read_text().splitlines() == ["item_id,predicted_score", "40,9.773048", "10,5.447467"]

@@ -51,6 +51,7 @@ SQL = {
     recommendations.predict_rated_only: recommendations_sql.RATED_ONLY_SCORES,
     recommendations.predict_from_rated_neighbors: recommendations_sql.SCORES_FROM_RATED_NEIGHBORS,
     recommendations.job_recommend_cf: recommendations_sql.REQUEST_ANSWERS,
+    recommendations.job_publish_results: recommendations_sql.PUBLISHED_LISTS,
     recommendations.job_present_recommendations: recommendations_sql.PRESENTED_ANSWERS,
     recommendations.recommend_all_users: recommendations_sql.ALL_USER_LISTS,
     recommendations.recommend_with_evidence: recommendations_sql.LISTS_WITH_EVIDENCE,
@@ -62,6 +63,7 @@ SQL = {
     recommendations.import_to_recommendations: recommendations_sql.TITLED_LISTS_AFTER_IMPORTS,
     evaluation.job_evaluate_cf: evaluation_sql.HOLDOUT_ERRORS_BY_USER,
     evaluation.job_evaluate_cf_stored: evaluation_sql.HOLDOUT_OUTCOMES,
+    evaluation.job_promote_model: evaluation_sql.PROMOTION_REPORT,
     evaluation.evaluate_cf_recentered: evaluation_sql.ERRORS_BY_CENTERING,
     evaluation.baseline_comparison: evaluation_sql.BASELINE_ERRORS,
     evaluation.bias_baseline: evaluation_sql.BIASES,
@@ -71,6 +73,7 @@ SQL = {
     catalog.page_metadata: catalog_sql.PAGE_METADATA,
     catalog.user_genre_profile: catalog_sql.GENRE_PROFILES,
     catalog.genre_top_items: catalog_sql.GENRE_CHARTS,
+    catalog.job_recommend_new_items: catalog_sql.NEW_ITEM_LISTS,
     catalog.item_rating_summary: catalog_sql.ITEM_SUMMARIES,
     streams.stream_ingest_files: streams_sql.LOAD_REPORTS,
     streams.stream_current_ratings: streams_sql.CURRENT_RATINGS,

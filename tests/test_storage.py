@@ -54,6 +54,16 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert numbered == sorted((name, *line) for name, lines in files.items() for line in enumerate(lines, start=1))
 
 
+def test_files_of_the_same_name_are_numbered_apart(spark, tmp_path):
+    root = tmp_path / "a b"
+    for day in ("day=1", "day=2"):
+        (root / day).mkdir(parents=True)
+        (root / day / "r.csv").write_text(f"header\n{day}\n")
+    expected = [(f"{day}/r.csv", *line) for day in ("day=1", "day=2") for line in [(1, "header"), (2, day)]]
+    assert rows(csv.read_lines(spark, str(root))) == rows(csv.read_lines(spark, f"file://{root}/")) == expected
+    assert rows(csv.read_lines(spark, f"{root}/day=1/r.csv")) == [("r.csv", 1, "header"), ("r.csv", 2, "day=1")]
+
+
 def test_a_scope_removes_its_own_tables_and_nothing_else(spark):
     shared = Path(spark.conf.get(scratch.CHECKPOINT_SETTING))
     outside = scratch.materialize(spark.range(3))
