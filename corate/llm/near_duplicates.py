@@ -2,10 +2,12 @@
 
 1. Every document is sketched. Documents with equal shingle sets are linked at once, and one of them goes on.
 2. Bands of registers put the documents into buckets.
-3. Each member of a bucket is tried against the bucket's shortest member. That joins a group of near copies, however
-   large, with work in proportion to its size.
-4. Where a bucket still spans several components, its members outside the largest one are tried against all others, in
-   tiles of bounded size. Only the pairs that their sketches cannot rule out leave a tile.
+3. Each member of a bucket is tried against the bucket's leader, one of its shortest members. Every bucket draws its
+   own, so a group of near copies, however large, is joined with work in proportion to its size.
+4. Where a crowded bucket still spans several components, the shingles that cross components are counted. A document
+   with too few of them cannot gain a link and leaves, as do most of those that only share a common passage.
+5. The remaining members outside a bucket's largest component are tried against all others, in tiles of bounded size.
+   Only the pairs that neither those counts nor the sketches rule out leave a tile.
 
 To be tried is to pass the collision-corrected estimate and then a comparison of the full sets. No bucket is capped.
 """
@@ -19,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corate.functions.draws import uniform_draw
 from corate.llm import corpus
 from corate.llm.components import LINK_SCHEMA, connected_components
 from corate.llm.kernels import hyperminhash, ragged
@@ -28,6 +31,8 @@ from corate.plans.scratch import materialize
 
 # The most that a pair right at the threshold may risk sharing no band. More similar pairs risk far less.
 MISS_PROBABILITY = 2e-6
+# With more members than this, counting a bucket's shingles is cheaper than trying its pairs. Results are the same.
+CROWD = 32
 # How many members of a bucket lie along one side of a tile.
 TILE_SIDE = 512
 _PAIRS_PER_STEP = 4096
@@ -63,7 +68,8 @@ def find_near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int
     likely = _with_both_sides(with_leaders, suspect_sketches).mapInArrow(rule.screen_pairs, LINK_SCHEMA)
     groups = connected_components(confirmed(likely))
 
-    remaining = _tiles(followers, groups, suspect_sketches).mapInArrow(rule.screen_tiles, LINK_SCHEMA)
+    undecided = _undecided(followers, groups, suspect_texts, rule)
+    remaining = _tiles(undecided, suspect_sketches).mapInArrow(rule.screen_tiles, LINK_SCHEMA)
     components = connected_components(copies.union(groups).union(confirmed(remaining)))
     component_id = F.coalesce("component_id", "doc_id")
     return sketches.join(components, "doc_id", "left").select(
@@ -91,7 +97,8 @@ def _shared_buckets(sketches: DataFrame, band_width: int) -> DataFrame:
     content = F.xxhash64(F.substring("registers", band * 2 * band_width + 1, 2 * band_width))
     banded = sketches.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(N_REGISTERS // band_width - 1))))
     banded = banded.select(content.bitwiseAND(-N_REGISTERS).bitwiseOR(band).alias("bucket"), "doc_id", "n_shingles")
-    shortest_first = F.shiftleft("n_shingles", 32) + F.pmod("doc_id", F.lit(1 << 32))
+    # Sizes within about a tenth of each other are ordered by chance.
+    shortest_first = F.log("n_shingles") + uniform_draw("bucket", "doc_id") / 10
     leaders = banded.groupBy("bucket").agg(
         F.min_by("doc_id", shortest_first).alias("leader_id"), F.count("*").alias("n_members")
     )
@@ -104,21 +111,46 @@ def _with_both_sides(pairs: DataFrame, table: DataFrame) -> DataFrame:
     return pairs.join(others, "other_id").join(table, "doc_id")
 
 
-def _tiles(followers: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Deal the members of buckets that span several groups into sorted tiles ``bucket, low, high`` of two blocks each.
+def _spanning_buckets(members: DataFrame) -> DataFrame:
+    """The buckets with members of several groups: their size ``n_all``, and their largest group and its size."""
+    buckets = members.groupBy("bucket", "group_id").count().groupBy("bucket").agg(
+        F.sum("count").alias("n_all"),
+        F.max_by("group_id", F.struct("count", "group_id")).alias("largest_id"),
+        F.max("count").alias("n_largest"),
+    )
+    return materialize(buckets.where("n_all > n_largest"))
 
-    The blocks of a bucket's largest group come last and never meet each other.
+
+def _undecided(followers: DataFrame, groups: DataFrame, texts: DataFrame, rule: "_Rule") -> DataFrame:
+    """``bucket, doc_id, group_id`` of the members that may yet be linked to another group in that bucket.
+
+    In a crowded bucket, ``n_crossing`` bounds what a member shares with any member of another group.
     """
     group = F.coalesce("component_id", "doc_id").alias("group_id")
     members = materialize(followers.join(groups, "doc_id", "left").select("bucket", "doc_id", group))
-    n_all, n_largest = F.sum("count"), F.max("count")
-    spanning = members.groupBy("bucket", "group_id").count().groupBy("bucket").agg(
-        F.max_by("group_id", F.struct("count", "group_id")).alias("largest_id"),
-        F.ceil((n_all - n_largest) / TILE_SIDE).alias("n_open_blocks"),
-        F.when(n_all > TILE_SIDE, F.ceil(n_largest / TILE_SIDE)).otherwise(0).alias("n_closed_blocks"),
-    )
-    members = members.join(materialize(spanning.where("n_open_blocks > 0")), "bucket").join(sketches, "doc_id")
-    n_open, n_closed = F.col("n_open_blocks"), F.col("n_closed_blocks")
+    members = materialize(members.join(_spanning_buckets(members).select("bucket", "n_all"), "bucket"))
+    crowded = members.where(F.col("n_all") > CROWD).drop("n_all")
+    crowd = texts.join(crowded.drop("bucket").distinct(), "doc_id")
+    shingles = crowd.mapInArrow(rule.list_shingles, "doc_id bigint, group_id bigint, n_shingles bigint, shingle bigint")
+    shingles = materialize(shingles)
+    crossing = shingles.groupBy("shingle").agg((F.min("group_id") < F.max("group_id")).alias("crosses"))
+    counts = shingles.join(materialize(crossing.where("crosses")), "shingle").groupBy("doc_id", "n_shingles").count()
+    hopeful = counts.where(100 * F.col("count") >= rule.percent * F.col("n_shingles"))
+    hopeful = crowded.join(hopeful.select("doc_id", F.col("count").alias("n_crossing")), "doc_id")
+    others = members.where(F.col("n_all") <= CROWD).drop("n_all")
+    return materialize(hopeful.unionByName(others, allowMissingColumns=True))
+
+
+def _tiles(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Deal the members of buckets that span several groups into sorted tiles ``bucket, low, high`` of two blocks each.
+
+    The blocks of a bucket's largest group come last and never meet each other.
+    """
+    n_all, n_largest = F.col("n_all"), F.col("n_largest")
+    members = members.join(_spanning_buckets(members), "bucket").join(sketches, "doc_id")
+    members = members.withColumn("n_crossing", F.coalesce("n_crossing", "n_shingles"))
+    n_open = F.ceil((n_all - n_largest) / TILE_SIDE)
+    n_closed = F.when(n_all > TILE_SIDE, F.ceil(n_largest / TILE_SIDE)).otherwise(0)
     closed = (F.col("group_id") == F.col("largest_id")) & (n_closed > 0)
     block = F.when(closed, n_open + hash_bucket(n_closed, "doc_id")).otherwise(hash_bucket(n_open, "doc_id"))
     partners = F.sequence(F.lit(0), F.when(closed, n_open).otherwise(n_open + n_closed) - 1)
@@ -128,7 +160,7 @@ def _tiles(followers: DataFrame, groups: DataFrame, sketches: DataFrame) -> Data
     side = F.when(F.col("block") == F.col("partner"), F.col("group_id")).otherwise(F.col("block"))
     return (
         dealt.withColumns(tile)
-        .select("bucket", *tile, side.alias("side"), "group_id", *sketches.columns)
+        .select("bucket", *tile, side.alias("side"), "group_id", "n_crossing", *sketches.columns)
         .repartition(shuffle_partitions(members.sparkSession), "bucket", *tile)
         .sortWithinPartitions("bucket", *tile, "side")
     )
@@ -159,6 +191,12 @@ class _Rule:
             columns = [batch["doc_id"], np.diff(offsets), digests, registers]
             yield pa.record_batch(columns, names=["doc_id", "n_shingles", "set_digest", "registers"])
 
+    def list_shingles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in ragged.slices(batches, "text"):
+            shingles, offsets = hyperminhash.shingle_sets(batch["text"], self.shingle_words)
+            docs = batch.select(["doc_id", "group_id"]).append_column("n_shingles", pa.array(np.diff(offsets)))
+            yield docs.take(ragged.owners(offsets)).append_column("shingle", pa.array(shingles.view(np.int64)))
+
     def screen_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             registers = _registers(batch["registers"]), _registers(batch["other_registers"])
@@ -168,16 +206,17 @@ class _Rule:
     def screen_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A pair that shares several buckets is reported by that of its first band."""
         for batch in ragged.whole_groups(batches, "bucket", "low", "high"):
-            names = "bucket", "low", "high", "side", "group_id", "doc_id", "n_shingles"
-            buckets, lows, highs, sides, groups, ids, sizes = (batch[name].to_numpy() for name in names)
+            names = "bucket", "low", "high", "side", "group_id", "doc_id", "n_shingles", "n_crossing"
+            buckets, lows, highs, sides, groups, ids, sizes, n_crossing = (batch[name].to_numpy() for name in names)
             registers = _registers(batch["registers"])
             next_side = _run_ends(buckets, lows, highs, sides)
             n_partners = _run_ends(buckets, lows, highs) - next_side
             for rows in ragged.portions(n_partners, _PAIRS_PER_STEP):
                 left = np.repeat(np.arange(rows.start, rows.stop), n_partners[rows])
                 pairs = np.stack([left, ragged.ranges(next_side[rows], n_partners[rows])])
-                sizes_fit = 100 * sizes[pairs].min(axis=0) >= self.percent * sizes[pairs].max(axis=0)
-                pairs = pairs[:, sizes_fit & (groups[pairs[0]] != groups[pairs[1]])]
+                most_shared = n_crossing[pairs].min(axis=0)
+                within_reach = 100 * most_shared >= self.percent * (sizes[pairs].sum(axis=0) - most_shared)
+                pairs = pairs[:, within_reach & (groups[pairs[0]] != groups[pairs[1]])]
                 pairs = pairs[:, hyperminhash.may_reach(*registers[pairs], *sizes[pairs], self.percent)]
                 first_band = hyperminhash.first_equal_band(*registers[pairs], self.band_width)
                 pairs = pairs[:, first_band == buckets[pairs[0]] % N_REGISTERS]
