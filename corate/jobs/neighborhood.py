@@ -24,12 +24,10 @@ from corate.sources.versions import Version
 
 # The three artefacts that define a model, each with its column of values. Cells and neighbours are derived for serving.
 ARTIFACTS = {"centered_ratings": "normalized_rating", "user_means": "average_rating", "similarity": "similarity"}
-# Once more than this share of the items has changed, so have most pairs, and a refresh recomputes them all.
-MAX_CHANGED_SHARE = 0.5
 # Into how many blocks the items of an imported or patched matrix are hashed.
 MATRIX_BLOCKS = 256
 PREVIEW_ROWS = 20
-_TILE = ("low_block", "high_block")
+_TILE, _SUMS = ("low_block", "high_block"), ("numerator", "n_coraters")
 _PREVIEW = "user_id bigint, item_id bigint, other_item_id bigint, rating int, model_value double"
 
 log = logging.getLogger(__name__)
@@ -75,29 +73,31 @@ class SavedModel(NeighborhoodModel):
         return self.version.read("similarity", f"{schemas.SIMILARITY}, low_block int, high_block int")
 
 
-def build(storage: Storage, ratings: DataFrame, keep_matrix: bool = True) -> SavedModel:
+def build(storage: Storage, ratings: DataFrame, keep_matrix: bool = True, refreshable: bool = False) -> SavedModel:
     """Build the model and replace the saved one with it.
 
-    The full matrix is by far its largest table and recommending doesn't read it, so it need not be kept.
+    The full matrix is by far its largest table and recommending doesn't read it, so it need not be kept. A
+    ``refreshable`` matrix also holds its sums, so that even the first ``refresh`` computes only what has changed.
     """
     with storage.neighborhood_model.publish() as draft:
-        return write_model(draft, ratings, keep_matrix)
+        return write_model(draft, ratings, keep_matrix, refreshable)
 
 
-def write_model(draft: Version, ratings: DataFrame, keep_matrix: bool = True) -> SavedModel:
+def write_model(draft: Version, ratings: DataFrame, keep_matrix: bool = True, refreshable: bool = False) -> SavedModel:
     """Fill a version with the model of some ratings."""
     cells = _write_ratings(draft, ratings)
     if keep_matrix:
-        write_matrix_of_cells(draft, cells)
+        write_matrix_of_cells(draft, cells, refreshable)
     else:
         draft.write("neighbors", _by_item(neighbors.neighbor_lists(cells)))
     return SavedModel.read(draft)
 
 
-def write_matrix_of_cells(draft: Version, cells: DataFrame) -> None:
+def write_matrix_of_cells(draft: Version, cells: DataFrame, refreshable: bool = False) -> None:
     """Compute the matrix for ``write_matrix``. It comes out tile by tile, so it needs no shuffle to be laid out."""
     grid = Grid.of(cells)
-    write_matrix(draft, neighbors.marked_similarity(cells, grid=grid), grid.n_blocks, is_tiled=grid.min_pieces == 1)
+    matrix = neighbors.marked_similarity(cells, grid=grid, refreshable=refreshable)
+    write_matrix(draft, matrix, grid.n_blocks, is_tiled=grid.min_pieces == 1)
 
 
 def write_matrix(draft: Version, matrix: DataFrame, n_blocks: int = MATRIX_BLOCKS, is_tiled: bool = False) -> None:
@@ -108,8 +108,8 @@ def write_matrix(draft: Version, matrix: DataFrame, n_blocks: int = MATRIX_BLOCK
     blocks = [hash_bucket(n_blocks, end) for end in similarity.ITEM_PAIR]
     tiled = matrix.withColumns({"low_block": F.least(*blocks), "high_block": F.greatest(*blocks)})
     written = draft.write("similarity", tiled if is_tiled else clustered(materialize(tiled), *_TILE, "item_1_id"))
-    draft.write("neighbors", _by_item(neighbors.neighbor_lists_of_matrix(written.drop(*_TILE))))
-    draft.write_notes(n_blocks=n_blocks)
+    draft.write("neighbors", _by_item(neighbors.neighbor_lists_of_matrix(written.drop(*_TILE, *_SUMS))))
+    draft.write_notes(n_blocks=n_blocks, has_sums=set(_SUMS) <= set(matrix.columns))
 
 
 def load(storage: Storage) -> SavedModel:
@@ -133,7 +133,8 @@ def load_or_center(storage: Storage, ratings: DataFrame) -> DataFrame:
 def refresh(storage: Storage, events: DataFrame) -> SavedModel:
     """Apply rating events to the saved model and replace all its tables together; the result equals a full rebuild.
 
-    The stamped ratings are saved with it, so events that a later refresh brings again, or late, undo nothing.
+    The stamped ratings are saved with it, so events that a later refresh brings again, or late, undo nothing. A
+    matrix that lacks its sums is computed anew this once, and keeps them from then on.
     """
     old = load(storage)
     was_refreshed = old.version.has("stamped_ratings")
@@ -141,10 +142,13 @@ def refresh(storage: Storage, events: DataFrame) -> SavedModel:
     with storage.neighborhood_model.publish() as draft:
         merged = draft.write("stamped_ratings", changes.merge_events(stored, events).drop("origin"))
         cells = _write_ratings(draft, changes.current_rows(merged))
-        if old.version.has("similarity"):
-            _write_refreshed_matrix(draft, old, cells)
-        else:
+        if not old.version.has("similarity"):
             draft.write("neighbors", _by_item(neighbors.neighbor_lists(cells)))
+        elif old.version.read_notes()["has_sums"]:
+            matrix = old.version.read("similarity", schemas.REFRESHABLE_SIMILARITY)
+            write_matrix(draft, similarity.refresh_similarity(matrix, old.cells, cells))
+        else:
+            write_matrix_of_cells(draft, cells, refreshable=True)
     return SavedModel.read(draft)
 
 
@@ -224,13 +228,3 @@ def _write_ratings(draft: Version, ratings: DataFrame) -> DataFrame:
 
 def _by_item(neighbor_lists: DataFrame) -> DataFrame:
     return clustered(neighbor_lists, "item_id")
-
-
-def _write_refreshed_matrix(draft: Version, old: SavedModel, cells: DataFrame) -> None:
-    items = similarity.changed_items(old.cells, cells)
-    n_changed, n_items = items.agg(F.count_if("changed"), F.count("*")).first()
-    log.info("%d of %d items have changed", n_changed, n_items)
-    if n_changed > MAX_CHANGED_SHARE * n_items:
-        write_matrix_of_cells(draft, cells)
-    else:
-        write_matrix(draft, similarity.refresh_similarity(old.similarity, cells, items))

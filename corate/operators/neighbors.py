@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from corate.functions.numbers import rounded
 from corate.kernels.screens import Screen, contends, screened
 from corate.operators.ratings import user_means
-from corate.operators.similarity import item_similarity, rating_cells
+from corate.operators.similarity import item_similarity, rating_cells, refreshable_similarity
 from corate.plans.ranking import top_k
 from corate.plans.scratch import materialize
 from corate.plans.tiles import Grid
@@ -78,9 +78,12 @@ def neighbor_lists(cells: DataFrame, k: int = N_NEIGHBORS) -> DataFrame:
     return _as_lists(nearest_items(cells, k, UNDEFINED_IN_PREDICTIONS))
 
 
-def marked_similarity(cells: DataFrame, k: int = N_NEIGHBORS, grid: Grid | None = None) -> DataFrame:
+def marked_similarity(
+    cells: DataFrame, k: int = N_NEIGHBORS, grid: Grid | None = None, refreshable: bool = False
+) -> DataFrame:
     """The whole matrix, with a mark on the few pairs that ``neighbor_lists_of_matrix`` has to look at."""
-    return item_similarity(cells, _contenders(k, UNDEFINED_IN_PREDICTIONS), mark_as=_CONTENDER, grid=grid)
+    matrix_of = refreshable_similarity if refreshable else item_similarity
+    return matrix_of(cells, _contenders(k, UNDEFINED_IN_PREDICTIONS), mark_as=_CONTENDER, grid=grid)
 
 
 def neighbor_lists_of_matrix(similarity: DataFrame, k: int = N_NEIGHBORS) -> DataFrame:

@@ -26,12 +26,13 @@ from corate.plans.joins import fan_out, lookup
 from corate.plans.parallel import hash_bucket
 from corate.plans.ranking import top_k
 from corate.plans.scratch import materialize
-from corate.plans.tiles import pair_sums
+from corate.plans.tiles import Sums, pair_sums
 
 ITEM_PAIR = ["item_1_id", "item_2_id"]
 STRONG_SIMILARITY = 0.5
 # Below this, a norm over shared raters is rounding noise.
 _SMALLEST_NORM = 1e-9
+_RUNNING_SUMS = {"numerator": ("total", "total"), "n_coraters": ("one", "one")}
 
 
 def rating_cells(ratings: DataFrame, means: DataFrame | None = None) -> DataFrame:
@@ -81,7 +82,7 @@ def item_similarity(cells: DataFrame, screen: Screen | None = None, **options) -
     The norms cover all raters of each item, not only the shared ones, which damps pairs with little overlap. A caller
     that needs few of the pairs can ``screen`` them inside the tasks that compute them; see ``pair_sums``.
     """
-    return _cosines(cells, _unit_value(), _norms(cells), screen=screen, **options)
+    return _cosines(cells, {}, {}, screen=screen, **options)
 
 
 def strong_pairs(cells: DataFrame, threshold: float = STRONG_SIMILARITY) -> DataFrame:
@@ -169,23 +170,46 @@ def cap_histories(ratings: DataFrame, max_items: int = 50, seed: int = DEFAULT_S
     return lookup(complete(ratings), busy_users, "user_id", "anti").unionByName(lookup(busy_rows, kept, PAIR, "semi"))
 
 
-def changed_items(old_cells: DataFrame, new_cells: DataFrame) -> DataFrame:
-    """``item_id, changed`` for the items of either side, stored.
+def refreshable_similarity(cells: DataFrame, screen: Screen | None = None, **options) -> DataFrame:
+    """``item_similarity`` with the sums behind it, ``numerator`` and ``n_coraters``, which a refresh can correct."""
+    return _cosines(cells, _running_values(), _RUNNING_SUMS, screen=screen, **options)
 
-    An item has changed if any entry of its centred vector has, which includes every item of a user whose mean moved.
+
+def changed_cells(old_cells: DataFrame, new_cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The old and the new cells, stored, of the users who have any that differ."""
+    entry = [*PAIR, "n_rows", "centered"]
+    sides = old_cells.select(*entry), new_cells.select(*entry)
+    differing = sides[0].union(sides[1]).groupBy(*entry).count().where("count = 1")
+    users = materialize(differing.select("user_id").distinct())
+    return tuple(materialize(lookup(side, users, "user_id", "semi")) for side in sides)
+
+
+def refresh_similarity(matrix: DataFrame, old_cells: DataFrame, new_cells: DataFrame) -> DataFrame:
+    """Turn the ``refreshable_similarity`` of the old cells into that of the new ones.
+
+    Only the changed users' products are computed: their old ones are taken off the sums and their new ones added. Only
+    pairs between their items are shuffled; all others are just divided by the new norms.
     """
-    entry = [*PAIR, "n_rows", "centered", "squares"]
-    sides = old_cells.select(*entry).unionByName(new_cells.select(*entry)).groupBy(*entry).count()
-    return materialize(sides.groupBy("item_id").agg((F.min("count") == 1).alias("changed")))
+    before, after = changed_cells(old_cells, new_cells)
+    touched = before.union(after).select("item_id", F.lit(True).alias("touched")).distinct()
+    items = materialize(_norms(new_cells).join(touched, "item_id", "left").fillna({"touched": False}))
+
+    def with_items(pairs: DataFrame) -> DataFrame:
+        for number, end in enumerate(ITEM_PAIR):
+            pairs = lookup(pairs, items.toDF(end, f"norm_{number}", f"touched_{number}"), end)
+        return pairs.selectExpr("*", "norm_0 * norm_1 AS norms", "touched_0 AND touched_1 AS touched")
+
+    gone, added = (pair_sums(cells, _running_values(), _RUNNING_SUMS) for cells in (before, after))
+    differences = with_items(gone.withColumns({name: -F.col(name) for name in _RUNNING_SUMS}).union(added))
+    stored = with_items(matrix.select(*added.columns))
+    terms = stored.where("touched").unionByName(differences).groupBy(*ITEM_PAIR, "norms")
+    corrected = terms.agg(*[F.sum(name).alias(name) for name in _RUNNING_SUMS]).where("n_coraters > 0")
+    pairs = corrected.union(stored.where("NOT touched").select(*corrected.columns))
+    return pairs.select(*ITEM_PAIR, rounded(F.try_divide("numerator", "norms")).alias("similarity"), *_RUNNING_SUMS)
 
 
-def refresh_similarity(similarity: DataFrame, new_cells: DataFrame, items: DataFrame) -> DataFrame:
-    """Turn a matrix into that of ``new_cells``, recomputing only the pairs that ``changed_items`` says it must."""
-    changed = items.where("changed")
-    for end in ITEM_PAIR:
-        similarity = lookup(similarity, changed.select(F.col("item_id").alias(end)), end, "anti")
-    recomputed = _cosines(new_cells, _unit_value(), _norms(new_cells).join(items, "item_id"), wanted=F.col("changed"))
-    return recomputed.unionByName(similarity)
+def _running_values() -> dict[str, Column]:
+    return {"total": _centered_total(), "one": F.lit(1)}
 
 
 def _centered_total() -> Column:
@@ -205,6 +229,7 @@ def _at_least(threshold: float) -> Screen:
     return partial(reaches, score="similarity", bar=threshold)
 
 
-def _cosines(cells: DataFrame, value: Column, per_item: DataFrame | None = None, **options) -> DataFrame:
-    products = pair_sums(cells, {"value": value}, {"similarity": ("value", "value")}, per_item, **options)
+def _cosines(cells: DataFrame, more_values: dict[str, Column], more_sums: Sums, **options) -> DataFrame:
+    values, sums = {"value": _unit_value(), **more_values}, {"similarity": ("value", "value"), **more_sums}
+    products = pair_sums(cells, values, sums, _norms(cells), **options)
     return products.withColumn("similarity", rounded(F.col("similarity")))

@@ -66,7 +66,6 @@ def pair_sums(
     values: Mapping[str, Column],
     sums: Sums,
     per_item: DataFrame | None = None,
-    wanted: Column | None = None,
     screen: Screen | None = None,
     mark_as: str | None = None,
     grid: Grid | None = None,
@@ -76,17 +75,13 @@ def pair_sums(
     :param cells: a stored table with one row per ``user_id`` and ``item_id``.
     :param values: named numbers of a cell. A null makes the sums that it enters null.
     :param sums: for each result column, the value of the first and of the second item whose products it adds up.
-    :param per_item: a table with one row per item, whose columns ``values`` and ``wanted`` may use.
-    :param wanted: a condition on items; pairs in which neither item meets it are not computed.
+    :param per_item: a table with one row per item, whose columns ``values`` may use.
     :param screen: drops finished pairs before they leave their task. Pairs of cut tiles always pass.
     :param mark_as: keeps all pairs, and says in a boolean column of this name which ones pass the screen.
     :param grid: the grid of the cells, if the caller has it already.
     """
     grid = grid or Grid.of(cells)
     block, n_blocks = hash_bucket(grid.n_blocks, "item_id"), grid.n_blocks
-    if wanted is not None:
-        # The other items get a second range of blocks, and tiles between two of those are left out.
-        block, n_blocks = block + F.when(wanted, 0).otherwise(n_blocks), 2 * n_blocks
     entries = (cells if per_item is None else lookup(cells, stored(per_item), "item_id")).select(
         block.alias("block"),
         hash_bucket(grid.max_pieces, "user_id").alias("lane"),
@@ -98,9 +93,9 @@ def pair_sums(
     n_tasks = min(n_blocks * (n_blocks + 1) // 2, MAX_TASKS)
     multiply = partial(_multiply, n_tasks=n_tasks, sums=sums, screen=screen, mark_as=mark_as)
     if grid.max_pieces == 1:
-        return multiply(_route(parcels, n_blocks, grid.n_blocks))
+        return multiply(_route(parcels, n_blocks))
 
-    routed = _route(materialize(parcels), n_blocks, grid.n_blocks)
+    routed = _route(materialize(parcels), n_blocks)
     n_pieces = F.greatest(F.ceil(F.sum("n_bundled") / CELLS_PER_TILE), F.lit(grid.min_pieces))
     crowded = materialize(routed.groupBy("tile").agg(n_pieces.alias("n_pieces")).where("n_pieces > 1"))
     all_pieces = crowded.agg(F.sum("n_pieces")).first()[0]
@@ -125,14 +120,13 @@ def _to_own_blocks(entries: DataFrame) -> DataFrame:
     return addressed.withColumn("n_bundled", F.lit(1)).sortWithinPartitions("block")
 
 
-def _route(parcels: DataFrame, n_blocks: int, n_wanted_blocks: int) -> DataFrame:
+def _route(parcels: DataFrame, n_blocks: int) -> DataFrame:
     """Repeat each parcel for every ``tile`` that needs it. Diagonal tiles are half the work, so they come last."""
     low, high = F.least("block", "partner"), F.greatest("block", "partner").cast("bigint")
     n_off_diagonal = F.lit(n_blocks * (n_blocks - 1) // 2).cast("bigint")
     tile = F.when(low == high, n_off_diagonal).otherwise(F.shiftright(high * (high - 1), 1)) + low
     return (
         parcels.withColumn("partner", F.explode("partners"))
-        .where(low < n_wanted_blocks)
         .withColumns({"tile": tile, "side": F.signum(F.col("block") - F.col("partner")).cast("tinyint")})
         .drop("block", "partner", "partners")
     )

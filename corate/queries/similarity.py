@@ -49,7 +49,7 @@ def model_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved matrix of the deduplicated snapshot, brought up to date with the rating events."""
     data = Inputs(spark, data_dir)
-    neighborhood.build(data.storage, materialize(dedup_ratings(data.ratings)))
+    neighborhood.build(data.storage, materialize(dedup_ratings(data.ratings)), refreshable=True)
     return neighborhood.refresh(data.storage, data.table("rating_events")).similarity
 
 

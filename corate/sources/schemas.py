@@ -31,6 +31,7 @@ CELLS = (
     "average_rating double"
 )
 SIMILARITY = "item_1_id bigint, item_2_id bigint, similarity double"
+REFRESHABLE_SIMILARITY = f"{SIMILARITY}, numerator double, n_coraters double"
 NEIGHBORS = "item_id bigint, neighbors array<struct<neighbor_id:bigint,similarity:double>>, similarity_sum double"
 
 USER_FACTORS = "user_id bigint, factors array<float>"

@@ -4,7 +4,6 @@ import logging
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from corate.errors import CoverageError, NotPublishedError, UnknownUserError
 from corate.jobs import evaluation, exchange, neighborhood
@@ -151,9 +150,12 @@ def test_a_small_refresh_equals_a_rebuild_and_old_events_undo_nothing(spark, sto
     late = events_of(spark, (220, 221, 7, 1), (200, 202, 7, 2))
     rebuilt = fit_neighborhood(current_rows(merge_events(odd_ratings, new)))
     old = neighborhood.build(storage, odd_ratings)
-    changed_share = similarity.changed_items(old.cells, rebuilt.cells).agg(F.avg(F.col("changed").cast("int")))
-    assert 0 < changed_share.first()[0] < neighborhood.MAX_CHANGED_SHARE
+    deduplicated = similarity.rating_cells(ratings.dedup_ratings(odd_ratings))
+    for multiplied in similarity.changed_cells(deduplicated, rebuilt.cells):
+        assert set(rows(multiplied, "user_id")) == {(1,), (200,), (210,), (220,)}
 
+    assert not old.version.read_notes()["has_sums"]
+    assert neighborhood.refresh(storage, late).version.read_notes()["has_sums"]
     matrix = similarity.item_similarity(rebuilt.cells)
     for events in (new, new.union(late)):
         refreshed = neighborhood.refresh(storage, events)
