@@ -2,12 +2,12 @@
 
 1. Every document is sketched. Documents with equal shingle sets are linked at once, and one of them goes on.
 2. Bands of registers put the documents into buckets.
-3. Each member of a bucket is tried against the bucket's leader, one of its shortest members. Every bucket draws its
-   own, so a group of near copies, however large, is joined with work in proportion to its size.
-4. Where a crowded bucket still spans several components, the shingles that cross components are counted. A document
-   with too few of them cannot gain a link and leaves, as do most of those that only share a common passage.
+3. Each member of a bucket is tried against the bucket's leader, one of its shortest members. That joins most of a
+   group of near copies, however large, with work in proportion to its size.
+4. Where crowded buckets still span several components, the shingles that cross components are found. A document with
+   too few of them cannot gain a link and leaves, as do most of those that only share a common passage.
 5. The remaining members outside a bucket's largest component are tried against all others, in tiles of bounded size.
-   Only the pairs that neither those counts nor the sketches rule out leave a tile.
+   A crowd's members bring their crossing shingles along, so only one true link for two components leaves its tile.
 
 To be tried is to pass the collision-corrected estimate and then a comparison of the full sets. No bucket is capped.
 """
@@ -17,8 +17,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.draws import uniform_draw
@@ -33,8 +34,10 @@ from corate.plans.scratch import materialize
 MISS_PROBABILITY = 2e-6
 # With more members than this, counting a bucket's shingles is cheaper than trying its pairs. Results are the same.
 CROWD = 32
-# How many members of a bucket lie along one side of a tile.
-TILE_SIDE = 512
+# How many members of a bucket lie along one side of a tile, and how many crossing shingles at most.
+TILE_SIDE, TILE_SIDE_SHINGLES = 256, 1 << 20
+# Bands draw their leaders in this many ways, so that one unlucky leader does not hold back a whole group.
+_LEADER_DRAWS = 4
 _PAIRS_PER_STEP = 4096
 
 
@@ -61,7 +64,8 @@ def find_near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int
     suspect_texts = materialize(corpus.filter_by_ids(docs, suspects, "semi"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        return _with_both_sides(pairs, suspect_texts).mapInArrow(rule.confirm, LINK_SCHEMA)
+        # Stored on both sides, because each Python step of a stage takes a worker process of its own.
+        return materialize(_with_both_sides(materialize(pairs), suspect_texts).mapInArrow(rule.confirm, LINK_SCHEMA))
 
     followers = members.where("doc_id != leader_id")
     with_leaders = followers.select("doc_id", F.col("leader_id").alias("other_id")).distinct()
@@ -98,7 +102,7 @@ def _shared_buckets(sketches: DataFrame, band_width: int) -> DataFrame:
     banded = sketches.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(N_REGISTERS // band_width - 1))))
     banded = banded.select(content.bitwiseAND(-N_REGISTERS).bitwiseOR(band).alias("bucket"), "doc_id", "n_shingles")
     # Sizes within about a tenth of each other are ordered by chance.
-    shortest_first = F.log("n_shingles") + uniform_draw("bucket", "doc_id") / 10
+    shortest_first = F.log("n_shingles") + uniform_draw(F.pmod("bucket", F.lit(_LEADER_DRAWS)), "doc_id") / 10
     leaders = banded.groupBy("bucket").agg(
         F.min_by("doc_id", shortest_first).alias("leader_id"), F.count("*").alias("n_members")
     )
@@ -111,34 +115,37 @@ def _with_both_sides(pairs: DataFrame, table: DataFrame) -> DataFrame:
     return pairs.join(others, "other_id").join(table, "doc_id")
 
 
-def _spanning_buckets(members: DataFrame) -> DataFrame:
-    """The buckets with members of several groups: their size ``n_all``, and their largest group and its size."""
-    buckets = members.groupBy("bucket", "group_id").count().groupBy("bucket").agg(
-        F.sum("count").alias("n_all"),
-        F.max_by("group_id", F.struct("count", "group_id")).alias("largest_id"),
-        F.max("count").alias("n_largest"),
+def _spanning_buckets(members: DataFrame, weight: Column) -> DataFrame:
+    """The buckets with members of several groups: their ``whole`` weight, and their largest group and its weight."""
+    groups = members.groupBy("bucket", "group_id").agg(F.sum(weight).alias("weight"))
+    buckets = groups.groupBy("bucket").agg(
+        F.sum("weight").alias("whole"),
+        F.max_by("group_id", F.struct("weight", "group_id")).alias("largest_id"),
+        F.max("weight").alias("largest"),
     )
-    return materialize(buckets.where("n_all > n_largest"))
+    return materialize(buckets.where("whole > largest"))
 
 
 def _undecided(followers: DataFrame, groups: DataFrame, texts: DataFrame, rule: "_Rule") -> DataFrame:
     """``bucket, doc_id, group_id`` of the members that may yet be linked to another group in that bucket.
 
-    In a crowded bucket, ``n_crossing`` bounds what a member shares with any member of another group.
+    The crowded buckets around one group become a single bucket. Its members carry their ``crossing`` shingles, which
+    are all that they can share with a member of another group.
     """
     group = F.coalesce("component_id", "doc_id").alias("group_id")
     members = materialize(followers.join(groups, "doc_id", "left").select("bucket", "doc_id", group))
-    members = materialize(members.join(_spanning_buckets(members).select("bucket", "n_all"), "bucket"))
-    crowded = members.where(F.col("n_all") > CROWD).drop("n_all")
+    members = materialize(members.join(_spanning_buckets(members, F.lit(1)), "bucket"))
+    crowded = members.where(F.col("whole") > CROWD)
+    crowded = materialize(crowded.select(F.xxhash64("largest_id").alias("bucket"), "doc_id", "group_id").distinct())
     crowd = texts.join(crowded.drop("bucket").distinct(), "doc_id")
     shingles = crowd.mapInArrow(rule.list_shingles, "doc_id bigint, group_id bigint, n_shingles bigint, shingle bigint")
     shingles = materialize(shingles)
     crossing = shingles.groupBy("shingle").agg((F.min("group_id") < F.max("group_id")).alias("crosses"))
-    counts = shingles.join(materialize(crossing.where("crosses")), "shingle").groupBy("doc_id", "n_shingles").count()
-    hopeful = counts.where(100 * F.col("count") >= rule.percent * F.col("n_shingles"))
-    hopeful = crowded.join(hopeful.select("doc_id", F.col("count").alias("n_crossing")), "doc_id")
-    others = members.where(F.col("n_all") <= CROWD).drop("n_all")
-    return materialize(hopeful.unionByName(others, allowMissingColumns=True))
+    per_doc = shingles.join(materialize(crossing.where("crosses")), "shingle").groupBy("doc_id", "n_shingles")
+    hopeful = per_doc.agg(F.collect_list("shingle").alias("crossing"))
+    hopeful = hopeful.where(100.0 * F.size("crossing") >= rule.percent * F.col("n_shingles")).drop("n_shingles")
+    others = members.where(F.col("whole") <= CROWD).select(*crowded.columns)
+    return materialize(crowded.join(hopeful, "doc_id").unionByName(others, allowMissingColumns=True))
 
 
 def _tiles(members: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -146,11 +153,10 @@ def _tiles(members: DataFrame, sketches: DataFrame) -> DataFrame:
 
     The blocks of a bucket's largest group come last and never meet each other.
     """
-    n_all, n_largest = F.col("n_all"), F.col("n_largest")
-    members = members.join(_spanning_buckets(members), "bucket").join(sketches, "doc_id")
-    members = members.withColumn("n_crossing", F.coalesce("n_crossing", "n_shingles"))
-    n_open = F.ceil((n_all - n_largest) / TILE_SIDE)
-    n_closed = F.when(n_all > TILE_SIDE, F.ceil(n_largest / TILE_SIDE)).otherwise(0)
+    weight = F.greatest(F.array_size("crossing"), F.lit(TILE_SIDE_SHINGLES // TILE_SIDE))
+    members = members.join(_spanning_buckets(members, weight), "bucket").join(sketches, "doc_id")
+    whole, largest = (F.col(name) / TILE_SIDE_SHINGLES for name in ("whole", "largest"))
+    n_open, n_closed = F.ceil(whole - largest), F.when(whole > 1, F.ceil(largest)).otherwise(0)
     closed = (F.col("group_id") == F.col("largest_id")) & (n_closed > 0)
     block = F.when(closed, n_open + hash_bucket(n_closed, "doc_id")).otherwise(hash_bucket(n_open, "doc_id"))
     partners = F.sequence(F.lit(0), F.when(closed, n_open).otherwise(n_open + n_closed) - 1)
@@ -160,7 +166,7 @@ def _tiles(members: DataFrame, sketches: DataFrame) -> DataFrame:
     side = F.when(F.col("block") == F.col("partner"), F.col("group_id")).otherwise(F.col("block"))
     return (
         dealt.withColumns(tile)
-        .select("bucket", *tile, side.alias("side"), "group_id", "n_crossing", *sketches.columns)
+        .select("bucket", *tile, side.alias("side"), "group_id", "crossing", *sketches.columns)
         .repartition(shuffle_partitions(members.sparkSession), "bucket", *tile)
         .sortWithinPartitions("bucket", *tile, "side")
     )
@@ -204,34 +210,50 @@ class _Rule:
             yield batch.select(["doc_id", "other_id"]).filter(hyperminhash.may_reach(*registers, *sizes, self.percent))
 
     def screen_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A pair that shares several buckets is reported by that of its first band."""
+        """Report a crowd's pairs only if they link two more groups, and others in the first band that they share."""
         for batch in ragged.whole_groups(batches, "bucket", "low", "high"):
-            names = "bucket", "low", "high", "side", "group_id", "doc_id", "n_shingles", "n_crossing"
-            buckets, lows, highs, sides, groups, ids, sizes, n_crossing = (batch[name].to_numpy() for name in names)
-            registers = _registers(batch["registers"])
-            next_side = _run_ends(buckets, lows, highs, sides)
-            n_partners = _run_ends(buckets, lows, highs) - next_side
-            for rows in ragged.portions(n_partners, _PAIRS_PER_STEP):
-                left = np.repeat(np.arange(rows.start, rows.stop), n_partners[rows])
-                pairs = np.stack([left, ragged.ranges(next_side[rows], n_partners[rows])])
-                most_shared = n_crossing[pairs].min(axis=0)
-                within_reach = 100 * most_shared >= self.percent * (sizes[pairs].sum(axis=0) - most_shared)
-                pairs = pairs[:, within_reach & (groups[pairs[0]] != groups[pairs[1]])]
+            names = "bucket", "group_id", "doc_id", "n_shingles"
+            buckets, groups, ids, sizes = (batch[name].to_numpy() for name in names)
+            registers, crossing = _registers(batch["registers"]), batch["crossing"].to_numpy(zero_copy_only=False)
+            in_crowd, linked = batch["crossing"].is_valid().to_numpy(zero_copy_only=False), set()
+            for pairs in self._pairs_within_reach(batch):
                 pairs = pairs[:, hyperminhash.may_reach(*registers[pairs], *sizes[pairs], self.percent)]
                 first_band = hyperminhash.first_equal_band(*registers[pairs], self.band_width)
-                pairs = pairs[:, first_band == buckets[pairs[0]] % N_REGISTERS]
-                if pairs.size:
-                    yield pa.record_batch({"doc_id": ids[pairs[0]], "other_id": ids[pairs[1]]})
+                reported = ~in_crowd[pairs[0]] & (first_band == buckets[pairs[0]] % N_REGISTERS)
+                for number in np.flatnonzero(in_crowd[pairs[0]]):
+                    pair = pairs[:, number]
+                    if frozenset(groups[pair]) not in linked and self._are_linked(*crossing[pair], sizes[pair].sum()):
+                        linked.add(frozenset(groups[pair]))
+                        reported[number] = True
+                if reported.any():
+                    yield pa.record_batch(list(ids[pairs[:, reported]]), names=["doc_id", "other_id"])
 
     def confirm(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ragged.slices(batches, "text"):
             sides = [hyperminhash.shingle_sets(batch[name], self.shingle_words) for name in ("text", "other_text")]
-            linked = []
-            for left, right in zip(*(np.split(shingles, offsets[1:-1]) for shingles, offsets in sides)):
-                n_shared = len(np.intersect1d(left, right, assume_unique=True))
-                linked.append(100 * n_shared >= self.percent * (len(left) + len(right) - n_shared))
+            pairs = zip(*(np.split(shingles, offsets[1:-1]) for shingles, offsets in sides))
+            linked = [self._are_linked(left, right, len(left) + len(right)) for left, right in pairs]
             yield batch.select(["doc_id", "other_id"]).filter(linked)
 
+    def _are_linked(self, left: np.ndarray, right: np.ndarray, both_sizes: int) -> bool:
+        return self._is_enough(len(np.intersect1d(left, right, assume_unique=True)), both_sizes)
+
+    def _is_enough(self, n_shared, both_sizes):
+        return 100 * n_shared >= self.percent * (both_sizes - n_shared)
+
+    def _pairs_within_reach(self, tiles: pa.RecordBatch) -> Iterator[np.ndarray]:
+        """A few at a time, the pairs of rows on different sides of a tile that their groups and sizes leave open."""
+        names = "bucket", "low", "high", "side", "group_id", "n_shingles"
+        *tile, sides, groups, sizes = (tiles[name].to_numpy() for name in names)
+        most_shared = pc.coalesce(tiles["crossing"].value_lengths(), tiles["n_shingles"]).to_numpy()
+        next_side = _run_ends(*tile, sides)
+        n_partners = _run_ends(*tile) - next_side
+        for rows in ragged.portions(n_partners, _PAIRS_PER_STEP):
+            left = np.repeat(np.arange(rows.start, rows.stop), n_partners[rows])
+            pairs = np.stack([left, ragged.ranges(next_side[rows], n_partners[rows])])
+            within_reach = self._is_enough(most_shared[pairs].min(axis=0), sizes[pairs].sum(axis=0))
+            yield pairs[:, within_reach & (groups[pairs[0]] != groups[pairs[1]])]
+
 
 def _registers(column: pa.Array) -> np.ndarray:
     return ragged.unpack(column, np.uint16)[0].reshape(-1, N_REGISTERS)
