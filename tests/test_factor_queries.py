@@ -127,7 +127,7 @@ def test_selected_pairs(result, saved):
 
 def test_ranked_candidates(result):
     scored = sorted(result(factors.mf_predict_selected), key=lambda row: (row[0], -row[2], row[1]))
-    lists = [enumerate(group, start=1) for _, group in groupby(scored, lambda row: row[0])]
+    lists = [enumerate(list(group), start=1) for _, group in groupby(scored, lambda row: row[0])]
     assert result(factors.mf_rank_selected) == [(user, rank, *rest) for one in lists for rank, (user, *rest) in one]
 
 
