@@ -7,12 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corate.llm.corpus import Store
 from corate.plans.scratch import materialize
 
 LINK_SCHEMA = "doc_id bigint, other_id bigint"
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, store: Store = materialize) -> DataFrame:
     """Give every id in ``links(doc_id, other_id)`` the ``component_id``, the smallest id that it can reach.
 
     A pass joins each id to the smallest id that the same batch connects it with, and then points it at its parent's
@@ -21,12 +22,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = links.select("doc_id", "other_id").mapInArrow(_stars, LINK_SCHEMA)
     while True:
-        stars = materialize(links.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(_stars, LINK_SCHEMA))
+        stars = store(links.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(_stars, LINK_SCHEMA))
         as_parents = stars.select(F.col("other_id").alias("doc_id"), F.lit(None).cast("bigint").alias("other_id"))
         parent = F.min("other_id")
         unsettled = parent.isNotNull() & ((parent != F.max("other_id")) | (F.count("other_id") < F.count("*")))
         nodes = stars.union(as_parents).groupBy("doc_id").agg(parent.alias("parent"), unsettled.alias("unsettled"))
-        nodes = materialize(nodes.select("doc_id", F.coalesce("parent", "doc_id").alias("component_id"), "unsettled"))
+        nodes = store(nodes.select("doc_id", F.coalesce("parent", "doc_id").alias("component_id"), "unsettled"))
         if nodes.where("unsettled").isEmpty():
             return nodes.drop("unsettled")
         parents = nodes.select(F.col("doc_id").alias("other_id"), "component_id")

@@ -1,14 +1,21 @@
 """The text tables, and the ways in which operators tell their rows apart."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corate.plans.parallel import task_count
 from corate.plans.scratch import materialize
 from corate.session import apply_defaults
 from corate.sources import filesystem
 
 # 8 MB of ids, and about 50 MB as a hash table.
 MAX_BROADCAST_IDS = 1_000_000
+_DOCS_PER_KEY_FILE = 250_000
+
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,6 +56,15 @@ def filter_by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return kept.select(*[f"`{name}`" for name in docs.columns])
 
 
+def key_store(spark: SparkSession, n_docs: int) -> Store:
+    """A ``materialize`` for tables with a few keys for each of so many documents.
+
+    Shuffle partitions are sized for the texts, so a file for each would be tiny and cost more to create than to fill.
+    """
+    n_files = task_count(spark, n_docs, _DOCS_PER_KEY_FILE)
+    return lambda keys: materialize(keys.repartition(n_files))
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Send a stored table of up to ``MAX_BROADCAST_IDS`` keys to the texts; a larger one meets them in a shuffle."""
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_IDS else keys

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from corate.functions.draws import uniform_draw
 from corate.llm import corpus
 from corate.llm.components import LINK_SCHEMA, connected_components
+from corate.llm.corpus import Store
 from corate.llm.kernels import hyperminhash, ragged
 from corate.llm.kernels.hyperminhash import N_REGISTERS
 from corate.plans.parallel import hash_bucket, shuffle_partitions
@@ -55,26 +56,27 @@ def find_near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int
     docs = corpus.one_row_per_id(corpus.texts(docs))
     schema = "doc_id bigint, n_shingles bigint, set_digest binary, registers binary"
     sketches = materialize(docs.mapInArrow(rule.sketch, schema))
+    store = corpus.key_store(docs.sparkSession, sketches.count())
     filled = sketches.where("n_shingles > 0")
-    copies = materialize(_equal_sets(filled))
-    members = materialize(_shared_buckets(corpus.filter_by_ids(filled, copies, "anti"), rule.band_width))
+    copies = store(_equal_sets(filled, store))
+    members = store(_shared_buckets(corpus.filter_by_ids(filled, copies, "anti"), rule.band_width, store))
 
-    suspects = materialize(members.select("doc_id").distinct())
+    suspects = store(members.select("doc_id").distinct())
     suspect_sketches = corpus.filter_by_ids(filled.drop("set_digest"), suspects, "semi")
     suspect_texts = materialize(corpus.filter_by_ids(docs, suspects, "semi"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         # Stored on both sides, because each Python step of a stage takes a worker process of its own.
-        return materialize(_with_both_sides(materialize(pairs), suspect_texts).mapInArrow(rule.confirm, LINK_SCHEMA))
+        return store(_with_both_sides(store(pairs), suspect_texts).mapInArrow(rule.confirm, LINK_SCHEMA))
 
     followers = members.where("doc_id != leader_id")
     with_leaders = followers.select("doc_id", F.col("leader_id").alias("other_id")).distinct()
     likely = _with_both_sides(with_leaders, suspect_sketches).mapInArrow(rule.screen_pairs, LINK_SCHEMA)
-    groups = connected_components(confirmed(likely))
+    groups = connected_components(confirmed(likely), store)
 
-    undecided = _undecided(followers, groups, suspect_texts, rule)
-    remaining = _tiles(undecided, suspect_sketches).mapInArrow(rule.screen_tiles, LINK_SCHEMA)
-    components = connected_components(copies.union(groups).union(confirmed(remaining)))
+    undecided = _undecided(followers, groups, suspect_texts, rule, store)
+    remaining = _tiles(undecided, suspect_sketches, store).mapInArrow(rule.screen_tiles, LINK_SCHEMA)
+    components = connected_components(copies.union(groups).union(confirmed(remaining)), store)
     component_id = F.coalesce("component_id", "doc_id")
     return sketches.join(components, "doc_id", "left").select(
         "doc_id", "n_shingles", component_id.alias("component_id"), (component_id == F.col("doc_id")).alias("kept")
@@ -88,14 +90,14 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int
     return corpus.filter_by_ids(docs, materialize(dropped), "anti")
 
 
-def _equal_sets(sketches: DataFrame) -> DataFrame:
+def _equal_sets(sketches: DataFrame, store: Store) -> DataFrame:
     """Link each document to the first one whose whole set has the same 128-bit digest."""
     firsts = sketches.groupBy("set_digest").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("n_docs"))
-    linked = sketches.join(materialize(firsts.where("n_docs > 1")), "set_digest")
+    linked = sketches.join(store(firsts.where("n_docs > 1")), "set_digest")
     return linked.where("doc_id != other_id").select("doc_id", "other_id")
 
 
-def _shared_buckets(sketches: DataFrame, band_width: int) -> DataFrame:
+def _shared_buckets(sketches: DataFrame, band_width: int, store: Store) -> DataFrame:
     """``bucket, doc_id, leader_id`` for the buckets with several members. A bucket's low bits name its band."""
     band = F.col("band")
     content = F.xxhash64(F.substring("registers", band * 2 * band_width + 1, 2 * band_width))
@@ -106,7 +108,7 @@ def _shared_buckets(sketches: DataFrame, band_width: int) -> DataFrame:
     leaders = banded.groupBy("bucket").agg(
         F.min_by("doc_id", shortest_first).alias("leader_id"), F.count("*").alias("n_members")
     )
-    return banded.join(materialize(leaders.where("n_members > 1")), "bucket").select("bucket", "doc_id", "leader_id")
+    return banded.join(store(leaders.where("n_members > 1")), "bucket").select("bucket", "doc_id", "leader_id")
 
 
 def _with_both_sides(pairs: DataFrame, table: DataFrame) -> DataFrame:
@@ -115,7 +117,7 @@ def _with_both_sides(pairs: DataFrame, table: DataFrame) -> DataFrame:
     return pairs.join(others, "other_id").join(table, "doc_id")
 
 
-def _spanning_buckets(members: DataFrame, weight: Column) -> DataFrame:
+def _spanning_buckets(members: DataFrame, weight: Column, store: Store) -> DataFrame:
     """The buckets with members of several groups: their ``whole`` weight, and their largest group and its weight."""
     groups = members.groupBy("bucket", "group_id").agg(F.sum(weight).alias("weight"))
     buckets = groups.groupBy("bucket").agg(
@@ -123,38 +125,46 @@ def _spanning_buckets(members: DataFrame, weight: Column) -> DataFrame:
         F.max_by("group_id", F.struct("weight", "group_id")).alias("largest_id"),
         F.max("weight").alias("largest"),
     )
-    return materialize(buckets.where("whole > largest"))
+    return store(buckets.where("whole > largest"))
 
 
-def _undecided(followers: DataFrame, groups: DataFrame, texts: DataFrame, rule: "_Rule") -> DataFrame:
+def _undecided(followers: DataFrame, groups: DataFrame, texts: DataFrame, rule: "_Rule", store: Store) -> DataFrame:
     """``bucket, doc_id, group_id`` of the members that may yet be linked to another group in that bucket.
 
     The crowded buckets around one group become a single bucket. Its members carry their ``crossing`` shingles, which
     are all that they can share with a member of another group.
     """
     group = F.coalesce("component_id", "doc_id").alias("group_id")
-    members = materialize(followers.join(groups, "doc_id", "left").select("bucket", "doc_id", group))
-    members = materialize(members.join(_spanning_buckets(members, F.lit(1)), "bucket"))
+    members = store(followers.join(groups, "doc_id", "left").select("bucket", "doc_id", group))
+    members = store(members.join(_spanning_buckets(members, F.lit(1), store), "bucket"))
     crowded = members.where(F.col("whole") > CROWD)
-    crowded = materialize(crowded.select(F.xxhash64("largest_id").alias("bucket"), "doc_id", "group_id").distinct())
-    crowd = texts.join(crowded.drop("bucket").distinct(), "doc_id")
-    shingles = crowd.mapInArrow(rule.list_shingles, "doc_id bigint, group_id bigint, n_shingles bigint, shingle bigint")
-    shingles = materialize(shingles)
-    crossing = shingles.groupBy("shingle").agg((F.min("group_id") < F.max("group_id")).alias("crosses"))
-    per_doc = shingles.join(materialize(crossing.where("crosses")), "shingle").groupBy("doc_id", "n_shingles")
-    hopeful = per_doc.agg(F.collect_list("shingle").alias("crossing"))
-    hopeful = hopeful.where(100.0 * F.size("crossing") >= rule.percent * F.col("n_shingles")).drop("n_shingles")
+    crowded = store(crowded.select(F.xxhash64("largest_id").alias("bucket"), "doc_id", "group_id").distinct())
+    hopeful = _crossing_shingles(materialize(texts.join(crowded.drop("bucket").distinct(), "doc_id")), rule, store)
     others = members.where(F.col("whole") <= CROWD).select(*crowded.columns)
-    return materialize(crowded.join(hopeful, "doc_id").unionByName(others, allowMissingColumns=True))
+    return store(crowded.join(hopeful, "doc_id").unionByName(others, allowMissingColumns=True))
 
 
-def _tiles(members: DataFrame, sketches: DataFrame) -> DataFrame:
+def _crossing_shingles(crowd: DataFrame, rule: "_Rule", store: Store) -> DataFrame:
+    """``doc_id, crossing`` for the documents that share enough shingles with other groups to be linked to one.
+
+    What a crowd has in common is aggregated in each batch, and only the shingles that stay in a group are sent back.
+    """
+    schema = "shingle bigint, first_group bigint, last_group bigint, doc_ids array<bigint>"
+    shingles = store(crowd.mapInArrow(rule.count_shingles, schema))
+    spread = shingles.groupBy("shingle").agg((F.min("first_group") < F.max("last_group")).alias("crosses"))
+    staying = shingles.where("first_group = last_group").join(store(spread.where("crosses")), "shingle", "anti")
+    per_doc = staying.select("shingle", F.explode("doc_ids").alias("doc_id")).groupBy("doc_id")
+    marked = crowd.join(per_doc.agg(F.collect_list("shingle").alias("staying")), "doc_id", "left")
+    return store(marked.mapInArrow(rule.keep_crossing, "doc_id bigint, crossing array<bigint>"))
+
+
+def _tiles(members: DataFrame, sketches: DataFrame, store: Store) -> DataFrame:
     """Deal the members of buckets that span several groups into sorted tiles ``bucket, low, high`` of two blocks each.
 
     The blocks of a bucket's largest group come last and never meet each other.
     """
     weight = F.greatest(F.array_size("crossing"), F.lit(TILE_SIDE_SHINGLES // TILE_SIDE))
-    members = members.join(_spanning_buckets(members, weight), "bucket").join(sketches, "doc_id")
+    members = members.join(_spanning_buckets(members, weight, store), "bucket").join(sketches, "doc_id")
     whole, largest = (F.col(name) / TILE_SIDE_SHINGLES for name in ("whole", "largest"))
     n_open, n_closed = F.ceil(whole - largest), F.when(whole > 1, F.ceil(largest)).otherwise(0)
     closed = (F.col("group_id") == F.col("largest_id")) & (n_closed > 0)
@@ -197,11 +207,27 @@ class _Rule:
             columns = [batch["doc_id"], np.diff(offsets), digests, registers]
             yield pa.record_batch(columns, names=["doc_id", "n_shingles", "set_digest", "registers"])
 
-    def list_shingles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_shingles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each distinct shingle of a slice with the range of its groups, and its documents if that is one group."""
+        for batch in ragged.slices(batches, "text"):
+            shingles, offsets = hyperminhash.shingle_sets(batch["text"], self.shingle_words)
+            order = np.argsort(shingles)
+            ids, groups = (batch[name].to_numpy()[ragged.owners(offsets)[order]] for name in ("doc_id", "group_id"))
+            runs = ragged.run_offsets(shingles[order])
+            first, last = (extreme.reduceat(groups, runs[:-1]) for extreme in (np.minimum, np.maximum))
+            n_listed = np.diff(runs) * (first == last)
+            listed = pa.ListArray.from_arrays(ragged.offsets_of(n_listed), ids[ragged.ranges(runs[:-1], n_listed)])
+            distinct = shingles[order[runs[:-1]]].view(np.int64)
+            yield pa.record_batch({"shingle": distinct, "first_group": first, "last_group": last, "doc_ids": listed})
+
+    def keep_crossing(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ragged.slices(batches, "text"):
             shingles, offsets = hyperminhash.shingle_sets(batch["text"], self.shingle_words)
-            docs = batch.select(["doc_id", "group_id"]).append_column("n_shingles", pa.array(np.diff(offsets)))
-            yield docs.take(ragged.owners(offsets)).append_column("shingle", pa.array(shingles.view(np.int64)))
+            crosses = ~np.isin(shingles.view(np.int64), batch["staying"].flatten().to_numpy())
+            n_crossing = ragged.list_sums(crosses, offsets)
+            crossing = pa.ListArray.from_arrays(ragged.offsets_of(n_crossing), shingles[crosses].view(np.int64))
+            hopeful = 100 * n_crossing >= self.percent * np.diff(offsets)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "crossing": crossing}).filter(hopeful)
 
     def screen_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
