@@ -14,13 +14,22 @@ from corate.sources import filesystem
 MAX_BROADCAST_IDS = 1_000_000
 _DOCS_PER_KEY_FILE = 250_000
 
+# Both the JVM and its Python workers hold on to several times the largest batch that they have exchanged.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 Store = Callable[[DataFrame], DataFrame]
 
 
+def for_text(spark: SparkSession) -> SparkSession:
+    """Apply the library's defaults and a batch size that suits long rows, unless the session sets its own."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return apply_defaults(spark)
+
+
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``documents``, ``benchmark`` or ``conversations`` from ``<folder>/<name>.parquet``."""
-    return apply_defaults(spark).read.parquet(filesystem.child(filesystem.escape_glob(folder), f"{name}.parquet"))
+    return for_text(spark).read.parquet(filesystem.child(filesystem.escape_glob(folder), f"{name}.parquet"))
 
 
 def texts(docs: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 
 # The arrays made from a slice of this many bytes stay in the processor's cache.
 SLICE_BYTES = 1 << 20
+# For steps with a large cost per slice.
+LONG_SLICE_BYTES = 10 << 20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

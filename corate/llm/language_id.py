@@ -49,7 +49,7 @@ class LanguageModel:
 
         @F.arrow_udf(_RESULT)
         def cross_parse(texts: pa.Array) -> pa.Array:
-            parts = ragged.slices([pa.record_batch({"text": texts})], "text", 8 * ragged.SLICE_BYTES)
+            parts = ragged.slices([pa.record_batch({"text": texts})], "text", ragged.LONG_SLICE_BYTES)
             return pa.concat_arrays([_predict(part["text"], automata.value) for part in parts])
 
         return cross_parse(F.coalesce(text.cast("string"), F.lit("")))

@@ -49,7 +49,7 @@ def pack_documents(
     most_pieces = docs.agg(F.sum(F.octet_length("text") / capacity + 1)).first()[0] or 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ragged.slices(batches, "text", 8 * ragged.SLICE_BYTES):
+        for batch in ragged.slices(batches, "text", ragged.LONG_SLICE_BYTES):
             ids, offsets = subwords.encoder.encode(batch["text"])
             yield _pieces(batch["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
 

@@ -3,6 +3,8 @@
 import os
 import re
 from array import array
+from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -13,8 +15,8 @@ from tokenizers import Tokenizer
 
 from corate.llm.kernels import ragged
 
-# How many words of up to how many characters a Python worker remembers; about 130 MB.
-MAX_CACHED_WORDS, MAX_CACHED_LENGTH = 800_000, 40
+# How many words of up to how many characters a Python worker remembers; about 40 MB.
+MAX_CACHED_WORDS, MAX_CACHED_LENGTH = 1_000_000, 40
 
 _LATIN_LETTERS = "".join(character for character in map(chr, range(256)) if character.isalpha())
 _PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([.,;:!?]*)")
@@ -55,7 +57,8 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._tokenize, self._cache = self.tokenizer.model.tokenize, {}
+        # Arrow arrays take a quarter of the memory of a dictionary, and give all of it back.
+        self._known = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
         self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LATIN_LETTERS}
         probe = pa.array([_PROBE])
         self.by_word = np.array_equal(self._encode_words(probe)[0], self._encode_texts(probe)[0])
@@ -70,22 +73,40 @@ class Encoder:
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
-        words, cached = split.flatten().dictionary_encode(), self._cache.get
-        distinct = pa.array([cached(word) or self._ids_of(word) for word in words.dictionary.to_pylist()], pa.binary())
-        ids, word_offsets = ragged.unpack(distinct.take(words.indices), np.uint32)
+        words = split.flatten().dictionary_encode()
+        ids, word_offsets = ragged.unpack(self._look_up(words.dictionary).take(words.indices), np.uint32)
+        pa.default_memory_pool().release_unused()
         return ids, word_offsets[split.offsets.to_numpy()]
 
-    def _ids_of(self, word: str) -> bytes:
-        if plain := _PLAIN_WORD.fullmatch(word):
-            letters, marks = plain.groups()
-            ids = array("I", [token.id for token in self._tokenize(letters.translate(self._spelling))]).tobytes()
-            if marks:
-                ids += self._cache.get(marks) or self._ids_of(marks)
-        else:
-            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        if len(self._cache) < MAX_CACHED_WORDS and len(word) <= MAX_CACHED_LENGTH:
-            self._cache[word] = ids
-        return ids
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, as binary values. New words are remembered while there is room."""
+        places = pc.index_in(self._known["word"], words)
+        sources = np.full(len(words), -1)
+        sources[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = words.filter(sources < 0)
+        sources[sources < 0] = len(self._known) + np.arange(len(new))
+        learned = pa.record_batch({"word": new, "ids": pa.array(self._tokenize_each(new), pa.binary())})
+        found = pa.concat_arrays([self._known["ids"], learned["ids"]]).take(sources)
+        if room := MAX_CACHED_WORDS - len(self._known):
+            short = learned.filter(pc.less_equal(pc.utf8_length(new), MAX_CACHED_LENGTH))
+            self._known = pa.concat_batches([self._known, short[:room]])
+        return found
+
+    def _tokenize_each(self, words: pa.Array) -> Iterator[bytes]:
+        """A word of plain letters goes straight to the tokenizer's model, which is several times faster."""
+        tokenize = self.tokenizer.model.tokenize
+
+        @lru_cache
+        def in_full(text: str) -> list[int]:
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+        for word in words.to_numpy(zero_copy_only=False):
+            if plain := _PLAIN_WORD.fullmatch(word):
+                letters, marks = plain.groups()
+                ids = [token.id for token in tokenize(letters.translate(self._spelling))] + in_full(marks)
+            else:
+                ids = in_full(word)
+            yield array("I", ids).tobytes()
 
     def _as_the_model_sees(self, text: str) -> str:
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer

@@ -6,6 +6,7 @@ Only the rest take a join, and none of those has more than a millionth of the tr
 
 import math
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from corate.plans.scratch import materialize
 
 # 16 MB of hashes and counts.
 MAX_BROADCAST_WORDS = 1_000_000
+_SLICES_PER_COUNT = 16
 
 
 def word_frequency_scores(docs: DataFrame, examples: DataFrame) -> DataFrame:
@@ -76,8 +78,8 @@ def _word_hashes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in ragged.slices(batches, "text", 32 * ragged.SLICE_BYTES):
-        words = np.concatenate([_word_hashes(part)[0] for part in ragged.slices([batch], "text")])
+    hashed = (_word_hashes(batch)[0] for batch in ragged.slices(batches, "text"))
+    for words in map(np.concatenate, batched(hashed, _SLICES_PER_COUNT)):
         words.sort()
         offsets = ragged.run_offsets(words)
         yield pa.record_batch({"word": words[offsets[:-1]], "n": np.diff(offsets)})
