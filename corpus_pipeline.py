@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corate.llm import decontamination, language_id, near_duplicates, packing, secrets
-from corate.llm.corpus import read_corpus_table
+from corate.llm.corpus import for_text, read_corpus_table
 from corate.llm.queries import WORD_TOKENIZER
 from corate.llm.subwords import tokenizer_path
 from corate.plans.scratch import materialize
@@ -17,6 +17,7 @@ from corate.plans.scratch import materialize
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the languages with which the corpus is labelled."""
+    for_text(spark)
     return language_id.keep_known_languages(docs, language_id.learn_languages(docs))
 
 
