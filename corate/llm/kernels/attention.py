@@ -9,6 +9,7 @@ row, then the column given the row, and corpus counts give a token's share of it
 over the whole vocabulary at the cost of two short softmaxes.
 """
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,9 +19,9 @@ from corate.llm.kernels import ragged
 
 Weights = dict[str, np.ndarray]
 
-# Logits are kept within this, so that their exponentials need no shifting.
+# In training, logits are kept within this, so that their exponentials need no shifting.
 _MAX_LOGIT = np.float32(30)
-_WINDOWS_PER_SCORING_STEP, _WINDOWS_PER_TRAINING_STEP = 64, 32
+_WINDOWS_PER_SCORING_STEP, _WINDOWS_PER_TRAINING_STEP = 40, 32
 
 
 @dataclass(frozen=True)
@@ -73,16 +74,9 @@ class AttentionModel:
         distances = np.arange(shape.overlap, shape.context)[:, None] - np.arange(shape.context)
         self._visible, self._distances = distances >= 0, np.maximum(distances, 0)
 
-    def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of the probability of each token of each text, followed by that of the text's end."""
-        windows, real = self.windows(ids, offsets)
-        result = self.vocabulary.log_shares[windows[:, self.shape.overlap + 1 :]]
-        for first in range(0, len(windows), _WINDOWS_PER_SCORING_STEP):
-            step = slice(first, first + _WINDOWS_PER_SCORING_STEP)
-            seen = self._forward(windows[step])
-            chance = _share_of(seen.row_odds, seen.rows).astype(np.float64) * _share_of(seen.column_odds, seen.columns)
-            result[step] += np.log(chance).reshape(-1, self.shape.stride)
-        return result[real]
+    def mask(self) -> np.ndarray:
+        """For each scored place of a window, the learned factor on its attention to each place; 0 for later ones."""
+        return np.exp(self.weights["distances"])[self._distances] * self._visible
 
     def train(self, ids: np.ndarray, offsets: np.ndarray, rate: float, seed: int) -> None:
         """One pass of Adam over the texts' windows in random order, with a rate that falls to a tenth."""
@@ -153,7 +147,7 @@ class AttentionModel:
         current = embedded[:, shape.overlap :].reshape(-1, shape.width)
         queries = (current @ w["queries"]).reshape(len(windows), shape.stride, shape.width)
         attention = _odds(queries @ embedded.mT)
-        attention *= np.exp(w["distances"])[self._distances] * self._visible
+        attention *= self.mask()
         attention /= _totals(attention)
         attended = (attention @ embedded).reshape(-1, shape.width)
         hidden = current @ w["current"]
@@ -187,6 +181,60 @@ class AttentionModel:
         return {name: np.ascontiguousarray(values, np.float32) for name, values in weights.items()}
 
 
+class Scorer:
+    """A model's forward pass, arranged for scoring much text.
+
+    Whatever depends on one token alone is computed once for the vocabulary, and logits are in base 2.
+    """
+
+    def __init__(self, model: AttentionModel):
+        self._model, self._mask, w = model, model.mask(), model.weights
+        self._w = {name: w[name] / math.log(2) for name in ("queries", "rows", "columns", "column_biases")}
+        projected = (w["embeddings"] @ matrix for matrix in (w["attended"], self._w["queries"], w["current"]))
+        self._tables = [w["embeddings"], *projected]
+        self._columns, self._rows = np.divmod(model.vocabulary.cells, model.shape.side)
+        self._row_factors = np.exp(w["row_biases"])
+        self._constants = model.vocabulary.log_shares + w["row_biases"][self._rows]
+
+    def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The natural logarithm of the probability of each token of each text, followed by that of the text's end."""
+        windows, real = self._model.windows(ids, offsets)
+        result = np.empty(real.shape)
+        for first in range(0, len(windows), _WINDOWS_PER_SCORING_STEP):
+            step = slice(first, first + _WINDOWS_PER_SCORING_STEP)
+            try:
+                with np.errstate(all="raise"):
+                    result[step] = self._score(windows[step].astype(np.intp), np.float32)
+            except FloatingPointError:
+                result[step] = self._score(windows[step].astype(np.intp), np.float64)
+        return result[real]
+
+    def _score(self, windows: np.ndarray, precision: type) -> np.ndarray:
+        w, shape = self._w, self._model.shape
+
+        def powers(logits: np.ndarray) -> np.ndarray:
+            logits = logits.astype(precision, copy=False)
+            return np.exp2(logits, out=logits)
+
+        targets = windows[:, shape.overlap + 1 :].ravel()
+        keys, values = (table.take(windows[:, :-1], axis=0) for table in self._tables[:2])
+        queries, hidden = (table.take(windows[:, shape.overlap : -1], axis=0) for table in self._tables[2:])
+        attention = powers(queries @ keys.mT)
+        attention *= self._mask
+        attention /= _totals(attention)
+        hidden += attention @ values
+        hidden = hidden.clip(0, np.inf, out=hidden).reshape(-1, shape.width)
+
+        rows, starts = self._rows.take(targets), np.arange(0, len(targets) * shape.side, shape.side)
+        row_logits = hidden @ w["rows"]
+        hidden *= self._model.weights["gates"].take(rows, axis=0)
+        column_logits = hidden @ w["columns"]
+        column_logits += w["column_biases"].take(rows, axis=0)
+        chosen = row_logits.take(starts + rows) + column_logits.take(starts + self._columns.take(targets))
+        totals = (powers(row_logits) @ self._row_factors) * _totals(powers(column_logits))[:, 0]
+        return (self._constants.take(targets) + math.log(2) * chosen - np.log(totals)).reshape(-1, shape.stride)
+
+
 def _odds(logits: np.ndarray) -> np.ndarray:
     """The exponentials, in place."""
     return np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
@@ -196,7 +244,3 @@ def _totals(values: np.ndarray) -> np.ndarray:
     """The sums along the last axis, which is kept. For a short axis, a product is far faster than ``sum``."""
     size = values.shape[-1]
     return (values.reshape(-1, size) @ np.ones(size, values.dtype)).reshape(*values.shape[:-1], 1)
-
-
-def _share_of(odds: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    return odds.take(np.arange(0, odds.size, odds.shape[1]) + chosen) / _totals(odds)[:, 0]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from corate.llm import corpus
 from corate.llm.kernels import ragged
-from corate.llm.kernels.attention import AttentionModel, Shape, Vocabulary, Weights
+from corate.llm.kernels.attention import AttentionModel, Scorer, Shape, Vocabulary, Weights
 from corate.llm.subwords import Subwords
 from corate.plans.parallel import hash_bucket
 from corate.plans.scratch import materialize
@@ -60,7 +60,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str) -> Tokenized:
     subwords = Subwords(docs.sparkSession, tokenizer_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ragged.slices(batches, "text", 8 * ragged.SLICE_BYTES):
+        for batch in ragged.slices(batches, "text", ragged.LONG_SLICE_BYTES):
             ids, offsets = subwords.encoder.encode(batch["text"])
             ids = ragged.pack(ids.astype(np.min_scalar_type(subwords.n_ids)), offsets)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
@@ -94,12 +94,11 @@ def score(docs: Tokenized, model: AttentionModel) -> DataFrame:
     shared, dtype = _SharedModel(docs.frame.sparkSession, model), docs.dtype
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = shared.load()
+        scorer = Scorer(shared.load())
         for batch in ragged.slices(batches, "ids"):
             ids, offsets = ragged.unpack(batch["ids"], dtype)
             n_subwords = np.diff(offsets) + 1
-            each = local.log_probabilities(ids, offsets).astype(float)
-            totals = ragged.list_sums(each, ragged.offsets_of(n_subwords))
+            totals = ragged.list_sums(scorer.log_probabilities(ids, offsets), ragged.offsets_of(n_subwords))
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_subwords": n_subwords, "score": totals / np.log(10)})
 
     scored = docs.frame.mapInArrow(score_batches, "doc_id bigint, n_subwords bigint, score double")
@@ -135,18 +134,20 @@ def _count_ids(examples: Tokenized) -> np.ndarray:
 
 
 def _descend(shards: DataFrame, dtype: np.dtype, shared: _SharedModel, rate: float, seed: int) -> DataFrame:
+    """How each shard changes the weights. Most embeddings stay as they are, so the changes compress well."""
+
     def descend(shard: pa.Table) -> pa.Table:
         model = shared.load()
         ids, offsets = ragged.unpack(shard.sort_by("ids")["ids"].combine_chunks(), dtype)
+        before = _flat(model.weights)
         model.train(ids, offsets, rate, seed)
-        flat = np.concatenate([values.ravel() for values in model.weights.values()])
-        return _weights_row(shard["shard"][0].as_py(), len(ids) + len(shard), flat)
+        return _weights_row(shard["shard"][0].as_py(), len(ids) + len(shard), _flat(model.weights) - before)
 
     return shards.groupBy("shard").applyInArrow(descend, _WEIGHTS_SCHEMA)
 
 
 def _average(results: DataFrame, n_results: int, before: Weights) -> Weights:
-    """The mean of the shards' weights by their tokens, reduced in a tree; ``before`` if all shards were empty."""
+    """Apply the mean of the shards' changes, weighted by their tokens and reduced in a tree."""
 
     def merge(group: pa.Table) -> pa.Table:
         group = group.sort_by("n_tokens")
@@ -161,9 +162,14 @@ def _average(results: DataFrame, n_results: int, before: Weights) -> Weights:
     rows = results.collect()
     if not rows:
         return before
-    parts = np.split(np.frombuffer(rows[0].weights, np.float32), np.cumsum([values.size for values in before.values()]))
+    after = _flat(before) + np.frombuffer(rows[0].weights, np.float32)
+    parts = np.split(after, np.cumsum([values.size for values in before.values()]))
     return {name: part.reshape(values.shape) for (name, values), part in zip(before.items(), parts)}
 
 
+def _flat(weights: Weights) -> np.ndarray:
+    return np.concatenate([values.ravel() for values in weights.values()])
+
+
 def _weights_row(shard: int, n_tokens: int, weights: np.ndarray) -> pa.Table:
     return pa.table({"shard": [shard], "n_tokens": [n_tokens], "weights": [weights.tobytes()]})

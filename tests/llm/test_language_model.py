@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from corate.llm import language_model, queries, word_baseline
-from corate.llm.kernels.attention import AttentionModel, Shape, Vocabulary
+from corate.llm.kernels.attention import AttentionModel, Scorer, Shape, Vocabulary
 from tests.llm.made_up import ODD_TEXTS, documents, prose
 from tests.support import rows
 
@@ -34,7 +34,7 @@ def random_model() -> AttentionModel:
 
 
 def log_probabilities(model: AttentionModel, ids: list[int]) -> np.ndarray:
-    return model.log_probabilities(np.array(ids), np.array([0, len(ids)]))
+    return Scorer(model).log_probabilities(np.array(ids), np.array([0, len(ids)]))
 
 
 def test_the_sample_gets_exact_baselines_and_a_model_that_generalises(spark, sample_dir, sample_texts):
@@ -87,7 +87,7 @@ def test_probabilities_add_up_to_one_and_ignore_what_follows():
         following = [log_probabilities(model, [*ids[:stop], token])[stop] for token in range(12)]
         assert np.exp(following).sum() == pytest.approx(1, abs=1e-5)
         assert following[ids[stop]] == pytest.approx(whole[stop], abs=1e-5)
-    together = model.log_probabilities(np.array([7, 7, *ids]), np.array([0, 2, 2, 10]))
+    together = Scorer(model).log_probabilities(np.array([7, 7, *ids]), np.array([0, 2, 2, 10]))
     assert together[4:] == pytest.approx(whole, abs=1e-5)
 
 
@@ -97,6 +97,14 @@ def test_the_first_token_of_a_window_sees_the_overlap_and_no_further():
     assert base == far != near
 
 
+def test_logits_beyond_32_bit_floats_still_give_a_distribution():
+    model = random_model()
+    model.weights |= {"rows": 300 * model.weights["rows"], "queries": 100 * model.weights["queries"]}
+    following = [log_probabilities(model, [3, 1, 4, token])[3] for token in range(12)]
+    assert np.isfinite(following).all() and min(following) < -90
+    assert np.exp(following).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_gradients_match_finite_differences():
     model, ids = random_model(), [3, 1, 4, 1, 5, 9, 2]
     draw = np.random.default_rng(2)
