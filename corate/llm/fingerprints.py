@@ -5,12 +5,12 @@ rightmost on a tie, with its position. Two texts that share ``gram + window - 1`
 share a print inside that passage, and about ``2 / (window + 1)`` of the hashes are kept.
 """
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corate.functions.arrays import let, positions
+from corate.functions.arrays import let, positions, record
 
 # Words lie between white space, except that each Chinese or Japanese character is one.
 WORD = r"[^\s\u2E80-\u9FFF]+|[\u2E80-\u9FFF]"
@@ -31,8 +31,7 @@ def winnow(text: Column, gram: int = 4, window: int = 8) -> Column:
         raise ValueError("a gram has 1 to 64 words, and a window at least one gram")
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
     grams = let(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: _rolling_hashes(hashes, gram))
-    # A search finds the first of equal values, which in the reversed array is the rightmost.
-    return let(F.reverse(grams), lambda backwards: _window_minima(backwards, window))
+    return let(grams, lambda hashes: _window_minima(hashes, window))
 
 
 def likeness(prints: Column, others: Column) -> Column:
@@ -49,27 +48,46 @@ def as_text(prints: Column) -> Column:
 def _rolling_hashes(hashes: Column, gram: int) -> Column:
     """The cyclic polynomial hash of each gram, which rolls on by ``rotate(h, 1) ^ rotate(leaving, gram) ^ entering``.
 
-    That recurrence is written out, because an array function cannot carry a state from one element to the next.
+    An array function cannot carry that state from one element to the next, so the same values are built by doubling.
     """
 
     def rotate(value: Column, bits: int) -> Column:
-        return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value
+        return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
 
-    def starting_at(first: Column) -> Column:
-        return reduce(lambda a, b: a.bitwiseXOR(b), [rotate(hashes[first + i], gram - 1 - i) for i in range(gram)])
+    def of_length(n: int) -> Column:
+        if n == 1:
+            return hashes
+        if n % 2:
+            entering = F.slice(hashes, n, F.size(hashes))
+            return F.zip_with(of_length(n - 1), entering, lambda head, last: rotate(head, 1).bitwiseXOR(last))
+        return _with_later(of_length(n // 2), n // 2, lambda head, tail: rotate(head, n // 2).bitwiseXOR(tail))
 
     whole = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda so_far, value: rotate(so_far, 1).bitwiseXOR(value))
-    each = F.transform(positions(F.size(hashes) - gram + 1), starting_at)
-    return F.when(F.size(hashes).between(1, gram), F.array(whole)).otherwise(each)
+    each = F.slice(of_length(gram), 1, F.size(hashes) - gram + 1)
+    return F.when(F.size(hashes) > gram, each).when(F.size(hashes) > 0, F.array(whole)).otherwise(hashes)
 
 
-def _window_minima(backwards: Column, window: int) -> Column:
-    count = F.size(backwards)
+def _window_minima(hashes: Column, window: int) -> Column:
+    """The minima also come from doubling. Only a window that chooses anew is searched for where its minimum lies."""
+    minima, covered = hashes, 1
+    while covered < window:
+        step = min(covered, window - covered)
+        minima, covered = _with_later(minima, step, lambda a, b: F.least(a, b)), covered + step
 
-    def least_from(first: Column) -> Column:
-        hashes = F.slice(backwards, first + 1, window)
-        return first + F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
+    def prints(least: Column) -> Column:
+        def chooses_anew(first: Column) -> Column:
+            return ~least[first].eqNullSafe(F.get(least, first - 1)) | (least[first] == hashes[first + (window - 1)])
 
-    n_windows = F.least(count, F.greatest(count - window + 1, F.lit(1)))
-    chosen = F.reverse(F.array_distinct(F.transform(positions(n_windows), least_from)))
-    return F.transform(chosen, lambda at: F.struct(backwards[at].alias("hash"), (count - 1 - at).alias("position")))
+        def rightmost(first: Column) -> Column:
+            from_end = F.array_position(F.reverse(F.slice(hashes, first + 1, window)), least[first]).cast("int")
+            return record(hash=least[first], position=F.least(first + window, F.size(hashes)) - from_end)
+
+        n_windows = F.least(F.size(hashes), F.greatest(F.size(hashes) - window + 1, F.lit(1)))
+        return F.transform(F.filter(positions(n_windows), chooses_anew), rightmost)
+
+    return let(minima, prints)
+
+
+def _with_later(values: Column, distance: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each value with the one ``distance`` places later, which is null near the end."""
+    return let(values, lambda bound: F.zip_with(bound, F.slice(bound, distance + 1, F.size(bound)), combine))

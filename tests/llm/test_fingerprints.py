@@ -26,7 +26,7 @@ def brute_force(text: str | None, gram: int, window: int) -> list[tuple]:
     return [(grams[at], at) for at in sorted(chosen)]
 
 
-@pytest.mark.parametrize("gram, window", [(4, 8), (1, 1), (2, 5)])
+@pytest.mark.parametrize("gram, window", [(4, 8), (1, 1), (7, 5)])
 def test_prints_match_brute_force(spark, capsys, gram, window):
     texts = ODD_TEXTS + [prose(n, n) for n in range(16)] + [prose(300, 1, vocabulary=2), prose(20_000, 2)]
     given = [*enumerate(texts), (99, "Two  Words"), (99, "two words"), (None, "no id")]
