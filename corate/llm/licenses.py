@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from corate.functions.arrays import let, positions
 from corate.llm import corpus
-from corate.llm.expressions import ascii_lower, windows
+from corate.llm.expressions import windows
 from corate.sources.tables import small_table
 
-# Everything but ASCII punctuation, white space and control characters, once A-Z are in lower case.
+# Everything but ASCII punctuation, white space and control characters, in a text that is in lower case.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 # Phrases that name a license wherever their words stand in a row, with their labels.
@@ -144,8 +144,8 @@ def _mentions(words: Column, label: str, phrase: list[str]) -> Column:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(WORD), 0)
+    return F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
 
 
 def _tokens(text: str) -> list[str]:
-    return re.findall(WORD, text.encode().lower().decode())
+    return re.findall(WORD, text.lower())

@@ -51,7 +51,7 @@ def test_the_filters_lose_no_block(spark, percent):
 
 def test_reworded_and_wrapped_notices_and_odd_rows(spark):
     reworded = "# Permission is hereby given, free of charge, to any\n# person obtaining a copy of this software"
-    quoted = "CC-BY-NC, é under the\nMIT license; cc by nc. Not under the mit licenseé"
+    quoted = "CC-BY-NC, é under the\nMIT license; cc by nc. Not under the mit licenseé, nor under the MİT license"
     given = [*enumerate(ODD_TEXTS), (20, f"{prose(5000, 1)} {reworded}"), (21, quoted), (21, quoted), (None, quoted)]
     expected = [(doc_id, len(tokens(text)), mentions(text), [], 0.0) for doc_id, text in given]
     expected[-4] = (*expected[-4][:3], ["mit"], 14 / 15)
