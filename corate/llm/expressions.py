@@ -1,5 +1,6 @@
 """Column expressions over arrays, for the operators that stay inside the JVM."""
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -10,6 +11,10 @@ from corate.functions.arrays import let, positions
 _SCAN_BLOCK = 256
 
 
+def ascii_lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """For each of an array of ints, the combination of 0 and all before it.
 
