@@ -9,7 +9,6 @@ row, then the column given the row, and corpus counts give a token's share of it
 over the whole vocabulary at the cost of two short softmaxes.
 """
 
-import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -184,14 +183,13 @@ class AttentionModel:
 class Scorer:
     """A model's forward pass, arranged for scoring much text.
 
-    Whatever depends on one token alone is computed once for the vocabulary, and logits are in base 2.
+    Whatever depends on one token alone is computed once for the vocabulary. Logits are natural logarithms, because
+    NumPy vectorises ``exp`` on far more processors than ``exp2``.
     """
 
     def __init__(self, model: AttentionModel):
         self._model, self._mask, w = model, model.mask(), model.weights
-        self._w = {name: w[name] / math.log(2) for name in ("queries", "rows", "columns", "column_biases")}
-        projected = (w["embeddings"] @ matrix for matrix in (w["attended"], self._w["queries"], w["current"]))
-        self._tables = [w["embeddings"], *projected]
+        self._tables = [w["embeddings"], *(w["embeddings"] @ w[name] for name in ("attended", "queries", "current"))]
         self._columns, self._rows = np.divmod(model.vocabulary.cells, model.shape.side)
         self._row_factors = np.exp(w["row_biases"])
         self._constants = model.vocabulary.log_shares + w["row_biases"][self._rows]
@@ -210,11 +208,11 @@ class Scorer:
         return result[real]
 
     def _score(self, windows: np.ndarray, precision: type) -> np.ndarray:
-        w, shape = self._w, self._model.shape
+        w, shape = self._model.weights, self._model.shape
 
         def powers(logits: np.ndarray) -> np.ndarray:
             logits = logits.astype(precision, copy=False)
-            return np.exp2(logits, out=logits)
+            return np.exp(logits, out=logits)
 
         targets = windows[:, shape.overlap + 1 :].ravel()
         keys, values = (table.take(windows[:, :-1], axis=0) for table in self._tables[:2])
@@ -227,12 +225,12 @@ class Scorer:
 
         rows, starts = self._rows.take(targets), np.arange(0, len(targets) * shape.side, shape.side)
         row_logits = hidden @ w["rows"]
-        hidden *= self._model.weights["gates"].take(rows, axis=0)
+        hidden *= w["gates"].take(rows, axis=0)
         column_logits = hidden @ w["columns"]
         column_logits += w["column_biases"].take(rows, axis=0)
         chosen = row_logits.take(starts + rows) + column_logits.take(starts + self._columns.take(targets))
         totals = (powers(row_logits) @ self._row_factors) * _totals(powers(column_logits))[:, 0]
-        return (self._constants.take(targets) + math.log(2) * chosen - np.log(totals)).reshape(-1, shape.stride)
+        return (self._constants.take(targets) + chosen - np.log(totals)).reshape(-1, shape.stride)
 
 
 def _odds(logits: np.ndarray) -> np.ndarray:
