@@ -6,9 +6,11 @@ projection folds into the query's and the value projection into the feed-forward
 
 The softmax is factored. Tokens are dealt by falling frequency into the cells of a square; the network predicts the
 row, then the column given the row, and corpus counts give a token's share of its cell. That is a proper distribution
-over the whole vocabulary at the cost of two short softmaxes.
+over the whole vocabulary at the cost of two short softmaxes. Both start from how often each cell follows the current
+token's cell in the corpus, so the network has to learn only what the wider context adds.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,6 +22,8 @@ Weights = dict[str, np.ndarray]
 
 # In training, logits are kept within this, so that their exponentials need no shifting.
 _MAX_LOGIT = np.float32(30)
+# What follows a cell is smoothed with as many made-up followers, spread by the cells' frequencies.
+_SMOOTHING_PAIRS = 50
 _WINDOWS_PER_SCORING_STEP, _WINDOWS_PER_TRAINING_STEP = 40, 32
 
 
@@ -38,11 +42,17 @@ class Shape:
 
 
 class Vocabulary(NamedTuple):
-    """Each token's cell, and the logarithm of its share there. The last id marks the start and the end of a text."""
+    """What corpus counts say about the tokens. The last id marks the start and the end of a text.
+
+    Each token has a cell and a share of it. Each cell has priors for the next token's row, and each cell and row for
+    its column. Shares and priors are logarithms.
+    """
 
     cells: np.ndarray
     log_shares: np.ndarray
     cell_counts: np.ndarray
+    row_priors: np.ndarray
+    column_priors: np.ndarray
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, side: int) -> "Vocabulary":
@@ -51,7 +61,23 @@ class Vocabulary(NamedTuple):
         cells = np.empty(len(counts), np.intp)
         cells[np.argsort(-counts, kind="stable")] = np.arange(len(counts)) % (side * side)
         cell_counts = np.bincount(cells, counts + 0.5)
-        return cls(cells, np.log((counts + 0.5) / cell_counts[cells]).astype(np.float32), cell_counts)
+        log_shares = np.log((counts + 0.5) / cell_counts[cells]).astype(np.float32)
+        return cls(cells, log_shares, cell_counts, *_priors(np.zeros(side**4), cell_counts, side))
+
+    def pair_numbering(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """A function of texts' ids and offsets: for each token or end, a number for its cell and the cell before."""
+        cells, n_cells = self.cells, len(self.cell_counts)
+
+        def numbers(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+            marked = np.insert(cells.take(ids), offsets, cells[-1])
+            return marked[:-1] * n_cells + marked[1:]
+
+        return numbers
+
+    def with_pairs(self, pair_counts: np.ndarray) -> "Vocabulary":
+        """With priors from how often each number of ``pair_numbering`` occurs."""
+        rows, columns = _priors(pair_counts, self.cell_counts, side=self.row_priors.shape[1])
+        return self._replace(row_priors=rows, column_priors=columns)
 
 
 class _Activations(NamedTuple):
@@ -129,10 +155,8 @@ class AttentionModel:
             "current": current.T @ d_hidden,
             "attended": seen.attended.T @ d_hidden,
             "rows": seen.hidden.T @ d_rows,
-            "row_biases": d_rows.sum(axis=0),
             "gates": in_row.T @ (d_gated * seen.hidden),
             "columns": (seen.hidden * gates).T @ d_columns,
-            "column_biases": in_row.T @ d_columns,
         }
         used, which = np.unique(windows[:, :-1], return_inverse=True)
         sums = np.bincount((which[..., None] * shape.width + np.arange(shape.width)).ravel(), d_embedded.ravel())
@@ -142,6 +166,7 @@ class AttentionModel:
     def _forward(self, windows: np.ndarray) -> _Activations:
         w, shape = self.weights, self.shape
         columns, rows = np.divmod(self.vocabulary.cells.take(windows[:, shape.overlap + 1 :].ravel()), shape.side)
+        before = self.vocabulary.cells.take(windows[:, shape.overlap : -1].ravel())
         embedded = w["embeddings"].take(windows[:, :-1], axis=0)
         current = embedded[:, shape.overlap :].reshape(-1, shape.width)
         queries = (current @ w["queries"]).reshape(len(windows), shape.stride, shape.width)
@@ -153,18 +178,17 @@ class AttentionModel:
         hidden += attended @ w["attended"]
         hidden.clip(0, np.inf, out=hidden)
         row_logits = hidden @ w["rows"]
-        row_logits += w["row_biases"]
+        row_logits += self.vocabulary.row_priors.take(before, axis=0)
         gated = w["gates"].take(rows, axis=0)
         gated *= hidden
         column_logits = gated @ w["columns"]
-        column_logits += w["column_biases"].take(rows, axis=0)
+        column_logits += self.vocabulary.column_priors.take(before * shape.side + rows, axis=0)
         odds = _odds(row_logits), _odds(column_logits)
         return _Activations(embedded, queries, attention, attended, hidden, rows, columns, *odds)
 
     def _initial_weights(self) -> Weights:
-        """Weights that predict each token by its frequency alone."""
+        """Weights that predict each token by the vocabulary's counts alone."""
         width, side, draw = self.shape.width, self.shape.side, np.random.default_rng(0).normal
-        counts = self.vocabulary.cell_counts.reshape(side, side).T
         weights = {
             "embeddings": draw(0, 0.3, (len(self.vocabulary.cells), width)),
             "queries": draw(0, 1 / width, (width, width)),
@@ -172,10 +196,8 @@ class AttentionModel:
             "current": draw(0, width**-0.5, (width, width)),
             "attended": draw(0, width**-0.5, (width, width)),
             "rows": np.zeros((width, side)),
-            "row_biases": np.log(counts.sum(axis=1) / counts.sum()),
             "gates": np.ones((side, width)),
             "columns": np.zeros((width, side)),
-            "column_biases": np.log(counts / counts.sum(axis=1, keepdims=True)),
         }
         return {name: np.ascontiguousarray(values, np.float32) for name, values in weights.items()}
 
@@ -191,8 +213,6 @@ class Scorer:
         self._model, self._mask, w = model, model.mask(), model.weights
         self._tables = [w["embeddings"], *(w["embeddings"] @ w[name] for name in ("attended", "queries", "current"))]
         self._columns, self._rows = np.divmod(model.vocabulary.cells, model.shape.side)
-        self._row_factors = np.exp(w["row_biases"])
-        self._constants = model.vocabulary.log_shares + w["row_biases"][self._rows]
 
     def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of each token of each text, followed by that of the text's end."""
@@ -208,7 +228,7 @@ class Scorer:
         return result[real]
 
     def _score(self, windows: np.ndarray, precision: type) -> np.ndarray:
-        w, shape = self._model.weights, self._model.shape
+        w, shape, vocabulary = self._model.weights, self._model.shape, self._model.vocabulary
 
         def powers(logits: np.ndarray) -> np.ndarray:
             logits = logits.astype(precision, copy=False)
@@ -224,13 +244,23 @@ class Scorer:
         hidden = hidden.clip(0, np.inf, out=hidden).reshape(-1, shape.width)
 
         rows, starts = self._rows.take(targets), np.arange(0, len(targets) * shape.side, shape.side)
+        before = vocabulary.cells.take(windows[:, shape.overlap : -1].ravel())
         row_logits = hidden @ w["rows"]
+        row_logits += vocabulary.row_priors.take(before, axis=0)
         hidden *= w["gates"].take(rows, axis=0)
         column_logits = hidden @ w["columns"]
-        column_logits += w["column_biases"].take(rows, axis=0)
+        column_logits += vocabulary.column_priors.take(before * shape.side + rows, axis=0)
         chosen = row_logits.take(starts + rows) + column_logits.take(starts + self._columns.take(targets))
-        totals = (powers(row_logits) @ self._row_factors) * _totals(powers(column_logits))[:, 0]
-        return (self._constants.take(targets) + chosen - np.log(totals)).reshape(-1, shape.stride)
+        totals = (_totals(powers(row_logits)) * _totals(powers(column_logits))).ravel()
+        return (vocabulary.log_shares.take(targets) + chosen - np.log(totals)).reshape(-1, shape.stride)
+
+
+def _priors(pair_counts: np.ndarray, cell_counts: np.ndarray, side: int) -> list[np.ndarray]:
+    """The logarithms of each row's share after each cell, and of each column's share of that."""
+    smoothed = pair_counts.reshape(-1, side * side) + _SMOOTHING_PAIRS * cell_counts / cell_counts.sum()
+    by_row = smoothed.reshape(-1, side, side).mT
+    parts = by_row.sum(axis=2), by_row.reshape(-1, side)
+    return [np.log(part / part.sum(axis=1, keepdims=True)).astype(np.float32, order="C") for part in parts]
 
 
 def _odds(logits: np.ndarray) -> np.ndarray:

@@ -1,12 +1,12 @@
 """Scoring documents with a causal self-attention language model that is trained on the corpus.
 
-Subword counts over all training documents fix the output layer's starting point and each token's share of its cell.
+Counts of subwords, and of neighbouring pairs of them, over all training documents fix the priors of the output layer.
 The network is then trained by local descent with averaging: in each pass, tasks start from the same weights, each
 takes a shard of its own, and Spark averages their results. The number of shards grows with the corpus.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +23,8 @@ from corate.plans.scratch import materialize
 
 # How many sets of weights one task averages.
 _FAN_IN = 8
+# How many of a task's counts travel in one row. The rows for the same numbers stream through one sum.
+_COUNTS_PER_ROW = 2048
 _WEIGHTS_SCHEMA = "shard bigint, n_tokens bigint, weights binary"
 
 
@@ -70,8 +72,10 @@ def tokenize(docs: DataFrame, tokenizer_file: str) -> Tokenized:
 
 def train(examples: Tokenized, shape: Shape = Shape(), training: Training = Training()) -> AttentionModel:
     """Fit a model. Copies of a text all count, but are one example for descent. Without examples it is uniform."""
-    counts = _count_ids(examples)
-    model = AttentionModel(shape, Vocabulary.from_counts(counts, shape.side))
+    end = examples.n_ids
+    counts = _count(examples, lambda ids, offsets: np.insert(ids, offsets[1:], end), end + 1)
+    vocabulary = Vocabulary.from_counts(counts, shape.side)
+    model = AttentionModel(shape, vocabulary.with_pairs(_count(examples, vocabulary.pair_numbering(), shape.side**4)))
     n_shards = max(math.ceil(counts.sum() / training.shard_tokens), 1)
     per_pass = max(math.ceil(training.share * n_shards / training.passes), 1)
     dealt = examples.frame.select(hash_bucket(n_shards, "ids").cast("bigint").alias("shard"), "ids")
@@ -116,21 +120,26 @@ class _SharedModel:
         return AttentionModel(self._shape, Vocabulary(*vocabulary), weights)
 
 
-def _count_ids(examples: Tokenized) -> np.ndarray:
-    """How often each id occurs, and last how many texts end."""
-    size, dtype = examples.n_ids + 1, examples.dtype
+def _count(examples: Tokenized, numbers: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """How often each number below ``size`` is among the ``numbers`` of the texts' ids and offsets."""
+    dtype, schema = examples.dtype, "first bigint, counts binary"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
         for batch in ragged.slices(batches, "ids"):
-            counts += np.bincount(ragged.unpack(batch["ids"], dtype)[0], minlength=size)
-            counts[-1] += len(batch)
-        yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-    partial = examples.frame.select("ids").mapInArrow(count, "id bigint, n bigint")
-    totals, counts = partial.groupBy("id").agg(F.sum("n").alias("n")).toArrow(), np.zeros(size, np.int64)
-    counts[totals["id"].to_numpy()] = totals["n"].to_numpy()
-    return counts
+            np.add.at(counts, numbers(*ragged.unpack(batch["ids"], dtype)), 1)
+        bounds = np.append(np.arange(0, size, _COUNTS_PER_ROW), size)
+        yield pa.record_batch({"first": bounds[:-1], "counts": ragged.pack(counts, bounds)})
+
+    def add_up(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(np.frombuffer(part.as_buffer(), np.int64) for batch in batches for part in batch["counts"])
+        yield pa.record_batch({"first": [key[0].as_py()], "counts": [total.tobytes()]})
+
+    partial = examples.frame.select("ids").mapInArrow(count, schema)
+    totals = np.zeros(size, np.int64)
+    for first, part in partial.groupBy("first").applyInArrow(add_up, schema).collect():
+        totals[first : first + _COUNTS_PER_ROW] = np.frombuffer(part, np.int64)
+    return totals
 
 
 def _descend(shards: DataFrame, dtype: np.dtype, shared: _SharedModel, rate: float, seed: int) -> DataFrame:

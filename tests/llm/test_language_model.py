@@ -1,6 +1,7 @@
 import math
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -69,6 +70,20 @@ def test_averaged_shards_learn_an_order_and_score_every_odd_row(spark, monkeypat
     assert found[-3] == found[-2] and found[-2][2] > found[-1][2] + 20
 
 
+def test_without_descent_the_priors_hold_the_pairs_of_every_example(spark, word_tokenizer):
+    examples = language_model.tokenize(documents(spark, enumerate([*ODD_TEXTS, *[prose(300, 1)] * 2])), word_tokenizer)
+    model = language_model.train(examples, TINY, language_model.Training(passes=1, rate=0))
+    cells, n_cells = model.vocabulary.cells, TINY.side**2
+    pair_counts = np.zeros((n_cells, n_cells))
+    for _, ids in examples.frame.collect():
+        for before, after in pairwise([-1, *np.frombuffer(ids, examples.dtype), -1]):
+            pair_counts[cells[before], cells[after]] += 1
+    smoothed = pair_counts + 50 * model.vocabulary.cell_counts / model.vocabulary.cell_counts.sum()
+    chances, text = smoothed / smoothed.sum(axis=1, keepdims=True), [5, 320, 77, 320, 9000]
+    expected = np.log(chances[cells[[-1, *text]], cells[[*text, -1]]]) + model.vocabulary.log_shares[[*text, -1]]
+    assert log_probabilities(model, text) == pytest.approx(expected, abs=1e-4)
+
+
 def test_empty_tables(spark, word_tokenizer):
     nothing, docs = documents(spark, []), documents(spark, [(1, "a b")])
     assert rows(word_baseline.word_frequency_scores(docs, nothing)) == [(1, 3, 0, 0, 0.0)]
