@@ -6,6 +6,8 @@ in the corpus to the most frequent, three filters (Xiao et al., 2008) spare near
 * *length:* a block needs at least as many template words as the match requires;
 * *prefix:* the two must share a word among the first few of each;
 * *position:* enough words must follow that shared one on both sides.
+
+Texts are read and split once. Only the words that some template has are stored, and counted and joined from there.
 """
 
 import math
@@ -15,9 +17,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corate.functions.arrays import let, positions
+from corate.functions.arrays import let, positions, record
 from corate.llm import corpus
 from corate.llm.expressions import ascii_lower, windows
+from corate.plans.scratch import materialize
 from corate.sources.tables import small_table
 
 # Everything but ASCII punctuation, white space and control characters, once A-Z are in lower case.
@@ -53,6 +56,7 @@ TEMPLATES = (
 MAX_TEMPLATE_WORDS = 20_000
 
 Labelled = Sequence[tuple[str, str]]
+_Notices = list[tuple[str, list[str]]]
 
 
 def scan_licenses(
@@ -65,19 +69,14 @@ def scan_licenses(
     any length are read, and a null text is empty. Rows with a null or repeated id are answered like any other, and an
     empty table gives no rows.
     """
-    docs = corpus.texts(docs)
-    matched = _matching_blocks(docs, templates, percent).groupBy("row").agg(
+    notices = _notices(templates, percent)
+    rows = _skim(docs, notices, phrases)
+    matched = _matching_blocks(rows, notices, percent).groupBy("row").agg(
         F.collect_set("label").alias("labels"), F.max("containment").alias("score")
     )
-
-    def quoted(words: Column) -> Column:
-        mentions = F.sort_array(F.concat(*[_mentions(words, label, _tokens(phrase)) for label, phrase in phrases]))
-        return F.struct(F.size(words).cast("bigint").alias("n_words"), mentions.alias("mentions"))
-
-    rows = docs.select(corpus.row_key().alias("row"), let(_words(), quoted).alias("quoted"))
-    labels = F.array_union("quoted.mentions.label", F.coalesce("labels", F.array()))
+    labels = F.sort_array(F.array_union("mentions.label", F.coalesce("labels", F.array())))
     return rows.join(matched, "row", "left").select(
-        "row.doc_id", "quoted.*", F.sort_array(labels).alias("labels"), F.coalesce("score", F.lit(0.0)).alias("score")
+        "row.doc_id", "n_words", "mentions", labels.alias("labels"), F.coalesce("score", F.lit(0.0)).alias("score")
     )
 
 
@@ -87,33 +86,52 @@ def matching_blocks(docs: DataFrame, templates: Labelled = TEMPLATES, percent: i
     Blocks are twice as long as the longest template and overlap by half, so any notice lies whole in one of them.
     Returns ``doc_id``, the block's ``first_word``, the ``template``'s number, its ``label`` and the ``containment``.
     """
-    found = _matching_blocks(corpus.texts(docs), templates, percent)
+    notices = _notices(templates, percent)
+    found = _matching_blocks(_skim(docs, notices), notices, percent)
     return found.select("row.doc_id", "first_word", "template", "label", "containment")
 
 
-def _matching_blocks(docs: DataFrame, templates: Labelled, percent: int) -> DataFrame:
-    notices = [_tokens(text) for _, text in templates]
-    if not 0 < percent <= 100 or not all(notices) or not 0 < sum(map(len, notices)) <= MAX_TEMPLATE_WORDS:
+def _notices(templates: Labelled, percent: int) -> _Notices:
+    notices = [(label, _tokens(text)) for label, text in templates]
+    lengths = [len(words) for _, words in notices]
+    if not 0 < percent <= 100 or not all(lengths) or not 0 < sum(lengths) <= MAX_TEMPLATE_WORDS:
         raise ValueError(f"percent must be from 1 to 100, and templates need words, in all up to {MAX_TEMPLATE_WORDS}")
-    vocabulary = _rarest_first(docs, sorted(set().union(*notices)))
+    return notices
+
+
+def _skim(docs: DataFrame, notices: _Notices, phrases: Labelled = ()) -> DataFrame:
+    """Store each ``row`` with its ``n_words``, its ``mentions``, and the template words in its blocks' ``halves``."""
+    vocabulary, step = _vocabulary(notices), _half_block(notices)
+
+    def skimmed(words: Column) -> Column:
+        nothing = F.array().cast("array<struct<word:bigint,label:string>>")
+        mentions = F.concat(nothing, *[_mentions(words, label, _tokens(phrase)) for label, phrase in phrases])
+        halves = F.transform(windows(words, step, step), lambda half: F.filter(half, lambda w: w.isin(vocabulary)))
+        return record(n_words=F.size(words).cast("bigint"), mentions=F.sort_array(mentions), halves=halves)
+
+    rows = corpus.texts(docs).select(corpus.row_key().alias("row"), let(_words(), skimmed).alias("skimmed"))
+    return materialize(rows).select("row", "skimmed.*")
+
+
+def _matching_blocks(rows: DataFrame, notices: _Notices, percent: int) -> DataFrame:
+    vocabulary = _rarest_first(rows, _vocabulary(notices))
     ranks = {word: rank for rank, word in enumerate(vocabulary)}
     entries = []
-    for number, ((label, _), notice) in enumerate(zip(templates, notices)):
+    for number, (label, notice) in enumerate(notices):
         wanted = sorted(set(notice), key=ranks.get)
         n_needed = math.ceil(percent * len(wanted) / 100)
         entries += [(word, number, label, wanted, n_needed) for word in wanted[: len(wanted) - n_needed + 1]]
     schema = "word string, template int, label string, wanted array<string>, n_needed int"
-    prefixes = small_table(docs.sparkSession, entries, schema)
-    least_needed, step = min(entry[-1] for entry in entries), max(map(len, notices))
+    prefixes = small_table(rows.sparkSession, entries, schema)
+    least_needed, step = min(entry[-1] for entry in entries), _half_block(notices)
 
     def token_set(block: Column) -> Column:
         # An intersection keeps the order of its first array.
         in_order = F.array_intersect(F.lit(vocabulary), block)
         return F.when(F.exists(block, lambda word: word.isin([entry[0] for entry in entries])), in_order)
 
-    token_sets = let(_words(), lambda words: F.transform(windows(words, 2 * step, step), token_set))
-    blocks = docs.select(corpus.row_key().alias("row"), "text")
-    blocks = blocks.select("row", F.posexplode(token_sets).alias("block", "tokens"))
+    token_sets = F.transform(F.transform(windows(F.col("halves"), 2, 1), lambda pair: F.flatten(pair)), token_set)
+    blocks = rows.select("row", F.posexplode(token_sets).alias("block", "tokens"))
     n_tokens = F.size("tokens")
     prefix = F.slice("tokens", 1, n_tokens - least_needed + 1)
     probes = blocks.where(n_tokens >= least_needed).select("*", F.posexplode(prefix).alias("position", "word"))
@@ -129,13 +147,20 @@ def _matching_blocks(docs: DataFrame, templates: Labelled, percent: int) -> Data
     )
 
 
-def _rarest_first(docs: DataFrame, vocabulary: list[str]) -> list[str]:
+def _rarest_first(rows: DataFrame, vocabulary: list[str]) -> list[str]:
     """Order the templates' words by their counts in the whole corpus. No other word can add to an overlap."""
-    known = F.filter(_words(), lambda word: word.isin(vocabulary))
-    counts = dict(docs.select(F.explode(known).alias("word")).groupBy("word").count().collect())
+    counts = dict(rows.select(F.explode(F.flatten("halves")).alias("word")).groupBy("word").count().collect())
     return sorted(vocabulary, key=lambda word: counts.get(word, 0))
 
 
+def _vocabulary(notices: _Notices) -> list[str]:
+    return sorted({word for _, words in notices for word in words})
+
+
+def _half_block(notices: _Notices) -> int:
+    return max(len(words) for _, words in notices)
+
+
 def _mentions(words: Column, label: str, phrase: list[str]) -> Column:
     possible = F.forall(F.lit(phrase), lambda word: F.array_contains(words, word))
     starts = positions(F.when(possible, F.size(words)).otherwise(0))

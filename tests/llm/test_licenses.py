@@ -1,5 +1,6 @@
 import random
 import re
+from unittest.mock import Mock
 
 import pytest
 
@@ -19,9 +20,12 @@ def mentions(text: str | None) -> list[tuple]:
     return [(at, label) for at in places for label, phrase in phrases if words[at : at + len(phrase)] == phrase]
 
 
-def test_the_sample_matches_a_plain_search(spark, sample_dir, sample_texts, capsys):
+def test_the_sample_matches_a_plain_search(spark, sample_dir, sample_texts, capsys, monkeypatch):
+    monkeypatch.setattr(licenses, "materialize", store := Mock(wraps=licenses.materialize))
     findings = queries.license_findings(spark, sample_dir)
-    assert not re.search("Python|Arrow", plan_of(findings, capsys))
+    [skimmed] = [call.args[0] for call in store.call_args_list]
+    assert not re.search("Python|Arrow", plan_of(skimmed, capsys) + plan_of(findings, capsys))
+    assert "documents.parquet" not in plan_of(findings, capsys)
     found = rows(findings)
     assert len(found) == len(sample_texts) and any(row[2] for row in found)
     for doc_id, *figures, base_labels, labels, score in found:
