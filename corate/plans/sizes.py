@@ -20,7 +20,7 @@ _known_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the rows take at most ``MAX_BROADCAST_BYTES`` in memory, and the session allows broadcasts at all.
 
-    This runs a job, in which every task stops once it has seen more rows than could fit.
+    This runs a job in which every task reports one number. Columns of a fixed width are not read for it.
     """
     if frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
@@ -28,11 +28,8 @@ def fits_broadcast(frame: DataFrame) -> bool:
         longer = [field for field in frame.schema if _has_length(field.dataType)]
         fixed = _SLOT * (len(frame.schema) + 1)
         width = sum((_content_bytes(frame[field.name], field.dataType) for field in longer), F.lit(fixed))
-        seen = frame.select(width.alias("width")).limit(MAX_BROADCAST_BYTES // fixed + 1)
-        [(total,)] = seen.selectExpr("coalesce(sum(width), 0)").collect()
-        if total > MAX_BROADCAST_BYTES:
-            return False
-        _known_bytes[frame] = total
+        [(total,)] = frame.agg(F.sum(width)).collect()
+        _known_bytes[frame] = total or 0
     return _known_bytes[frame] <= MAX_BROADCAST_BYTES
 
 
