@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from corate.functions.numbers import rounded
 from corate.plans.joins import fan_out, lookup
 from corate.plans.ranking import top_k
-from corate.plans.scratch import materialize
+from corate.plans.scratch import materialize, rolling_store
 
 
 def item_groups(items: DataFrame, links: DataFrame) -> DataFrame:
@@ -16,9 +16,10 @@ def item_groups(items: DataFrame, links: DataFrame) -> DataFrame:
     every group into a star around its smallest member. The number of steps grows only with the logarithm of a chain's
     length, the number of edges never grows, and no step gathers a group.
     """
-    edges = materialize(links.selectExpr("item_2_id AS node", "item_1_id AS parent"))
+    store = rolling_store()
+    edges = store(links.selectExpr("item_2_id AS node", "item_1_id AS parent"))
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = store(_small_star(store(_large_star(edges))))
     members = edges.selectExpr("node AS item_id", "parent AS group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     grouped = items.join(members, "item_id", "left").withColumn("group_id", F.coalesce("group_id", "item_id"))
@@ -60,6 +61,7 @@ def related_items(nearest: DataFrame, max_hops: int = 4, n: int = 10) -> DataFra
     )
     reached = edges.selectExpr("via AS item_id", "neighbor_id AS related_id", "weight AS strength", "true AS is_direct")
     strongest_first = Window.partitionBy("item_id").orderBy(rounded(F.col("strength")).desc())
+    store = rolling_store()
     for _ in range(max_hops - 1):
         further = fan_out(reached.withColumnRenamed("related_id", "via"), edges, "via").selectExpr(
             "item_id", "neighbor_id AS related_id", "strength * weight AS strength", "false AS is_direct"
@@ -72,7 +74,7 @@ def related_items(nearest: DataFrame, max_hops: int = 4, n: int = 10) -> DataFra
         )
         placed = best.withColumn("place", F.rank().over(strongest_first))
         # A weak direct edge stays, because a longer and stronger path may yet bring its item back into the list.
-        reached = materialize(placed.where((F.col("place") <= n) | F.col("is_direct")).drop("place"))
+        reached = store(placed.where((F.col("place") <= n) | F.col("is_direct")).drop("place"))
     final = reached.withColumn("strength", rounded(F.col("strength")))
     ranked = top_k(final, ["item_id"], [F.desc("strength"), "related_id"], n, "related_rank")
     return ranked.select("item_id", "related_id", "related_rank", "strength", "is_direct")

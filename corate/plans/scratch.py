@@ -6,7 +6,7 @@ The tables lie in a folder of this application's own, which goes away when the a
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -53,7 +53,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def scratch_path(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return filesystem.child(_scope.get() or _application_folder(spark, shared_folder(spark)), uuid.uuid4().hex)
+    return filesystem.child(_current_folder(spark), uuid.uuid4().hex)
 
 
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -64,6 +64,23 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     return read_stored(spark, path, frame.schema)
 
 
+def rolling_store() -> Callable[[DataFrame], DataFrame]:
+    """A ``materialize`` for the state of one loop. Once it has stored a table, it removes the one it stored before."""
+    previous: filesystem.OwnedFolder | None = None
+
+    def store(frame: DataFrame) -> DataFrame:
+        nonlocal previous
+        spark = frame.sparkSession
+        folder = filesystem.OwnedFolder(spark, _current_folder(spark), "state")
+        frame.write.parquet(folder.uri)
+        if previous:
+            previous.remove()
+        previous = folder
+        return read_stored(spark, folder.uri, frame.schema)
+
+    return store
+
+
 def read_stored(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read a Parquet table, which ``stored`` then knows not to write again."""
     table = spark.read.schema(schema).parquet(filesystem.escape_glob(path))
@@ -76,6 +93,10 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame if frame in _tables else materialize(frame)
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _scope.get() or _application_folder(spark, shared_folder(spark))
+
+
 @cache
 def _application_folder(spark: SparkSession, parent: str) -> str:
     folder = filesystem.OwnedFolder(spark, parent, "corate")

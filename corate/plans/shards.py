@@ -24,7 +24,7 @@ from corate.kernels.least_squares import Spec
 from corate.kernels.shards import Shard, pack, solve_and_reply
 from corate.plans.joins import lookup
 from corate.plans.parallel import hash_bucket, task_count
-from corate.plans.scratch import materialize
+from corate.plans.scratch import materialize, rolling_store
 
 # A task holds a few dozen numbers per rating, and one more for every factor.
 NUMBERS_PER_SHARD = 1 << 25
@@ -89,11 +89,12 @@ class ShardedRatings:
         """The stored vectors after some more iterations."""
         if iterations < 1:
             raise OptionError("training needs at least one iteration")
+        store = rolling_store()
         for done in range(1, iterations + 1):
             vectors = self.step(vectors)
             # Split users make a step read its input three times, so a chain of steps would grow exponentially.
             if done == iterations or done % ITERATIONS_PER_QUERY == 0 or self.has_split_users:
-                vectors = materialize(vectors)
+                vectors = store(vectors)
         return vectors
 
     def user_factors(self, vectors: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from corate import session
 from corate.errors import NotPublishedError, OptionError
 from corate.plans import scratch
-from corate.sources import csv, lists, schemas
+from corate.sources import csv, filesystem, lists, schemas
 from corate.sources.tables import small_table
 from tests.support import rows, setting
 
@@ -76,6 +76,18 @@ def test_a_scope_removes_its_own_tables_and_nothing_else(spark):
     assert outside.count() == 3
 
 
+def test_a_loop_keeps_only_its_latest_state_even_if_a_step_fails(spark):
+    store, start = scratch.rolling_store(), scratch.materialize(spark.range(3))
+    first = store(start.selectExpr("id + 1 AS id"))
+    first_files = first.inputFiles()
+    assert first_files and all(filesystem.exists(spark, file) for file in first_files)
+    second = store(first.selectExpr("id * 2 AS id"))
+    assert not any(filesystem.exists(spark, file) for file in first_files)
+    with pytest.raises(Exception, match="stopped here"):
+        store(second.where("raise_error('stopped here') IS NULL"))
+    assert rows(second) == [(2,), (4,), (6,)] and start.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "an.unset.setting")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
