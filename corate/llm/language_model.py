@@ -25,7 +25,7 @@ from corate.plans.scratch import materialize
 _FAN_IN = 8
 # How many of a task's counts travel in one row. The rows for the same numbers stream through one sum.
 _COUNTS_PER_ROW = 2048
-_WEIGHTS_SCHEMA = "shard bigint, n_tokens bigint, weights binary"
+_WEIGHTS_SCHEMA = "shard bigint, n_tokens bigint, changed binary, changes binary"
 
 
 @dataclass(frozen=True)
@@ -33,10 +33,10 @@ class Training:
     """How much gradient descent to do.
 
     The ``passes`` together visit ``share`` of the training tokens, but at least one shard of ``shard_tokens`` each, so
-    a small corpus is visited several times. A share of 1 is an epoch, and costs about five times as much as scoring.
+    a small corpus is visited several times. A share of 1 is an epoch: every text is visited, however many there are.
     """
 
-    share: float = 0.05
+    share: float = 1.0
     passes: int = 4
     shard_tokens: int = 400_000
     rate: float = 0.02
@@ -79,9 +79,8 @@ def train(examples: Tokenized, shape: Shape = Shape(), training: Training = Trai
     n_shards = max(math.ceil(counts.sum() / training.shard_tokens), 1)
     per_pass = max(math.ceil(training.share * n_shards / training.passes), 1)
     dealt = examples.frame.select(hash_bucket(n_shards, "ids").cast("bigint").alias("shard"), "ids")
-    dealt = materialize(dealt.where(F.col("shard") < training.passes * per_pass).distinct())
     for number in range(training.passes):
-        shards = dealt.where(F.pmod(F.col("shard") - number * per_pass, F.lit(n_shards)) < per_pass)
+        shards = dealt.where(F.pmod(F.col("shard") - number * per_pass, F.lit(n_shards)) < per_pass).distinct()
         shards = shards.withColumn("shard", F.pmod(F.col("shard") - number * per_pass, F.lit(n_shards)))
         rate = training.rate * (1 - number / training.passes)
         results = _descend(shards, examples.dtype, _SharedModel(dealt.sparkSession, model), rate, number)
@@ -143,7 +142,7 @@ def _count(examples: Tokenized, numbers: Callable[[np.ndarray, np.ndarray], np.n
 
 
 def _descend(shards: DataFrame, dtype: np.dtype, shared: _SharedModel, rate: float, seed: int) -> DataFrame:
-    """How each shard changes the weights. Most embeddings stay as they are, so the changes compress well."""
+    """How each shard changes the weights. Most embeddings stay as they are, so only the changed weights travel."""
 
     def descend(shard: pa.Table) -> pa.Table:
         model = shared.load()
@@ -157,11 +156,12 @@ def _descend(shards: DataFrame, dtype: np.dtype, shared: _SharedModel, rate: flo
 
 def _average(results: DataFrame, n_results: int, before: Weights) -> Weights:
     """Apply the mean of the shards' changes, weighted by their tokens and reduced in a tree."""
+    n_weights = sum(values.size for values in before.values())
 
     def merge(group: pa.Table) -> pa.Table:
         group = group.sort_by("n_tokens")
         sizes = group["n_tokens"].to_pylist()
-        parts = (np.frombuffer(weights.as_buffer(), np.float32) for weights in group["weights"])
+        parts = (_changes(row, n_weights) for row in group.to_pylist())
         mean = sum(part * (size / sum(sizes)) for part, size in zip(parts, sizes))
         return _weights_row(group["shard"][0].as_py(), sum(sizes), mean)
 
@@ -171,7 +171,7 @@ def _average(results: DataFrame, n_results: int, before: Weights) -> Weights:
     rows = results.collect()
     if not rows:
         return before
-    after = _flat(before) + np.frombuffer(rows[0].weights, np.float32)
+    after = _flat(before) + _changes(rows[0].asDict(), n_weights)
     parts = np.split(after, np.cumsum([values.size for values in before.values()]))
     return {name: part.reshape(values.shape) for (name, values), part in zip(before.items(), parts)}
 
@@ -180,5 +180,15 @@ def _flat(weights: Weights) -> np.ndarray:
     return np.concatenate([values.ravel() for values in weights.values()])
 
 
-def _weights_row(shard: int, n_tokens: int, weights: np.ndarray) -> pa.Table:
-    return pa.table({"shard": [shard], "n_tokens": [n_tokens], "weights": [weights.tobytes()]})
+def _weights_row(shard: int, n_tokens: int, changes: np.ndarray) -> pa.Table:
+    changed = changes != 0
+    packed = {"changed": [np.packbits(changed).tobytes()], "changes": [changes[changed].tobytes()]}
+    return pa.table({"shard": [shard], "n_tokens": [n_tokens]} | packed)
+
+
+def _changes(row: dict, n_weights: int) -> np.ndarray:
+    """The change of every weight, from a row that ``_weights_row`` made."""
+    changed = np.unpackbits(np.frombuffer(row["changed"], np.uint8), count=n_weights).view(bool)
+    changes = np.zeros(n_weights, np.float32)
+    changes[changed] = np.frombuffer(row["changes"], np.float32)
+    return changes

@@ -8,6 +8,7 @@ import pytest
 
 from corate.llm import language_model, queries, word_baseline
 from corate.llm.kernels.attention import AttentionModel, Scorer, Shape, Vocabulary
+from corate.sources.tables import small_table
 from tests.llm.made_up import ODD_TEXTS, documents, prose
 from tests.support import rows
 
@@ -70,6 +71,16 @@ def test_averaged_shards_learn_an_order_and_score_every_odd_row(spark, monkeypat
     assert found[-3] == found[-2] and found[-2][2] > found[-1][2] + 20
 
 
+def test_descent_reaches_every_example_when_shards_outnumber_passes(spark):
+    draw = np.random.default_rng(3)
+    # Each text has two subwords of its own, whose embeddings move only if descent visits it.
+    texts = [(n, (2 * n + draw.integers(2, size=600)).astype(np.uint8).tobytes()) for n in range(24)]
+    examples = language_model.Tokenized(small_table(spark, texts, "doc_id bigint, ids binary"), n_ids=60)
+    model = language_model.train(examples, TINY, language_model.Training(shard_tokens=1000))
+    moved = model.weights["embeddings"] != AttentionModel(TINY, model.vocabulary).weights["embeddings"]
+    assert np.flatnonzero(moved[:-1].any(axis=1)).tolist() == list(range(48))
+
+
 def test_without_descent_the_priors_hold_the_pairs_of_every_example(spark, word_tokenizer):
     examples = language_model.tokenize(documents(spark, enumerate([*ODD_TEXTS, *[prose(300, 1)] * 2])), word_tokenizer)
     model = language_model.train(examples, TINY, language_model.Training(passes=1, rate=0))
