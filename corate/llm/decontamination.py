@@ -4,6 +4,7 @@ Documents and benchmark items are cut into windows of tokens, hashed once as the
 typed placeholders, and the two sides are joined on those hashes. Windows that match at the same distance form an
 alignment. It counts only if its slots are consistent: where the item repeats a value the document must repeat one too,
 and the other way round, as happens when a question is given other parameters but not when a phrasing is merely common.
+Where slots crowd the plain tokens out of a window, its template is widened until it holds enough of them again.
 
 A Bloom filter of fixed size keeps nearly all document windows out of the join. It never loses a match, and the
 benchmark itself is neither collected nor broadcast, so it may be of any size.
@@ -37,6 +38,8 @@ class LeakRule:
 
     An item shorter than a ``window`` must match whole, and one below ``min_item_tokens`` is too short to be evidence.
     ``min_consistency`` is below 1 because two different parameters can happen to get the same value.
+    A template needs half a window of plain tokens, however far apart, or half of a shorter item. An item with fewer in
+    all, such as a row of numbers, has no wording to be known by and matches only with its own values.
     """
 
     window: int = 8
@@ -138,36 +141,56 @@ class _WindowCutter:
             widths = np.repeat(np.minimum(lengths, self.rule.window) * (lengths >= self.rule.min_item_tokens), lengths)
             for width in np.unique(widths[widths > 0]).tolist():
                 for as_template, hashes in enumerate(tokens.window_hashes(width)):
-                    yield _windows(batch, tokens, hashes, np.flatnonzero(widths == width), width, bool(as_template))
+                    firsts = np.flatnonzero(widths[: len(hashes)] == width)
+                    yield self._windows(batch, tokens, hashes[firsts], firsts, width, bool(as_template))
+            hashes, firsts, spans = self._wide_templates(tokens)
+            # These cover the whole item. One from every slot would cost the square of the length of a run of slots.
+            ends = (firsts, firsts), (firsts + spans - 1, firsts + spans)
+            at = np.logical_and(*[(tokens.slot_types[end] == 0) | np.isin(edge, tokens.offsets) for end, edge in ends])
+            yield self._windows(batch, tokens, hashes[at], firsts[at], spans[at], True)
 
     def of_documents(
         self, bloom: Broadcast, widths: list[int], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
+        narrow = [width for width in widths if width <= self.rule.window]
         for batch in ragged.slices(batches, "text"):
             tokens = self.canonicalizer.tokens(batch["text"])
-            for width in widths:
+            for width in narrow:
                 for as_template, hashes in enumerate(tokens.window_hashes(width)):
-                    yield _windows(batch, tokens, hashes, _passing(bloom.value, hashes), width, bool(as_template))
-
-
-def _windows(
-    batch: pa.RecordBatch, tokens: Tokens, hashes: np.ndarray, firsts: np.ndarray, width: int, as_template: bool
-) -> pa.RecordBatch:
-    """Those of the given windows that lie in one text. A template needs a slot, and at least as many other tokens."""
-    rows = np.searchsorted(tokens.offsets, firsts, side="right") - 1
-    inside = firsts + width <= tokens.offsets[rows + 1]
-    rows, firsts = rows[inside], firsts[inside]
-    slots = tokens.slot_values(firsts, width)
-    if as_template:
-        n_slots = np.count_nonzero(slots, axis=1)
-        telling = (n_slots > 0) & (2 * n_slots <= width)
-        rows, firsts, slots = rows[telling], firsts[telling], slots[telling]
-    return pa.record_batch(
-        {
-            "row": batch["row"].take(rows),
-            "n_tokens": np.diff(tokens.offsets)[rows],
-            "first": firsts - tokens.offsets[rows],
-            "hash": hashes[firsts].view(np.int64),
-            "slots": pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * width, slots.ravel()),
-        }
-    )
+                    firsts = _passing(bloom.value, hashes)
+                    yield self._windows(batch, tokens, hashes[firsts], firsts, width, bool(as_template))
+            if narrow != widths:
+                hashes, firsts, spans = self._wide_templates(tokens)
+                at = _passing(bloom.value, hashes)
+                yield self._windows(batch, tokens, hashes[at], firsts[at], spans[at], True)
+
+    def _wide_templates(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return tokens.wide_templates(self.rule.window, n_plain=(self.rule.window + 1) // 2)
+
+    def _windows(
+        self,
+        batch: pa.RecordBatch,
+        tokens: Tokens,
+        hashes: np.ndarray,
+        firsts: np.ndarray,
+        widths: np.ndarray | int,
+        as_template: bool,
+    ) -> pa.RecordBatch:
+        """Those of the given windows that lie in one text. A template needs a slot, and enough plain tokens."""
+        rows, widths = np.searchsorted(tokens.offsets, firsts, side="right") - 1, np.broadcast_to(widths, firsts.shape)
+        inside = firsts + widths <= tokens.offsets[rows + 1]
+        rows, hashes, firsts, widths = rows[inside], hashes[inside], firsts[inside], widths[inside]
+        slots, offsets = tokens.slot_values(firsts, widths), ragged.offsets_of(widths)
+        windows = pa.record_batch(
+            {
+                "row": batch["row"].take(rows),
+                "n_tokens": np.diff(tokens.offsets)[rows],
+                "first": firsts - tokens.offsets[rows],
+                "hash": hashes.view(np.int64),
+                "slots": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), slots),
+            }
+        )
+        if not as_template:
+            return windows
+        n_plain = np.diff(ragged.offsets_of(slots == 0)[offsets])
+        return windows.filter((n_plain < widths) & (2 * n_plain >= np.minimum(widths, self.rule.window)))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from corate.llm.kernels import ragged
-from corate.llm.kernels.words import gram_hashes, hash_spans
+from corate.llm.kernels.words import gram_hashes, hash_spans, stretch_hashes
 
 # English words that fill a slot although they are neither digits, signs nor capitalised.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
@@ -36,14 +36,30 @@ class Tokens(NamedTuple):
 
     def window_hashes(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of every ``width`` tokens as they stand, and with placeholders. Some windows span two texts."""
-        shapes = np.where(self.slot_types > 0, self.slot_types, self.values)
-        return gram_hashes(self.values, width), gram_hashes(shapes, width)
-
-    def slot_values(self, firsts: np.ndarray, width: int) -> np.ndarray:
-        """A row for each given window, with the value of each slot and 0 for each other token."""
-        at = firsts[:, None] + np.arange(width)
+        return gram_hashes(self.values, width), gram_hashes(self._shapes(), width)
+
+    def wide_templates(self, width: int, n_plain: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hashes, first tokens and widths of the templates beyond ``width`` with just ``n_plain`` plain tokens.
+
+        Each window with too few is widened until it has them, once forwards and once backwards. Some span two texts.
+        """
+        plain = self.slot_types == 0
+        places, n_before = np.flatnonzero(plain), ragged.offsets_of(plain)
+        dense = np.flatnonzero(n_before[width:] - n_before[:-width] < n_plain)
+        starts = dense[n_before[dense] + n_plain <= len(places)]
+        ends = dense[n_before[dense + width] >= n_plain] + width
+        firsts = np.append(starts, places[n_before[ends] - n_plain])
+        widths = np.append(places[n_before[starts] + n_plain - 1] + 1, ends) - firsts
+        return stretch_hashes(self._shapes(), firsts, widths), firsts, widths
+
+    def slot_values(self, firsts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+        """The given windows end to end, with the value of each slot and 0 for each other token."""
+        at = ragged.ranges(firsts, widths)
         return np.where(self.slot_types[at] > 0, self.values[at], 0).view(np.int64)
 
+    def _shapes(self) -> np.ndarray:
+        return np.where(self.slot_types > 0, self.slot_types, self.values)
+
 
 class Canonicalizer:
     """Splits texts into runs of letters, numbers, unit signs and single ideographs, and types the tokens."""

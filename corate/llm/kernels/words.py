@@ -68,6 +68,14 @@ def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(grams)
 
 
+def stretch_hashes(hashes: np.ndarray, firsts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """What ``gram_hashes`` gives for each first value and width, at a cost that does not depend on the widths."""
+    inverse = np.uint64(pow(int(_GOLDEN), -1, 1 << 64))
+    up, down = (np.cumprod(np.full(len(hashes), factor)) for factor in (_GOLDEN, inverse))
+    sums, stops = np.append(np.uint64(0), np.cumsum(hashes * down)), firsts + widths
+    return mix((sums[stops] - sums[firsts]) * up[stops - 1])
+
+
 def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     """The least of every ``width`` consecutive values, by where they start."""
     covered = 1

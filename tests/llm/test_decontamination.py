@@ -47,6 +47,27 @@ def test_other_parameters_are_caught_only_if_they_fill_the_slots_consistently(sp
     ]
 
 
+def test_questions_that_are_mostly_slots_are_caught_with_other_parameters(spark):
+    shop = "{} buys {} kg at ${} per kg and {} kg at ${} per kg. What is the total?"
+    series = "{} are the scores, so find their mean without {}"
+
+    def numbers(first: int, n: int) -> str:
+        return ", ".join(map(str, range(first, first + n)))
+
+    items = [(1, shop.format("Anna", 3, 2, 5, 4)), (2, series.format(numbers(0, 300), numbers(500, 9)))]
+    texts = [
+        shop.format("Omar", 7, 6, 9, 8),
+        f"{prose(50, 1)} 11 12 {shop.format('Omar', 7, 6, 9, 8).replace('kg', 'lb')} 13 {prose(50, 2)}",
+        series.format(numbers(1000, 320), numbers(2000, 20)),
+        "Omar buys 7 kg at $7 per lb and 7 oz at €7 per g. What is the total?",
+        "Omar sells 7 kg for $6 a kg or 9 kg for $8 a kg. What is the total?",
+        numbers(1000, 400),
+    ]
+    found = decontamination.find_contamination(documents(spark, enumerate(texts)), benchmark(spark, items))
+    leaks, clean = [(0, 1, 1.0), (1, 1, 1.0), (2, 2, 1.0)], [(n, None, 0.0) for n in (3, 4, 5)]
+    assert rows(found, "doc_id", "item_id", "coverage") == leaks + clean
+
+
 @pytest.mark.parametrize("max_ids, filter_bits", [(1000, 21), (0, 1)])
 def test_dropping_treats_every_odd_row_on_its_own(spark, monkeypatch, max_ids, filter_bits):
     monkeypatch.setattr(corpus, "MAX_BROADCAST_IDS", max_ids)
