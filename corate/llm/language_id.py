@@ -3,7 +3,8 @@
 A text is cut greedily into phrases: the longest string that a language's reference text contains, and one more byte.
 The suffix automaton of the reference finds each in one step per byte. A phrase costs the bits that name a place in
 the reference and a byte, so the cost per byte estimates a cross-entropy, comparable between references of any size.
-The language with the least cost wins.
+The language with the least cost wins. It explains the text if that cost is nearer to the cost of the language's own
+texts than to that of noise.
 """
 
 from functools import partial
@@ -27,7 +28,7 @@ LANE_BYTES = 256
 # Phrase counts overstate the evidence, so differences in cost are divided by this before they become probabilities.
 _TEMPERATURE = 12
 _PADDING, _UNKNOWN, _N_SPECIAL = 0, 1, 2
-_RESULT = "lang_pred string, score double, bits_per_byte double, bytes_per_phrase double"
+_RESULT = "lang_pred string, score double, bits_per_byte double, bytes_per_phrase double, explained boolean"
 
 
 class LanguageModel:
@@ -42,6 +43,9 @@ class LanguageModel:
     def predict(self, text: Column) -> Column:
         """A struct of ``lang_pred``, its ``score`` from 0 to 1, and its ``bits_per_byte`` and ``bytes_per_phrase``.
 
+        The last field, ``explained``, says that the text has no more phrases than the language's rejection level gives
+        for its length, plus the square root of that number, which allows for chance in short texts.
+
         Whole texts of any length are parsed. A text that is null or has no letter, and any text if no language was
         learned, is ``und`` with score 0 and null figures. A tie goes to the more frequent, then the first language.
         """
@@ -71,7 +75,7 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = 160, reference
     sizes = F.create_map(*[F.lit(value) for entry in n_docs.items() for value in entry]).cast("map<string,bigint>")
     drawn = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), sizes[F.col("lang")]) < 4 * docs_per_language)
     sample = top_k(drawn.select("lang", "text").distinct(), ["lang"], [F.xxhash64("text")], docs_per_language, "rank")
-    schema = "lang string, n_bytes bigint, n_states bigint, symbols binary, cells binary, targets binary"
+    schema = "lang string, n_bytes bigint, n_states bigint, symbols binary, cells binary, targets binary, level double"
 
     def build(texts: pa.Table) -> pa.Table:
         return _reference(texts, reference_bytes)
@@ -89,14 +93,16 @@ def keep_known_languages(
 ) -> DataFrame:
     """Keep, with all their columns, the rows in a ``wanted`` language; by default, in any that the model has learned.
 
-    A text without letters goes, and so does one whose phrases are so short that no reference explains it, such as a
-    text in an unknown script. A model without languages rejects only the texts without letters.
+    A text without letters goes, and so does one that its best language does not explain, such as gibberish or a text in
+    another language or script. A language learned from a single text has no rejection level, so there only
+    ``min_bytes_per_phrase`` holds. A model without languages rejects only the texts without letters.
     """
     if not model.languages:
         return docs.where(corpus.text_or_empty().rlike(r"\p{L}"))
     guess = model.predict(F.col("text"))
     languages = model.languages if wanted is None else wanted
-    return docs.where(guess["lang_pred"].isin(languages) & (guess["bytes_per_phrase"] >= min_bytes_per_phrase))
+    known = guess["explained"] & (guess["bytes_per_phrase"] >= min_bytes_per_phrase)
+    return docs.where(guess["lang_pred"].isin(languages) & known)
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -112,9 +118,32 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _reference(sample: pa.Table, reference_bytes: int) -> pa.Table:
-    """One language's automaton, as the filled cells of a table with a row per state and a column per symbol."""
+    """One language's automaton and rejection level."""
     data, offsets = _letters(sample["text"].combine_chunks())
     parts = sorted((part.tobytes() for part in np.split(data, offsets[1:-1])), key=lambda part: (len(part), part))
+    learned = _automaton(parts, reference_bytes) | {"level": _rejection_level(parts, reference_bytes)}
+    return pa.Table.from_pylist([{"lang": sample["lang"][0].as_py()} | learned])
+
+
+def _rejection_level(parts: list[bytes], reference_bytes: int) -> float:
+    """The phrases per byte halfway between the language's unseen texts and the same texts with their bytes shuffled.
+
+    Every fourth text is parsed against a reference of the others. Medians keep junk and copies among them from moving
+    the level. A single text leaves none to try, and gets a level that rejects nothing.
+    """
+    unseen = [np.frombuffer(part, np.uint8) for part in parts[1::4]]
+    if not unseen:
+        return 1.0
+    automaton = _automaton([part for n, part in enumerate(parts) if n % 4 != 1], reference_bytes)
+    draw, lengths, rates = np.random.default_rng(0), np.array([len(part) for part in unseen]), []
+    for texts in unseen, [draw.permutation(part) for part in unseen]:
+        counts = _count_phrases(np.concatenate(texts), ragged.offsets_of(lengths), [automaton])
+        rates.append(np.median(counts / lengths))
+    return float(np.mean(rates))
+
+
+def _automaton(parts: list[bytes], reference_bytes: int) -> dict:
+    """The joined texts' automaton, as the filled cells of a table with a row per state and a column per symbol."""
     reference = b" ".join(part.rstrip() for part in parts)[:reference_bytes]
     alphabet = sorted(set(reference))
     symbols = np.full(256, _UNKNOWN, np.uint8)
@@ -126,7 +155,7 @@ def _reference(sample: pa.Table, reference_bytes: int) -> pa.Table:
     cells, targets = np.array(moves, np.int32).T
     arrays = {"symbols": symbols.tobytes(), "cells": cells.tobytes(), "targets": targets.tobytes()}
     sizes = {"n_bytes": len(reference), "n_states": len(automaton.moves)}
-    return pa.Table.from_pylist([{"lang": sample["lang"][0].as_py()} | sizes | arrays])
+    return sizes | arrays
 
 
 def _count_mismatches(lanes: np.ndarray, automaton: dict) -> np.ndarray:
@@ -143,24 +172,28 @@ def _count_mismatches(lanes: np.ndarray, automaton: dict) -> np.ndarray:
     return counts
 
 
-def _predict(texts: pa.Array, automata: list[dict]) -> pa.StructArray:
-    data, offsets = _letters(texts)
-    n_bytes = np.diff(offsets)
-    lane_offsets = ragged.offsets_of(-(-n_bytes // LANE_BYTES))
+def _count_phrases(data: np.ndarray, offsets: np.ndarray, automata: list[dict]) -> np.ndarray:
+    """The phrases of each text, in a row per automaton. The one that the text's end cuts short counts as half."""
+    lane_offsets = ragged.offsets_of(-(-np.diff(offsets) // LANE_BYTES))
     padded = np.zeros(lane_offsets[-1] * LANE_BYTES, np.uint8)
     for place, start, stop in zip(lane_offsets * LANE_BYTES, offsets, offsets[1:]):
         padded[place : place + stop - start] = data[start:stop]
     lanes = np.ascontiguousarray(padded.reshape(-1, LANE_BYTES).T)
+    return np.array([ragged.list_sums(_count_mismatches(lanes, each), lane_offsets) + 0.5 for each in automata])
+
 
-    best, (scores, bits, phrases) = np.zeros(len(texts), int), np.ones((3, len(texts)))
+def _predict(texts: pa.Array, automata: list[dict]) -> pa.StructArray:
+    data, offsets = _letters(texts)
+    n_bytes = np.diff(offsets)
+    best, (scores, bits, phrases, allowed) = np.zeros(len(texts), int), np.ones((4, len(texts)))
     if automata:
-        # The phrase that the end of the text cuts short counts as half of one.
-        counts = np.array([ragged.list_sums(_count_mismatches(lanes, each), lane_offsets) + 0.5 for each in automata])
+        counts = _count_phrases(data, offsets, automata)
         costs = counts * (np.log2([[each["n_bytes"]] for each in automata]) + 8)
         evidence = (np.log2([[each["n_docs"]] for each in automata]) - costs) / _TEMPERATURE
         best, rows = evidence.argmax(axis=0), np.arange(len(texts))
         scores = 1 / np.exp2(evidence - evidence[best, rows]).sum(axis=0)
         bits, phrases = costs[best, rows], counts[best, rows]
+        allowed = np.array([each["level"] for each in automata])[best] * n_bytes
     unknown = ~pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False) | (not automata)
     names = pa.array([each["lang"] for each in automata] + [UNDETERMINED])
     figure = partial(pa.array, mask=unknown)
@@ -169,5 +202,6 @@ def _predict(texts: pa.Array, automata: list[dict]) -> pa.StructArray:
         "score": pa.array(np.where(unknown, 0.0, scores)),
         "bits_per_byte": figure(bits / np.maximum(n_bytes, 1)),
         "bytes_per_phrase": figure(n_bytes / phrases),
+        "explained": pa.array(~unknown & (phrases <= allowed + np.sqrt(allowed))),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -1,4 +1,7 @@
+import base64
 import math
+import random
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,6 +70,22 @@ def test_filtering_rejects_what_no_wanted_language_explains(spark, model):
     assert rows(language_id.keep_known_languages(docs, model, ["de"]), "doc_id") == [(1,)]
 
 
+def test_filtering_rejects_junk_and_other_languages_in_a_known_script(spark, sample_dir, sample_texts):
+    docs, draw = read_corpus_table(spark, sample_dir, "documents"), random.Random(0)
+    learned = language_id.learn_languages(docs)
+    # The gibberish and the Finnish and Indonesian sentences are made up for the test.
+    unknown = [
+        "".join(draw.choices(string.ascii_lowercase + "    ", k=300)),
+        base64.b64encode(draw.randbytes(300)).decode(),
+        "Eilen satoi koko päivän, joten jäimme kotiin lukemaan kirjoja ja juomaan kahvia ystävien kanssa. " * 8,
+        "Kemarin hujan turun sepanjang hari, jadi kami tinggal di rumah untuk membaca buku dan minum kopi. " * 8,
+    ]
+    assert rows(language_id.keep_known_languages(documents(spark, enumerate(unknown)), learned), "doc_id") == []
+    assert language_id.keep_known_languages(docs, learned).count() == len(sample_texts)
+    starts = documents(spark, [(doc_id, " ".join(text.split()[:4])) for doc_id, text in sample_texts.items()])
+    assert language_id.keep_known_languages(starts, learned).count() == len(sample_texts)
+
+
 def test_empty_tables(spark, model):
     ignorant, docs = language_id.learn_languages(labelled(spark, [])), documents(spark, [(1, "the cat"), (2, "?")])
     assert rows(language_id.identify_languages(docs, ignorant), "lang_pred") == [("und",), ("und",)]
