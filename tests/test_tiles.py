@@ -1,7 +1,12 @@
 """The similarity matrix is the same however it is cut into tiles."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from corate.kernels import screens
+from corate.kernels import tiles as tile_kernel
+from corate.kernels.bundles import bundle_by
 from corate.operators import neighbors, similarity
 from corate.plans import tiles
 from corate.plans.scratch import materialize
@@ -9,6 +14,7 @@ from corate.queries import similarity_sql
 from tests.support import assert_matches_sql
 
 LIMITS = {
+    "blocks in parts": {"CELLS_PER_PART": 100},
     "some tiles cut": {"CELLS_PER_TILE": 500},
     "all tiles cut": {"PRODUCTS_PER_TILE": 300, "FEW_BLOCKS": 3},
     "many blocks": {"PRODUCTS_PER_TILE": 300, "FEW_BLOCKS": 3, "MIN_BLOCK_ITEMS": 1, "MAX_TASKS": 4},
@@ -36,3 +42,34 @@ def test_the_grid_follows_the_work(spark, monkeypatch):
     assert 2000 * 1999 / 2 / n_tasks <= tiles.PRODUCTS_PER_TILE
     one_blockbuster = tiles.Grid.of(spark.range(2000).selectExpr("id AS user_id", "0L AS item_id"))
     assert one_blockbuster.n_blocks < 5
+
+
+def test_overfull_parts_are_multiplied_for_some_users_at_a_time(cells, odd_dir, monkeypatch):
+    monkeypatch.setattr(tile_kernel, "MAX_UNPACKED_CELLS", 100)
+    assert_matches_sql(similarity.item_similarity(cells), similarity_sql.SIMILARITY_MATRIX, odd_dir)
+
+
+def test_ten_times_the_users_need_no_more_copies_of_a_cell(spark):
+    few, many = (spark.range(n).selectExpr("id DIV 500 AS user_id", "id AS item_id") for n in (100_000, 1_000_000))
+    assert tiles.Grid.of(many).n_blocks == tiles.Grid.of(few).n_blocks
+
+
+def test_a_bundled_cell_takes_a_few_bytes():
+    draw, n = np.random.default_rng(0).integers, 100_000
+    cells = {"side": draw(1, size=n), "user_id": draw(10**6, size=n), "item_id": draw(10**5, size=n)}
+    [bundled] = bundle_by([pa.record_batch(cells | {"value": draw(1000, size=n) / 7})], ["side"], "user_id")
+    assert bundled["bundle"].nbytes < 6 * n
+
+
+@pytest.mark.parametrize(("max_piles", "share"), [(1 << 20, 0.1), (3000, 1)])
+def test_the_screen_learns_from_batch_to_batch_and_loses_no_neighbour(max_piles, share, monkeypatch):
+    monkeypatch.setattr(screens, "MAX_PILES", max_piles)
+    first, second = np.triu_indices(600, 1)
+    scores = np.random.default_rng(0).random(len(first))
+    pairs = pa.table({"item_1_id": first, "item_2_id": second, "score": scores}).to_batches(200)
+    screen = screens.Contenders("score", 5, null_as=0.0)
+    for _ in range(2):
+        passes = np.concatenate([screen(some) for some in pairs])
+        assert passes.mean() < share
+        for own in ((first == item) | (second == item) for item in range(600)):
+            assert passes[own][np.argsort(scores[own])[-5:]].all()
