@@ -164,6 +164,17 @@ def test_a_small_refresh_equals_a_rebuild_and_old_events_undo_nothing(spark, sto
         assert_same_rows(refreshed.cells, rebuilt.cells)
 
 
+def test_a_refresh_in_slices_equals_a_rebuild(spark, storage, odd_ratings, monkeypatch):
+    events = events_of(spark, (220, 221, 1, 10), (200, 202, None, 11), (210, 999, 2, 12))
+    rebuilt = fit_neighborhood(current_rows(merge_events(odd_ratings, events)))
+    old = neighborhood.build(storage, odd_ratings, refreshable=True)
+    monkeypatch.setattr(neighborhood, "PAIRS_PER_SLICE", old.similarity.count() - 1)
+    refreshed = neighborhood.refresh(storage, events)
+    assert_same_rows(refreshed.similarity, similarity.item_similarity(rebuilt.cells))
+    assert_same_rows(refreshed.neighbors, rebuilt.neighbors)
+    assert len(list(Path(refreshed.version.path("similarity")).glob("part-00000-*"))) == 2
+
+
 def test_an_exported_model_serves_the_same_lists_elsewhere(built, model, storage):
     folder = exchange.export_model(built, model.artifacts())
     assert any("10,50,NaN" in file.read_text() for file in Path(folder, "similarity").glob("*.csv"))
