@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from corate.llm.kernels.memory import give_back
+
 # The arrays made from a slice of this many bytes stay in the processor's cache.
 SLICE_BYTES = 1 << 20
 # For steps with a large cost per slice.
@@ -65,10 +67,14 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows so that each slice holds about ``limit`` bytes of a string or binary column."""
+    """Cut batches between rows so that each slice holds about ``limit`` bytes of a string or binary column.
+
+    The memory that the work on them has freed goes back to the system after the last one.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         yield from (batch[rows] for rows in portions(sizes, limit))
+    give_back()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
@@ -82,6 +88,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.R
             yield batch[:last]
     if rest is not None:
         yield rest
+    give_back()
 
 
 def unpack(column: pa.Array, dtype: np.dtype | type = np.uint8) -> tuple[np.ndarray, np.ndarray]:

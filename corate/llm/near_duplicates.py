@@ -230,7 +230,7 @@ class _Rule:
             yield pa.record_batch({"doc_id": batch["doc_id"], "crossing": crossing}).filter(hopeful)
 
     def screen_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in ragged.slices(batches, "registers"):
             registers = _registers(batch["registers"]), _registers(batch["other_registers"])
             sizes = batch["n_shingles"].to_numpy(), batch["other_n_shingles"].to_numpy()
             yield batch.select(["doc_id", "other_id"]).filter(hyperminhash.may_reach(*registers, *sizes, self.percent))
