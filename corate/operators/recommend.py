@@ -60,9 +60,9 @@ def answer_requests(model: NeighborhoodModel, requests: DataFrame) -> DataFrame:
     A user's list is ranked once, as deep as the most demanding of that user's requests needs it.
     """
     servable = _servable(model, requests)
-    users = _demands(servable, ["user_id"])
-    asking = replace(model, user_means=users, cells=lookup(model.cells, users.select("user_id"), "user_id", "semi"))
-    return _hand_out(servable, votes.leading_scores(asking), ["user_id"])
+    users = materialize(_demands(servable, ["user_id"]))
+    cells = materialize(lookup(model.cells, users.select("user_id"), "user_id", "semi"))
+    return _hand_out(servable, votes.leading_scores(replace(model, user_means=users, cells=cells)), ["user_id"])
 
 
 def recommend_with_evidence(

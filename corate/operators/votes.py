@@ -3,6 +3,9 @@
 Each rating *votes* for the items that list the rated one as a neighbour, and an item's votes add up to its score. Items
 without a vote all score alike, the user's mean or null, so only the first few of them can matter to a list. Where an
 item would cast too many votes, ``hubs`` picks those that can matter.
+
+Votes are added up in ``lanes`` of users. They become rows of a join only for the items that list a hub, and for users
+with more of them than one task should take.
 """
 
 import math
@@ -15,17 +18,22 @@ from pyspark.sql import functions as F
 
 from corate.functions.numbers import SCORE_DIGITS, rounded
 from corate.kernels.sparse_scores import COUNT_MARGIN
-from corate.operators.hubs import Hubs, sum_from
+from corate.operators.hubs import MIN_LISTINGS, Hubs, sum_from
 from corate.operators.neighbors import NeighborhoodModel
 from corate.operators.predict import score, score_aggregates
 from corate.operators.ratings import PAIR
 from corate.plans.joins import fan_out, lookup
+from corate.plans.lanes import Lanes
 from corate.plans.parallel import expand_positions
 from corate.plans.ranking import number_rows
 from corate.plans.scratch import materialize
 
 # A floor of minus infinity is read as this, which keeps the same neighbours.
 LOWEST_FLOOR = -sys.float_info.max
+# A user's load is the number of ratings, where that of a much-listed item counts once for each listing.
+MAX_LOAD_IN_LANE = 200_000
+# How many positions of the shared order of items without a vote every lane gets.
+BLANKS_PER_LANE = 65_536
 
 
 def opinions(cells: DataFrame) -> DataFrame:
@@ -100,24 +108,60 @@ def leading_scores(model: NeighborhoodModel) -> DataFrame:
     everybody: undefined ones first, then by id. The first few positions of that shared order get a blank vote, which
     scores them without disturbing any real votes. Items that list a hub are left to the hubs' search instead.
     """
-    lists, hubs = _without_hubs(model, without_futile_lists(model.neighbors))
+    votes, hubs = _votes_beside_hubs(model)
     in_order = [F.col("similarity_sum") != 0, F.col("item_id")]
-    ordered, n_items = number_rows(lists.where("NOT lists_hub") if hubs else lists, in_order, "position")
-    targets = links(ordered.unionByName(lists.where("lists_hub"), allowMissingColumns=True) if hubs else ordered)
-    users = _with_reach(model, targets, n_items)
+    ordered, n_items = number_rows(_lists_without_hubs(model, hubs), in_order, "position")
+    targets = links(ordered)
 
     # Defined items without a vote score the user's mean; where that is too low, none of them is needed.
     n_undefined = model.neighbors.where("similarity_sum = 0").count()
     is_too_strict = rounded(F.col("average_rating"), SCORE_DIGITS) < F.col("threshold")
-    reach = F.least("reach", F.when(is_too_strict, n_undefined).otherwise(n_items)).alias("reach")
-
-    # Blank votes come out of the same join as real ones, with a position in place of the rated neighbour.
-    users = materialize(users.select("user_id", "average_rating", reach))
-    blanks = expand_positions(users, F.col("reach"), "neighbor_id")
-    positions = ordered.selectExpr("position AS neighbor_id", "item_id", "similarity_sum", "false AS is_rated")
-    voters = _with_blanks(opinions(model.cells), blanks.drop("reach"))
-    votes = fan_out(voters, _with_blanks(targets, positions), ["is_blank", "neighbor_id"], then_by="user_id")
-    return tally(hubs.complete_lists(votes, model.user_means, needs_evidence=False) if hubs else votes)
+    farthest = F.when(is_too_strict, n_undefined).otherwise(n_items)
+
+    lanes, others = _deal(model, targets, farthest)
+    scores = lanes.leading()
+    if others:
+        # Blank votes come out of the same join as real ones, with a position in place of the rated neighbour.
+        reach = F.least("reach", farthest).alias("reach")
+        users = materialize(_with_reach(others, targets, n_items).select("user_id", "average_rating", reach))
+        blanks = expand_positions(users, F.col("reach"), "neighbor_id")
+        positions = ordered.selectExpr("position AS neighbor_id", "item_id", "similarity_sum", "false AS is_rated")
+        voters = _with_blanks(opinions(others.cells), blanks.drop("reach"))
+        joined = fan_out(voters, _with_blanks(targets, positions), ["is_blank", "neighbor_id"], then_by="user_id")
+        scores = scores.union(tally(joined))
+    return scores.union(tally(hubs.complete_lists(votes, model.user_means, needs_evidence=False))) if hubs else scores
+
+
+def _deal(
+    model: NeighborhoodModel, targets: DataFrame, farthest: Column | None = None
+) -> tuple[Lanes, NeighborhoodModel | None]:
+    """The lanes of the users who fit into one, and the model of the others if there are any.
+
+    Users vote blank as far as their ``depth`` and their votes for the first positions require, at most to ``farthest``.
+    """
+    if farthest is None:
+        targets, farthest = targets.withColumn("position", F.lit(None).cast("bigint")), F.lit(0)
+    is_early = F.col("position") <= BLANKS_PER_LANE
+    per_item = targets.groupBy(F.col("neighbor_id").alias("item_id")).agg(
+        F.count_if(is_early).alias("n_early"), F.when(F.count("*") > MIN_LISTINGS, F.count("*")).alias("load")
+    )
+    notable = materialize(per_item.where("n_early > 0 OR load IS NOT NULL"))
+    rated = lookup(model.cells.select(*PAIR), notable, "item_id", "left").fillna({"load": 1})
+    totals = rated.groupBy("user_id").agg(F.sum("n_early").alias("n_early"), F.sum("load").alias("load"))
+    users = model.user_means.join(totals, "user_id", "left").fillna(0, ["n_early", "load"])
+    reach = F.least(F.least("depth", farthest) + F.col("n_early"), farthest).alias("reach")
+    users = materialize(users.select("user_id", "average_rating", "depth", "threshold", "load", reach))
+
+    fits = (F.col("load") <= MAX_LOAD_IN_LANE) & (F.col("reach") <= BLANKS_PER_LANE)
+    load, n_others = users.agg(F.sum(F.when(fits, F.col("load"))), F.count_if(~fits)).first()
+    cells, others = model.cells, None
+    if n_others:
+        large = materialize(users.where(~fits).drop("load", "reach"))
+        ids = large.select("user_id")
+        others = replace(model, user_means=large, cells=materialize(lookup(cells, ids, "user_id", "semi")))
+        cells = lookup(cells, ids, "user_id", "anti")
+    blanks = targets.where(F.col("is_rated") & is_early)
+    return Lanes.of(users.where(fits), opinions(cells), load or 0, targets, blanks), others
 
 
 def _sums(votes: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
@@ -135,6 +179,16 @@ def _votes_with_evidence(model: NeighborhoodModel) -> tuple[DataFrame, Hubs | No
     return fan_out(opinions(model.cells), links(lists), "neighbor_id", then_by="user_id"), hubs
 
 
+def _votes_beside_hubs(model: NeighborhoodModel) -> tuple[DataFrame, Hubs] | tuple[None, None]:
+    """If there are hubs: the votes that the items which list one get from their other neighbours, and the hubs."""
+    lists, hubs = _without_hubs(model, without_futile_lists(model.neighbors))
+    return hubs and fan_out(opinions(model.cells), links(lists.where("lists_hub")), "neighbor_id"), hubs
+
+
+def _lists_without_hubs(model: NeighborhoodModel, hubs: Hubs | None) -> DataFrame:
+    return hubs.others.where("NOT lists_hub") if hubs else without_futile_lists(model.neighbors)
+
+
 def _with_reach(model: NeighborhoodModel, targets: DataFrame, n_items: int) -> DataFrame:
     """Give each user a ``reach``: a position up to which the shared order has ``depth`` items without that user's vote.
 

@@ -61,6 +61,12 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def shuffled_rows(spark: SparkSession) -> int:
+    """A counter of the rows that the session writes to shuffle files."""
+    metrics = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor").head()
+    return metrics.metricRegistry().counter("shuffleRecordsWritten").getCount()
+
+
 def plan_of(frame: DataFrame, capsys: pytest.CaptureFixture) -> str:
     frame.explain("formatted")
     return capsys.readouterr().out
