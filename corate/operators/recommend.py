@@ -69,7 +69,7 @@ def recommend_with_evidence(
     model: NeighborhoodModel, limit: int = DEFAULT_LIMIT, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Every user's best unrated items among those with a rated neighbour and a score that reaches the threshold."""
-    scores = votes.scores_with_evidence(model, _longest(limit))
+    scores = votes.scores_with_evidence(model, _longest(limit), _lowest(threshold))
     return _leading(scores.where(F.col("predicted_score") >= _lowest(threshold)), limit)
 
 

@@ -12,6 +12,7 @@ import math
 import sys
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,10 +62,13 @@ def tally(votes: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
     return _sums(votes, by).where(~F.col("is_rated")).select(*by, "item_id", "predicted_score")
 
 
-def scores_with_evidence(model: NeighborhoodModel, limit: int) -> DataFrame:
-    """Defined scores of unrated items with a neighbour that the user rated; they include each user's ``limit`` best."""
-    votes, hubs = _votes_with_evidence(model)
-    return tally(hubs.complete_lists(votes, model.user_means.withColumn("depth", F.lit(limit))) if hubs else votes)
+def scores_with_evidence(model: NeighborhoodModel, limit: int, threshold: float = -math.inf) -> DataFrame:
+    """Defined scores of unrated items with a rated neighbour: each user's ``limit`` best to ``threshold``, or more."""
+    votes, hubs = _votes_beside_hubs(model)
+    lanes, joined = _evidence_without_hubs(model, hubs, limit, threshold)
+    if hubs:
+        joined.append(tally(hubs.complete_lists(votes, model.user_means.withColumn("depth", F.lit(limit)))))
+    return reduce(DataFrame.union, joined, lanes.leading())
 
 
 def scores_above_floors(model: NeighborhoodModel, users: DataFrame) -> DataFrame:
@@ -132,6 +136,16 @@ def leading_scores(model: NeighborhoodModel) -> DataFrame:
     return scores.union(tally(hubs.complete_lists(votes, model.user_means, needs_evidence=False))) if hubs else scores
 
 
+def _evidence_without_hubs(
+    model: NeighborhoodModel, hubs: Hubs | None, depth: int, threshold: float
+) -> tuple[Lanes, list[DataFrame]]:
+    """For the items that list no hub: the lanes, and the scores of any users who fit into none."""
+    users = model.user_means.withColumns({"depth": F.lit(depth), "threshold": F.lit(threshold)})
+    targets = links(_lists_without_hubs(model, hubs))
+    lanes, others = _deal(replace(model, user_means=users), targets)
+    return lanes, [tally(fan_out(opinions(others.cells), targets, "neighbor_id"))] if others else []
+
+
 def _deal(
     model: NeighborhoodModel, targets: DataFrame, farthest: Column | None = None
 ) -> tuple[Lanes, NeighborhoodModel | None]:

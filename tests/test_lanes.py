@@ -60,3 +60,17 @@ def test_users_who_would_overfill_a_lane_get_the_same_lists(made, model, monkeyp
     monkeypatch.setattr(lanes, "_LANES_PER_MASK", 2)
     found = recommend.recommend(model, limit=4, threshold=0)
     assert rows(found, "user_id", "item_rank", "item_id", "predicted_score") == standard_lists(made, 4)
+
+
+def test_lists_with_evidence_shuffle_only_the_votes_of_the_largest_users(
+    made, model, monkeypatch, few_rows_are_shuffled
+):
+    monkeypatch.setattr(votes, "MAX_LOAD_IN_LANE", 28)
+    found = recommend.recommend_with_evidence(model, limit=3, threshold=6.5)
+    assert rows(found, "user_id", "item_rank", "item_id", "predicted_score") == [
+        (user, rank, item, score)
+        for user in made.users
+        for rank, (item, score) in enumerate(made.ranked(user)[:3], start=1)
+        if score >= 6.5
+    ]
+    assert few_rows_are_shuffled()
