@@ -26,6 +26,7 @@ TABLES = {
     "blanks": pa.schema({"position": _ID, "item_id": _ID, "similarity_sum": _NUMBER}),
 }
 SCORES = pa.schema({"user_id": _ID, "item_id": _ID, "score": _NUMBER})
+AUDIENCES = SCORES.append(pa.field("n_users", _ID))
 
 
 class _Side(NamedTuple):
@@ -63,6 +64,22 @@ class Lane:
             scores = pa.array(score[kept], mask=self._divisors[item[kept]] == 0)
             yield pa.record_batch([self._user_ids[user[kept]], self._item_ids[item[kept]], scores], schema=SCORES)
 
+    def keenest(self) -> Iterator[pa.RecordBatch]:
+        """Scores that include each item's first ``depth``, and all that reach the threshold only if rounding has it so.
+
+        Each stands for ``n_users``: its own, and for one of an item's best also those left out, who clearly reach it.
+        """
+        no_reach = np.zeros(len(self._item_ids), np.int64)
+        for item, user, weighted in _products(self._links, self._opinions, no_reach, self._blanks):
+            user, item, score = self._scores(user, item, weighted)
+            is_clear = score >= self._thresholds[user] + 1 / self._scale
+            kept = ~is_clear
+            kept[is_clear] = self._may_lead(*(array[is_clear] for array in (item, user, score, self._depths[user])))
+            leaders = np.flatnonzero(kept & is_clear)
+            n_users = 1 + np.bincount(leaders[np.searchsorted(item[leaders], item[~kept])], minlength=len(item))
+            columns = [self._user_ids[user[kept]], self._item_ids[item[kept]], score[kept], n_users[kept]]
+            yield pa.record_batch(columns, schema=AUDIENCES)
+
     def _scores(self, user: np.ndarray, item: np.ndarray, weighted: np.ndarray) -> tuple[np.ndarray, ...]:
         """The pairs that may reach their user's threshold, and their scores; an undefined one is infinite."""
         divisors = self._divisors[item]

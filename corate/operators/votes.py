@@ -12,7 +12,7 @@ import math
 import sys
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,7 +64,7 @@ def tally(votes: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
 
 def scores_with_evidence(model: NeighborhoodModel, limit: int, threshold: float = -math.inf) -> DataFrame:
     """Defined scores of unrated items with a rated neighbour: each user's ``limit`` best to ``threshold``, or more."""
-    votes, hubs = _votes_beside_hubs(model)
+    votes, hubs = _votes_with_evidence(model)
     lanes, joined = _evidence_without_hubs(model, hubs, limit, threshold)
     if hubs:
         joined.append(tally(hubs.complete_lists(votes, model.user_means.withColumn("depth", F.lit(limit)))))
@@ -88,10 +88,21 @@ def scores_above_floors(model: NeighborhoodModel, users: DataFrame) -> DataFrame
 def audiences(model: NeighborhoodModel, limit: int, threshold: float) -> tuple[DataFrame, DataFrame]:
     """Of the scores with evidence that reach the threshold: each item's ``limit`` best or more, and their number."""
     votes, hubs = _votes_with_evidence(model)
-    reaches = F.col("predicted_score") >= threshold
+    lanes, joined = _evidence_without_hubs(model, hubs, limit, threshold)
+    found = materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), joined, lanes.keenest()))
+    found = found.where(F.col("predicted_score") >= threshold).fillna({"n_users": 1})
+    members = found.select(*PAIR, "predicted_score")
+    sizes = found.groupBy("item_id").agg(F.sum("n_users").alias("audience_size"))
     if not hubs:
-        members = materialize(tally(votes).where(reaches))
-        return members, members.groupBy("item_id").agg(F.count("*").alias("audience_size"))
+        return members, sizes
+    more_members, more_sizes = _audiences_with_hubs(model, votes, hubs, limit, threshold)
+    return members.union(more_members), sizes.union(more_sizes)
+
+
+def _audiences_with_hubs(
+    model: NeighborhoodModel, votes: DataFrame, hubs: Hubs, limit: int, threshold: float
+) -> tuple[DataFrame, DataFrame]:
+    reaches = F.col("predicted_score") >= threshold
     scale = 10**SCORE_DIGITS
     rounds_up_from = (math.ceil(round(threshold * scale, 3)) - 0.5) / scale if math.isfinite(threshold) else threshold
     votes, counts = hubs.complete_audiences(votes, model.user_means, limit, rounds_up_from)
@@ -112,7 +123,7 @@ def leading_scores(model: NeighborhoodModel) -> DataFrame:
     everybody: undefined ones first, then by id. The first few positions of that shared order get a blank vote, which
     scores them without disturbing any real votes. Items that list a hub are left to the hubs' search instead.
     """
-    votes, hubs = _votes_beside_hubs(model)
+    votes, hubs = _votes_with_evidence(model)
     in_order = [F.col("similarity_sum") != 0, F.col("item_id")]
     ordered, n_items = number_rows(_lists_without_hubs(model, hubs), in_order, "position")
     targets = links(ordered)
@@ -188,12 +199,7 @@ def _without_hubs(model: NeighborhoodModel, lists: DataFrame) -> tuple[DataFrame
     return hubs.others if hubs else lists, hubs
 
 
-def _votes_with_evidence(model: NeighborhoodModel) -> tuple[DataFrame, Hubs | None]:
-    lists, hubs = _without_hubs(model, without_futile_lists(model.neighbors))
-    return fan_out(opinions(model.cells), links(lists), "neighbor_id", then_by="user_id"), hubs
-
-
-def _votes_beside_hubs(model: NeighborhoodModel) -> tuple[DataFrame, Hubs] | tuple[None, None]:
+def _votes_with_evidence(model: NeighborhoodModel) -> tuple[DataFrame, Hubs] | tuple[None, None]:
     """If there are hubs: the votes that the items which list one get from their other neighbours, and the hubs."""
     lists, hubs = _without_hubs(model, without_futile_lists(model.neighbors))
     return hubs and fan_out(opinions(model.cells), links(lists.where("lists_hub")), "neighbor_id"), hubs

@@ -51,6 +51,10 @@ class Lanes:
         """``user_id, item_id, predicted_score`` rows that include each user's first ``depth`` down to ``threshold``."""
         return self._in_lanes(Lane.leading, tallies.SCORES)
 
+    def keenest(self) -> DataFrame:
+        """Like ``leading`` for each item's users. ``n_users`` adds up to all who reach the threshold."""
+        return self._in_lanes(Lane.keenest, tallies.AUDIENCES)
+
     def _in_lanes(self, compute: Callable[[Lane], Iterator[pa.RecordBatch]], schema: pa.Schema) -> DataFrame:
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lane = Lane(pa.Table.from_batches(batches), SCORE_DIGITS)

@@ -1,6 +1,7 @@
 """Votes are added up beside their voters, to the same lists however the users are dealt out."""
 
 import random
+from itertools import groupby
 
 import pytest
 
@@ -74,3 +75,16 @@ def test_lists_with_evidence_shuffle_only_the_votes_of_the_largest_users(
         if score >= 6.5
     ]
     assert few_rows_are_shuffled()
+
+
+def test_audiences_count_the_users_whose_scores_stay_in_their_lanes(made, model, monkeypatch, few_rows_are_shuffled):
+    monkeypatch.setattr(votes, "MAX_LOAD_IN_LANE", 28)
+    liked = sorted((item, -score, user) for user in made.users for item, score in made.ranked(user) if score >= 6)
+    audiences = [list(members) for _, members in groupby(liked, key=lambda member: member[0])]
+    found = recommend.item_audience(model, limit=2)
+    assert rows(found, "item_id", "user_rank", "user_id", "predicted_score", "audience_size") == [
+        (item, rank, user, -negated, len(members))
+        for members in audiences
+        for rank, (item, negated, user) in enumerate(members[:2], start=1)
+    ]
+    assert few_rows_are_shuffled()
