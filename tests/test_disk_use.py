@@ -4,10 +4,14 @@ import time
 from functools import partial
 from pathlib import Path
 
-from corate.operators import factors
+from corate.operators import evaluate, factors
+from corate.operators.splits import Split
 from corate.plans import scratch, shards
 from corate.plans.parallel import concurrently
-from tests.support import rows, setting
+from corate.sources import schemas
+from corate.sources.tables import small_table
+from tests.support import rows, setting, shuffled_rows
+from tests.test_hubs import HandMade
 
 
 def shuffle_files(spark) -> set[Path]:
@@ -45,3 +49,21 @@ def test_a_large_fit_stores_every_iteration_and_gets_the_same_factors(spark, mon
     monkeypatch.setattr(shards, "rolling_store", lambda: store)
     assert rows(factors.fit(ratings, iterations=3).item_factors) == expected
     assert len(states) == 3
+
+
+def ring_model(spark):
+    """Each of 100 users has rated the item of the same number, and each item lists the 50 that follow it."""
+    items = {item: {(item + step) % 100: 0.5 for step in range(1, 51)} for item in range(100)}
+    return HandMade({user: (5.0, {user: 2.0}) for user in range(100)}, items).model(spark)
+
+
+def test_a_sweep_does_not_shuffle_unrated_neighbors(spark, monkeypatch):
+    model = ring_model(spark)
+    monkeypatch.setattr(evaluate, "fit_neighborhood", lambda ratings, k: model)
+    validation = [(user, item, 5, "validation") for user in range(101) for item in range(101)]
+    split = Split(scratch.materialize(small_table(spark, validation, f"{schemas.RATINGS}, split_name string")))
+    before = shuffled_rows(spark)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        report = rows(evaluate.sweep_neighbor_counts(split, (1, 50)))
+    assert [(*row[:3], round(row[3], 9)) for row in report] == [(1, 10_000, 100, 0.02), (50, 10_000, 5000, 0.02)]
+    assert shuffled_rows(spark) - before < 15 * len(validation)
