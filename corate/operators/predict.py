@@ -124,7 +124,7 @@ def predict_from_rated_neighbors(
 
 def explain(model: NeighborhoodModel, recommendations: DataFrame) -> DataFrame:
     """For each recommendation, the user's own ratings behind it and what each adds to the user's mean."""
-    rated = with_neighbors(model, recommendations.select(*PAIR)).where(F.isnotnull("centered"))
+    rated = with_rated_neighbors(model, recommendations.select(*PAIR))
     contribution = rounded(F.try_divide(F.col("similarity") * F.col("centered"), "similarity_sum"))
     return rated.select(*PAIR, "neighbor_id", "similarity", "neighbor_rating", contribution.alias("contribution"))
 

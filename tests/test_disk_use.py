@@ -4,7 +4,7 @@ import time
 from functools import partial
 from pathlib import Path
 
-from corate.operators import evaluate, factors
+from corate.operators import evaluate, factors, predict
 from corate.operators.splits import Split
 from corate.plans import scratch, shards
 from corate.plans.parallel import concurrently
@@ -67,3 +67,13 @@ def test_a_sweep_does_not_shuffle_unrated_neighbors(spark, monkeypatch):
         report = rows(evaluate.sweep_neighbor_counts(split, (1, 50)))
     assert [(*row[:3], round(row[3], 9)) for row in report] == [(1, 10_000, 100, 0.02), (50, 10_000, 5000, 0.02)]
     assert shuffled_rows(spark) - before < 15 * len(validation)
+
+
+def test_explanations_do_not_shuffle_unrated_neighbors(spark):
+    model, listed = ring_model(spark), spark.range(10_000).selectExpr("id div 100 AS user_id", "id % 100 AS item_id")
+    before = shuffled_rows(spark)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        found = rows(predict.explain(model, listed))
+    expected = [(user, (user - step) % 100, user, 0.5, 7.0, 0.04) for user in range(100) for step in range(1, 51)]
+    assert found == sorted(expected)
+    assert shuffled_rows(spark) - before < 100_000
