@@ -77,3 +77,10 @@ def test_explanations_do_not_shuffle_unrated_neighbors(spark):
     expected = [(user, (user - step) % 100, user, 0.5, 7.0, 0.04) for user in range(100) for step in range(1, 51)]
     assert found == sorted(expected)
     assert shuffled_rows(spark) - before < 100_000
+
+
+def test_a_stored_state_holds_each_item_once_however_many_shards_rate_it(spark):
+    ratings = spark.range(200).selectExpr("id % 23 AS user_id", "id % 17 AS item_id", "int(id % 10) AS rating")
+    fitting = factors.Fitting.of(ratings, [factors.DEFAULT_SPEC])
+    vectors = fitting.shards.iterate(fitting.start(), 1)
+    assert vectors.count() > 17 == spark.read.parquet(*vectors.inputFiles()).count()
