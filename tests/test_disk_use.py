@@ -4,6 +4,9 @@ import time
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
+
+from corate.kernels.shards import Shard, pack
 from corate.operators import evaluate, factors, predict
 from corate.operators.splits import Split
 from corate.plans import scratch, shards
@@ -84,3 +87,11 @@ def test_a_stored_state_holds_each_item_once_however_many_shards_rate_it(spark):
     fitting = factors.Fitting.of(ratings, [factors.DEFAULT_SPEC])
     vectors = fitting.shards.iterate(fitting.start(), 1)
     assert vectors.count() > 17 == spark.read.parquet(*vectors.inputFiles()).count()
+
+
+def test_held_out_ratings_stay_in_their_shard():
+    ratings = {"user_id": [1, 2, 3, 1, 2], "item_id": [7, 7, 7, 8, 8], "rating": [5] * 5, "weight": [0, 2, 0, 0, 0]}
+    packed = pack(pa.table(ratings | {"shard": [0] * 5, "is_split": [False] * 5}))
+    vectors = pa.table({"id": [7, 8], "factors": [[1.0] * 8] * 2, "is_user": [False] * 2, "is_primary": [True] * 2})
+    shares = Shard(packed, vectors, [factors.DEFAULT_SPEC]).item_shares().to_pylist()
+    assert {share["id"]: share["terms"][::10] for share in shares} == {7: [2], 8: [0]}
