@@ -5,11 +5,12 @@ from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 
 from corate.kernels.shards import Shard, pack
 from corate.operators import evaluate, factors, predict
 from corate.operators.splits import Split
-from corate.plans import scratch, shards
+from corate.plans import parallel, scratch, shards
 from corate.plans.parallel import concurrently
 from corate.sources import schemas
 from corate.sources.tables import small_table
@@ -95,3 +96,25 @@ def test_held_out_ratings_stay_in_their_shard():
     vectors = pa.table({"id": [7, 8], "factors": [[1.0] * 8] * 2, "is_user": [False] * 2, "is_primary": [True] * 2})
     shares = Shard(packed, vectors, [factors.DEFAULT_SPEC]).item_shares().to_pylist()
     assert {share["id"]: share["terms"][::10] for share in shares} == {7: [2], 8: [0]}
+
+
+@pytest.fixture
+def scratch_tables(spark):
+    """Counts the intermediate tables that the test has made and that still exist."""
+    shared = Path(scratch.shared_folder(spark))
+    before = set(shared.glob("*/*/"))
+    return lambda: len(set(shared.glob("*/*/")) - before)
+
+
+@pytest.fixture
+def few_ratings(spark):
+    return spark.range(200).selectExpr("id % 23 AS user_id", "id % 17 AS item_id", "int(id % 10) AS rating")
+
+
+def test_a_large_fold_starts_once_the_last_has_freed_its_tables(monkeypatch, few_ratings, scratch_tables):
+    fit, at_start = evaluate.fit_neighborhood, []
+    monkeypatch.setattr(parallel, "ROWS_AT_ONCE", 300)
+    monkeypatch.setattr(evaluate, "fit_neighborhood", lambda train: at_start.append(scratch_tables()) or fit(train))
+    report = rows(evaluate.cross_validate(few_ratings, n_folds=2))
+    assert sum(n_test for _, n_test, *_ in report) == 200
+    assert at_start == [2, 2] and scratch_tables() == 2
