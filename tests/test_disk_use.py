@@ -9,6 +9,7 @@ import pytest
 
 from corate.kernels.shards import Shard, pack
 from corate.operators import evaluate, factors, predict
+from corate.operators.learning_curve import learning_curve
 from corate.operators.splits import Split
 from corate.plans import parallel, scratch, shards
 from corate.plans.parallel import concurrently
@@ -118,3 +119,8 @@ def test_a_large_fold_starts_once_the_last_has_freed_its_tables(monkeypatch, few
     report = rows(evaluate.cross_validate(few_ratings, n_folds=2))
     assert sum(n_test for _, n_test, *_ in report) == 200
     assert at_start == [2, 2] and scratch_tables() == 2
+
+
+def test_a_learning_curve_keeps_no_table_of_its_models(few_ratings, scratch_tables):
+    assert rows(learning_curve(few_ratings, [60]), "train_pct") == [(60,)]
+    assert scratch_tables() == 1
