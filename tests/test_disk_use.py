@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
+from corate.jobs import neighborhood
 from corate.kernels.shards import Shard, pack
 from corate.operators import evaluate, factors, predict
 from corate.operators.learning_curve import learning_curve
@@ -124,3 +125,21 @@ def test_a_large_fold_starts_once_the_last_has_freed_its_tables(monkeypatch, few
 def test_a_learning_curve_keeps_no_table_of_its_models(few_ratings, scratch_tables):
     assert rows(learning_curve(few_ratings, [60]), "train_pct") == [(60,)]
     assert scratch_tables() == 1
+
+
+def test_a_saved_matrix_is_small_and_gives_back_every_value(spark, storage, few_ratings):
+    odd = [(-1, number, value) for number, value in enumerate([None, 0.0, -1.0, 1 / 3, 2.5, -1e30])]
+    usual = spark.range(50_000, numPartitions=1).selectExpr("id div 250", "200 + id % 250", "round(rand(0) - 0.5, 9)")
+    matrix = scratch.materialize(small_table(spark, odd, schemas.SIMILARITY).union(usual).coalesce(1))
+    with storage.neighborhood_model.publish() as draft:
+        neighborhood._write_ratings(draft, few_ratings)
+        neighborhood.write_matrix(draft, matrix, n_blocks=1, is_tiled=True)
+    assert rows(neighborhood.load(storage).similarity) == rows(matrix)
+    assert sum(file.stat().st_size for file in Path(draft.path("similarity")).glob("*.parquet")) < 6 * 50_000
+
+
+def test_a_matrix_that_was_saved_as_plain_doubles_still_loads(spark, storage, few_ratings):
+    with storage.neighborhood_model.publish() as draft:
+        neighborhood._write_ratings(draft, few_ratings)
+        draft.write_all(similarity=small_table(spark, [(1, 2, 0.25)], schemas.SIMILARITY), neighbors=spark.range(0))
+    assert rows(neighborhood.load(storage).similarity) == [(1, 2, 0.25)]
