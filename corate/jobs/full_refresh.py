@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from corate.jobs import ingest, neighborhood
 from corate.operators.catalog import page_metadata, with_metadata
 from corate.operators.recommend import recommend_with_evidence
+from corate.plans.scratch import scratch_scope
 from corate.sources import lists, schemas
 from corate.sources.storage import Storage
 from corate.sources.versions import Version, VersionedFolder
@@ -25,7 +26,8 @@ def import_and_recommend(
 
     def stage(name: str, result: VersionedFolder, work: Callable[[], object]) -> Version:
         def work_and_record(record: Version) -> None:
-            work()
+            with scratch_scope(storage.spark):
+                work()
             record.write_notes(version=result.current().number)
 
         number = storage.folder("runs", run, name).ensure(work_and_record).read_notes()["version"]

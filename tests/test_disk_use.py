@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-from corate.jobs import neighborhood
+from corate.jobs import full_refresh, neighborhood
 from corate.kernels.shards import Shard, pack
 from corate.operators import evaluate, factors, predict
 from corate.operators.learning_curve import learning_curve
@@ -15,7 +15,7 @@ from corate.operators.splits import Split
 from corate.plans import parallel, scratch, shards
 from corate.plans.parallel import concurrently
 from corate.sources import schemas
-from corate.sources.tables import small_table
+from corate.sources.tables import read_table, small_table
 from tests.support import rows, setting, shuffled_rows
 from tests.test_hubs import HandMade
 
@@ -143,3 +143,9 @@ def test_a_matrix_that_was_saved_as_plain_doubles_still_loads(spark, storage, fe
         neighborhood._write_ratings(draft, few_ratings)
         draft.write_all(similarity=small_table(spark, [(1, 2, 0.25)], schemas.SIMILARITY), neighbors=spark.range(0))
     assert rows(neighborhood.load(storage).similarity) == [(1, 2, 0.25)]
+
+
+def test_a_full_refresh_keeps_only_what_it_publishes(spark, storage, odd_dir, odd_ratings, scratch_tables):
+    lines, pages = (read_table(spark, odd_dir, name) for name in ("rating_lines", "item_pages"))
+    assert not full_refresh.import_and_recommend(storage, "run", lines, pages, odd_ratings).isEmpty()
+    assert scratch_tables() == 0
