@@ -10,8 +10,10 @@ over the whole vocabulary at the cost of two short softmaxes. Both start from ho
 token's cell in the corpus, so the network has to learn only what the wider context adds.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import batched, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +27,8 @@ _MAX_LOGIT = np.float32(30)
 # What follows a cell is smoothed with as many made-up followers, spread by the cells' frequencies.
 _SMOOTHING_PAIRS = 50
 _WINDOWS_PER_SCORING_STEP, _WINDOWS_PER_TRAINING_STEP = 40, 32
+_STEPS_AT_ONCE = 16
+_CACHE_LINE = 64
 
 
 @dataclass(frozen=True)
@@ -80,16 +84,21 @@ class Vocabulary(NamedTuple):
         return self._replace(row_priors=rows, column_priors=columns)
 
 
-class _Activations(NamedTuple):
-    embedded: np.ndarray
-    queries: np.ndarray
-    attention: np.ndarray
-    attended: np.ndarray
-    hidden: np.ndarray
+class _Step(NamedTuple):
+    """The indexes that one step of descent needs. They do not depend on the weights, so many are found at once."""
+
+    tokens: np.ndarray
+    # For each scored place: its target's row, where its priors lie, and where the target's two logits do.
     rows: np.ndarray
-    columns: np.ndarray
-    row_odds: np.ndarray
-    column_odds: np.ndarray
+    row_priors: np.ndarray
+    column_priors: np.ndarray
+    chosen: np.ndarray
+    padding: np.ndarray
+    # The distinct tokens and where each occurs first; then all later places, and which of the tokens each holds.
+    used: np.ndarray
+    firsts: np.ndarray
+    repeats: np.ndarray
+    repeated: np.ndarray
 
 
 class AttentionModel:
@@ -97,26 +106,37 @@ class AttentionModel:
         self.shape, self.vocabulary = shape, vocabulary
         self.weights = weights or self._initial_weights()
         distances = np.arange(shape.overlap, shape.context)[:, None] - np.arange(shape.context)
-        self._visible, self._distances = distances >= 0, np.maximum(distances, 0)
+        self._visible, self.distances = distances >= 0, np.maximum(distances, 0)
 
     def mask(self) -> np.ndarray:
         """For each scored place of a window, the learned factor on its attention to each place; 0 for later ones."""
-        return np.exp(self.weights["distances"])[self._distances] * self._visible
+        return np.exp(self.weights["distances"]).take(self.distances) * self._visible
 
     def train(self, ids: np.ndarray, offsets: np.ndarray, rate: float, seed: int) -> None:
         """One pass of Adam over the texts' windows in random order, with a rate that falls to a tenth."""
         windows, real = self.windows(ids, offsets)
         order = np.random.default_rng(seed).permutation(len(windows))
         steps = np.array_split(order, -(-len(order) // _WINDOWS_PER_TRAINING_STEP))
-        self.weights = {name: values.copy() for name, values in self.weights.items()}
-        moments = {name: np.zeros((2, *values.shape), values.dtype) for name, values in self.weights.items()}
-        for number, step in enumerate(steps, 1):
+        # The small arrays become views of one, so that a step updates them all together.
+        small = {name: values for name, values in self.weights.items() if name != "embeddings"}
+        dense = _aligned(np.concatenate(list(small.values()), axis=None))
+        embeddings = _aligned(self.weights["embeddings"])
+        parts = np.split(dense, np.cumsum([values.size for values in small.values()]))
+        views = {name: part.reshape(values.shape) for (name, values), part in zip(small.items(), parts)}
+        self.weights = self.weights | views | {"embeddings": embeddings}
+        dense_moments = np.zeros((2, len(dense)), dense.dtype)
+        tables = [embeddings, *_aligned_zeros((2, *embeddings.shape), embeddings.dtype)]
+        networks = {size: _Network(self, size) for size in set(map(len, steps))}
+        for number, step in enumerate(self._prepared(windows, real, steps), 1):
             pace = rate * (1 - 0.9 * (number - 1) / len(steps)) * (1 - 0.99**number) ** 0.5 / (1 - 0.9**number)
-            for name, (at, gradient) in self.gradients(windows[step], real[step]).items():
-                mean, square = moments[name]
-                mean[at] = 0.9 * mean[at] + 0.1 * gradient
-                square[at] = 0.99 * square[at] + 0.01 * gradient**2
-                self.weights[name][at] -= pace * mean[at] / (np.sqrt(square[at]) + 1e-6)
+            gradients = networks[len(step.tokens)].gradients(step)
+            gradient = np.concatenate([gradients[name][1] for name in small], axis=None, dtype=dense.dtype)
+            _adam_step(dense, *dense_moments, gradient, pace)
+            used, gradient = gradients["embeddings"]
+            taken = [table.take(used, axis=0) for table in tables]
+            _adam_step(*taken, gradient, pace)
+            for table, rows in zip(tables, taken):
+                _whole_rows(table).put(used, _whole_rows(rows))
 
     def windows(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows of ``context + 1`` tokens, and which of the last ``stride`` in each are text or its end, not padding."""
@@ -132,59 +152,25 @@ class AttentionModel:
 
     def gradients(self, windows: np.ndarray, real: np.ndarray) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
         """For each weight array, the rows that the mean loss of the real tokens depends on, and its gradient there."""
-        w, shape, seen = self.weights, self.shape, self._forward(windows)
-        scale = (real.reshape(-1, 1) / real.sum()).astype(seen.hidden.dtype)
-        choices = np.eye(shape.side, dtype=scale.dtype)
-        in_row, gates = choices[seen.rows], w["gates"][seen.rows]
-        d_rows = (seen.row_odds / _totals(seen.row_odds) - in_row) * scale
-        d_columns = (seen.column_odds / _totals(seen.column_odds) - choices[seen.columns]) * scale
-        d_gated = d_columns @ w["columns"].T
-        d_hidden = (d_rows @ w["rows"].T + d_gated * gates) * (seen.hidden > 0)
-        d_attended = (d_hidden @ w["attended"].T).reshape(seen.queries.shape)
-        d_scores = seen.attention * (d_attended @ seen.embedded.mT)
-        d_scores -= seen.attention * _totals(d_scores)
-        d_queries = (d_scores @ seen.embedded).reshape(-1, shape.width)
-        d_embedded = seen.attention.mT @ d_attended + d_scores.mT @ seen.queries
-        d_current = d_hidden @ w["current"].T + d_queries @ w["queries"].T
-        d_embedded[:, shape.overlap :] += d_current.reshape(seen.queries.shape)
-
-        current = seen.embedded[:, shape.overlap :].reshape(-1, shape.width)
-        dense = {
-            "queries": current.T @ d_queries,
-            "distances": np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel(), shape.context),
-            "current": current.T @ d_hidden,
-            "attended": seen.attended.T @ d_hidden,
-            "rows": seen.hidden.T @ d_rows,
-            "gates": in_row.T @ (d_gated * seen.hidden),
-            "columns": (seen.hidden * gates).T @ d_columns,
-        }
-        used, which = np.unique(windows[:, :-1], return_inverse=True)
-        sums = np.bincount((which[..., None] * shape.width + np.arange(shape.width)).ravel(), d_embedded.ravel())
-        sparse = {"embeddings": (used, sums.reshape(-1, shape.width).astype(scale.dtype))}
-        return sparse | {name: (slice(None), gradient) for name, gradient in dense.items()}
-
-    def _forward(self, windows: np.ndarray) -> _Activations:
-        w, shape = self.weights, self.shape
-        columns, rows = np.divmod(self.vocabulary.cells.take(windows[:, shape.overlap + 1 :].ravel()), shape.side)
-        before = self.vocabulary.cells.take(windows[:, shape.overlap : -1].ravel())
-        embedded = w["embeddings"].take(windows[:, :-1], axis=0)
-        current = embedded[:, shape.overlap :].reshape(-1, shape.width)
-        queries = (current @ w["queries"]).reshape(len(windows), shape.stride, shape.width)
-        attention = _odds(queries @ embedded.mT)
-        attention *= self.mask()
-        attention /= _totals(attention)
-        attended = (attention @ embedded).reshape(-1, shape.width)
-        hidden = current @ w["current"]
-        hidden += attended @ w["attended"]
-        hidden.clip(0, np.inf, out=hidden)
-        row_logits = hidden @ w["rows"]
-        row_logits += self.vocabulary.row_priors.take(before, axis=0)
-        gated = w["gates"].take(rows, axis=0)
-        gated *= hidden
-        column_logits = gated @ w["columns"]
-        column_logits += self.vocabulary.column_priors.take(before * shape.side + rows, axis=0)
-        odds = _odds(row_logits), _odds(column_logits)
-        return _Activations(embedded, queries, attention, attended, hidden, rows, columns, *odds)
+        [step] = self._prepared(windows, real, [np.arange(len(windows))])
+        return _Network(self, len(windows)).gradients(step)
+
+    def _prepared(self, windows: np.ndarray, real: np.ndarray, steps: list[np.ndarray]) -> Iterator[_Step]:
+        """A ``_Step`` for each array of window numbers."""
+        side = self.shape.side
+        for some in (np.stack(some) for _, alike in groupby(steps, len) for some in batched(alike, _STEPS_AT_ONCE)):
+            tokens, is_padding = windows[some].astype(np.int64), ~real[some].reshape(len(some), -1)
+            cells = self.vocabulary.cells.take(tokens[..., self.shape.overlap :])
+            before, targets = cells[..., :-1].reshape(len(some), -1), cells[..., 1:].reshape(len(some), -1)
+            columns = targets // side
+            rows = targets - columns * side
+            chosen = np.hstack([rows, columns]) + side * np.arange(2 * rows.shape[1])
+            tokens = np.ascontiguousarray(tokens[..., :-1])
+            in_order = np.sort(tokens.reshape(len(some), -1) << 32 | np.arange(tokens[0].size))
+            sorted_ids, sorted_places = in_order >> 32, in_order & 0xFFFFFFFF
+            occurrences = zip(sorted_ids, sorted_places, np.diff(sorted_ids, prepend=-1) != 0)
+            scored = zip(tokens, rows, before, before * side + rows, chosen, map(np.flatnonzero, is_padding))
+            yield from [_Step(*indexes, *_firsts_and_repeats(*found)) for indexes, found in zip(scored, occurrences)]
 
     def _initial_weights(self) -> Weights:
         """Weights that predict each token by the vocabulary's counts alone."""
@@ -202,6 +188,101 @@ class AttentionModel:
         return {name: np.ascontiguousarray(values, np.float32) for name, values in weights.items()}
 
 
+class _Network:
+    """The forward and backward pass for a fixed number of windows.
+
+    The arrays are small, so moving them costs more than the arithmetic does. They are allocated once, and each result
+    overwrites one that is no longer needed, which keeps a step within the processor's cache.
+    """
+
+    def __init__(self, model: AttentionModel, n_windows: int):
+        self._model, shape, dtype = model, model.shape, model.weights["embeddings"].dtype
+        n_scored = n_windows * shape.stride
+        self._by_window = n_windows, shape.stride, shape.width
+        self._layers = list(_aligned_zeros((6, n_scored, shape.width), dtype))
+        self._embedded = _aligned_zeros((n_windows, shape.context, shape.width), dtype)
+        self._keys = _aligned_zeros((n_windows, shape.width, shape.context), dtype)
+        self._attention = _aligned_zeros((n_windows, shape.stride, shape.context), dtype)
+        spare = _aligned_zeros((3 * n_scored * max(shape.side, shape.context),), dtype)
+        self._outputs = spare[: 3 * n_scored * shape.side].reshape(3, n_scored, shape.side)
+        self._scores = list(spare[: 2 * self._attention.size].reshape(2, *self._attention.shape))
+        self._ones = {size: _aligned(np.ones((size, size), dtype)) for size in (shape.side, shape.context)}
+        self._choices, self._zeros = np.eye(shape.side, dtype=dtype), np.zeros(self._by_window[1:], dtype)
+        priors = model.vocabulary.row_priors, model.vocabulary.column_priors
+        self._priors = [table.astype(dtype, copy=False) for table in priors]
+        self._places = np.arange(self._embedded.size).reshape(-1, shape.width)
+
+    def gradients(self, step: _Step) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
+        w, shape, by_window = self._model.weights, self._model.shape, self._by_window
+        current, queries, attended, hidden, gates, gated = self._layers
+        embedded, keys, attention = self._embedded, self._keys, self._attention
+        self._forward(step)
+
+        d_rows, d_columns, spare = self._outputs
+        n_real = len(hidden) - len(step.padding)
+        counting = self._ones[shape.side] * n_real
+        for odds in d_rows, d_columns:
+            odds /= np.matmul(odds, counting, out=spare)
+        self._outputs.ravel()[step.chosen] -= 1 / n_real
+        self._outputs[:2, step.padding] = 0
+        dense = {"rows": hidden.T @ d_rows, "columns": gated.T @ d_columns}
+
+        d_gated = np.matmul(d_columns, w["columns"].T.copy(), out=gated)
+        d_hidden = np.multiply(d_gated, gates, out=gates)
+        dense["gates"] = _take(self._choices, step.rows, spare).T @ np.multiply(d_gated, hidden, out=gated)
+        d_hidden += np.matmul(d_rows, w["rows"].T.copy(), out=gated)
+        d_hidden *= hidden > 0
+        dense["current"], dense["attended"] = current.T @ d_hidden, attended.T @ d_hidden
+
+        d_attended = np.matmul(d_hidden, w["attended"].T.copy(), out=gated).reshape(by_window)
+        d_current = np.matmul(d_hidden, w["current"].T.copy(), out=hidden)
+        d_scores, expected = self._scores
+        np.matmul(d_attended, keys, out=d_scores)
+        d_scores *= attention
+        d_scores -= np.multiply(self._spread_totals(d_scores, expected), attention, out=expected)
+        d_queries = np.matmul(d_scores, embedded, out=gates.reshape(by_window)).reshape(gates.shape)
+        dense["queries"] = current.T @ d_queries
+        dense["distances"] = np.bincount(self._model.distances.ravel(), d_scores.sum(axis=0).ravel(), shape.context)
+
+        d_current += np.matmul(d_queries, w["queries"].T.copy(), out=attended)
+        d_embedded, more = np.matmul(attention.mT, d_attended, out=embedded), keys.reshape(embedded.shape)
+        d_embedded += np.matmul(d_scores.mT, queries.reshape(by_window), out=more)
+        more[:, : shape.overlap], more[:, shape.overlap :] = 0, d_current.reshape(by_window)
+        d_embedded = np.add(d_embedded, more, out=d_embedded).reshape(-1, shape.width)
+        sums, places = d_embedded.take(step.firsts, axis=0), self._places.take(step.repeated, axis=0)
+        np.add.at(sums.ravel(), places.ravel(), d_embedded.take(step.repeats, axis=0).ravel())
+        return {"embeddings": (step.used, sums)} | {name: (slice(None), gradient) for name, gradient in dense.items()}
+
+    def _forward(self, step: _Step) -> None:
+        """Fill the layers, and the first two outputs with the odds of the rows and of the columns."""
+        w, shape, by_window = self._model.weights, self._model.shape, self._by_window
+        current, queries, attended, hidden, gates, gated = self._layers
+        embedded = _take(w["embeddings"], step.tokens, self._embedded)
+        self._keys[:], current.reshape(by_window)[:] = embedded.mT, embedded[:, shape.overlap :]
+        np.matmul(current, w["queries"], out=queries)
+        attention = _odds(np.matmul(queries.reshape(by_window), self._keys, out=self._attention))
+        attention *= self._model.mask()
+        attention /= self._spread_totals(attention, self._scores[0])
+        np.matmul(attention, embedded, out=attended.reshape(by_window))
+        np.matmul(current, w["current"], out=hidden)
+        hidden += np.matmul(attended, w["attended"], out=gated)
+        np.maximum(hidden.reshape(by_window), self._zeros, out=hidden.reshape(by_window))
+        np.multiply(_take(w["gates"], step.rows, gates), hidden, out=gated)
+
+        row_logits, column_logits, spare = self._outputs
+        np.matmul(hidden, w["rows"], out=row_logits)
+        row_logits += _take(self._priors[0], step.row_priors, spare)
+        np.matmul(gated, w["columns"], out=column_logits)
+        column_logits += _take(self._priors[1], step.column_priors, spare)
+        _odds(self._outputs[:2])
+
+    def _spread_totals(self, values: np.ndarray, out: np.ndarray) -> np.ndarray:
+        """Each sum along the last axis at every place of that axis, which is faster to use than a broadcast one."""
+        size = values.shape[-1]
+        np.matmul(values.reshape(-1, size), self._ones[size], out=out.reshape(-1, size))
+        return out
+
+
 class Scorer:
     """A model's forward pass, arranged for scoring much text.
 
@@ -264,8 +345,51 @@ def _priors(pair_counts: np.ndarray, cell_counts: np.ndarray, side: int) -> list
 
 
 def _odds(logits: np.ndarray) -> np.ndarray:
-    """The exponentials, in place."""
-    return np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+    """The exponentials, in place. Looking for extreme logits is faster than clipping them."""
+    if max(logits.max(), -logits.min()) > _MAX_LOGIT:
+        logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
+    return np.exp(logits, out=logits)
+
+
+def _firsts_and_repeats(ids: np.ndarray, places: np.ndarray, is_first: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The last four fields of a ``_Step``, from its sorted tokens and their places."""
+    firsts, repeats = is_first.nonzero()[0], (~is_first).nonzero()[0]
+    return ids[firsts], places[firsts], places[repeats], repeats - np.arange(1, len(repeats) + 1)
+
+
+def _take(table: np.ndarray, rows: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """The default mode would fill a copy of ``out`` first."""
+    return table.take(rows, axis=0, out=out, mode="clip")
+
+
+def _aligned_zeros(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An array that starts on a cache line, so that no vector instruction has to read two."""
+    raw = np.zeros(math.prod(shape) * dtype.itemsize + _CACHE_LINE, np.uint8)
+    return np.ndarray(shape, dtype, raw, -raw.ctypes.data % _CACHE_LINE)
+
+
+def _aligned(values: np.ndarray) -> np.ndarray:
+    copy = _aligned_zeros(values.shape, values.dtype)
+    copy[:] = values
+    return copy
+
+
+def _adam_step(values: np.ndarray, mean: np.ndarray, square: np.ndarray, gradient: np.ndarray, pace: float) -> None:
+    """Update in place, using up the gradient. The moments are kept 10 and 100 times too large, which cancels out."""
+    mean *= 0.9
+    mean += gradient
+    square *= 0.99
+    square += np.square(gradient, out=gradient)
+    step = np.sqrt(square, out=gradient)
+    step += 1e-5
+    np.divide(mean, step, out=step)
+    step *= pace
+    values -= step
+
+
+def _whole_rows(matrix: np.ndarray) -> np.ndarray:
+    """A view with one opaque element for each row, which NumPy copies faster than a row of numbers."""
+    return matrix.view(f"V{matrix.shape[1] * matrix.itemsize}")
 
 
 def _totals(values: np.ndarray) -> np.ndarray:

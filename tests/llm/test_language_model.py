@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import pairwise
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 
 from corate.llm import language_model, queries, word_baseline
-from corate.llm.kernels.attention import AttentionModel, Scorer, Shape, Vocabulary
+from corate.llm.kernels.attention import AttentionModel, Scorer, Shape, Vocabulary, _Network
 from corate.sources.tables import small_table
 from tests.llm.made_up import ODD_TEXTS, documents, prose
 from tests.support import rows
@@ -140,3 +141,32 @@ def test_gradients_match_finite_differences():
             model.weights[name] = start + step * direction
             losses.append(-log_probabilities(model, ids).mean(dtype=float))
         assert (losses[0] - losses[1]) / 2e-3 == pytest.approx((gradient * direction[at]).sum(), abs=1e-3), name
+
+
+def test_training_is_plain_adam_on_the_gradients():
+    trained, plain = random_model(), random_model()
+    ids, offsets = np.random.default_rng(4).integers(11, size=2000), np.array([0, 0, 700, 2000])
+    trained.train(ids, offsets, rate=0.02, seed=5)
+    windows, real = plain.windows(ids, offsets)
+    steps = np.array_split(np.random.default_rng(5).permutation(len(windows)), math.ceil(len(windows) / 32))
+    moments = {name: np.zeros((2, *values.shape)) for name, values in plain.weights.items()}
+    for number, step in enumerate(steps, 1):
+        pace = 0.02 * (1 - 0.9 * (number - 1) / len(steps)) * (1 - 0.99**number) ** 0.5 / (1 - 0.9**number)
+        for name, (at, gradient) in plain.gradients(windows[step], real[step]).items():
+            mean, square = moments[name]
+            mean[at], square[at] = 0.9 * mean[at] + 0.1 * gradient, 0.99 * square[at] + 0.01 * gradient**2
+            plain.weights[name][at] -= pace * mean[at] / (np.sqrt(square[at]) + 1e-6)
+    for name, values in plain.weights.items():
+        assert trained.weights[name] == pytest.approx(values, abs=1e-9), name
+
+
+def test_a_step_of_descent_allocates_no_layers():
+    model = AttentionModel(Shape(), Vocabulary.from_counts(np.arange(2000), Shape().side))
+    [step] = model._prepared(*model.windows(np.arange(767), np.array([0, 767])), [np.arange(32)])
+    network = _Network(model, 32)
+    tracemalloc.start()
+    try:
+        network.gradients(step)
+        assert tracemalloc.get_traced_memory()[1] < 400_000
+    finally:
+        tracemalloc.stop()
