@@ -9,6 +9,7 @@ item) is sent to the tiles of its block, and each tile is one sparse matrix prod
   A task keeps its bundles compressed, and multiplies one *part* of each block at a time.
 * A very active user's items fall into all blocks, so every tile gets an equal share of that user's work.
 * A tile that popular items would overfill is cut by user, and only such tiles' partial sums are added up afterwards.
+  The most popular items form a block of their own, so that those sums are few: theirs, not their whole block's.
 """
 
 import math
@@ -32,6 +33,8 @@ PRODUCTS_PER_TILE = 256_000_000
 # A cell takes about 6 bytes in a bundle, and about ten times that while its part is multiplied.
 CELLS_PER_TILE = 64_000_000
 CELLS_PER_PART = 3_000_000
+# An item whose cells fill more than this share of a tile is popular.
+POPULAR_SHARE = 1 / 8
 # Smaller blocks would shuffle a cell about once per product; cutting tiles by user is cheaper than that.
 MIN_BLOCK_ITEMS = 256
 # Up to here a cell goes to all tiles of its block; beyond, it pays to look up which blocks its user has items in.
@@ -44,12 +47,16 @@ _ALL_LANES = -1
 
 @dataclass(frozen=True)
 class Grid:
-    """How many blocks and parts the items form, and the fewest and most pieces that a tile is cut into by user."""
+    """How many blocks and parts the items form, and the fewest and most pieces that a tile is cut into by user.
+
+    Any ``popular`` items form one further block. Each fills a good share of a tile, so they are few.
+    """
 
     n_blocks: int
     min_pieces: int
     max_pieces: int
     parts_per_block: int = 1
+    popular: tuple[int, ...] = ()
 
     @property
     def n_parts(self) -> int:
@@ -72,7 +79,19 @@ class Grid:
         max_pieces = max(min_pieces, math.ceil(n_cells / CELLS_PER_TILE))
         # With many blocks, a tile gets only those cells of a block that have partners in the other.
         cells_per_side = min(n_cells / n_blocks, CELLS_PER_TILE / 2)
-        return cls(n_blocks, min_pieces, max_pieces, max(math.ceil(cells_per_side / CELLS_PER_PART), 1))
+        popular = _popular_items(cells) if min_pieces == 1 < max_pieces else ()
+        return cls(n_blocks, min_pieces, max_pieces, max(math.ceil(cells_per_side / CELLS_PER_PART), 1), popular)
+
+    def places(self) -> dict[str, Column]:
+        """The ``block`` and the ``part`` of an ``item_id``."""
+        part = hash_bucket(self.n_parts, "item_id")
+        if not self.popular:
+            return {"block": part % self.n_blocks, "part": part}
+        is_popular = F.col("item_id").isin(*self.popular)
+        return {
+            "block": F.when(is_popular, self.n_blocks).otherwise(part % self.n_blocks),
+            "part": F.when(is_popular, self.n_parts + part % self.parts_per_block).otherwise(part),
+        }
 
 
 def pair_sums(
@@ -95,7 +114,7 @@ def pair_sums(
     :param grid: the grid of the cells, if the caller has it already.
     """
     grid = grid or Grid.of(cells)
-    part, n_blocks = hash_bucket(grid.n_parts, "item_id"), grid.n_blocks
+    n_blocks = grid.n_blocks + bool(grid.popular)
     entries = cells.select(
         hash_bucket(grid.max_pieces, "user_id").alias("lane"),
         "user_id",
@@ -104,7 +123,7 @@ def pair_sums(
     )
     if divisors is not None:
         entries = entries.unionByName(divisors.withColumn("lane", F.lit(_ALL_LANES)), allowMissingColumns=True)
-    entries = entries.withColumns({"block": part % n_blocks, "part": part})
+    entries = entries.withColumns(grid.places())
     parcels = _to_all_blocks(entries, n_blocks) if n_blocks <= FEW_BLOCKS else _to_own_blocks(entries, n_blocks)
     n_tasks = min(n_blocks * (n_blocks + 1) // 2, MAX_TASKS)
     multiply = partial(_multiply, n_tasks=n_tasks, sums=sums, screen=screen, mark_as=mark_as)
@@ -123,6 +142,11 @@ def pair_sums(
     return added_up if grid.min_pieces > 1 else multiply(lookup(routed, crowded, "tile", "anti")).unionByName(added_up)
 
 
+def _popular_items(cells: DataFrame) -> tuple[int, ...]:
+    items = cells.groupBy("item_id").count().where(F.col("count") > POPULAR_SHARE * CELLS_PER_TILE)
+    return tuple(sorted(item_id for item_id, _ in items.collect()))
+
+
 def _to_all_blocks(entries: DataFrame, n_blocks: int) -> DataFrame:
     """Bundles of cells whose ``partners`` are all blocks."""
     return _bundled(entries, ["block", "part", "lane"]).withColumn("partners", _below(n_blocks))

@@ -1,5 +1,7 @@
 """The similarity matrix is the same however it is cut into tiles."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -11,7 +13,7 @@ from corate.operators import neighbors, similarity
 from corate.plans import tiles
 from corate.plans.scratch import materialize
 from corate.queries import similarity_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows, rows
 
 LIMITS = {
     "blocks in parts": {"CELLS_PER_PART": 100},
@@ -73,3 +75,15 @@ def test_the_screen_learns_from_batch_to_batch_and_loses_no_neighbour(max_piles,
         assert passes.mean() < share
         for own in ((first == item) | (second == item) for item in range(600)):
             assert passes[own][np.argsort(scores[own])[-5:]].all()
+
+
+def test_a_blockbuster_does_not_send_the_pairs_of_its_whole_block_through_a_shuffle(spark, monkeypatch):
+    tail = spark.range(9000).selectExpr("id DIV 9 AS user_id", "pmod(xxhash64(id), 300) + 1 AS item_id")
+    pairs = tail.union(spark.range(9000).selectExpr("id", "0L"))
+    cells = similarity.rating_cells(pairs.selectExpr("*", "int(pmod(xxhash64(user_id, item_id), 10)) AS rating"))
+    uncut = materialize(similarity.item_similarity(cells))
+    monkeypatch.setattr(tiles, "CELLS_PER_TILE", 8000)
+    screen = partial(screens.reaches, score="similarity", bar=2)
+    matrix = materialize(similarity.item_similarity(cells, screen, mark_as="was_shuffled"))
+    assert_same_rows(matrix.drop("was_shuffled"), uncut)
+    assert rows(matrix.where("was_shuffled").select("item_1_id").distinct()) == [(0,)]
