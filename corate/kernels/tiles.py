@@ -1,7 +1,8 @@
 """One tile of the item-by-item matrix, as a sparse matrix product."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,12 +17,12 @@ PRODUCTS_PER_STEP = 1 << 14
 # Two parts with more cells, as popular items cause, are unpacked for some of their users at a time.
 MAX_UNPACKED_CELLS = 12_000_000
 
-_ENDS = ["item_1_id", "item_2_id"]
+ENDS = ["item_1_id", "item_2_id"]
 
 Sums = Mapping[str, tuple[str, str]]
 
 
-class _Part(NamedTuple):
+class Part(NamedTuple):
     """Cells in the order of their users. ``item`` is an index into ``item_ids``."""
 
     user: np.ndarray
@@ -37,35 +38,41 @@ def tile_sums(tile: pa.Table, sums: Sums) -> Iterator[pa.RecordBatch]:
     and 0 on the diagonal, where the two are the same. If they name the ``part`` of the block that their items are in,
     only two parts are unpacked at a time. A cell without a user holds what its item's values are divided by.
     """
-    yield pa.RecordBatch.from_pylist([], _schema(sums))
+    yield pa.RecordBatch.from_pylist([], pair_schema(sums))
+    for turns in part_pairs(tile, sums):
+        batches = (pairs for turn in turns for pairs in _multiply(*turn(), sums))
+        yield from batches if len(turns) == 1 else added_up(batches, sums).to_batches(PRODUCTS_PER_STEP)
+
+
+def part_pairs(tile: pa.Table, sums: Sums, *more_values: str) -> Iterator[list[Callable[[], tuple[Part, Part]]]]:
+    """For every two parts that meet in a tile, their *turns*: functions that unpack them for some users each."""
     side = tile["side"].to_numpy()
     number = tile["part"].to_numpy() if "part" in tile.column_names else side
-    bundles, sizes, names = list(tile["bundle"]), tile["n_bundled"].to_numpy(), set().union(*sums.values())
+    bundles, sizes, names = list(tile["bundle"]), tile["n_bundled"].to_numpy(), set(more_values).union(*sums.values())
 
-    def unpack(part: int, turn: int = 0, n_turns: int = 1) -> _Part:
+    def unpack(part: int, turn: int = 0, n_turns: int = 1) -> Part:
         return _unpack([bundles[row] for row in np.flatnonzero(number == part)], names, turn, n_turns)
 
-    def in_turns(first: int, second: int, n_turns: int) -> Iterator[pa.RecordBatch]:
-        for turn in range(n_turns):
-            rows = unpack(first, turn, n_turns)
-            yield from _multiply(rows, rows if first == second else unpack(second, turn, n_turns), sums)
+    def both(rows: Part | None, first: int, second: int, turn: int = 0, n_turns: int = 1) -> tuple[Part, Part]:
+        rows = rows or unpack(first, turn, n_turns)
+        return (_by_user_and_item(rows),) * 2 if first == second else (rows, unpack(second, turn, n_turns))
 
     for first in np.unique(number[side <= 0]):
         rows = None
         for second in np.unique(number[side > 0] if side.any() else number[number >= first]):
             n_turns = math.ceil(sizes[np.isin(number, [first, second])].sum() / MAX_UNPACKED_CELLS)
             if n_turns > 1:
-                yield from _added_up(in_turns(first, second, n_turns), sums)
+                yield [partial(both, None, first, second, turn, n_turns) for turn in range(n_turns)]
             else:
                 rows = rows or unpack(first)
-                yield from _multiply(rows, rows if first == second else unpack(second), sums)
+                yield [partial(both, rows, first, second)]
 
 
-def _schema(sums: Sums) -> pa.Schema:
-    return pa.schema(dict.fromkeys(_ENDS, pa.int64()) | dict.fromkeys(sums, pa.float64()))
+def pair_schema(sums: Sums) -> pa.Schema:
+    return pa.schema(dict.fromkeys(ENDS, pa.int64()) | dict.fromkeys(sums, pa.float64()))
 
 
-def _unpack(bundles: Iterable[pa.Scalar], names: set[str], turn: int, n_turns: int) -> _Part:
+def _unpack(bundles: Iterable[pa.Scalar], names: set[str], turn: int, n_turns: int) -> Part:
     """The cells of the users whose turn it is."""
     cells, divisors = [], []
     for rows in map(from_bundle, bundles):
@@ -88,48 +95,61 @@ def _unpack(bundles: Iterable[pa.Scalar], names: set[str], turn: int, n_turns: i
             divisor = divisors[name].take(pc.index_in(item_ids, divisors["item_id"])).to_numpy()
             values[name] /= np.where(divisor == 0, np.nan, divisor)[item]
     pa.default_memory_pool().release_unused()
-    return _Part(user, item, item_ids, values)
+    return Part(user, item, item_ids, values)
+
+
+def _by_user_and_item(part: Part) -> Part:
+    order = np.argsort(np.searchsorted(part.user, part.user) * len(part.item_ids) + part.item, kind="stable")
+    return part._replace(item=part.item[order], values={name: value[order] for name, value in part.values.items()})
+
+
+def _multiply(rows: Part, columns: Part, sums: Sums) -> Iterator[pa.RecordBatch]:
+    for left, right in in_steps(rows, *partner_runs(rows, columns)):
+        yield sum_products(rows, columns, left, right, sums)[1]
 
 
-def _multiply(rows: _Part, columns: _Part, sums: Sums) -> Iterator[pa.RecordBatch]:
-    if rows is columns:
-        order = np.argsort(np.searchsorted(rows.user, rows.user) * len(rows.item_ids) + rows.item, kind="stable")
-        values = {name: value[order] for name, value in rows.values.items()}
-        rows = columns = rows._replace(item=rows.item[order], values=values)
+def sum_products(
+    rows: Part, columns: Part, left: np.ndarray, right: np.ndarray, sums: Sums
+) -> tuple[np.ndarray, pa.RecordBatch]:
+    """For some row cells and as many column cells: the number of each product's item pair, and those pairs' sums."""
     item_bits = len(columns.item_ids).bit_length()
-    for left, right in _cells_of_shared_users(rows, columns):
-        slot, pairs = encode(rows.item[left].astype(np.int64) << item_bits | columns.item[right])
-        left_id, right_id = rows.item_ids[pairs >> item_bits], columns.item_ids[pairs & (1 << item_bits) - 1]
-        result = {"item_1_id": np.minimum(left_id, right_id), "item_2_id": np.maximum(left_id, right_id)}
-        for name, (of_first, of_second) in sums.items():
-            total = np.bincount(slot, rows.values[of_first][left] * columns.values[of_second][right])
-            if of_first != of_second:
-                mirrored = np.bincount(slot, rows.values[of_second][left] * columns.values[of_first][right])
-                total = np.where(left_id < right_id, total, mirrored)
-            result[name] = pa.array(total, pa.float64(), from_pandas=True)
-        yield pa.record_batch(result)
-
-
-def _added_up(batches: Iterable[pa.RecordBatch], sums: Sums) -> list[pa.RecordBatch]:
-    pairs = pa.Table.from_batches(batches, _schema(sums)).group_by(_ENDS, use_threads=False)
+    slot, pairs = encode(rows.item[left].astype(np.int64) << item_bits | columns.item[right])
+    left_id, right_id = rows.item_ids[pairs >> item_bits], columns.item_ids[pairs & (1 << item_bits) - 1]
+    result = {"item_1_id": np.minimum(left_id, right_id), "item_2_id": np.maximum(left_id, right_id)}
+    for name, (of_first, of_second) in sums.items():
+        total = np.bincount(slot, rows.values[of_first][left] * columns.values[of_second][right])
+        if of_first != of_second:
+            mirrored = np.bincount(slot, rows.values[of_second][left] * columns.values[of_first][right])
+            total = np.where(left_id < right_id, total, mirrored)
+        result[name] = pa.array(total, pa.float64(), from_pandas=True)
+    return slot, pa.record_batch(result)
+
+
+def added_up(batches: Iterable[pa.RecordBatch], sums: Sums) -> pa.Table:
+    pairs = pa.Table.from_batches(batches, pair_schema(sums)).group_by(ENDS, use_threads=False)
     totals = pairs.aggregate([(name, "sum", pc.ScalarAggregateOptions(skip_nulls=False)) for name in sums])
-    return totals.rename_columns({f"{name}_sum": name for name in sums}).to_batches(PRODUCTS_PER_STEP)
+    return totals.rename_columns({f"{name}_sum": name for name in sums})
 
 
-def _cells_of_shared_users(rows: _Part, columns: _Part) -> Iterator[tuple[np.ndarray, ...]]:
-    """Indexes of the row cells and column cells to multiply, a few whole rows of the tile at a time.
+def partner_runs(rows: Part, columns: Part) -> tuple[np.ndarray, ...]:
+    """The row cells that have partners among the column cells, and where those start and end.
 
     A cell's partners are a run: its user's column cells or, on the diagonal, where a user's cells are sorted by item,
     all of them after itself.
     """
-    user, item = rows.user, rows.item
-    first = np.arange(len(user)) + 1 if rows is columns else np.searchsorted(columns.user, user)
-    n_partners = np.searchsorted(columns.user, user, side="right") - first
-
-    paired = np.flatnonzero(n_partners > 0)
-    paired = np.sort(item[paired].astype(np.int64) * len(item) + paired) % len(item)
-    step_of_item = np.cumsum(np.bincount(item[paired], n_partners[paired])) // PRODUCTS_PER_STEP
-    for step in np.split(paired, np.flatnonzero(np.diff(step_of_item[item[paired]])) + 1):
-        counts = n_partners[step]
-        run_offsets = np.repeat(first[step] - (np.cumsum(counts) - counts), counts)
-        yield np.repeat(step, counts), np.arange(len(run_offsets)) + run_offsets
+    first = np.arange(len(rows.user)) + 1 if rows is columns else np.searchsorted(columns.user, rows.user)
+    end = np.searchsorted(columns.user, rows.user, side="right")
+    cells = np.flatnonzero(end > first)
+    return cells, first[cells], end[cells]
+
+
+def in_steps(rows: Part, cells: np.ndarray, first: np.ndarray, end: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each of some row cells beside every index of its run, a few whole rows of the tile at a time."""
+    item = rows.item[cells]
+    runs = np.sort(item.astype(np.int64) * len(item) + np.arange(len(item))) % len(item)
+    step_of_item = np.cumsum(np.bincount(item, end - first)) // PRODUCTS_PER_STEP
+    for step in np.split(runs, np.flatnonzero(np.diff(step_of_item[item[runs]])) + 1):
+        starts = first[step]
+        counts = end[step] - starts
+        run_offsets = np.repeat(starts - (np.cumsum(counts) - counts), counts)
+        yield np.repeat(cells[step], counts), np.arange(len(run_offsets)) + run_offsets

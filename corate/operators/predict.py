@@ -104,15 +104,23 @@ def predict_from_rated_neighbors(
 ) -> DataFrame:
     """Score each distinct pair from the ``k`` items with the highest positive similarity among those the user rated.
 
-    A pair without any such item scores the user's mean. ``cells`` and ``similarity`` must be stored.
+    A pair without any such item scores the user's mean. ``cells`` must be stored. ``similarity`` is a stored matrix or,
+    far cheaper, one that is computed with these pairs as its ``wishes``, which needs neither storing nor joining.
     """
     positive = similarity.where("similarity > 0")
     users = cells.groupBy("user_id").agg(F.count("*").alias("n_rated"), F.max("average_rating").alias("average_rating"))
-    mentions = cells.selectExpr("item_id", "0 AS edge").union(directed_edges(positive).selectExpr("item_id", "1"))
-    items = materialize(mentions.groupBy("item_id").agg(F.sum("edge").alias("n_similar")))
-    known = materialize(lookup(lookup(distinct_pairs(pairs), users, "user_id"), items, "item_id"))
-
-    nearest = top_k(_rated_and_similar(known, cells, positive), PAIR, most_similar_first(), k, "neighbor_rank")
+    of_users = lookup(distinct_pairs(pairs), materialize(users), "user_id")
+    if "user_id" in similarity.columns:
+        known = lookup(of_users, materialize(cells.select("item_id").distinct()), "item_id")
+        other_end = F.expr("if(item_id = item_1_id, item_2_id, item_1_id) AS neighbor_id")
+        rated = positive.select(*PAIR, other_end, "similarity", "centered")
+    else:
+        mentions = cells.selectExpr("item_id", "0 AS edge").union(directed_edges(positive).selectExpr("item_id", "1"))
+        items = materialize(mentions.groupBy("item_id").agg(F.sum("edge").alias("n_similar")))
+        known = materialize(lookup(of_users, items, "item_id"))
+        rated = _rated_and_similar(known, cells, positive)
+
+    nearest = top_k(rated, PAIR, most_similar_first(), k, "neighbor_rank")
     sums = nearest.groupBy(*PAIR).agg(
         F.count("*").cast("int").alias("n_neighbors"),
         weighted_sum().alias("weighted"),

@@ -86,9 +86,9 @@ def item_similarity(cells: DataFrame, screen: Screen | None = None, **options) -
     return _cosines(cells, {}, {}, screen=screen, **options)
 
 
-def strong_pairs(cells: DataFrame, threshold: float = STRONG_SIMILARITY) -> DataFrame:
-    """The pairs whose similarity is at least ``threshold``."""
-    return item_similarity(cells, _at_least(threshold)).where(F.col("similarity") >= threshold)
+def strong_pairs(cells: DataFrame, threshold: float = STRONG_SIMILARITY, wishes: DataFrame | None = None) -> DataFrame:
+    """The pairs whose similarity is at least ``threshold``; ``pair_sums`` can hand them out to ``wishes`` at once."""
+    return item_similarity(cells, _at_least(threshold), wishes=wishes).where(F.col("similarity") >= threshold)
 
 
 def estimate_strong_pairs(

@@ -13,17 +13,19 @@ item) is sent to the tiles of its block, and each tile is one sparse matrix prod
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from corate.kernels.bundles import bundle_by
 from corate.kernels.screens import Screen, screened
-from corate.kernels.tiles import Sums, tile_sums
+from corate.kernels.tiles import ENDS, Sums, pair_schema, tile_sums
+from corate.kernels.wishes import CENTERED, LINK, piece_links, piece_sums, tile_links
 from corate.plans.joins import lookup
 from corate.plans.parallel import hash_bucket, task_count
 from corate.plans.scratch import materialize
@@ -44,6 +46,8 @@ MAX_TASKS = 200_000
 # The lane of the items' divisors, which every piece of a tile needs.
 _ALL_LANES = -1
 
+Kernel = Callable[[pa.Table], Iterator[pa.RecordBatch]]
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -63,10 +67,12 @@ class Grid:
         return self.n_blocks * self.parts_per_block
 
     @classmethod
-    def of(cls, cells: DataFrame) -> "Grid":
+    def of(cls, cells: DataFrame, is_wish: Column | None = None) -> "Grid":
         """Size the grid from the exact number of products, which the lengths of the users' histories give."""
-        length = F.col("count").cast("double")
-        totals = cells.groupBy("user_id").count().agg(F.sum("count"), F.sum(length * (length - 1) / 2)).first()
+        length, n_wishes = F.count("*"), F.lit(0) if is_wish is None else F.count_if(is_wish)
+        products = (length - n_wishes).cast("double") * (length + n_wishes - 1) / 2
+        users = cells.groupBy("user_id").agg(length.alias("length"), products.alias("products"))
+        totals = users.agg(F.sum("length"), F.sum("products")).first()
         n_cells, n_products = (total or 0 for total in totals)
         n_tiles = task_count(cells.sparkSession, n_products, PRODUCTS_PER_TILE)
         # A cell is sent at most once per block and once per partner; the average tile should be two thirds full.
@@ -102,6 +108,7 @@ def pair_sums(
     screen: Screen | None = None,
     mark_as: str | None = None,
     grid: Grid | None = None,
+    wishes: DataFrame | None = None,
 ) -> DataFrame:
     """One row per pair of items with a shared user: ``item_1_id < item_2_id`` and a double for each of ``sums``.
 
@@ -112,8 +119,14 @@ def pair_sums(
     :param screen: drops finished pairs before they leave their task. Pairs of cut tiles always pass.
     :param mark_as: keeps all pairs, and says in a boolean column of this name which ones pass the screen.
     :param grid: the grid of the cells, if the caller has it already.
+    :param wishes: stored distinct ``user_id, item_id`` rows. A pair then comes once for each wish for one of its items
+        by a user who rated the other, with the wish's columns and the ``centered`` of that user's cell.
     """
-    grid = grid or Grid.of(cells)
+    if wishes is not None:
+        cells = cells.unionByName(wishes.select("user_id", "item_id"), allowMissingColumns=True)
+        values = {name: F.when(F.isnull(CENTERED), 0).otherwise(value) for name, value in values.items()}
+        values[CENTERED] = F.col(CENTERED)
+    grid = grid or Grid.of(cells, None if wishes is None else F.isnull(CENTERED))
     n_blocks = grid.n_blocks + bool(grid.popular)
     entries = cells.select(
         hash_bucket(grid.max_pieces, "user_id").alias("lane"),
@@ -126,7 +139,10 @@ def pair_sums(
     entries = entries.withColumns(grid.places())
     parcels = _to_all_blocks(entries, n_blocks) if n_blocks <= FEW_BLOCKS else _to_own_blocks(entries, n_blocks)
     n_tasks = min(n_blocks * (n_blocks + 1) // 2, MAX_TASKS)
-    multiply = partial(_multiply, n_tasks=n_tasks, sums=sums, screen=screen, mark_as=mark_as)
+    kernel, schema = partial(tile_sums, sums=sums), pair_schema(sums)
+    if wishes is not None:
+        kernel, schema = partial(tile_links, sums=sums), pa.unify_schemas([schema, LINK])
+    multiply = partial(_multiply, n_tasks=n_tasks, kernel=kernel, schema=schema, screen=screen, mark_as=mark_as)
     if grid.max_pieces == 1:
         return multiply(_route(parcels, n_blocks))
 
@@ -136,7 +152,8 @@ def pair_sums(
     all_pieces = crowded.agg(F.sum("n_pieces")).first()[0]
     if not all_pieces:
         return multiply(routed)
-    added_up = _multiply_in_pieces(lookup(routed, crowded, "tile"), grid, min(all_pieces, MAX_TASKS), sums)
+    pieces, n_tasks = _in_pieces(lookup(routed, crowded, "tile"), grid), min(all_pieces, MAX_TASKS)
+    added_up = _sums_of_pieces(pieces, n_tasks, sums) if wishes is None else _links_of_pieces(pieces, n_tasks, sums)
     if mark_as:
         added_up = added_up.withColumn(mark_as, F.lit(True))
     return added_up if grid.min_pieces > 1 else multiply(lookup(routed, crowded, "tile", "anti")).unionByName(added_up)
@@ -180,7 +197,8 @@ def _route(parcels: DataFrame, n_blocks: int) -> DataFrame:
 def _multiply(
     routed: DataFrame,
     n_tasks: int,
-    sums: Sums,
+    kernel: Kernel,
+    schema: pa.Schema,
     screen: Screen | None = None,
     mark_as: str | None = None,
     scatter: bool = False,
@@ -188,27 +206,37 @@ def _multiply(
     """Compute every tile. Consecutive tiles are dealt out to tasks in turn; ``scatter`` hashes them instead."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = tile_sums(pa.Table.from_batches(batches), sums)
+        pairs = kernel(pa.Table.from_batches(batches))
         yield from screened(pairs, screen, mark_as) if screen else pairs
 
     address = ["tile", "side", "part"]
     bundles = routed if "bundle" in routed.columns else _bundled(routed.drop("lane", "n_bundled"), address)
     task = hash_bucket(n_tasks, "tile") if scatter else F.pmod("tile", F.lit(n_tasks)).cast("int")
-    fields = ["item_1_id bigint", "item_2_id bigint", *[f"{name} double" for name in sums]]
     if mark_as:
-        fields.append(f"{mark_as} boolean")
+        schema = schema.append(pa.field(mark_as, pa.bool_()))
     tiles = bundles.withColumn("task", task).repartitionById(n_tasks, "task").groupBy("task", "tile")
-    return tiles.applyInArrow(compute, ", ".join(fields))
+    return tiles.applyInArrow(compute, from_arrow_schema(schema))
 
 
-def _multiply_in_pieces(routed: DataFrame, grid: Grid, n_tasks: int, sums: Sums) -> DataFrame:
-    """Cut each tile into its ``n_pieces`` by the users' lanes, and add up the pieces' sums."""
+def _in_pieces(routed: DataFrame, grid: Grid) -> DataFrame:
+    """Cut each tile into its ``n_pieces`` by the users' lanes."""
     lanes = F.when(F.col("lane") == _ALL_LANES, _below(F.col("n_pieces"))).otherwise(F.array("lane"))
     routed = routed.withColumn("lane", F.explode(lanes))
     piece = F.col("tile") * grid.max_pieces + F.col("lane") % F.col("n_pieces")
-    partial_sums = _multiply(routed.withColumn("tile", piece).drop("n_pieces"), n_tasks, sums, scatter=True)
+    return routed.withColumn("tile", piece).drop("n_pieces")
+
+
+def _sums_of_pieces(pieces: DataFrame, n_tasks: int, sums: Sums, kernel: Callable = tile_sums) -> DataFrame:
+    partial_sums = _multiply(pieces, n_tasks, partial(kernel, sums=sums), pair_schema(sums), scatter=True)
     totals = [F.when(F.count(name) == F.count("*"), F.sum(name)).alias(name) for name in sums]
-    return partial_sums.groupBy("item_1_id", "item_2_id").agg(*totals)
+    return partial_sums.groupBy(*ENDS).agg(*totals)
+
+
+def _links_of_pieces(pieces: DataFrame, n_tasks: int, sums: Sums) -> DataFrame:
+    """No piece has finished sums, so these links get theirs by a join."""
+    links = _multiply(pieces, n_tasks, piece_links, pa.unify_schemas([pair_schema({}), LINK]), scatter=True)
+    totals = materialize(_sums_of_pieces(pieces, n_tasks, sums, piece_sums))
+    return lookup(links, totals, ENDS).select(*totals.columns, *LINK.names)
 
 
 def _bundled(frame: DataFrame, keys: Sequence[str]) -> DataFrame:

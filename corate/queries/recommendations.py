@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from corate.jobs import full_refresh, neighborhood, publishing
 from corate.operators import baselines, catalog, predict, recommend
 from corate.operators.neighbors import fit_neighborhood
+from corate.operators.ratings import distinct_pairs
 from corate.operators.similarity import rating_cells, strong_pairs
 from corate.plans.parallel import concurrently
 from corate.plans.scratch import materialize
@@ -38,9 +39,8 @@ def predict_rated_only(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_from_rated_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate scores from the five most similar items among those that the user has rated."""
     data = Inputs(spark, data_dir)
-    cells = rating_cells(data.ratings)
-    similarity = materialize(strong_pairs(cells, threshold=0.0))
-    return predict.predict_from_rated_neighbors(cells, similarity, data.table("candidate_pairs"))
+    cells, pairs = rating_cells(data.ratings), materialize(distinct_pairs(data.table("candidate_pairs")))
+    return predict.predict_from_rated_neighbors(cells, strong_pairs(cells, threshold=0.0, wishes=pairs), pairs)
 
 
 def job_recommend_cf(spark: SparkSession, data_dir: str) -> DataFrame:
