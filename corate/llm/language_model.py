@@ -142,14 +142,16 @@ def _count(examples: Tokenized, numbers: Callable[[np.ndarray, np.ndarray], np.n
 
 
 def _descend(shards: DataFrame, dtype: np.dtype, shared: _SharedModel, rate: float, seed: int) -> DataFrame:
-    """How each shard changes the weights. Most embeddings stay as they are, so only the changed weights travel."""
+    """How each shard changes the weights. The embeddings of subwords that it lacks are neither copied nor sent."""
 
     def descend(shard: pa.Table) -> pa.Table:
-        model = shared.load()
         ids, offsets = ragged.unpack(shard.sort_by("ids")["ids"].combine_chunks(), dtype)
+        model, ids, has_token = shared.load().narrowed(ids)
         before = _flat(model.weights)
         model.train(ids, offsets, rate, seed)
-        return _weights_row(shard["shard"][0].as_py(), len(ids) + len(shard), _flat(model.weights) - before)
+        own = {name: np.ones(values.shape, bool) for name, values in model.weights.items()}
+        own = _flat(own | {"embeddings": has_token.repeat(model.shape.width)})
+        return _weights_row(shard["shard"][0].as_py(), len(ids) + len(shard), own, _flat(model.weights) - before)
 
     return shards.groupBy("shard").applyInArrow(descend, _WEIGHTS_SCHEMA)
 
@@ -161,9 +163,11 @@ def _average(results: DataFrame, n_results: int, before: Weights) -> Weights:
     def merge(group: pa.Table) -> pa.Table:
         group = group.sort_by("n_tokens")
         sizes = group["n_tokens"].to_pylist()
-        parts = (_changes(row, n_weights) for row in group.to_pylist())
-        mean = sum(part * (size / sum(sizes)) for part, size in zip(parts, sizes))
-        return _weights_row(group["shard"][0].as_py(), sum(sizes), mean)
+        mean = np.zeros(n_weights, np.float32)
+        for row in group.to_pylist():
+            _add_changes(mean, row, row["n_tokens"] / sum(sizes))
+        changed = mean != 0
+        return _weights_row(group["shard"][0].as_py(), sum(sizes), changed, mean[changed])
 
     while n_results > 1:
         groups = results.withColumn("shard", F.floor(F.col("shard") / _FAN_IN)).groupBy("shard")
@@ -171,7 +175,8 @@ def _average(results: DataFrame, n_results: int, before: Weights) -> Weights:
     rows = results.collect()
     if not rows:
         return before
-    after = _flat(before) + _changes(rows[0].asDict(), n_weights)
+    after = _flat(before)
+    _add_changes(after, rows[0].asDict())
     parts = np.split(after, np.cumsum([values.size for values in before.values()]))
     return {name: part.reshape(values.shape) for (name, values), part in zip(before.items(), parts)}
 
@@ -180,15 +185,12 @@ def _flat(weights: Weights) -> np.ndarray:
     return np.concatenate([values.ravel() for values in weights.values()])
 
 
-def _weights_row(shard: int, n_tokens: int, changes: np.ndarray) -> pa.Table:
-    changed = changes != 0
-    packed = {"changed": [np.packbits(changed).tobytes()], "changes": [changes[changed].tobytes()]}
+def _weights_row(shard: int, n_tokens: int, changed: np.ndarray, changes: np.ndarray) -> pa.Table:
+    packed = {"changed": [np.packbits(changed).tobytes()], "changes": [changes.tobytes()]}
     return pa.table({"shard": [shard], "n_tokens": [n_tokens]} | packed)
 
 
-def _changes(row: dict, n_weights: int) -> np.ndarray:
-    """The change of every weight, from a row that ``_weights_row`` made."""
-    changed = np.unpackbits(np.frombuffer(row["changed"], np.uint8), count=n_weights).view(bool)
-    changes = np.zeros(n_weights, np.float32)
-    changes[changed] = np.frombuffer(row["changes"], np.float32)
-    return changes
+def _add_changes(weights: np.ndarray, row: dict, share: float = 1.0) -> None:
+    """Add a share of the changes in a row that ``_weights_row`` made."""
+    changed = np.unpackbits(np.frombuffer(row["changed"], np.uint8), count=len(weights)).view(bool)
+    np.add.at(weights, np.flatnonzero(changed), np.frombuffer(row["changes"], np.float32) * share)

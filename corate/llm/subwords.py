@@ -1,10 +1,8 @@
 """Subword ids from a ``tokenizers`` file, which is read once and sent to the executors."""
 
 import os
-import re
 from array import array
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
@@ -13,13 +11,17 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from corate.kernels.arrays import slices
 from corate.llm.kernels import ragged
 
 # How many words of up to how many characters a Python worker remembers; about 40 MB.
 MAX_CACHED_WORDS, MAX_CACHED_LENGTH = 1_000_000, 40
 
 _LATIN_LETTERS = "".join(character for character in map(chr, range(256)) if character.isalpha())
-_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([.,;:!?]*)")
+_MARKS = ".,;:!?"
+_PLAIN_WORD = f"^[{_LATIN_LETTERS}]+[{_MARKS}]*$"
+# Working on this many at a time keeps a worker small.
+_TEXTS_PER_CALL, _WORDS_PER_SPELLING = 256, 8192
 _PROBE = f" It's 12.5  o'clock,\tsaid\r\n\nthe é (x) 中文 {_LATIN_LETTERS}!? CamelCase. " + "; ".join(_LATIN_LETTERS)
 
 
@@ -59,7 +61,7 @@ class Encoder:
         self.tokenizer.no_padding()
         # Arrow arrays take a quarter of the memory of a dictionary, and give all of it back.
         self._known = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
-        self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LATIN_LETTERS}
+        self._spelling = pa.array([self._as_the_model_sees(chr(code)) for code in range(256)])
         probe = pa.array([_PROBE])
         self.by_word = np.array_equal(self._encode_words(probe)[0], self._encode_texts(probe)[0])
 
@@ -68,8 +70,7 @@ class Encoder:
         return self._encode_words(texts) if self.by_word else self._encode_texts(texts)
 
     def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return ragged.unpack(pa.array([array("I", each.ids).tobytes() for each in encoded], pa.binary()), np.uint32)
+        return ragged.unpack(self._in_full(texts), np.uint32)
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
@@ -85,30 +86,53 @@ class Encoder:
         sources[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
         new = words.filter(sources < 0)
         sources[sources < 0] = len(self._known) + np.arange(len(new))
-        learned = pa.record_batch({"word": new, "ids": pa.array(self._tokenize_each(new), pa.binary())})
+        learned = pa.record_batch({"word": new, "ids": self._tokenize_each(new)})
         found = pa.concat_arrays([self._known["ids"], learned["ids"]]).take(sources)
         if room := MAX_CACHED_WORDS - len(self._known):
             short = learned.filter(pc.less_equal(pc.utf8_length(new), MAX_CACHED_LENGTH))
             self._known = pa.concat_batches([self._known, short[:room]])
         return found
 
-    def _tokenize_each(self, words: pa.Array) -> Iterator[bytes]:
+    def _tokenize_each(self, words: pa.Array) -> pa.Array:
         """A word of plain letters goes straight to the tokenizer's model, which is several times faster."""
-        tokenize = self.tokenizer.model.tokenize
-
-        @lru_cache
-        def in_full(text: str) -> list[int]:
-            return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-        for word in words.to_numpy(zero_copy_only=False):
-            if plain := _PLAIN_WORD.fullmatch(word):
-                letters, marks = plain.groups()
-                ids = [token.id for token in tokenize(letters.translate(self._spelling))] + in_full(marks)
-            else:
-                ids = in_full(word)
-            yield array("I", ids).tobytes()
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = words.filter(is_plain)
+        letters = _once_each(self._by_the_model, pc.ascii_rtrim(plain, _MARKS))
+        marks = _once_each(self._in_full, pc.utf8_ltrim(plain, _LATIN_LETTERS))
+        ids = [pc.binary_join_element_wise(letters, marks, b""), self._in_full(words.filter(~is_plain))]
+        return pa.concat_arrays(ids).take(np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1)
+
+    def _in_full(self, texts: pa.Array) -> pa.Array:
+        calls = (texts[some].to_pylist() for some in slices(len(texts), _TEXTS_PER_CALL))
+        encode = self.tokenizer.encode_batch_fast
+        return _packed(each.ids for some in calls for each in encode(some, add_special_tokens=False))
+
+    def _by_the_model(self, words: pa.Array) -> pa.Array:
+        spelled = (self._spelled(words[some]) for some in slices(len(words), _WORDS_PER_SPELLING))
+        spellings = (word for some in spelled for word in some.to_numpy(zero_copy_only=False))
+        return _packed([token.id for token in tokens] for tokens in map(self.tokenizer.model.tokenize, spellings))
+
+    def _spelled(self, words: pa.Array) -> pa.Array:
+        """Words of plain letters as the tokenizer's model sees them."""
+        codes = np.frombuffer(ragged.unpack(words)[0].tobytes().decode().encode("latin-1"), np.uint8)
+        spelled, letter_offsets = ragged.unpack(self._spelling.take(codes))
+        return ragged.pack(spelled, letter_offsets[ragged.offsets_of(pc.utf8_length(words).to_numpy())]).view(pa.utf8())
 
     def _as_the_model_sees(self, text: str) -> str:
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         text = normalizer.normalize_str(text) if normalizer else text
         return "".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
+
+def _once_each(tokenize: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+    distinct = texts.dictionary_encode()
+    return tokenize(distinct.dictionary).take(distinct.indices)
+
+
+def _packed(lists: Iterable[list[int]]) -> pa.Array:
+    """Lists of ids as binary values."""
+    ids, offsets = array("I"), [0]
+    for some in lists:
+        ids.fromlist(some)
+        offsets.append(len(ids))
+    return ragged.pack(np.asarray(ids), np.array(offsets))
