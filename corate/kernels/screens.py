@@ -60,10 +60,19 @@ class Contenders:
             return np.ones(len(pairs), dtype=bool)
         ends, rows = item.reshape(2, -1), self._rows(item_ids)
         scores = pairs[self._score].fill_null(self._null_as).to_numpy()
-        maxima, pile, rough = self._maxima[rows], rows % self._n_piles, scores.astype(np.float32)
+        maxima, pile = self._maxima[rows], rows % self._n_piles
+        # Most pairs fail by what earlier batches showed, and those could not raise a bar.
+        passes = self._reach_a_bar(maxima, ends, scores)
+        rest = np.flatnonzero(passes)
+        ends, scores = ends.take(rest, axis=1), scores[rest]
+        rough = scores.astype(np.float32)
         for own, other in (ends, ends[::-1]):
             np.maximum.at(maxima.ravel(), own * self._n_piles + pile[other], rough)
         self._maxima[rows] = maxima
+        passes[rest] = self._reach_a_bar(maxima, ends, scores)
+        return passes
+
+    def _reach_a_bar(self, maxima: np.ndarray, ends: np.ndarray, scores: np.ndarray) -> np.ndarray:
         # One step down undoes any rounding up to 32 bits.
         bar = np.nextafter(np.sort(maxima, axis=1)[:, -self._k], -np.inf).astype(np.float64)
         return scores >= np.minimum(bar[ends[0]], bar[ends[1]]) - _TIE_SLACK

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -31,12 +32,20 @@ class Part(NamedTuple):
     values: dict[str, np.ndarray]
 
 
+def each_tile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The runs of bundles that have the same ``tile``."""
+    if batches := [batch for batch in batches if len(batch)]:
+        bundles = pa.Table.from_batches(batches)
+        bounds = [0, *np.flatnonzero(np.diff(bundles["tile"].to_numpy())) + 1, len(bundles)]
+        yield from (bundles[start:end] for start, end in pairwise(bounds))
+
+
 def tile_sums(tile: pa.Table, sums: Sums) -> Iterator[pa.RecordBatch]:
     """Sum products over shared users for every item pair of a tile that has one.
 
     The tile's rows are bundles of cells. ``side`` is -1 for those of its row block, 1 for those of its column block,
     and 0 on the diagonal, where the two are the same. If they name the ``part`` of the block that their items are in,
-    only two parts are unpacked at a time. A cell without a user holds what its item's values are divided by.
+    only a few parts are unpacked at once. A cell without a user holds what its item's values are divided by.
     """
     yield pa.RecordBatch.from_pylist([], pair_schema(sums))
     for turns in part_pairs(tile, sums):
@@ -53,19 +62,27 @@ def part_pairs(tile: pa.Table, sums: Sums, *more_values: str) -> Iterator[list[C
     def unpack(part: int, turn: int = 0, n_turns: int = 1) -> Part:
         return _unpack([bundles[row] for row in np.flatnonzero(number == part)], names, turn, n_turns)
 
-    def both(rows: Part | None, first: int, second: int, turn: int = 0, n_turns: int = 1) -> tuple[Part, Part]:
-        rows = rows or unpack(first, turn, n_turns)
-        return (_by_user_and_item(rows),) * 2 if first == second else (rows, unpack(second, turn, n_turns))
-
-    for first in np.unique(number[side <= 0]):
-        rows = None
-        for second in np.unique(number[side > 0] if side.any() else number[number >= first]):
-            n_turns = math.ceil(sizes[np.isin(number, [first, second])].sum() / MAX_UNPACKED_CELLS)
-            if n_turns > 1:
-                yield [partial(both, None, first, second, turn, n_turns) for turn in range(n_turns)]
-            else:
-                rows = rows or unpack(first)
-                yield [partial(both, rows, first, second)]
+    def both(held: dict[int, Part], first: int, second: int, turn: int = 0, n_turns: int = 1) -> tuple[Part, Part]:
+        parts = {part: held.get(part) or unpack(part, turn, n_turns) for part in {first, second}}
+        return (_by_user_and_item(parts[first]),) * 2 if first == second else (parts[first], parts[second])
+
+    n_cells = {part: sizes[number == part].sum() for part in np.unique(number)}
+    firsts, seconds = np.unique(number[side <= 0]), np.unique(number[side >= 0])
+    # Several row parts stay unpacked while the column parts pass by, so that those are unpacked less often.
+    n_held = max(MAX_UNPACKED_CELLS // max(map(n_cells.get, firsts), default=1) - 1, 1)
+    for some in batched(firsts, n_held):
+        held = {}
+        for second in seconds:
+            for first in (first for first in some if side.any() or first <= second):
+                n_turns = math.ceil(sum(map(n_cells.get, {first, second})) / MAX_UNPACKED_CELLS)
+                if n_turns > 1:
+                    held.clear()
+                    yield [partial(both, {}, first, second, turn, n_turns) for turn in range(n_turns)]
+                else:
+                    held |= {part: unpack(part) for part in {first, second} - held.keys()}
+                    yield [partial(both, held, first, second)]
+            if second not in some:
+                held.pop(second, None)
 
 
 def pair_schema(sums: Sums) -> pa.Schema:
@@ -76,8 +93,9 @@ def _unpack(bundles: Iterable[pa.Scalar], names: set[str], turn: int, n_turns: i
     """The cells of the users whose turn it is."""
     cells, divisors = [], []
     for rows in map(from_bundle, bundles):
-        divisors.append(rows.filter(rows["user_id"].is_null()))
-        rows = rows.filter(rows["user_id"].is_valid())
+        if rows["user_id"].null_count or not divisors:
+            divisors.append(rows.filter(rows["user_id"].is_null()))
+            rows = rows.filter(rows["user_id"].is_valid())
         if n_turns > 1:
             rows = rows.filter(pd.util.hash_array(rows["user_id"].to_numpy()) % n_turns == turn)
         cells.append(rows)

@@ -8,7 +8,7 @@ import tempfile
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -61,20 +61,20 @@ def scratch_path(spark: SparkSession) -> str:
     return filesystem.child(_current_folder(spark), uuid.uuid4().hex)
 
 
-def write_table(frame: DataFrame, path: str, append: bool = False) -> None:
+def write_table(frame: DataFrame, path: str, append: bool = False, partition_by: Sequence[str] = ()) -> None:
     """Write a frame as Parquet, and have Spark drop the shuffle files behind it, which the table makes needless.
 
     Otherwise they stay until the driver happens to collect garbage, and a job needs disk for all its steps together.
     """
     with _shuffle_cleanup(frame.sparkSession):
-        frame.write.parquet(path, mode="append" if append else "error")
+        frame.write.parquet(path, mode="append" if append else "error", partitionBy=list(partition_by) or None)
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(frame: DataFrame, spark: SparkSession | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame once and return it as a table scan, in ``spark`` if that is not the frame's own session."""
     spark = spark or frame.sparkSession
     path = scratch_path(spark)
-    write_table(frame, path)
+    write_table(frame, path, partition_by=partition_by)
     return read_stored(spark, path, frame.schema)
 
 

@@ -4,9 +4,10 @@ A self-join makes one row per user and item pair, all of a user's in one task, a
 hashed into blocks, and each pair of blocks is a *tile* of the item-by-item matrix. A cell (one user's value for one
 item) is sent to the tiles of its block, and each tile is one sparse matrix product that yields finished sums:
 
-* Only cells are shuffled, in bundles, and the only rows made are those of the result.
-* Every further block is one more copy of the cells in the shuffle, so blocks are as few as the cores and memory allow.
-  A task keeps its bundles compressed, and multiplies one *part* of each block at a time.
+* Only cells are moved, in bundles, and the only rows made are those of the result.
+* A shuffle would hold one copy of the cells for every block, and the blocks grow with the input. So large blocks are
+  stored once, and each tile's task reads its two. Blocks are still as few as the cores and memory allow.
+* A task keeps its bundles compressed, and multiplies one *part* of each block at a time.
 * A very active user's items fall into all blocks, so every tile gets an equal share of that user's work.
 * A tile that popular items would overfill is cut by user, and only such tiles' partial sums are added up afterwards.
   The most popular items form a block of their own, so that those sums are few: theirs, not their whole block's.
@@ -15,7 +16,9 @@ item) is sent to the tiles of its block, and each tile is one sparse matrix prod
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import batched, combinations_with_replacement
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from corate.kernels.bundles import bundle_by
 from corate.kernels.screens import Screen, screened
-from corate.kernels.tiles import ENDS, Sums, pair_schema, tile_sums
+from corate.kernels.tiles import ENDS, Sums, each_tile, pair_schema, tile_sums
 from corate.kernels.wishes import CENTERED, LINK, piece_links, piece_sums, tile_links
 from corate.plans.joins import lookup
 from corate.plans.parallel import hash_bucket, task_count
@@ -42,6 +45,8 @@ MIN_BLOCK_ITEMS = 256
 # Up to here a cell goes to all tiles of its block; beyond, it pays to look up which blocks its user has items in.
 FEW_BLOCKS = 32
 MAX_TASKS = 200_000
+# Each tile that reads its own blocks is one more scan in the plan. More tiles than this get their cells by a shuffle.
+MAX_SCANS = 1024
 
 # The lane of the items' divisors, which every piece of a tile needs.
 _ALL_LANES = -1
@@ -100,6 +105,33 @@ class Grid:
         }
 
 
+class _Piece(NamedTuple):
+    """One of the ``n_pieces`` that the tile of two blocks is cut into by user."""
+
+    low: int
+    high: int
+    number: int
+    n_pieces: int
+
+
+class _Tiles(NamedTuple):
+    """Bundles with their ``tile``: one tile after another, or else partitioned by the ``task`` that they name."""
+
+    bundles: DataFrame
+
+    def multiply(
+        self, kernel: Kernel, schema: pa.Schema, screen: Screen | None = None, mark_as: str | None = None
+    ) -> DataFrame:
+        def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for pairs in map(kernel, each_tile(batches)):
+                yield from screened(pairs, screen, mark_as) if screen else pairs
+
+        result = from_arrow_schema(schema.append(pa.field(mark_as, pa.bool_())) if mark_as else schema)
+        if "task" in self.bundles.columns:
+            return self.bundles.groupBy("task", "tile").applyInArrow(compute, result)
+        return self.bundles.mapInArrow(compute, result)
+
+
 def pair_sums(
     cells: DataFrame,
     values: Mapping[str, Column],
@@ -127,7 +159,6 @@ def pair_sums(
         values = {name: F.when(F.isnull(CENTERED), 0).otherwise(value) for name, value in values.items()}
         values[CENTERED] = F.col(CENTERED)
     grid = grid or Grid.of(cells, None if wishes is None else F.isnull(CENTERED))
-    n_blocks = grid.n_blocks + bool(grid.popular)
     entries = cells.select(
         hash_bucket(grid.max_pieces, "user_id").alias("lane"),
         "user_id",
@@ -136,27 +167,65 @@ def pair_sums(
     )
     if divisors is not None:
         entries = entries.unionByName(divisors.withColumn("lane", F.lit(_ALL_LANES)), allowMissingColumns=True)
-    entries = entries.withColumns(grid.places())
-    parcels = _to_all_blocks(entries, n_blocks) if n_blocks <= FEW_BLOCKS else _to_own_blocks(entries, n_blocks)
-    n_tasks = min(n_blocks * (n_blocks + 1) // 2, MAX_TASKS)
+    whole, cut = _tiles(entries.withColumns(grid.places()), grid)
     kernel, schema = partial(tile_sums, sums=sums), pair_schema(sums)
     if wishes is not None:
         kernel, schema = partial(tile_links, sums=sums), pa.unify_schemas([schema, LINK])
-    multiply = partial(_multiply, n_tasks=n_tasks, kernel=kernel, schema=schema, screen=screen, mark_as=mark_as)
-    if grid.max_pieces == 1:
-        return multiply(_route(parcels, n_blocks))
+    results = [whole.multiply(kernel, schema, screen, mark_as)] if whole else []
+    if cut:
+        added_up = _sums_of_pieces(cut, sums) if wishes is None else _links_of_pieces(cut, sums)
+        results.append(added_up.withColumn(mark_as, F.lit(True)) if mark_as else added_up)
+    return reduce(DataFrame.unionByName, results)
+
+
+def _tiles(entries: DataFrame, grid: Grid) -> tuple[_Tiles | None, _Tiles | None]:
+    """The whole tiles, and the pieces of those that are cut by user. At least one kind is there."""
+    n_blocks = grid.n_blocks + bool(grid.popular)
+    parcels = _to_all_blocks(entries, n_blocks) if n_blocks <= FEW_BLOCKS else _to_own_blocks(entries, n_blocks)
+    n_tasks = min(n_blocks * (n_blocks + 1) // 2, MAX_TASKS)
+    if grid.max_pieces == grid.parts_per_block == 1:
+        return _shuffled(_route(parcels, n_blocks), n_tasks), None
 
-    routed = _route(materialize(parcels), n_blocks)
+    parcels = materialize(parcels, partition_by=["block"] if n_blocks <= FEW_BLOCKS else [])
+    if n_blocks <= FEW_BLOCKS and (pieces := _pieces_to_scan(parcels, grid)):
+        whole, cut = ([piece for piece in pieces if (piece.n_pieces > 1) == is_cut] for is_cut in (False, True))
+        return _scanned(parcels, whole), _scanned(parcels, cut)
+
+    routed = _route(parcels, n_blocks)
     n_pieces = F.greatest(F.ceil(F.sum("n_bundled") / CELLS_PER_TILE), F.lit(grid.min_pieces))
     crowded = materialize(routed.groupBy("tile").agg(n_pieces.alias("n_pieces")).where("n_pieces > 1"))
     all_pieces = crowded.agg(F.sum("n_pieces")).first()[0]
     if not all_pieces:
-        return multiply(routed)
-    pieces, n_tasks = _in_pieces(lookup(routed, crowded, "tile"), grid), min(all_pieces, MAX_TASKS)
-    added_up = _sums_of_pieces(pieces, n_tasks, sums) if wishes is None else _links_of_pieces(pieces, n_tasks, sums)
-    if mark_as:
-        added_up = added_up.withColumn(mark_as, F.lit(True))
-    return added_up if grid.min_pieces > 1 else multiply(lookup(routed, crowded, "tile", "anti")).unionByName(added_up)
+        return _shuffled(routed, n_tasks), None
+    cut = _shuffled(_in_pieces(lookup(routed, crowded, "tile"), grid), min(all_pieces, MAX_TASKS), scatter=True)
+    return None if grid.min_pieces > 1 else _shuffled(lookup(routed, crowded, "tile", "anti"), n_tasks), cut
+
+
+def _pieces_to_scan(bundles: DataFrame, grid: Grid) -> list[_Piece]:
+    """The pieces of all tiles, or none if they are too many. Diagonal tiles are half the work, so they come last."""
+    sizes = dict(bundles.groupBy("block").agg(F.sum("n_bundled")).collect())
+    tiles = sorted(combinations_with_replacement(sorted(sizes), 2), key=lambda tile: (tile[0] == tile[1], tile[1]))
+    counts = [max(math.ceil(sum(map(sizes.get, set(tile))) / CELLS_PER_TILE), grid.min_pieces) for tile in tiles]
+    if sum(counts) > MAX_SCANS:
+        return []
+    return [_Piece(*tile, number, count) for tile, count in zip(tiles, counts) for number in range(count)]
+
+
+def _scanned(bundles: DataFrame, pieces: Sequence[_Piece]) -> _Tiles | None:
+    """One partition for each piece, read from the folders of its two blocks."""
+
+    def scan(tile: int, low: int, high: int, number: int, n_pieces: int) -> DataFrame:
+        own = bundles.where(f"block IN ({low}, {high}) AND (lane = {_ALL_LANES} OR lane % {n_pieces} = {number})")
+        side = f"tinyint(signum(2 * block - {low + high})) AS side"
+        return own.selectExpr(f"{tile} AS tile", side, "part", "n_bundled", "bundle")
+
+    if not pieces:
+        return None
+    # Spark would run a union of nothing but single partitions as one task. The scan of no block prevents that.
+    scans = [scan(tile, *piece).coalesce(1) for tile, piece in enumerate(pieces)] + [scan(-1, -1, -1, 0, 1)]
+    while len(scans) > 1:
+        scans = [reduce(DataFrame.union, two) for two in batched(scans, 2)]
+    return _Tiles(scans[0])
 
 
 def _popular_items(cells: DataFrame) -> tuple[int, ...]:
@@ -194,28 +263,12 @@ def _route(parcels: DataFrame, n_blocks: int) -> DataFrame:
     )
 
 
-def _multiply(
-    routed: DataFrame,
-    n_tasks: int,
-    kernel: Kernel,
-    schema: pa.Schema,
-    screen: Screen | None = None,
-    mark_as: str | None = None,
-    scatter: bool = False,
-) -> DataFrame:
-    """Compute every tile. Consecutive tiles are dealt out to tasks in turn; ``scatter`` hashes them instead."""
-
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = kernel(pa.Table.from_batches(batches))
-        yield from screened(pairs, screen, mark_as) if screen else pairs
-
+def _shuffled(routed: DataFrame, n_tasks: int, scatter: bool = False) -> _Tiles:
+    """Consecutive tiles are dealt out to tasks in turn; ``scatter`` hashes them instead."""
     address = ["tile", "side", "part"]
     bundles = routed if "bundle" in routed.columns else _bundled(routed.drop("lane", "n_bundled"), address)
     task = hash_bucket(n_tasks, "tile") if scatter else F.pmod("tile", F.lit(n_tasks)).cast("int")
-    if mark_as:
-        schema = schema.append(pa.field(mark_as, pa.bool_()))
-    tiles = bundles.withColumn("task", task).repartitionById(n_tasks, "task").groupBy("task", "tile")
-    return tiles.applyInArrow(compute, from_arrow_schema(schema))
+    return _Tiles(bundles.withColumn("task", task).repartitionById(n_tasks, "task"))
 
 
 def _in_pieces(routed: DataFrame, grid: Grid) -> DataFrame:
@@ -226,16 +279,16 @@ def _in_pieces(routed: DataFrame, grid: Grid) -> DataFrame:
     return routed.withColumn("tile", piece).drop("n_pieces")
 
 
-def _sums_of_pieces(pieces: DataFrame, n_tasks: int, sums: Sums, kernel: Callable = tile_sums) -> DataFrame:
-    partial_sums = _multiply(pieces, n_tasks, partial(kernel, sums=sums), pair_schema(sums), scatter=True)
+def _sums_of_pieces(pieces: _Tiles, sums: Sums, kernel: Callable = tile_sums) -> DataFrame:
+    partial_sums = pieces.multiply(partial(kernel, sums=sums), pair_schema(sums))
     totals = [F.when(F.count(name) == F.count("*"), F.sum(name)).alias(name) for name in sums]
     return partial_sums.groupBy(*ENDS).agg(*totals)
 
 
-def _links_of_pieces(pieces: DataFrame, n_tasks: int, sums: Sums) -> DataFrame:
+def _links_of_pieces(pieces: _Tiles, sums: Sums) -> DataFrame:
     """No piece has finished sums, so these links get theirs by a join."""
-    links = _multiply(pieces, n_tasks, piece_links, pa.unify_schemas([pair_schema({}), LINK]), scatter=True)
-    totals = materialize(_sums_of_pieces(pieces, n_tasks, sums, piece_sums))
+    links = pieces.multiply(piece_links, pa.unify_schemas([pair_schema({}), LINK]))
+    totals = materialize(_sums_of_pieces(pieces, sums, piece_sums))
     return lookup(links, totals, ENDS).select(*totals.columns, *LINK.names)
 
 

@@ -1,10 +1,12 @@
 """The similarity matrix is the same however it is cut into tiles."""
 
 from functools import partial
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from corate.kernels import screens
 from corate.kernels import tiles as tile_kernel
@@ -13,7 +15,7 @@ from corate.operators import neighbors, similarity
 from corate.plans import tiles
 from corate.plans.scratch import materialize
 from corate.queries import similarity_sql
-from tests.support import assert_matches_sql, assert_same_rows, rows
+from tests.support import assert_matches_sql, assert_same_rows, rows, shuffled_rows
 
 LIMITS = {
     "blocks in parts": {"CELLS_PER_PART": 100},
@@ -87,3 +89,36 @@ def test_a_blockbuster_does_not_send_the_pairs_of_its_whole_block_through_a_shuf
     matrix = materialize(similarity.item_similarity(cells, screen, mark_as="was_shuffled"))
     assert_same_rows(matrix.drop("was_shuffled"), uncut)
     assert rows(matrix.where("was_shuffled").select("item_1_id").distinct()) == [(0,)]
+
+
+def test_more_blocks_put_no_more_cells_into_a_shuffle(spark):
+    cells = materialize(spark.range(6000).selectExpr("id DIV 20 AS user_id", "id % 997 AS item_id"))
+
+    def shuffled_with(n_blocks: int) -> int:
+        grid = tiles.Grid(n_blocks, min_pieces=1, max_pieces=1, parts_per_block=4)
+        pairs = tiles.pair_sums(cells, {"one": F.lit(1)}, {"n": ("one", "one")}, grid=grid)
+        tasks = pairs.groupBy(F.spark_partition_id()).sum("n").collect()
+        assert len(tasks) == n_blocks * (n_blocks + 1) // 2
+        assert sum(total for _, total in tasks) == 300 * 20 * 19 // 2
+        before = shuffled_rows(spark)
+        materialize(pairs)
+        return shuffled_rows(spark) - before
+
+    assert shuffled_with(2) == shuffled_with(5) == 0
+
+
+def test_tiles_too_many_to_scan_give_the_same_matrix(cells, odd_dir, monkeypatch):
+    monkeypatch.setattr(tiles, "CELLS_PER_TILE", 500)
+    monkeypatch.setattr(tiles, "MAX_SCANS", 2)
+    assert_matches_sql(similarity.item_similarity(cells), similarity_sql.SIMILARITY_MATRIX, odd_dir)
+
+
+def test_a_part_is_not_unpacked_again_for_every_partner(monkeypatch):
+    user, item = np.divmod(np.arange(1200), 12)
+    cells = {"side": np.where(item < 6, -1, 1), "part": item, "user_id": user, "item_id": item, "one": np.ones(1200)}
+    tile = pa.Table.from_batches(bundle_by([pa.record_batch(cells)], ["side", "part"]))
+    monkeypatch.setattr(tile_kernel, "MAX_UNPACKED_CELLS", 400)
+    with patch.object(tile_kernel, "from_bundle", wraps=tile_kernel.from_bundle) as unpack:
+        pairs = pa.Table.from_batches(tile_kernel.tile_sums(tile, {"n": ("one", "one")}))
+    assert pairs["n"].to_pylist() == [100] * 36
+    assert unpack.call_count == 6 + 2 * 6
