@@ -13,6 +13,7 @@ token's cell in the corpus, so the network has to learn only what the wider cont
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import batched, groupby
 from typing import NamedTuple
 
@@ -26,7 +27,7 @@ Weights = dict[str, np.ndarray]
 _MAX_LOGIT = np.float32(30)
 # What follows a cell is smoothed with as many made-up followers, spread by the cells' frequencies.
 _SMOOTHING_PAIRS = 50
-_WINDOWS_PER_SCORING_STEP, _WINDOWS_PER_TRAINING_STEP = 40, 32
+_WINDOWS_PER_SCORING_STEP, _WINDOWS_PER_TRAINING_STEP = 80, 32
 _STEPS_AT_ONCE = 16
 _CACHE_LINE = 64
 
@@ -112,31 +113,27 @@ class AttentionModel:
         """For each scored place of a window, the learned factor on its attention to each place; 0 for later ones."""
         return np.exp(self.weights["distances"]).take(self.distances) * self._visible
 
+    def narrowed(self, ids: np.ndarray) -> tuple["AttentionModel", np.ndarray, np.ndarray]:
+        """This model for just the end and the tokens that occur: that, their ids in it, and which ones it has."""
+        is_kept = np.zeros(len(self.vocabulary.cells), bool)
+        is_kept[ids] = is_kept[-1] = True
+        cells, log_shares = self.vocabulary.cells[is_kept], self.vocabulary.log_shares[is_kept]
+        weights = self.weights | {"embeddings": self.weights["embeddings"][is_kept]}
+        model = AttentionModel(self.shape, self.vocabulary._replace(cells=cells, log_shares=log_shares), weights)
+        return model, (is_kept.cumsum() - 1).astype(ids.dtype)[ids], is_kept
+
     def train(self, ids: np.ndarray, offsets: np.ndarray, rate: float, seed: int) -> None:
         """One pass of Adam over the texts' windows in random order, with a rate that falls to a tenth."""
         windows, real = self.windows(ids, offsets)
         order = np.random.default_rng(seed).permutation(len(windows))
         steps = np.array_split(order, -(-len(order) // _WINDOWS_PER_TRAINING_STEP))
-        # The small arrays become views of one, so that a step updates them all together.
-        small = {name: values for name, values in self.weights.items() if name != "embeddings"}
-        dense = _aligned(np.concatenate(list(small.values()), axis=None))
-        embeddings = _aligned(self.weights["embeddings"])
-        parts = np.split(dense, np.cumsum([values.size for values in small.values()]))
-        views = {name: part.reshape(values.shape) for (name, values), part in zip(small.items(), parts)}
-        self.weights = self.weights | views | {"embeddings": embeddings}
-        dense_moments = np.zeros((2, len(dense)), dense.dtype)
-        tables = [embeddings, *_aligned_zeros((2, *embeddings.shape), embeddings.dtype)]
-        networks = {size: _Network(self, size) for size in set(map(len, steps))}
+        adam = _Adam(self.weights, len(steps[0]) * self.shape.context)
+        self.weights = adam.weights
+        networks = {size: _Network(self, size, adam.gradient) for size in set(map(len, steps))}
         for number, step in enumerate(self._prepared(windows, real, steps), 1):
             pace = rate * (1 - 0.9 * (number - 1) / len(steps)) * (1 - 0.99**number) ** 0.5 / (1 - 0.9**number)
-            gradients = networks[len(step.tokens)].gradients(step)
-            gradient = np.concatenate([gradients[name][1] for name in small], axis=None, dtype=dense.dtype)
-            _adam_step(dense, *dense_moments, gradient, pace)
-            used, gradient = gradients["embeddings"]
-            taken = [table.take(used, axis=0) for table in tables]
-            _adam_step(*taken, gradient, pace)
-            for table, rows in zip(tables, taken):
-                _whole_rows(table).put(used, _whole_rows(rows))
+            networks[len(step.tokens)].gradients(step)
+            adam.step(step.used, pace)
 
     def windows(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows of ``context + 1`` tokens, and which of the last ``stride`` in each are text or its end, not padding."""
@@ -153,24 +150,24 @@ class AttentionModel:
     def gradients(self, windows: np.ndarray, real: np.ndarray) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
         """For each weight array, the rows that the mean loss of the real tokens depends on, and its gradient there."""
         [step] = self._prepared(windows, real, [np.arange(len(windows))])
-        return _Network(self, len(windows)).gradients(step)
+        dense, of_used = _Network(self, len(windows)).gradients(step)
+        return {"embeddings": (step.used, of_used)} | {name: (slice(None), values) for name, values in dense.items()}
 
     def _prepared(self, windows: np.ndarray, real: np.ndarray, steps: list[np.ndarray]) -> Iterator[_Step]:
         """A ``_Step`` for each array of window numbers."""
         side = self.shape.side
         for some in (np.stack(some) for _, alike in groupby(steps, len) for some in batched(alike, _STEPS_AT_ONCE)):
-            tokens, is_padding = windows[some].astype(np.int64), ~real[some].reshape(len(some), -1)
+            tokens, is_padding = windows.take(some, axis=0), ~real.take(some, axis=0).reshape(len(some), -1)
             cells = self.vocabulary.cells.take(tokens[..., self.shape.overlap :])
             before, targets = cells[..., :-1].reshape(len(some), -1), cells[..., 1:].reshape(len(some), -1)
             columns = targets // side
             rows = targets - columns * side
-            chosen = np.hstack([rows, columns]) + side * np.arange(2 * rows.shape[1])
-            tokens = np.ascontiguousarray(tokens[..., :-1])
-            in_order = np.sort(tokens.reshape(len(some), -1) << 32 | np.arange(tokens[0].size))
-            sorted_ids, sorted_places = in_order >> 32, in_order & 0xFFFFFFFF
-            occurrences = zip(sorted_ids, sorted_places, np.diff(sorted_ids, prepend=-1) != 0)
-            scored = zip(tokens, rows, before, before * side + rows, chosen, map(np.flatnonzero, is_padding))
-            yield from [_Step(*indexes, *_firsts_and_repeats(*found)) for indexes, found in zip(scored, occurrences)]
+            chosen = np.hstack([rows, columns])
+            chosen += side * np.arange(chosen.shape[1])
+            tokens = tokens[..., :-1].astype(np.int64)
+            scored = zip(tokens, rows, before, before * side + rows, chosen, (row.nonzero()[0] for row in is_padding))
+            occurrences = _firsts_and_repeats(tokens.reshape(len(some), -1))
+            yield from [_Step(*indexes, *found) for indexes, found in zip(scored, occurrences)]
 
     def _initial_weights(self) -> Weights:
         """Weights that predict each token by the vocabulary's counts alone."""
@@ -188,6 +185,59 @@ class AttentionModel:
         return {name: np.ascontiguousarray(values, np.float32) for name, values in weights.items()}
 
 
+class _Adam:
+    """Adam for the small weight arrays and for the embeddings that a step has used, side by side in one array.
+
+    ``weights`` are copies that it updates. The moments are kept 10 and 100 times too large, which cancels out.
+    """
+
+    def __init__(self, weights: Weights, max_used: int):
+        embeddings = weights["embeddings"]
+        self._arrays = [_side_by_side(weights, max_used) for _ in range(4)]
+        self.gradient, self._width = self._arrays[-1], embeddings.shape[1]
+        self._n_dense = len(self.gradient) - max_used * self._width
+        tables = [_aligned(embeddings), *_aligned_zeros((2, *embeddings.shape), embeddings.dtype)]
+        views = [_views(array, weights) for array in self._arrays]
+        self._tables = [(_whole_rows(table), _whole_rows(rows)) for table, (_, rows) in zip(tables, views)]
+        self.weights = weights | views[0][0] | {"embeddings": tables[0]}
+        for name, values in views[0][0].items():
+            values[:] = weights[name]
+
+    def step(self, used: np.ndarray, pace: float) -> None:
+        """Update the weights, using up the gradient."""
+        for table, rows in self._tables:
+            _take(table, used, rows[: len(used)])
+        values, mean, square, gradient = [array[: self._n_dense + len(used) * self._width] for array in self._arrays]
+        mean *= 0.9
+        mean += gradient
+        square *= 0.99
+        square += np.square(gradient, out=gradient)
+        step = np.sqrt(square, out=gradient)
+        step += 1e-5
+        np.divide(mean, step, out=step)
+        step *= pace
+        values -= step
+        for table, rows in self._tables:
+            table.put(used, rows)
+
+
+class _RowTotals:
+    """The sum of each short row of a matrix. Products gather and spread it faster than sums and broadcasts do."""
+
+    def __init__(self, n_rows: int, size: int, dtype: np.dtype):
+        # NumPy leaves a product to BLAS only if it has two terms or more, so a row of zeros follows the numbers.
+        padded = _aligned_zeros((2, n_rows), dtype)
+        self._numbers, self._padded, self._ones = padded[0], padded.T, _aligned(np.ones((2, size), dtype))
+
+    def of(self, values: np.ndarray) -> np.ndarray:
+        return np.matmul(values, self._ones[0], out=self._numbers)
+
+    def normalize(self, values: np.ndarray, spare: np.ndarray) -> None:
+        """Make the rows add up to 1."""
+        self.of(values)
+        values /= np.matmul(self._padded, self._ones, out=spare)
+
+
 class _Network:
     """The forward and backward pass for a fixed number of windows.
 
@@ -195,9 +245,12 @@ class _Network:
     overwrites one that is no longer needed, which keeps a step within the processor's cache.
     """
 
-    def __init__(self, model: AttentionModel, n_windows: int):
+    def __init__(self, model: AttentionModel, n_windows: int, gradient: np.ndarray | None = None):
         self._model, shape, dtype = model, model.shape, model.weights["embeddings"].dtype
-        n_scored = n_windows * shape.stride
+        n_scored, n_places = n_windows * shape.stride, n_windows * shape.context
+        gradient = _side_by_side(model.weights, n_places) if gradient is None else gradient
+        self._dense, self._of_used = _views(gradient, model.weights)
+        self._transposed = {name: _aligned(values.T) for name, values in self._dense.items()}
         self._by_window = n_windows, shape.stride, shape.width
         self._layers = list(_aligned_zeros((6, n_scored, shape.width), dtype))
         self._embedded = _aligned_zeros((n_windows, shape.context, shape.width), dtype)
@@ -207,51 +260,59 @@ class _Network:
         self._outputs = spare[: 3 * n_scored * shape.side].reshape(3, n_scored, shape.side)
         self._scores = list(spare[: 2 * self._attention.size].reshape(2, *self._attention.shape))
         self._ones = {size: _aligned(np.ones((size, size), dtype)) for size in (shape.side, shape.context)}
-        self._choices, self._zeros = np.eye(shape.side, dtype=dtype), np.zeros(self._by_window[1:], dtype)
+        self._counting = _aligned(self._ones[shape.side])
+        self._choices, self._zeros = _aligned(np.eye(shape.side, dtype=dtype)), np.zeros(self._by_window[1:], dtype)
         priors = model.vocabulary.row_priors, model.vocabulary.column_priors
         self._priors = [table.astype(dtype, copy=False) for table in priors]
-        self._places = np.arange(self._embedded.size).reshape(-1, shape.width)
+        # Adding at indexes costs as much for a complex number as for a real one, so two values go as one.
+        self._unit = dtype if shape.width % 2 else np.result_type(dtype, np.complex64)
+        self._places = np.arange(self._of_used.view(self._unit).size).reshape(len(self._of_used), -1)
 
-    def gradients(self, step: _Step) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
-        w, shape, by_window = self._model.weights, self._model.shape, self._by_window
+    def gradients(self, step: _Step) -> tuple[Weights, np.ndarray]:
+        """Those of the small weight arrays and of the used embeddings, as views of ``gradient``."""
+        shape, by_window, dense = self._model.shape, self._by_window, self._dense
         current, queries, attended, hidden, gates, gated = self._layers
         embedded, keys, attention = self._embedded, self._keys, self._attention
         self._forward(step)
 
         d_rows, d_columns, spare = self._outputs
         n_real = len(hidden) - len(step.padding)
-        counting = self._ones[shape.side] * n_real
+        self._counting.fill(n_real)
         for odds in d_rows, d_columns:
-            odds /= np.matmul(odds, counting, out=spare)
-        self._outputs.ravel()[step.chosen] -= 1 / n_real
+            odds /= np.matmul(odds, self._counting, out=spare)
+        np.subtract.at(self._outputs.ravel(), step.chosen, spare.dtype.type(1 / n_real))
         self._outputs[:2, step.padding] = 0
-        dense = {"rows": hidden.T @ d_rows, "columns": gated.T @ d_columns}
+        np.matmul(hidden.T, d_rows, out=dense["rows"])
+        np.matmul(gated.T, d_columns, out=dense["columns"])
 
-        d_gated = np.matmul(d_columns, w["columns"].T.copy(), out=gated)
+        d_gated = self._back_through("columns", d_columns, gated)
         d_hidden = np.multiply(d_gated, gates, out=gates)
-        dense["gates"] = _take(self._choices, step.rows, spare).T @ np.multiply(d_gated, hidden, out=gated)
-        d_hidden += np.matmul(d_rows, w["rows"].T.copy(), out=gated)
+        np.matmul(_take(self._choices, step.rows, spare).T, np.multiply(d_gated, hidden, out=gated), out=dense["gates"])
+        d_hidden += self._back_through("rows", d_rows, gated)
         d_hidden *= hidden > 0
-        dense["current"], dense["attended"] = current.T @ d_hidden, attended.T @ d_hidden
+        np.matmul(current.T, d_hidden, out=dense["current"])
+        np.matmul(attended.T, d_hidden, out=dense["attended"])
 
-        d_attended = np.matmul(d_hidden, w["attended"].T.copy(), out=gated).reshape(by_window)
-        d_current = np.matmul(d_hidden, w["current"].T.copy(), out=hidden)
+        d_attended = self._back_through("attended", d_hidden, gated).reshape(by_window)
+        d_current = self._back_through("current", d_hidden, hidden)
         d_scores, expected = self._scores
         np.matmul(d_attended, keys, out=d_scores)
         d_scores *= attention
         d_scores -= np.multiply(self._spread_totals(d_scores, expected), attention, out=expected)
         d_queries = np.matmul(d_scores, embedded, out=gates.reshape(by_window)).reshape(gates.shape)
-        dense["queries"] = current.T @ d_queries
-        dense["distances"] = np.bincount(self._model.distances.ravel(), d_scores.sum(axis=0).ravel(), shape.context)
+        np.matmul(current.T, d_queries, out=dense["queries"])
+        dense["distances"][:] = np.bincount(self._model.distances.ravel(), d_scores.sum(axis=0).ravel(), shape.context)
 
-        d_current += np.matmul(d_queries, w["queries"].T.copy(), out=attended)
+        d_current += self._back_through("queries", d_queries, attended)
         d_embedded, more = np.matmul(attention.mT, d_attended, out=embedded), keys.reshape(embedded.shape)
         d_embedded += np.matmul(d_scores.mT, queries.reshape(by_window), out=more)
         more[:, : shape.overlap], more[:, shape.overlap :] = 0, d_current.reshape(by_window)
         d_embedded = np.add(d_embedded, more, out=d_embedded).reshape(-1, shape.width)
-        sums, places = d_embedded.take(step.firsts, axis=0), self._places.take(step.repeated, axis=0)
-        np.add.at(sums.ravel(), places.ravel(), d_embedded.take(step.repeats, axis=0).ravel())
-        return {"embeddings": (step.used, sums)} | {name: (slice(None), gradient) for name, gradient in dense.items()}
+        sums = _take(d_embedded, step.firsts, self._of_used[: len(step.firsts)])
+        repeats = _take(d_embedded, step.repeats, more.reshape(d_embedded.shape)[: len(step.repeats)])
+        places = self._places.take(step.repeated, axis=0)
+        np.add.at(sums.view(self._unit).ravel(), places.ravel(), repeats.view(self._unit).ravel())
+        return dense, sums
 
     def _forward(self, step: _Step) -> None:
         """Fill the layers, and the first two outputs with the odds of the rows and of the columns."""
@@ -282,18 +343,34 @@ class _Network:
         np.matmul(values.reshape(-1, size), self._ones[size], out=out.reshape(-1, size))
         return out
 
+    def _back_through(self, name: str, gradient: np.ndarray, out: np.ndarray) -> np.ndarray:
+        """The product with a transposed weight matrix, which is faster with a copy than with a view."""
+        self._transposed[name][:] = self._model.weights[name].T
+        return np.matmul(gradient, self._transposed[name], out=out)
+
 
 class Scorer:
     """A model's forward pass, arranged for scoring much text.
 
     Whatever depends on one token alone is computed once for the vocabulary. Logits are natural logarithms, because
-    NumPy vectorises ``exp`` on far more processors than ``exp2``.
+    NumPy vectorises ``exp`` on far more processors than ``exp2``. All steps work in the same three arrays.
     """
 
     def __init__(self, model: AttentionModel):
-        self._model, self._mask, w = model, model.mask(), model.weights
-        self._tables = [w["embeddings"], *(w["embeddings"] @ w[name] for name in ("attended", "queries", "current"))]
-        self._columns, self._rows = np.divmod(model.vocabulary.cells, model.shape.side)
+        self._model, self._mask, shape, w = model, model.mask(), model.shape, model.weights
+        tables = {name: w["embeddings"] @ w[name] for name in ("attended", "queries", "current")}
+        tables |= {name: w[name] for name in ("embeddings", "rows", "gates", "columns")}
+        tables |= {"row_priors": model.vocabulary.row_priors, "column_priors": model.vocabulary.column_priors}
+        tables = {name: _aligned(table) for name, table in tables.items()}
+        size = _WINDOWS_PER_SCORING_STEP * shape.context * max(shape.width, shape.context, shape.side)
+
+        @cache
+        def arrays(precision: type) -> tuple[Weights, list[np.ndarray]]:
+            copies = {name: table.astype(precision, copy=False) for name, table in tables.items()}
+            return copies, list(_aligned_zeros((3, size), np.dtype(precision)))
+
+        self._arrays, self._totals = arrays, cache(_RowTotals)
+        self._columns, self._rows = np.divmod(model.vocabulary.cells, shape.side)
 
     def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of each token of each text, followed by that of the text's end."""
@@ -309,31 +386,42 @@ class Scorer:
         return result[real]
 
     def _score(self, windows: np.ndarray, precision: type) -> np.ndarray:
-        w, shape, vocabulary = self._model.weights, self._model.shape, self._model.vocabulary
+        shape, vocabulary, (tables, space) = self._model.shape, self._model.vocabulary, self._arrays(precision)
+        tokens, current = windows[:, :-1].copy(), windows[:, shape.overlap : -1].copy()
+        targets = windows[:, shape.overlap + 1 :].ravel()
 
-        def powers(logits: np.ndarray) -> np.ndarray:
-            logits = logits.astype(precision, copy=False)
-            return np.exp(logits, out=logits)
+        def array(number: int, *sizes: int) -> np.ndarray:
+            return np.ndarray(sizes, precision, space[number])
 
-        targets = windows[:, shape.overlap + 1 :].ravel()
-        keys, values = (table.take(windows[:, :-1], axis=0) for table in self._tables[:2])
-        queries, hidden = (table.take(windows[:, shape.overlap : -1], axis=0) for table in self._tables[2:])
-        attention = powers(queries @ keys.mT)
+        def taken(name: str, rows: np.ndarray, number: int) -> np.ndarray:
+            return _take(tables[name], rows, array(number, *rows.shape, tables[name].shape[1]))
+
+        keys = taken("embeddings", tokens, 1).mT
+        attention = np.matmul(taken("queries", current, 0), keys, out=array(2, *current.shape, shape.context))
+        np.exp(attention, out=attention)
         attention *= self._mask
-        attention /= _totals(attention)
-        hidden += attention @ values
-        hidden = hidden.clip(0, np.inf, out=hidden).reshape(-1, shape.width)
-
-        rows, starts = self._rows.take(targets), np.arange(0, len(targets) * shape.side, shape.side)
-        before = vocabulary.cells.take(windows[:, shape.overlap : -1].ravel())
-        row_logits = hidden @ w["rows"]
-        row_logits += vocabulary.row_priors.take(before, axis=0)
-        hidden *= w["gates"].take(rows, axis=0)
-        column_logits = hidden @ w["columns"]
-        column_logits += vocabulary.column_priors.take(before * shape.side + rows, axis=0)
-        chosen = row_logits.take(starts + rows) + column_logits.take(starts + self._columns.take(targets))
-        totals = (_totals(powers(row_logits)) * _totals(powers(column_logits))).ravel()
-        return (vocabulary.log_shares.take(targets) + chosen - np.log(totals)).reshape(-1, shape.stride)
+        by_place = attention.reshape(-1, shape.context)
+        self._totals(*by_place.shape, by_place.dtype).normalize(by_place, array(0, *by_place.shape))
+        hidden = np.matmul(attention, taken("attended", tokens, 0), out=array(1, *current.shape, shape.width))
+        hidden += taken("current", current, 0)
+        hidden, zeros = hidden.reshape(-1, shape.width), array(0, len(targets), shape.width)
+        zeros.view(np.uint8).fill(0)
+        np.maximum(hidden, zeros, out=hidden)
+
+        starts, logits = np.arange(0, len(targets) * shape.side, shape.side), array(2, len(targets), shape.side)
+
+        def logit_and_total(weights: str, priors: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            np.add(np.matmul(hidden, tables[weights], out=logits), priors, out=logits)
+            of_chosen = logits.take(starts + chosen)
+            return of_chosen, self._totals(*logits.shape, logits.dtype).of(np.exp(logits, out=logits)).copy()
+
+        rows, before = self._rows.take(targets), vocabulary.cells.take(current.ravel())
+        row_logits, row_totals = logit_and_total("rows", taken("row_priors", before, 0), rows)
+        hidden *= taken("gates", rows, 0)
+        priors = taken("column_priors", before * shape.side + rows, 0)
+        column_logits, column_totals = logit_and_total("columns", priors, self._columns.take(targets))
+        chosen, totals = row_logits + column_logits, row_totals * column_totals
+        return (vocabulary.log_shares.take(targets) + chosen - np.log(totals)).reshape(current.shape)
 
 
 def _priors(pair_counts: np.ndarray, cell_counts: np.ndarray, side: int) -> list[np.ndarray]:
@@ -351,10 +439,32 @@ def _odds(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits, out=logits)
 
 
-def _firsts_and_repeats(ids: np.ndarray, places: np.ndarray, is_first: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The last four fields of a ``_Step``, from its sorted tokens and their places."""
-    firsts, repeats = is_first.nonzero()[0], (~is_first).nonzero()[0]
-    return ids[firsts], places[firsts], places[repeats], repeats - np.arange(1, len(repeats) + 1)
+def _firsts_and_repeats(tokens: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The last four fields of a ``_Step``, for each row of tokens."""
+    size, bits = tokens.shape[1], tokens.shape[1].bit_length()
+    keys = tokens << bits | np.arange(size)
+    in_order = np.sort(keys.astype(np.min_scalar_type(keys.max())))
+    ids, places = (in_order >> bits).astype(np.intp), (in_order & (1 << bits) - 1).astype(np.intp)
+    is_first, counting = np.ones(tokens.shape, bool), np.arange(1, size)
+    np.not_equal(ids[:, 1:], ids[:, :-1], out=is_first[:, 1:])
+    for own_ids, own_places, is_new, is_repeat in zip(ids, places, is_first, ~is_first):
+        firsts, repeats = is_new.nonzero()[0], is_repeat.nonzero()[0]
+        yield own_ids[firsts], own_places[firsts], own_places[repeats], repeats - counting[: len(repeats)]
+
+
+def _side_by_side(weights: Weights, n_rows: int) -> np.ndarray:
+    """Room for all weight arrays but the embeddings, followed by so many rows of those."""
+    embeddings = weights["embeddings"]
+    n_dense = sum(values.size for values in weights.values()) - embeddings.size
+    return _aligned_zeros((n_dense + n_rows * embeddings.shape[1],), embeddings.dtype)
+
+
+def _views(room: np.ndarray, weights: Weights) -> tuple[Weights, np.ndarray]:
+    """The arrays and the rows that lie in a result of ``_side_by_side``."""
+    small = {name: values for name, values in weights.items() if name != "embeddings"}
+    *parts, rows = np.split(room, np.cumsum([values.size for values in small.values()]))
+    views = {name: part.reshape(values.shape) for (name, values), part in zip(small.items(), parts)}
+    return views, rows.reshape(-1, weights["embeddings"].shape[1])
 
 
 def _take(table: np.ndarray, rows: np.ndarray, out: np.ndarray) -> np.ndarray:
@@ -363,9 +473,12 @@ def _take(table: np.ndarray, rows: np.ndarray, out: np.ndarray) -> np.ndarray:
 
 
 def _aligned_zeros(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
-    """An array that starts on a cache line, so that no vector instruction has to read two."""
+    """An array that starts on a cache line, so that no vector instruction has to read two.
+
+    It gets NumPy's own instance of the type. With an unpickled one, adding at indexes takes a far slower path.
+    """
     raw = np.zeros(math.prod(shape) * dtype.itemsize + _CACHE_LINE, np.uint8)
-    return np.ndarray(shape, dtype, raw, -raw.ctypes.data % _CACHE_LINE)
+    return np.ndarray(shape, dtype.type, raw, -raw.ctypes.data % _CACHE_LINE)
 
 
 def _aligned(values: np.ndarray) -> np.ndarray:
@@ -374,25 +487,6 @@ def _aligned(values: np.ndarray) -> np.ndarray:
     return copy
 
 
-def _adam_step(values: np.ndarray, mean: np.ndarray, square: np.ndarray, gradient: np.ndarray, pace: float) -> None:
-    """Update in place, using up the gradient. The moments are kept 10 and 100 times too large, which cancels out."""
-    mean *= 0.9
-    mean += gradient
-    square *= 0.99
-    square += np.square(gradient, out=gradient)
-    step = np.sqrt(square, out=gradient)
-    step += 1e-5
-    np.divide(mean, step, out=step)
-    step *= pace
-    values -= step
-
-
 def _whole_rows(matrix: np.ndarray) -> np.ndarray:
     """A view with one opaque element for each row, which NumPy copies faster than a row of numbers."""
     return matrix.view(f"V{matrix.shape[1] * matrix.itemsize}")
-
-
-def _totals(values: np.ndarray) -> np.ndarray:
-    """The sums along the last axis, which is kept. For a short axis, a product is far faster than ``sum``."""
-    size = values.shape[-1]
-    return (values.reshape(-1, size) @ np.ones(size, values.dtype)).reshape(*values.shape[:-1], 1)

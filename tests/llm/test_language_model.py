@@ -1,4 +1,5 @@
 import math
+import pickle
 import tracemalloc
 import zlib
 from collections import Counter
@@ -170,3 +171,32 @@ def test_a_step_of_descent_allocates_no_layers():
         assert tracemalloc.get_traced_memory()[1] < 400_000
     finally:
         tracemalloc.stop()
+
+
+def test_a_model_narrowed_to_its_texts_learns_the_same():
+    whole, ids, offsets = random_model(), np.random.default_rng(6).choice([1, 4, 5, 9], 500), np.array([0, 200, 500])
+    narrow, own_ids, has_token = whole.narrowed(ids)
+    whole.train(ids, offsets, rate=0.02, seed=5)
+    narrow.train(own_ids, offsets, rate=0.02, seed=5)
+    assert np.flatnonzero(has_token).tolist() == [1, 4, 5, 9, 11]
+    for name, values in (whole.weights | {"embeddings": whole.weights["embeddings"][has_token]}).items():
+        assert narrow.weights[name] == pytest.approx(values, abs=1e-12), name
+
+
+def test_a_step_of_scoring_allocates_no_layers():
+    scorer = Scorer(AttentionModel(Shape(), Vocabulary.from_counts(np.arange(2000), Shape().side)))
+    text = np.arange(959), np.array([0, 959])
+    scorer.log_probabilities(*text)
+    tracemalloc.start()
+    try:
+        scorer.log_probabilities(*text)
+        assert tracemalloc.get_traced_memory()[1] < 300_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_unpickled_weights_keep_descent_on_the_fast_paths_of_numpy():
+    model = random_model()
+    model.weights = pickle.loads(pickle.dumps(model.weights))
+    _, gradient = model.gradients(*model.windows(np.arange(10), np.array([0, 10])))["embeddings"]
+    assert gradient.dtype is np.dtype(np.float64)
