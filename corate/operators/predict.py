@@ -65,7 +65,9 @@ def with_rated_neighbors(model: NeighborhoodModel, rows: DataFrame) -> DataFrame
 
 def score_terms(model: NeighborhoodModel, rows: DataFrame, how: str = "inner") -> DataFrame:
     """Add to distinct rows what ``score`` reads: ``weighted``, ``divisor`` and ``average_rating``."""
-    return with_neighbors(model, rows, how).groupBy(*rows.columns).agg(*score_aggregates())
+    # An unrated neighbour adds nothing, so only the first travels on, to keep its row in the result.
+    terms = with_neighbors(model, rows, how).where("centered IS NOT NULL OR coalesce(neighbor_rank, 1) = 1")
+    return terms.groupBy(*rows.columns).agg(*score_aggregates())
 
 
 def score_aggregates() -> list[Column]:

@@ -149,3 +149,16 @@ def test_a_full_refresh_keeps_only_what_it_publishes(spark, storage, odd_dir, od
     lines, pages = (read_table(spark, odd_dir, name) for name in ("rating_lines", "item_pages"))
     assert not full_refresh.import_and_recommend(storage, "run", lines, pages, odd_ratings).isEmpty()
     assert scratch_tables() == 0
+
+
+def test_scores_shuffle_an_unrated_neighbor_only_once(spark):
+    model, pairs = ring_model(spark), spark.range(10_000).selectExpr("id div 100 AS user_id", "id % 100 AS item_id")
+    before = shuffled_rows(spark)
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        setting(spark, "spark.sql.shuffle.partitions", "16"),
+    ):
+        scores = rows(predict.predict_selected(model, pairs), "predicted_score")
+    assert scores == [(5.0,)] * 5000 + [(5.04,)] * 5000
+    assert shuffled_rows(spark) - before < 60 * len(scores)
